@@ -1,0 +1,74 @@
+"""Paths on any file system that Spark can reach: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 2**16
+
+
+class SharedPath:
+    """A file or folder, handled through the session's Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, location: object) -> None:
+        self._spark = spark
+        self._location = str(location)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._fs.exists(self._path)
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with `prefix`; none if it is absent."""
+        if not self.exists():
+            return []
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(name for name in found if name.startswith(prefix))
+
+    def is_empty(self) -> bool:
+        """Whether this folder is absent or holds nothing."""
+        return not (self.exists() and self._fs.listStatusIterator(self._path).hasNext())
+
+    def make_folder(self) -> SharedPath:
+        """Create this folder and its parents if they are absent."""
+        self._fs.mkdirs(self._path)
+        return self
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename to a path that is not in use yet."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(source.readAllBytes()).decode()
+
+    def write_text(self, text: str, followed_by: Iterable[SharedPath] = ()) -> None:
+        """Write UTF-8 text, then the bytes of other files, in place of what this file held."""
+        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._fs.create(self._path, True)) as sink:
+            sink.write(text.encode())
+            for part in followed_by:
+                with closing(part._fs.open(part._path)) as source:
+                    copy(source, sink, _COPY_BUFFER_BYTES)
+
+    def remove(self) -> None:
+        """Delete this folder. Only for folders that the calling code created in this run."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Like `remove`, but when the application ends."""
+        self._fs.deleteOnExit(self._path)

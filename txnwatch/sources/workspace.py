@@ -1,0 +1,75 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnwatch.sources.files import SharedPath
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a local session falls back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="txnwatch-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/txnwatch/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to a new Parquet folder and return a scan of it."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+class Steps:
+    """Intermediate results of one schema. They are deleted when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = SharedPath(spark, new_folder(spark, "steps")).make_folder()
+        self._folder.remove_at_exit()
+        self._count = 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write the next step and return a scan of it."""
+        self._count += 1
+        return write_and_read(rows, f"{self._folder}/{self._count}")
+
+    def all(self) -> DataFrame:
+        """The rows of all steps in one scan, however many steps there are."""
+        return self._spark.read.parquet(str(self._folder), recursiveFileLookup=True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, by way of a table in the shared folder."""
+    return Steps(rows.sparkSession).add(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors while several actions read them.
+
+    Spark also serves any equal plan that is built meanwhile from this cache. Lineage is kept, so
+    blocks that are lost with an executor are computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
