@@ -1,0 +1,330 @@
+"""The command line. The exit status is 0 if the job ran to its end, and 1 if it failed."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from txnwatch.jobs import privacy, repair, reports, retention, setup
+from txnwatch.jobs.end_to_end import run_end_to_end
+from txnwatch.jobs.messages import publish_transactions
+from txnwatch.jobs.validation import run_validation
+from txnwatch.operators.rules import HighValueRule, TravelRule, Windows
+from txnwatch.plans.catalog import named_queries
+from txnwatch.schemas import ERASURE_REQUESTS, MESSAGES
+from txnwatch.session import build_session
+from txnwatch.sources.jdbc import JdbcStore
+from txnwatch.sources.store import ParquetStore, Store
+from txnwatch.sources.tables import TableFolder, Tables
+from txnwatch.sources.topics import KafkaTopic, MessageFolder, Topic
+from txnwatch.sources.workspace import new_folder
+from txnwatch.streaming.detector import run_detector
+from txnwatch.streaming.runner import DEFAULT_WAIT, StreamRun, Until
+
+log = logging.getLogger(__name__)
+
+# Credentials of a database store come from the environment, to keep them off the command line.
+_DATABASE_VARIABLES = {"user": "TXNWATCH_DB_USER", "password": "TXNWATCH_DB_PASSWORD"}
+
+Command = Callable[[SparkSession, Namespace], object]
+Options = Callable[[ArgumentParser], object]
+
+_COMMANDS: dict[str, tuple[Command, Sequence[Options]]] = {}
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in the given session or else in a new one."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        outcome = args.run(spark or build_session(args.local, dict(args.conf)), args)
+    except Exception:
+        log.exception("%s failed", args.command)
+        return 1
+    if outcome is not None:
+        print(outcome)
+    return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="txnwatch", description="Payment monitoring on Spark.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    _pairs_option("--conf", "a Spark setting")(parser)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, option_sets) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_options in option_sets:
+            add_options(command)
+    return parser
+
+
+def _command(name: str, *option_sets: Options) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, option_sets)
+        return run
+
+    return register
+
+
+def _option(name: str, description: str, **details: object) -> Options:
+    return lambda parser: parser.add_argument(name, help=description, **details)
+
+
+def _pairs_option(name: str, description: str) -> Options:
+    def pair(text: str) -> tuple[str, str]:
+        key, equals, value = text.partition("=")
+        if not equals:
+            raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+        return key, value
+
+    return _option(name, description, type=pair, action="append", default=[], metavar="NAME=VALUE")
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+_reports_option = _option("--reports", "the folder for report files", required=True)
+_file_option = _option("--output", "the file to write", required=True)
+_result_option = _option("--output", "a new Parquet folder for the result; without it, a preview")
+_folder_store_option = _option("--store", "the folder of a Parquet store", required=True)
+_names_option = _pairs_option("--table-name", "what the database calls a table")
+
+
+def _store_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, help="a folder or a JDBC URL")
+    _names_option(parser)
+
+
+def _reading_options(parser: ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--store", help="a folder or a JDBC URL")
+    place.add_argument("--tables", help="a folder of <table>.parquet files")
+    _names_option(parser)
+
+
+def _topic_options(parser: ArgumentParser, archive: bool = False) -> None:
+    carrier = parser.add_mutually_exclusive_group(required=True)
+    carrier.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    carrier.add_argument("--message-folder", help="a folder of files with a message per line")
+    if archive:
+        carrier.add_argument("--tables", help=f"a folder with {MESSAGES.name}.parquet")
+    parser.add_argument("--topic", default=KafkaTopic.name, help="the Kafka topic")
+    _pairs_option("--topic-option", "a setting of the Kafka or file source")(parser)
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    _topic_options(parser, archive=True)
+
+
+def _rule_options(parser: ArgumentParser) -> None:
+    rules = parser.add_argument_group("rules")
+    rules.add_argument("--threshold", type=Decimal, default=HighValueRule.threshold)
+    rules.add_argument("--window-minutes", type=_minutes, default=Windows.size)
+    rules.add_argument("--slide-minutes", type=_minutes, default=Windows.slide)
+    rules.add_argument("--min-locations", type=int, default=TravelRule.min_locations)
+
+
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    if not args.store.startswith("jdbc:"):
+        return ParquetStore(spark, args.store)
+    known = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if name in os.environ}
+    return JdbcStore(spark, args.store, known, dict(args.table_name))
+
+
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    return TableFolder(spark, args.tables) if args.tables else _store(spark, args)
+
+
+def _topic(args: Namespace) -> Topic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, dict(args.topic_option))
+    return MessageFolder(args.message_folder, dict(args.topic_option))
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.tables:
+        return TableFolder(spark, args.tables).stream(MESSAGES)
+    return _topic(args).stream(spark)
+
+
+def _rules(args: Namespace) -> tuple[HighValueRule, TravelRule]:
+    windows = Windows(args.window_minutes, args.slide_minutes)
+    return HighValueRule(args.threshold), TravelRule(windows, args.min_locations)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
+def _parameter_value(text: str) -> object:
+    """JSON such as 5000, true or "5000" is read as that value; anything else is text."""
+    try:
+        return json.loads(text, parse_float=Decimal)
+    except ValueError:
+        return text
+
+
+@_command("setup", _store_options, _option("--load-from", "a folder of <table>.parquet files"))
+def _setup(spark: SparkSession, args: Namespace) -> object:
+    """Create the ledger, alert and validated tables, and optionally load existing rows."""
+    store = _store(spark, args)
+    setup.create_tables(store)
+    return setup.load_tables(store, TableFolder(spark, args.load_from)) if args.load_from else None
+
+
+@_command(
+    "detect",
+    _source_options,
+    _store_options,
+    _option("--checkpoint", "the shared folder that a restart resumes from", required=True),
+    _option("--until", "when to return", choices=[u.value for u in Until], default="stopped"),
+    _option("--wait-minutes", "the wait for late messages", type=_minutes, default=DEFAULT_WAIT),
+    _option("--interval-seconds", "the least time between micro-batches", type=float, default=0),
+    _rule_options,
+)
+def _detect(spark: SparkSession, args: Namespace) -> object:
+    """Stream messages into the ledger and raise alerts."""
+    interval = timedelta(seconds=args.interval_seconds)
+    run = StreamRun(args.checkpoint, Until(args.until), args.wait_minutes, interval)
+    return dict(run_detector(_messages(spark, args), _store(spark, args), run, *_rules(args)))
+
+
+@_command("validate", _store_options, _reports_option)
+def _validate(spark: SparkSession, args: Namespace) -> object:
+    """Validate unflagged transactions and reconcile the books."""
+    return run_validation(_store(spark, args), args.reports)
+
+
+@_command("statement", _reading_options, _file_option)
+def _statement(spark: SparkSession, args: Namespace) -> None:
+    """Write the reconciliation statement."""
+    reports.write_statement(_tables(spark, args), args.output)
+
+
+@_command("merchant-csv", _reading_options, _file_option)
+def _merchant_csv(spark: SparkSession, args: Namespace) -> None:
+    """Write fraud per merchant category as CSV."""
+    reports.write_merchant_csv(_tables(spark, args), args.output)
+
+
+@_command(
+    "analysis",
+    _reading_options,
+    _reports_option,
+    _option("--formats", "what to write", nargs="+", choices=reports.ANALYSIS_FORMATS),
+)
+def _analysis(spark: SparkSession, args: Namespace) -> None:
+    """Write the analysis report, by default in all formats."""
+    formats = args.formats or reports.ANALYSIS_FORMATS
+    reports.write_analysis_report(_tables(spark, args), args.reports, formats)
+
+
+@_command("analytical", _reading_options, _reports_option)
+def _analytical(spark: SparkSession, args: Namespace) -> None:
+    """Write the tables of the analytical report."""
+    reports.write_analytical_report(_tables(spark, args), args.reports)
+
+
+@_command(
+    "run",
+    _source_options,
+    _store_options,
+    _reports_option,
+    _option("--checkpoint", "a shared folder that lets this run resume after a failure"),
+    _rule_options,
+)
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Detect, validate and report on a complete backlog of messages."""
+    checkpoint = args.checkpoint or new_folder(spark, "checkpoint")
+    messages, store = _messages(spark, args), _store(spark, args)
+    run_end_to_end(messages, store, checkpoint, args.reports, *_rules(args)).show(vertical=True)
+
+
+@_command(
+    "sql",
+    _option("statement", "a query on the three tables, with :name markers"),
+    _reading_options,
+    _pairs_option("--param", "the value of a marker"),
+    _result_option,
+)
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL query with bound parameters."""
+    parameters = {name: _parameter_value(text) for name, text in args.param}
+    _deliver(_tables(spark, args).sql(args.statement, parameters), args.output)
+
+
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=named_queries(), metavar="NAME"),
+    _option("--tables", "a folder of <table>.parquet files", required=True),
+    _result_option,
+)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query."""
+    _deliver(named_queries()[args.name](spark, args.tables), args.output)
+
+
+@_command("publish", _reading_options, _topic_options)
+def _publish(spark: SparkSession, args: Namespace) -> object:
+    """Send the ledger's transactions to a topic."""
+    return {"sent": publish_transactions(_tables(spark, args).ledger, _topic(args))}
+
+
+@_command("backfill", _store_options, _rule_options)
+def _backfill(spark: SparkSession, args: Namespace) -> object:
+    """Add the alerts that the live detector missed."""
+    return {"added": repair.backfill_alerts(_store(spark, args), _rules(args)).count()}
+
+
+@_command("resync", _folder_store_option)
+def _resync(spark: SparkSession, args: Namespace) -> object:
+    """Make the validated table equal the unflagged ledger rows."""
+    return {"changed": repair.resync_validated(ParquetStore(spark, args.store)).count()}
+
+
+@_command("dedup", _folder_store_option)
+def _dedup(spark: SparkSession, args: Namespace) -> object:
+    """Collapse repeated alerts."""
+    return {"kept": repair.deduplicate_alerts(ParquetStore(spark, args.store)).count()}
+
+
+@_command(
+    "erase",
+    _folder_store_option,
+    _option("--requests", f"a folder with {ERASURE_REQUESTS.name}.parquet", required=True),
+)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the users who asked to be forgotten."""
+    requests = TableFolder(spark, args.requests).read(ERASURE_REQUESTS)
+    privacy.erase_users(ParquetStore(spark, args.store), requests).show(truncate=False)
+
+
+@_command(
+    "archive",
+    _folder_store_option,
+    _option("--archive", "the folder of the archive", required=True),
+    _option("--before", "the first date that stays live", type=date.fromisoformat, required=True),
+)
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old rows into an archive arranged by date."""
+    retention.archive_before(ParquetStore(spark, args.store), args.archive, args.before)
+
+
+@_command("mask", _reading_options, _option("--output", "a new Parquet folder", required=True))
+def _mask(spark: SparkSession, args: Namespace) -> None:
+    """Export the flagged ledger with tokens for users and locations."""
+    privacy.export_masked(_tables(spark, args), args.output, privacy.masking_secret())

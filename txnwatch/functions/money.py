@@ -29,6 +29,11 @@ def from_whole_cents(cents: ColumnOrName) -> Column:
     return (as_column(cents) * F.lit(CENT)).cast(AMOUNT)
 
 
+def log_size(amount: ColumnOrName) -> Column:
+    """ln(1 + |amount|): the order of magnitude of a payment or refund."""
+    return F.log1p(F.abs(amount))
+
+
 def or_zero(amount: ColumnOrName) -> Column:
     """The amount in the type of totals, with null read as 0."""
     return F.coalesce(as_column(amount), F.lit(0)).cast(TOTAL)

@@ -89,6 +89,11 @@ def date_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def is_night(time: ColumnOrName) -> Column:
+    """Whether the time is before 06:00 UTC."""
+    return F.hour(time) < 6
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, with sign and fractions."""
     return (micros(end) - micros(start)) / 1e6

@@ -54,7 +54,7 @@ def backfill_alerts(store: Store, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
             "details",
         )
     )
-    added = store.insert_alerts(missing, at_most=missing.count())
+    added = store.insert_alerts(missing)
     log.info("backfilled %d alerts", added)
     return missing
 

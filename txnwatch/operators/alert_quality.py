@@ -55,6 +55,12 @@ def with_evidence(alerts: DataFrame) -> DataFrame:
     )
 
 
+def alert_identities(alerts: DataFrame) -> DataFrame:
+    """The distinct `ALERT_IDENTITY` values of stored alerts."""
+    window_start = parse_iso_time(F.get_json_object("details", "$.window.start"))
+    return alerts.withColumn("window_start", window_start).select(*ALERT_IDENTITY).distinct()
+
+
 def distinct_alerts(alerts: DataFrame) -> DataFrame:
     """The first alert of each set of copies, with its `window_start` and the number of `copies`.
 

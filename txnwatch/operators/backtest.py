@@ -72,16 +72,8 @@ def threshold_sweep(
 
 def rule_accuracy(ledger: DataFrame, alerts: DataFrame, reviews: DataFrame) -> DataFrame:
     """The confusion matrix, precision and recall of each rule, of either and of both."""
-    raised = alerts.groupBy("transaction_id").agg(
-        F.bool_or(F.col("fraud_type") == HIGH_VALUE).alias("high_value"),
-        F.bool_or(F.col("fraud_type") == IMPOSSIBLE_TRAVEL).alias("travel"),
-    )
-    judged = (
-        ledger.join(verdicts(reviews), "transaction_id")
-        .join(raised, "transaction_id", "left")
-        .fillna(False, ["high_value", "travel"])
-    )
-    high_value, travel, fraud = F.col("high_value"), F.col("travel"), F.col("verdict")
+    judged = with_alert_tallies(ledger.join(verdicts(reviews), "transaction_id"), alerts)
+    high_value, travel, fraud = F.col("by_high_value"), F.col("by_travel"), F.col("verdict")
     rules = {
         HIGH_VALUE: high_value,
         IMPOSSIBLE_TRAVEL: travel,

@@ -12,14 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.operators.relational import union_all
+from txnwatch.operators.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 
 
 def alert_tallies(alerts: DataFrame) -> DataFrame:
-    """Per transaction id: `alert_count`, and `typed_count` of the alerts that have a type."""
+    """Per transaction id: its alerts, those that have a type, and which rules raised any."""
     return (
         alerts.where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
-        .agg(F.count("*").alias("alert_count"), F.count("fraud_type").alias("typed_count"))
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.count("fraud_type").alias("typed_count"),
+            F.bool_or(F.col("fraud_type").eqNullSafe(HIGH_VALUE)).alias("by_high_value"),
+            F.bool_or(F.col("fraud_type").eqNullSafe(IMPOSSIBLE_TRAVEL)).alias("by_travel"),
+        )
     )
 
 
@@ -33,6 +39,7 @@ def with_alert_tallies(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     return (
         ledger.join(alert_tallies(alerts), "transaction_id", "left")
         .fillna(0, ["alert_count", "typed_count"])
+        .fillna(False, ["by_high_value", "by_travel"])
         .withColumn("is_flagged", F.col("alert_count") > 0)
     )
 
@@ -61,6 +68,8 @@ def label_transactions(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def enrich_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every alert with `in_ledger` and its ledger row's columns, which are null for an orphan."""
-    return alerts.withColumnRenamed("user_id", "alert_user_id").join(
-        ledger.withColumn("in_ledger", F.lit(True)), "transaction_id", "left"
-    ).fillna(False, "in_ledger")
+    return (
+        alerts.withColumnRenamed("user_id", "alert_user_id")
+        .join(ledger.withColumn("in_ledger", F.lit(True)), "transaction_id", "left")
+        .fillna(False, "in_ledger")
+    )

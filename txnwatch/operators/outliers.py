@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import floor_div
 from txnwatch.functions.money import whole_cents
-from txnwatch.operators.relational import lookup, record, sum_of, with_earlier
-from txnwatch.operators.users import CENT_CHUNKS
+from txnwatch.operators.relational import CENT_CHUNKS, lookup, record, sum_of, with_earlier
 from txnwatch.sources.workspace import materialize
 
 # A value that equals its limit in exact arithmetic must not be removed by a rounding error.

@@ -17,9 +17,11 @@ MAX_BROADCAST_KEYS = 2_000_000
 # A key with no more rows than this is never worth splitting over several tasks.
 BUSY_ROWS = 10_000
 
-# Chunk widths for `with_earlier` that suit any unique 64-bit position: no level of the scan
-# puts more than about four million rows into one task.
+# Chunk widths for `with_earlier`. For any unique 64-bit id, no level of the scan puts more than
+# about four million rows into one task. Cents are cut every million, microseconds every minute.
 ANY_ID_CHUNKS = (2**22, 2**21)
+CENT_CHUNKS = (1_000_000,)
+TIME_CHUNKS = (60_000_000,)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

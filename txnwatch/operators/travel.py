@@ -21,6 +21,7 @@ from txnwatch.functions.times import (
 )
 from txnwatch.operators.relational import (
     ANY_ID_CHUNKS,
+    TIME_CHUNKS,
     as_rows,
     constant_rows,
     lookup,
@@ -31,7 +32,6 @@ from txnwatch.operators.relational import (
     with_earlier,
 )
 from txnwatch.operators.rules import TravelRule, Windows
-from txnwatch.operators.users import TIME_CHUNKS
 from txnwatch.schemas import ARRIVAL
 
 # Two locations are too far apart to pay in both within this time.

@@ -1,4 +1,4 @@
-"""Users: who is flagged most, what is usual for each, and how active they were at each moment.
+"""Users: who is flagged most, and what is usual for each.
 
 One account can hold a large part of the ledger, so no user's rows are ever gathered in one task.
 """
@@ -9,24 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import floor_div, largest_first
-from txnwatch.functions.money import or_zero, total_or_zero, total_where, whole_cents
-from txnwatch.functions.times import DAY, MINUTE, micros, span_micros
+from txnwatch.functions.money import total_where, whole_cents
 from txnwatch.operators.fraud_types import per_alert_amount
 from txnwatch.operators.joins import flagged_transactions, with_alert_tallies
-from txnwatch.operators.relational import (
-    as_rows,
-    lookup,
-    mark_busy,
-    max_of,
-    record,
-    sum_of,
-    top,
-    with_earlier,
-)
-
-# Chunk widths for `with_earlier`: a minute of a busy user's time, or about a million amounts.
-TIME_CHUNKS = (span_micros(MINUTE),)
-CENT_CHUNKS = (2**20,)
+from txnwatch.operators.relational import CENT_CHUNKS, lookup, sum_of, top, with_earlier
 
 
 def repeat_offenders(ledger: DataFrame, alerts: DataFrame, min_flagged: int = 2) -> DataFrame:
@@ -128,56 +114,3 @@ def user_risk_profile(ledger: DataFrame, histories: DataFrame) -> DataFrame:
             "risk_rank",
         )
     )
-
-
-def with_velocity(ledger: DataFrame) -> DataFrame:
-    """Add to each transaction what its user did strictly before it.
-
-    The columns are `count_10m`, `count_24h`, `amount_24h`, `seconds_since_previous` and
-    `is_new_location`. A sliding frame would cost a busy user's rows times the rows in a frame.
-    Instead every payment adds itself to running totals and takes itself out again when it
-    expires, so the work is linear and a user's timeline can be cut anywhere.
-    """
-    timed = ledger.withColumn("at", micros("event_time"))
-    at, amount = F.col("at"), F.col("amount")
-    effects = [
-        record(at=at, recent=1, daily=1, spent=amount, paid_at=at),
-        record(at=at + span_micros(10 * MINUTE), recent=-1, daily=0, spent=None, paid_at=None),
-        record(at=at + span_micros(DAY), recent=0, daily=-1, spent=-amount, paid_at=None),
-    ]
-    moments = timed.select("user_id", as_rows(effects)).groupBy("user_id", "at").agg(
-        F.sum("recent").alias("recent"),
-        F.sum("daily").alias("daily"),
-        total_or_zero("spent").alias("spent"),
-        F.max("paid_at").alias("paid_at"),
-    )
-    folds = {
-        "count_10m": sum_of("recent"),
-        "count_24h": sum_of("daily"),
-        "amount_24h": sum_of("spent"),
-        "previous_at": max_of("paid_at"),
-    }
-    marked = mark_busy(moments, "user_id", ledger)
-    history = (
-        with_earlier(marked, ["user_id"], ["at"], TIME_CHUNKS, folds, split_if="is_busy")
-        .where(F.isnotnull("paid_at"))
-        .select(
-            "user_id",
-            "at",
-            "count_10m",
-            "count_24h",
-            or_zero("amount_24h").alias("amount_24h"),
-            ((at - F.col("previous_at")) / 1e6).alias("seconds_since_previous"),
-        )
-    )
-    first_visits = (
-        timed.where(F.isnotnull("location"))
-        .groupBy("user_id", "location")
-        .agg(F.min("at").alias("first_visit"))
-    )
-    visited = lookup(timed, first_visits, ["user_id", "location"])
-    return (
-        lookup(visited, history, ["user_id", "at"])
-        .withColumn("is_new_location", at == F.col("first_visit"))
-        .drop("at", "first_visit")
-    )

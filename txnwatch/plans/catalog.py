@@ -14,6 +14,7 @@ from txnwatch.plans import (
     books,
     estimates,
     investigation,
+    learning,
     reports,
     screening,
     streams,
@@ -32,6 +33,7 @@ _MODULES = (
     investigation,
     backtests,
     estimates,
+    learning,
 )
 
 

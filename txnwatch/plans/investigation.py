@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.operators import alert_quality, rings, travel, users
+from txnwatch.operators import alert_quality, rings, travel, users, velocity
 from txnwatch.sources.tables import TableFolder
 from txnwatch.sources.workspace import materialize
 
@@ -53,7 +53,7 @@ def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its user's recent activity as of that moment."""
-    return users.with_velocity(TableFolder(spark, data_dir).ledger).select(
+    return velocity.with_velocity(TableFolder(spark, data_dir).ledger).select(
         "transaction_id",
         "count_10m",
         "count_24h",

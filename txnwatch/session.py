@@ -1,4 +1,4 @@
-"""Helpers around the caller's Spark session."""
+"""Spark sessions. The library works in any session; `build_session` is a convenient one."""
 
 from __future__ import annotations
 
@@ -12,6 +12,39 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and reports plan many small queries. Keep their generated code, share it between the
+    # sessions that streams clone, and don't record a Python call site for every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk, the default way to commit a checkpoint file starts several processes.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def build_session(
+    local_cores: int | None = None, overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on that many local cores, or else wherever `spark-submit` says."""
+    chosen = dict(_SETTINGS)
+    if local_cores:
+        chosen |= _LOCAL_SETTINGS
+        chosen["spark.master"] = f"local[{local_cores}]"
+        chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+    chosen |= overrides or {}
+    return SparkSession.builder.appName("txnwatch").config(map=chosen).getOrCreate()
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

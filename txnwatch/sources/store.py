@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_evidence
+from txnwatch.operators.alert_quality import ALERT_IDENTITY, alert_identities
 from txnwatch.operators.relational import first_per_key, lookup, narrow_to, union_all
 from txnwatch.schemas import ALERTS, Table
 from txnwatch.sources.files import SharedPath
 from txnwatch.sources.tables import TableFolder, Tables, empty_table
-from txnwatch.sources.workspace import write_and_read
+from txnwatch.sources.workspace import cached, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -59,28 +59,38 @@ class Store(Tables):
         small batch the shuffle of the stored keys.
         """
         rows = table.admit(rows)
+        stored = narrow_to(self.read(table), rows, table.key[0], at_most)
         if first_by:
             rows = first_per_key(rows, table.key, first_by)
-        stored = narrow_to(self.read(table), rows, table.key[0], at_most)
         return self.append(table, rows.join(stored, list(table.key), "left_anti"))
 
-    def insert_alerts(self, alerts: DataFrame, at_most: int) -> int:
+    def insert_alerts(self, alerts: DataFrame) -> int:
         """Add the alerts that say something new, each under an unused id; return how many.
 
-        `alerts` must be distinct in transaction, user, type and window.
+        Alerts with the same transaction, user, type and window must be equal in all columns.
         """
-        with self._numbering_alerts:
-            stored = self.alerts
-            similar = with_evidence(narrow_to(stored, alerts, "transaction_id", at_most))
-            known = similar.select(*ALERT_IDENTITY).distinct()
-            new = lookup(alerts, known, ALERT_IDENTITY, "left_anti")
-            # Tasks take turns through the ids, so they need not know each other's row counts.
-            tasks = max(1, math.ceil(at_most / _ALERTS_PER_TASK))
-            turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-            last_id = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
-            alert_id = last_id + 1 + turn * tasks + F.spark_partition_id()
-            spread = new.repartition(tasks, *ALERT_IDENTITY)
-            return self.append(ALERTS, spread.withColumn("alert_id", alert_id))
+        raised = alerts.select(*ALERT_IDENTITY, "detection_time", "details")
+        with cached(raised):
+            count = raised.count()
+            if count == 0:
+                return 0
+            with self._numbering_alerts:
+                stored = self.alerts
+                known = alert_identities(narrow_to(stored, raised, "transaction_id", count))
+                new = lookup(raised, known, ALERT_IDENTITY, "left_anti")
+                return self.append(ALERTS, _numbered_after(stored, new, count))
+
+
+def _numbered_after(stored: DataFrame, alerts: DataFrame, at_most: int) -> DataFrame:
+    """The distinct alerts with ids above all stored ones.
+
+    Tasks take turns through the ids, so they need not know each other's row counts.
+    """
+    tasks = math.ceil(at_most / _ALERTS_PER_TASK)
+    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    last_id = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
+    spread = alerts.repartition(tasks, *ALERT_IDENTITY).distinct()
+    return spread.withColumn("alert_id", last_id + 1 + turn * tasks + F.spark_partition_id())
 
 
 class ParquetStore(Store):
