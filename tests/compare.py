@@ -9,9 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from txnwatch import schemas
-
-INPUT_TABLES = (*schemas.BOOKS, schemas.MESSAGES, schemas.REVIEWS, schemas.ERASURE_REQUESTS)
+from tests.builders import INPUT_TABLES
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

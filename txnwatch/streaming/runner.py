@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -40,6 +41,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies its session's settings when it starts, so starts take turns at changing them.
+_STARTING = threading.Lock()
+
 
 class Until(Enum):
     """When a streaming job returns."""
@@ -179,7 +183,7 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=span_text(self.interval))
-        with settings(spark, self._query_settings(spark)):
+        with _STARTING, settings(spark, self._query_settings(spark)):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{flow.name}")
 
     def _query_settings(self, spark: SparkSession) -> dict[str, str]:
