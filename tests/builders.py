@@ -115,7 +115,8 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[Mapping]]) -> str:
     """Write all input tables; those that `rows` does not name are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        content = arrow_table(table, rows.get(table.name, []))
+        pq.write_table(content, folder / f"{table.name}.parquet")
     return str(folder)
 
 

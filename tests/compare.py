@@ -27,6 +27,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; the final one if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Only floats may differ, and only by rounding."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
@@ -50,5 +55,5 @@ def _same(got: object, wanted: object) -> bool:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return tuple(f"{value:.6g}" if isinstance(value, float) else str(value) for value in exact_first)
+    exact = [str(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]

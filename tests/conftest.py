@@ -11,19 +11,34 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.builders import write_tables
+from txnwatch.jobs.privacy import SECRET_VARIABLE
 from txnwatch.session import build_session
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
 
 
+@pytest.fixture(scope="session", autouse=True)
+def masking_secret() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SECRET_VARIABLE, "a secret made up for the tests")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    scratch = tmp_path_factory.mktemp("spark")
+    java_options = (
+        # Thousands of tiny queries finish sooner with only the quick compiler.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={scratch}/derby.log",
+    )
     session = build_session(
         os.cpu_count(),
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.checkpoint.dir": f"{scratch}/shared",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             # Results must not depend on the zone. This one skips an hour inside the test data.
@@ -41,6 +56,12 @@ def sample(spark: SparkSession) -> TableFolder:
     return TableFolder(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_sample(spark: SparkSession) -> TableFolder:
+    """Ten times as many, which is enough to judge a model."""
+    return TableFolder(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> TableFolder:
     """Small tables full of ties, edges, nulls and hot keys."""

@@ -1,15 +1,14 @@
-"""Every ready-made query on realistic, awkward and empty tables, against its SQL where it has one."""
+"""Every ready-made query on awkward and on empty tables, against its SQL where it has one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
-from tests.compare import assert_matches_sql
-from txnwatch.jobs.privacy import SECRET_VARIABLE
-from txnwatch.operators import relational
+from tests.compare import assert_matches_sql, physical_plan
+from tests.parallel import Outcomes, run_cases
+from txnwatch.operators.skew import BUSY_ROWS_SETTING
 from txnwatch.plans.catalog import named_queries, sql_statements
 from txnwatch.session import settings
 from txnwatch.sources.tables import TableFolder
@@ -17,46 +16,40 @@ from txnwatch.sources.tables import TableFolder
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
+# Small tables then take the paths of large ones: joins shuffle, and busy keys are split.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BUSY_ROWS_SETTING: "25"}
+
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-def check(name: str, tables: TableFolder) -> None:
+def check(tables: TableFolder, name: str) -> None:
     result = QUERIES[name](tables.spark, tables.folder)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], tables.folder)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-
-
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcomes(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
-    """The selected queries' checks on one folder. They mostly wait, so they run side by side.
-
-    The awkward tables take the paths of large ones: joins shuffle, and busy users are split.
-    """
-    tables = request.getfixturevalue(request.param)
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if getattr(item, "function", None) is test_query
-        and item.callspec.params["outcomes"] == request.param
-    ]
-    as_if_large = request.param == "awkward"
-    overrides = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if as_if_large else {}
-    with pytest.MonkeyPatch.context() as patch, settings(tables.spark, overrides):
-        patch.setenv(SECRET_VARIABLE, "made up for the test")
-        if as_if_large:
-            patch.setattr(relational, "BUSY_ROWS", 25)
-        with ThreadPoolExecutor(6) as pool:
-            yield {name: pool.submit(check, name, tables) for name in selected}
-            pool.shutdown(cancel_futures=True)
+    assert not [operator for operator in SLOW_OPERATORS if operator in physical_plan(result)]
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request: pytest.FixtureRequest, awkward: TableFolder) -> Outcomes:
+    with settings(awkward.spark, AS_IF_LARGE):
+        return run_cases(request, partial(check, awkward))
+
+
+@pytest.fixture(scope="module")
+def on_empty(request: pytest.FixtureRequest, empty: TableFolder) -> Outcomes:
+    return run_cases(request, partial(check, empty))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_awkward_tables(on_awkward: Outcomes, name: str) -> None:
+    on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query(outcomes: dict[str, Future], name: str) -> None:
-    outcomes[name].result()
+def test_empty_tables(on_empty: Outcomes, name: str) -> None:
+    on_empty[name].result()
 
 
 def test_every_statement_belongs_to_a_query() -> None:

@@ -1,4 +1,4 @@
-"""Strict reading of JSON text. Malformed input gives null and never fails a job."""
+"""Reading and writing JSON text. Malformed input gives null and never fails a job."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import ColumnOrName
+from txnwatch.functions.times import ISO_PATTERN
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,7 +20,8 @@ def json_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     therefore parsed as the first of two array elements. The second holds the text's own hash,
     which the text cannot imitate, and the parser reaches it only if nothing lies in between.
 
-    Declare a field as `variant` if a value of the wrong type must not spoil the other fields.
+    A value that does not fit its field, such as a quoted number in a `double`, is null and leaves
+    the other fields intact. A `string` field takes any value as its text; use `variant` to tell.
     """
     seal = F.xxhash64(text).cast("string")
     members = "".join(f"`{name}`: {kind}, " for name, kind in fields.items())
@@ -36,11 +38,6 @@ def json_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
 
 
-def json_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number. A quoted number is not."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def json_string(value: Column) -> Column:
     """A variant as text if it is a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -49,3 +46,9 @@ def json_string(value: Column) -> Column:
 def json_strings(value: Column) -> Column:
     """The strings in a variant that is a JSON array; other elements are left out."""
     return F.array_compact(F.transform(value.try_cast("array<variant>"), json_string))
+
+
+def to_json_object(*fields: ColumnOrName) -> Column:
+    """The fields as a JSON object, with times in ISO 8601. Null fields are left out."""
+    options = {"ignoreNullFields": "true", "timestampNTZFormat": ISO_PATTERN}
+    return F.to_json(F.struct(*fields), options)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from txnwatch.functions.money import TOTAL, or_zero, total_or_zero
 from txnwatch.functions.times import date_of
 from txnwatch.operators.messages import first_messages, valid_payments
-from txnwatch.operators.relational import lookup
+from txnwatch.operators.skew import lookup
 from txnwatch.schemas import ARRIVAL, LEDGER, Table
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
 
 _DAY_KEY = ("event_date", "merchant_category")
 
@@ -66,7 +66,9 @@ def merge_messages(store: ParquetStore, messages: DataFrame) -> None:
 def daily_totals(store: ParquetStore) -> DataFrame:
     """The stored totals, with what merging did to each row: `insert`, `update` or `none`."""
     added = F.col("added_count")
-    change = F.when(added == F.col("tx_count"), "insert").when(added > 0, "update").otherwise("none")
+    change = (
+        F.when(added == F.col("tx_count"), "insert").when(added > 0, "update").otherwise("none")
+    )
     return store.read(DAILY_TOTALS).drop("added_amount").withColumn("change_type", change)
 
 

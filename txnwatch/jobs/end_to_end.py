@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from txnwatch.jobs import reports
+from txnwatch.jobs.reports import (
+    shared_activity,
+    write_analysis_report,
+    write_analytical_report,
+    write_merchant_csv,
+    write_statement,
+)
 from txnwatch.jobs.setup import create_tables
 from txnwatch.jobs.validation import run_validation
 from txnwatch.operators.rules import HighValueRule, TravelRule
@@ -31,12 +35,13 @@ def run_end_to_end(
     """
     create_tables(store)
     run_detector(messages, store, StreamRun.backlog(checkpoint), high_value, travel)
-    run_validation(store, f"{report_folder}/validation")
+    activity = shared_activity(store)
+    run_validation(store, f"{report_folder}/validation", activity)
     statement, *_ = concurrently(
         store.spark,
-        partial(reports.write_statement, store, f"{report_folder}/reconciliation_statement.txt"),
-        partial(reports.write_merchant_csv, store, f"{report_folder}/fraud_by_merchant.csv"),
-        partial(reports.write_analysis_report, store, report_folder),
-        partial(reports.write_analytical_report, store, f"{report_folder}/analytical_report"),
+        lambda: write_statement(store, f"{report_folder}/reconciliation_statement.txt", activity),
+        lambda: write_merchant_csv(store, f"{report_folder}/fraud_by_merchant.csv", activity),
+        lambda: write_analysis_report(store, report_folder),
+        lambda: write_analytical_report(store, f"{report_folder}/analytical_report", activity),
     )
     return statement

@@ -34,7 +34,7 @@ def sort_messages(messages: DataFrame, store: Store) -> dict[str, int]:
 
 
 def publish_transactions(ledger: DataFrame, topic: Topic) -> int:
-    """Send every transaction as a wire message, so that history can be replayed; return how many."""
+    """Send every transaction as a wire message, so history can be replayed; return how many."""
     topic.send(to_messages(ledger))
     sent = ledger.count()
     log.info("sent %d messages", sent)

@@ -9,12 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import record
 from txnwatch.functions.hashing import hmac_sha256
 from txnwatch.operators.joins import with_alert_tallies
-from txnwatch.operators.relational import constant_rows, lookup, record
+from txnwatch.operators.relational import constant_rows
+from txnwatch.operators.skew import lookup
 from txnwatch.schemas import ALERTS, LEDGER, REVIEWS, VALIDATED, Table
 from txnwatch.session import concurrently
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import Tables
 from txnwatch.sources.workspace import write_and_read
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.operators.alert_quality import distinct_alerts, missing_alerts
-from txnwatch.operators.reconcile import validated_changes
+from txnwatch.operators.discrepancies import validated_changes
 from txnwatch.operators.rules import DEFAULT_RULES, Rule
 from txnwatch.schemas import ALERTS, VALIDATED, Table
-from txnwatch.sources.store import ParquetStore, Store
+from txnwatch.sources.parquet import ParquetStore
+from txnwatch.sources.store import Store
 from txnwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,8 @@ def resync_validated(store: ParquetStore) -> DataFrame:
     ledger, alerts, validated = store.books
     changes = materialize(validated_changes(ledger, alerts, validated))
     if not changes.isEmpty():
-        store.insert(CHANGE_LOG, changes.withColumn("from_version", F.lit(store.version(VALIDATED))))
+        version = F.lit(store.version(VALIDATED))
+        store.insert(CHANGE_LOG, changes.withColumn("from_version", version))
         untouched = validated.join(changes, "transaction_id", "left_anti")
         written = changes.where(F.col("change_type") != "delete").drop("change_type")
         store.replace(VALIDATED, untouched.unionByName(written))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import ColumnOrName
+from txnwatch.functions.columns import ColumnOrName, record
 from txnwatch.functions.times import format_iso_time
-from txnwatch.operators.relational import constant_rows, record, union_all
+from txnwatch.operators.relational import constant_rows, union_all
 
 _NO_NAME = "(none)"
 
@@ -33,7 +33,7 @@ def statement_lines(statement: DataFrame, by_type: DataFrame, now: Column) -> Da
         F.concat(F.lit("Generated at "), format_iso_time(now)),
         F.lit(""),
         _line(F.lit("Ingested"), _number("total_count"), _number("total_amount", 2)),
-        _line(F.lit("Fraud (amount per alert)"), _number("fraud_count"), _number("fraud_amount", 2)),
+        _line(F.lit("Fraud (per alert)"), _number("fraud_count"), _number("fraud_amount", 2)),
         _line(F.lit("Validated"), _number("validated_count"), _number("validated_amount", 2)),
         _line(F.lit("Difference"), _number("count_difference"), _number("amount_difference", 2)),
         F.lit(""),

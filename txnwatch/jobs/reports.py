@@ -1,21 +1,25 @@
-"""The report files. Each job returns the figures that it wrote, and a rerun replaces its files."""
+"""The report files. Each job returns the figures that it wrote, and a rerun replaces its files.
+
+A report joins ledger and alerts once. Several reports can share that join: pass them the result
+of `shared_activity`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from txnwatch.functions.times import utc_now
+from txnwatch.functions.times import HOUR, floor_time, utc_now
 from txnwatch.jobs.report_text import analysis_lines, statement_lines
 from txnwatch.operators import categories, fraud_types, reconcile, timeline, users
+from txnwatch.operators.activity import CATEGORY, FLAGGED_USER, FRAUD_TYPE, HOUR_OF_DAY, roll_up
 from txnwatch.operators.analysis import analysis_document, analysis_figures
-from txnwatch.operators.joins import flagged_transactions
 from txnwatch.session import concurrently
-from txnwatch.sources.exports import export_csv, export_json, export_text
+from txnwatch.sources.exports import export_csv, export_csv_folder, export_json, export_text
 from txnwatch.sources.tables import Tables
-from txnwatch.sources.workspace import cached, materialize
+from txnwatch.sources.workspace import materialize
 
 MERCHANT_CSV_HEADER = (
     "Merchant Category",
@@ -28,27 +32,38 @@ MERCHANT_CSV_HEADER = (
 ANALYSIS_FORMATS = ("json", "text", "csv")
 
 
-def write_statement(tables: Tables, path: str) -> DataFrame:
+def shared_activity(tables: Tables) -> DataFrame:
+    """A stored roll-up by every column that the reports group by."""
+    groups = (CATEGORY, FRAUD_TYPE, HOUR_OF_DAY, FLAGGED_USER)
+    return materialize(roll_up(tables.activity(by_type=True), *groups))
+
+
+def write_statement(tables: Tables, path: str, activity: DataFrame | None = None) -> DataFrame:
     """Write the financial statement with its verdict as a text file. A mismatch is no failure."""
-    ledger, alerts, validated = tables.books
-    statement = materialize(reconcile.reconcile_statement(ledger, alerts, validated))
-    by_type = fraud_types.fraud_amount_by_type(ledger, alerts)
-    export_text(statement_lines(statement, by_type, utc_now()), path)
+    activity = tables.activity(by_type=True) if activity is None else activity
+    by_type = materialize(roll_up(activity, FRAUD_TYPE))
+    statement = materialize(reconcile.reconcile_statement(by_type, tables.validated))
+    lines = statement_lines(statement, fraud_types.fraud_amount_by_type(by_type), utc_now())
+    export_text(lines, path)
     return statement
 
 
-def write_merchant_csv(tables: Tables, path: str) -> DataFrame:
+def write_merchant_csv(tables: Tables, path: str, activity: DataFrame | None = None) -> DataFrame:
     """Write fraud per merchant category as one CSV file, most alerts first."""
-    with cached(categories.merchant_fraud_report(tables.ledger, tables.alerts)) as report:
-        export_csv(report, path, MERCHANT_CSV_HEADER)
-        return materialize(report)
+    activity = tables.activity(by_type=True) if activity is None else activity
+    report = categories.merchant_fraud_report(_stored_fraud(activity, CATEGORY, FRAUD_TYPE))
+    export_csv(report, path, MERCHANT_CSV_HEADER)
+    return report
 
 
-def write_fraud_summary(tables: Tables, folder: str) -> DataFrame:
+def write_fraud_summary(
+    tables: Tables, folder: str, activity: DataFrame | None = None
+) -> DataFrame:
     """Write `fraud_summary.csv`: the typed alerts of each named category, by name."""
-    with cached(categories.fraud_summary(tables.ledger, tables.alerts)) as summary:
-        export_csv(summary, f"{folder}/fraud_summary.csv", ("merchant_category", "count"))
-        return materialize(summary)
+    activity = tables.activity() if activity is None else activity
+    summary = categories.fraud_summary(_stored_fraud(activity, CATEGORY))
+    export_csv(summary, f"{folder}/fraud_summary.csv", ("merchant_category", "count"))
+    return summary
 
 
 def write_analysis_report(
@@ -61,52 +76,62 @@ def write_analysis_report(
     """
     if unknown := set(formats) - set(ANALYSIS_FORMATS):
         raise ValueError(f"unknown report formats: {', '.join(sorted(unknown))}")
-    ledger, alerts, validated = tables.books
-    figures = materialize(analysis_figures(ledger, alerts, validated))
+    figures = materialize(analysis_figures(*tables.books))
     if "json" in formats:
         export_json(analysis_document(figures, utc_now()), f"{folder}/fraud_analysis_report.json")
     if "text" in formats:
         export_text(analysis_lines(figures, utc_now()), f"{folder}/fraud_analysis_report.txt")
     if "csv" in formats:
-        write_fraud_summary(tables, folder)
-        series = {
-            "fraud_type_share": fraud_types.fraud_type_share(ledger, alerts),
-            "fraud_timeseries": timeline.fraud_timeseries(ledger, alerts),
-        }
-        _export_tables(series, folder)
+        _write_chart_series(tables, folder)
     return figures
 
 
-def write_analytical_report(tables: Tables, folder: str) -> DataFrame:
-    """Write every table behind the analytical report as CSV; return its executive summary.
-
-    The tables share two joins of ledger and alerts, which are cached while they are written.
-    """
-    ledger, alerts, validated = tables.books
-    ledger = ledger.drop("location", "processing_time")
-    with (
-        cached(flagged_transactions(ledger, alerts)),
-        cached(categories.category_activity(ledger, alerts)),
-        cached(fraud_types.type_activity(ledger, alerts)),
-    ):
-        summary = materialize(reconcile.executive_summary(ledger, alerts, validated))
-        report = {
-            "executive_summary": summary,
-            "status_distribution": reconcile.status_distribution(summary),
-            "fraud_impact": fraud_types.fraud_impact(ledger, alerts),
-            "fraud_type_share": fraud_types.fraud_type_share(ledger, alerts),
-            "fraud_by_merchant": categories.fraud_by_merchant(ledger, alerts),
-            "category_risk_bands": categories.category_risk_bands(ledger, alerts),
-            "category_scorecard": categories.category_scorecard(ledger, alerts),
-            "category_comparison": categories.category_comparison(ledger, alerts),
-            "hourly_pattern": timeline.hourly_pattern(ledger, alerts),
-            "high_risk_users": users.high_risk_users(ledger, alerts),
+def write_analytical_report(
+    tables: Tables, folder: str, activity: DataFrame | None = None
+) -> DataFrame:
+    """Write every table behind the analytical report as CSV; return its executive summary."""
+    by_user, alert_counts = concurrently(
+        tables.spark,
+        lambda: shared_activity(tables) if activity is None else activity,
+        lambda: materialize(fraud_types.alerts_by_type(tables.alerts)),
+    )
+    figures = materialize(roll_up(by_user, CATEGORY, FRAUD_TYPE, HOUR_OF_DAY))
+
+    def write_summary() -> DataFrame:
+        metrics = reconcile.reconcile_metrics(figures, tables.alerts, tables.validated)
+        summary = materialize(reconcile.executive_summary(metrics, tables.ledger))
+        statuses = reconcile.status_distribution(summary)
+        export_csv_folder({"executive_summary": summary, "status_distribution": statuses}, folder)
+        return summary
+
+    def write_breakdowns() -> None:
+        breakdowns = {
+            "fraud_impact": fraud_types.fraud_impact(figures, alert_counts),
+            "fraud_type_share": fraud_types.fraud_type_share(figures, alert_counts),
+            "fraud_by_merchant": categories.fraud_by_merchant(figures),
+            "category_risk_bands": categories.category_risk_bands(figures),
+            "category_scorecard": categories.category_scorecard(figures),
+            "category_comparison": categories.category_comparison(figures),
+            "hourly_pattern": timeline.hourly_pattern(figures),
+            "high_risk_users": users.high_risk_users(by_user),
         }
-        _export_tables(report, folder)
-    return summary
+        export_csv_folder(breakdowns, folder)
+
+    return concurrently(tables.spark, write_summary, write_breakdowns)[0]
+
+
+def _write_chart_series(tables: Tables, folder: str) -> None:
+    hourly = tables.activity(by_type=True).withColumn("event_time", floor_time("event_time", HOUR))
+    fraud = _stored_fraud(hourly, CATEGORY, FRAUD_TYPE, "event_time")
+    write_fraud_summary(tables, folder, fraud)
+    alert_counts = fraud_types.alerts_by_type(tables.alerts)
+    series = {
+        "fraud_type_share": fraud_types.fraud_type_share(fraud, alert_counts),
+        "fraud_timeseries": timeline.fraud_timeseries(fraud),
+    }
+    export_csv_folder(series, folder)
 
 
-def _export_tables(named: Mapping[str, DataFrame], folder: str) -> None:
-    spark = next(iter(named.values())).sparkSession
-    exports = (partial(export_csv, rows, f"{folder}/{name}.csv") for name, rows in named.items())
-    concurrently(spark, *exports)
+def _stored_fraud(activity: DataFrame, *groups: str) -> DataFrame:
+    """A stored roll-up of only the flagged transactions."""
+    return materialize(roll_up(activity.where(F.col("alert_count") > 0), *groups))

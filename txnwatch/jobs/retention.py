@@ -12,7 +12,7 @@ from txnwatch.operators.relational import union_all
 from txnwatch.schemas import ALERTS, BOOKS, LEDGER, VALIDATED, Table
 from txnwatch.session import concurrently
 from txnwatch.sources.files import SharedPath
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
 
 
 def archive_before(store: ParquetStore, archive: str, cutoff: date) -> None:

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.operators.relational import as_rows, record, union_all
+from txnwatch.functions.columns import as_rows, record
+from txnwatch.operators.relational import union_all
 from txnwatch.schemas import BOOKS, Table
 from txnwatch.session import concurrently
 from txnwatch.sources.store import Store

@@ -6,14 +6,17 @@ import logging
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark.sql import DataFrame
+
+from txnwatch.operators.activity import CATEGORY, activity, roll_up
 from txnwatch.operators.categories import distinct_fraud_by_merchant, non_fraud_summary
-from txnwatch.operators.joins import flagged_transactions, non_fraud_transactions
+from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.reconcile import reconcile_amounts
 from txnwatch.schemas import VALIDATED
 from txnwatch.session import concurrently
-from txnwatch.sources.exports import export_csv
+from txnwatch.sources.exports import export_csv, export_csv_folder
 from txnwatch.sources.store import Store
-from txnwatch.sources.workspace import cached
+from txnwatch.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,29 +30,35 @@ class ValidationRun:
     reconciled: bool
 
 
-def run_validation(store: Store, report_folder: str) -> ValidationRun:
+def run_validation(
+    store: Store, report_folder: str, shared_activity: DataFrame | None = None
+) -> ValidationRun:
     """Copy the ledger rows without an alert into the validated table, and report on the books.
 
     Writes `passed_by_category.csv`, `fraud_by_category.csv` and `reconciliation.csv`. A validation
     is never revoked, and a rerun inserts only what is still missing. A mismatch is a finding, not
     a failure.
     """
+    # The detector stores alerts before their payments, so the ledger is listed first.
     ledger, alerts = store.ledger, store.alerts
-    amounts = ledger.select("transaction_id", "merchant_category", "amount")
-
-    def validate_and_reconcile() -> ValidationRun:
-        inserted = store.insert(VALIDATED, non_fraud_transactions(ledger, alerts))
-        with cached(reconcile_amounts(amounts, alerts, store.validated)) as reconciliation:
-            export_csv(reconciliation, f"{report_folder}/reconciliation.csv")
-            per_alert = reconciliation.where("grain = 'alert'").first()
-        return ValidationRun(inserted, per_alert.difference, per_alert.passed)
-
-    def summarise() -> None:
-        export_csv(non_fraud_summary(amounts, alerts), f"{report_folder}/passed_by_category.csv")
-        flagged = distinct_fraud_by_merchant(amounts, alerts)
-        export_csv(flagged, f"{report_folder}/fraud_by_category.csv")
-
-    with cached(flagged_transactions(amounts, alerts)):
-        run, _ = concurrently(store.spark, validate_and_reconcile, summarise)
+    joined = activity(ledger, alerts) if shared_activity is None else shared_activity
+
+    def validate() -> int:
+        return store.insert(VALIDATED, non_fraud_transactions(ledger, alerts))
+
+    def summarise() -> DataFrame:
+        by_category = materialize(roll_up(joined, CATEGORY))
+        summaries = {
+            "passed_by_category": non_fraud_summary(by_category),
+            "fraud_by_category": distinct_fraud_by_merchant(by_category),
+        }
+        export_csv_folder(summaries, report_folder)
+        return by_category
+
+    inserted, figures = concurrently(store.spark, validate, summarise)
+    with cached(reconcile_amounts(figures, store.validated)) as reconciliation:
+        export_csv(reconciliation, f"{report_folder}/reconciliation.csv")
+        per_alert = reconciliation.where("grain = 'alert'").first()
+    run = ValidationRun(inserted, per_alert.difference, per_alert.passed)
     log.log(logging.INFO if run.reconciled else logging.WARNING, "validation finished: %s", run)
     return run

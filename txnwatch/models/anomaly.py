@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import record
 from txnwatch.functions.money import log_size
 from txnwatch.functions.times import MINUTE, period_number
-from txnwatch.operators.relational import lookup, record
+from txnwatch.operators.skew import lookup
 
 # Everyone's habits weigh as much as this many of the user's own payments.
 _PRIOR_PAYMENTS = 3

@@ -63,4 +63,5 @@ def hourly_forecast(
 
 def _without_incident(count: Column, typical: Column) -> Column:
     deviation = F.sqrt(1 + typical + (_RELATIVE_SPREAD * typical) ** 2)
-    return F.when(F.abs(count - typical) > _INCIDENT_DEVIATIONS * deviation, typical).otherwise(count)
+    is_incident = F.abs(count - typical) > _INCIDENT_DEVIATIONS * deviation
+    return F.when(is_incident, typical).otherwise(count)

@@ -6,6 +6,7 @@ measured quality is what it would have achieved live.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,44 +29,49 @@ def classify_transactions(tables: Tables, cutoff: datetime, folder: str) -> Data
 
     Writes `model`, `scores` and `quality.json` into a new folder, and returns the scores.
     """
-    described = with_traits(with_velocity(tables.ledger), payment_traits() | history_traits())
-    rows = described.select("transaction_id", "user_id", "event_time", "traits")
-    return _learn_and_score(rows, tables.reviews, cutoff, folder)
+    rows = _with_known_verdicts(with_velocity(tables.ledger), tables.reviews, cutoff)
+    described = with_traits(rows, payment_traits() | history_traits())
+    return _learn_and_score(described, ["transaction_id", "user_id"], tables.reviews, folder)
 
 
 def triage_alerts(tables: Tables, cutoff: datetime, folder: str) -> DataFrame:
-    """Score the flagged transactions from the cut-off on, so that the likeliest fraud is seen first.
+    """Score the flagged transactions from the cut-off on, so the likeliest fraud is seen first.
 
     Writes `model`, `scores` (the review queue) and `quality.json`, and returns the scores.
     """
     flagged = flagged_transactions(with_velocity(tables.ledger), tables.alerts)
-    described = with_traits(flagged, payment_traits() | history_traits() | alert_traits())
-    rows = described.select("transaction_id", "alert_count", "event_time", "traits")
-    return _learn_and_score(rows, tables.reviews, cutoff, folder)
+    rows = _with_known_verdicts(flagged, tables.reviews, cutoff)
+    described = with_traits(rows, payment_traits() | history_traits() | alert_traits())
+    return _learn_and_score(described, ["transaction_id", "alert_count"], tables.reviews, folder)
 
 
 def fit_payment_scorer(tables: Tables, cutoff: datetime) -> Scorer:
     """A model on `payment_traits` alone, which can score a live message without any state."""
-    described = with_traits(tables.ledger, payment_traits())
-    return Scorer.fit(_examples(described, tables.reviews, cutoff))
+    rows = _with_known_verdicts(tables.ledger, tables.reviews, cutoff)
+    examples = with_traits(rows.where(~F.col("is_later")), payment_traits())
+    return Scorer.fit(examples)
 
 
-def _examples(rows: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+def _with_known_verdicts(rows: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
+    """The rows from the cut-off on (`is_later`), and the earlier ones judged before it."""
     known = verdicts(reviews.where(F.col("reviewed_at") < time_literal(cutoff)))
-    judged = rows.where(F.col("event_time") < time_literal(cutoff)).join(known, "transaction_id")
-    return materialize(judged.select("traits", "verdict"))
+    return (
+        rows.join(known, "transaction_id", "left")
+        .withColumn("is_later", F.col("event_time") >= time_literal(cutoff))
+        .where(F.col("is_later") | F.isnotnull("verdict"))
+    )
 
 
 def _learn_and_score(
-    described: DataFrame, reviews: DataFrame, cutoff: datetime, folder: str
+    described: DataFrame, kept: Sequence[str], reviews: DataFrame, folder: str
 ) -> DataFrame:
     spark = described.sparkSession
-    rows = materialize(described)
-    scorer = Scorer.fit(_examples(rows, reviews, cutoff))
+    rows = materialize(described.select(*kept, "traits", "verdict", "is_later"))
+    scorer = Scorer.fit(rows.where(~F.col("is_later")))
 
     def score_later_rows() -> DataFrame:
-        later = scorer.score(rows.where(F.col("event_time") >= time_literal(cutoff)))
-        scores = write_and_read(later.drop("event_time", "traits"), f"{folder}/scores")
+        later = scorer.score(rows.where("is_later"))
+        scores = write_and_read(later.select(*kept, "score"), f"{folder}/scores")
         judged = scores.join(verdicts(reviews), "transaction_id")
         export_json(ranking_quality(judged), f"{folder}/quality.json")
         return scores

@@ -15,10 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import sum_or_zero
+from txnwatch.functions.columns import record, sum_or_zero
 from txnwatch.functions.money import ratio
-from txnwatch.operators.relational import constant_rows, record
+from txnwatch.operators.relational import constant_rows
 from txnwatch.sources.files import SharedPath
+from txnwatch.sources.workspace import materialize
 
 _FEATURES = 2**14
 
@@ -34,21 +35,28 @@ class Scorer:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Scorer:
-        """Learn from rows with `traits` and a `verdict`. They are read more than once.
+        """Learn from rows with `traits` and a `verdict`.
 
-        One trait-less example of each verdict smooths the base rate, so there is a model even
-        when the examples are few, all alike or missing.
+        Equal examples are merged into one weighted row, so each of the many passes of the fit
+        reads only the distinct ones. One trait-less example of each verdict smooths the base
+        rate, so there is a model even when the examples are few, all alike or missing.
         """
         no_traits = F.array().cast("array<string>")
         prior = [record(traits=no_traits, verdict=verdict) for verdict in (False, True)]
-        smoothed = examples.select("traits", "verdict").union(
-            constant_rows(examples.sparkSession, prior)
+        weighted = materialize(
+            examples.select("traits", "verdict")
+            .union(constant_rows(examples.sparkSession, prior))
+            .groupBy("traits", F.col("verdict").cast("double").alias("label"))
+            .count()
         )
+        example_count = weighted.agg(F.sum("count")).first()[0]
         learner = LogisticRegression(
-            regParam=_WEIGHT_PENALTY / smoothed.count(), standardization=False, tol=1e-4
+            weightCol="count",
+            regParam=_WEIGHT_PENALTY / example_count,
+            standardization=False,
+            tol=1e-4,
         )
-        labelled = smoothed.withColumn("label", F.col("verdict").cast("double"))
-        return cls(learner.fit(_hashed(labelled, _FEATURES)))
+        return cls(learner.fit(_hashed(weighted, _FEATURES)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once
-from txnwatch.functions.json_text import json_number, json_object, json_string, json_strings
+from txnwatch.functions.json_text import json_object, json_string, json_strings
 from txnwatch.functions.times import parse_iso_time
 from txnwatch.operators.joins import enrich_alerts
 from txnwatch.operators.messages import as_payments
@@ -26,7 +26,15 @@ from txnwatch.operators.rules import (
 # Alerts that agree in these columns say the same thing.
 ALERT_IDENTITY = ("transaction_id", "user_id", "fraud_type", "window_start")
 
-_EVIDENCE_FIELDS = ("amount", "merchant_category", "location", "event_time", "window", "locations")
+_WINDOW_FIELD = {"window": "struct<start: string, end: string>"}
+_EVIDENCE_FIELDS = {
+    "amount": "double",
+    "merchant_category": "variant",
+    "location": "variant",
+    "event_time": "string",
+    "locations": "variant",
+    **_WINDOW_FIELD,
+}
 
 
 def with_evidence(alerts: DataFrame) -> DataFrame:
@@ -36,29 +44,24 @@ def with_evidence(alerts: DataFrame) -> DataFrame:
     `window_end` and the sorted, distinct `locations`. Each is null where it is unreadable.
     """
     evidence = F.col("_evidence")
-
-    def window_bound(name: str) -> Column:
-        return parse_iso_time(F.try_variant_get(evidence["window"], f"$.{name}", "string"))
-
-    parsed = json_object("details", dict.fromkeys(_EVIDENCE_FIELDS, "variant"))
     unpacked = {
-        "amount": json_number(evidence["amount"]),
+        "amount": evidence["amount"],
         "merchant_category": json_string(evidence["merchant_category"]),
         "location": json_string(evidence["location"]),
-        "event_time": parse_iso_time(json_string(evidence["event_time"])),
-        "window_start": window_bound("start"),
-        "window_end": window_bound("end"),
+        "event_time": parse_iso_time(evidence["event_time"]),
+        "window_start": parse_iso_time(evidence["window"]["start"]),
+        "window_end": parse_iso_time(evidence["window"]["end"]),
         "locations": F.sort_array(F.array_distinct(json_strings(evidence["locations"]))),
     }
-    return (
-        alerts.withColumn("_evidence", evaluate_once(parsed)).withColumns(unpacked).drop("_evidence")
-    )
+    parsed = evaluate_once(json_object("details", _EVIDENCE_FIELDS))
+    return alerts.withColumn("_evidence", parsed).withColumns(unpacked).drop("_evidence")
 
 
-def alert_identities(alerts: DataFrame) -> DataFrame:
-    """The distinct `ALERT_IDENTITY` values of stored alerts."""
-    window_start = parse_iso_time(F.get_json_object("details", "$.window.start"))
-    return alerts.withColumn("window_start", window_start).select(*ALERT_IDENTITY).distinct()
+def with_window_start(alerts: DataFrame) -> DataFrame:
+    """Add only `window_start`, the part of an alert's identity that lies in its evidence."""
+    text = evaluate_once(json_object("details", _WINDOW_FIELD)["window"]["start"])
+    with_text = alerts.withColumn("_start", text)
+    return with_text.withColumn("window_start", parse_iso_time("_start")).drop("_start")
 
 
 def distinct_alerts(alerts: DataFrame) -> DataFrame:
@@ -66,11 +69,8 @@ def distinct_alerts(alerts: DataFrame) -> DataFrame:
 
     An alert that names no transaction is never a copy.
     """
-    keyed = with_evidence(alerts).select(
-        *alerts.columns,
-        "window_start",
-        F.when(F.isnull("transaction_id"), F.col("alert_id")).alias("_alone"),
-    )
+    alone = F.when(F.isnull("transaction_id"), F.col("alert_id"))
+    keyed = with_window_start(alerts).withColumn("_alone", alone)
     return first_per_key(keyed, [*ALERT_IDENTITY, "_alone"], ["alert_id"], "copies").drop("_alone")
 
 
@@ -81,9 +81,9 @@ def audit_alerts(
     travel: TravelRule = TravelRule(),
 ) -> DataFrame:
     """Each alert that the ledger does not support, with the first `finding` that applies."""
-    rule_met = (
-        F.when(F.col("fraud_type") == HIGH_VALUE, high_value.exceeded_by("amount").eqNullSafe(True))
-        .when(F.col("fraud_type") == IMPOSSIBLE_TRAVEL, F.col("is_suspect"))
+    kind, is_large = F.col("fraud_type"), high_value.exceeded_by("amount").eqNullSafe(True)
+    rule_met = F.when(kind == HIGH_VALUE, is_large).when(
+        kind == IMPOSSIBLE_TRAVEL, F.col("is_suspect")
     )
     finding = (
         F.when(F.isnull("transaction_id"), "no_transaction_id")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import record
 from txnwatch.functions.money import TOTAL, ratio, total
 from txnwatch.functions.times import format_iso_time, seconds_between
 from txnwatch.operators.joins import alerted_transactions
-from txnwatch.operators.relational import constant_rows, record, union_all
+from txnwatch.operators.relational import constant_rows, union_all
 
 _ENTRY_TYPES = {
     "item": "string",
@@ -113,7 +114,9 @@ def analysis_document(figures: DataFrame, now: Column) -> DataFrame:
             total_fraud_alerts=single("fraud_alerts", "row_count"),
             fraud_by_type=listing("fraud_by_type", fraud_type=item, count=count),
             fraud_impact=listing("fraud_impact", fraud_type=item, count=count, total_amount=amount),
-            fraud_by_category=listing("fraud_by_category", merchant_category=item, fraud_count=count),
+            fraud_by_category=listing(
+                "fraud_by_category", merchant_category=item, fraud_count=count
+            ),
         ).alias("fraud_stats"),
         record(
             validated_transactions=single("validated", "row_count"),

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import sum_or_zero
+from txnwatch.functions.columns import as_rows, record, sum_or_zero
 from txnwatch.functions.hashing import draw
 from txnwatch.functions.money import ratio, total, total_where
 from txnwatch.operators.joins import with_alert_tallies
-from txnwatch.operators.relational import as_rows, lookup, record
 from txnwatch.operators.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
+from txnwatch.operators.skew import lookup
 
 SWEPT_THRESHOLDS = tuple(range(1000, 10001, 1000))
 
@@ -31,7 +31,8 @@ def threshold_sweep(
 
     Rows are counted once, under the highest threshold that they exceed, and so are users.
     """
-    exceeded = (F.when(F.col("amount") > limit, limit) for limit in sorted(thresholds, reverse=True))
+    highest_first = sorted(thresholds, reverse=True)
+    exceeded = (F.when(F.col("amount") > limit, limit) for limit in highest_first)
     per_user = (
         ledger.join(verdicts(reviews), "transaction_id", "left")
         .withColumn("level", F.coalesce(*exceeded))
@@ -45,11 +46,8 @@ def threshold_sweep(
         )
     )
     is_highest = F.col("level") == F.max("level").over(Window.partitionBy("user_id"))
-    levels = (
-        per_user.withColumn("users", is_highest.cast("int"))
-        .groupBy("level")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "amount", "users", "frauds", "cleared")))
-    )
+    sums = (F.sum(name).alias(name) for name in ("rows", "amount", "users", "frauds", "cleared"))
+    levels = per_user.withColumn("users", is_highest.cast("int")).groupBy("level").agg(*sums)
 
     def outcome(threshold: int) -> Column:
         flagged = F.col("level") >= threshold
@@ -112,9 +110,9 @@ def false_positives_by_location(
             F.count_if(cleared & F.col("is_flagged")).alias("false_positives"),
         )
     )
-    everywhere = Window.partitionBy()
-    rate = ratio("false_positives", "cleared_count")
-    overall = ratio(F.sum("false_positives").over(everywhere), F.sum("cleared_count").over(everywhere))
+    counts = ("false_positives", "cleared_count")
+    rate = ratio(*counts)
+    overall = ratio(*(F.sum(count).over(Window.partitionBy()) for count in counts))
     return locations.withColumns({"false_positive_rate": rate, "rate_ratio": ratio(rate, overall)})
 
 

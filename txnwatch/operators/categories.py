@@ -1,4 +1,4 @@
-"""Traffic and fraud per merchant category.
+"""Traffic and fraud per merchant category, from an activity table (see `activity`).
 
 Most figures count a transaction once per alert, because that is how the reports define them.
 Null is a category unless a function says otherwise.
@@ -9,55 +9,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import largest_first, sum_or_zero
-from txnwatch.functions.money import AMOUNT, mean, or_zero, ratio, rounded_ratio, total
-from txnwatch.operators.fraud_types import alert_groups, per_alert_amount, per_alert_amount_count
-from txnwatch.operators.joins import flagged_transactions
-from txnwatch.operators.relational import constant_rows, record, top, union_all
-
-CATEGORY = "merchant_category"
-
-
-def activity(ledger: DataFrame, alerts: DataFrame, **groups: Column) -> DataFrame:
-    """Traffic and fraud figures per group of ledger rows, from which the reports select.
-
-    `flagged_*` count a transaction once, `fraud_*` once per alert, and `typed_count` once per
-    alert with a type. `labelled_count` is the alerts plus the transactions that have none.
-
-    Only flagged rows go through the join. A report with many tables can therefore cache
-    `flagged_transactions`, a few percent of the ledger, and join no more than once.
-    """
-    keys = [expression.alias(name) for name, expression in groups.items()]
-    traffic = ledger.groupBy(*keys).agg(
-        F.count("*").alias("tx_count"),
-        total("amount").alias("total_amount"),
-        mean("amount").alias("avg_amount"),
-    )
-    fraud = flagged_transactions(ledger, alerts).groupBy(*keys).agg(
-        F.count("*").alias("flagged_count"),
-        total("amount").alias("flagged_amount"),
-        F.sum("alert_count").alias("fraud_count"),
-        F.sum("typed_count").alias("typed_count"),
-        per_alert_amount().alias("fraud_amount"),
-        ratio(per_alert_amount(), per_alert_amount_count()).alias("avg_fraud_amount"),
-    )
-    both = union_all([traffic, fraud])
-    merged = (
-        (sum_or_zero(name) if name.endswith("_count") else F.max(name)).alias(name)
-        for name in both.columns
-        if name not in groups
-    )
-    labelled = F.col("tx_count") - F.col("flagged_count") + F.col("fraud_count")
-    return both.groupBy(*groups).agg(*merged).withColumn("labelled_count", labelled)
-
-
-def category_activity(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """`activity` per merchant category."""
-    return activity(ledger, alerts, merchant_category=F.col(CATEGORY))
+from txnwatch.functions.columns import largest_first, record
+from txnwatch.functions.money import AMOUNT, mean, or_zero, rounded_ratio, total
+from txnwatch.operators.activity import (
+    CATEGORY,
+    FRAUD_TYPE,
+    labelled_count,
+    mean_alert_amount,
+    mean_amount,
+    roll_up,
+    roll_up_fraud,
+)
+from txnwatch.operators.relational import constant_rows, top, union_all
 
 
 def transactions_by_category(ledger: DataFrame) -> DataFrame:
-    """Count, sum and mean of all transactions, busiest category first."""
+    """Count, sum and mean of all ledger rows, busiest category first. Needs no alerts."""
     return (
         ledger.groupBy(CATEGORY)
         .agg(
@@ -69,85 +36,67 @@ def transactions_by_category(ledger: DataFrame) -> DataFrame:
     )
 
 
-def category_comparison(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def category_comparison(activity: DataFrame) -> DataFrame:
     """All traffic next to fraud in every category, busiest first."""
-    return (
-        category_activity(ledger, alerts)
-        .select(
-            CATEGORY,
-            "tx_count",
-            "total_amount",
-            "avg_amount",
-            "fraud_count",
-            "fraud_amount",
-            "avg_fraud_amount",
-        )
-        .orderBy(*largest_first("tx_count", CATEGORY))
-    )
+    traffic = ("tx_count", "total_amount", mean_amount().alias("avg_amount"))
+    compared = roll_up(activity, CATEGORY).select(CATEGORY, *traffic, *_fraud_figures())
+    return compared.orderBy(*largest_first("tx_count", CATEGORY))
 
 
-def fraud_by_merchant(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_by_merchant(activity: DataFrame) -> DataFrame:
     """Alerts with their total and mean amount in each category that has any, most first."""
-    return (
-        _alerted_categories(ledger, alerts)
-        .select(CATEGORY, "fraud_count", "fraud_amount", "avg_fraud_amount")
-        .orderBy(*largest_first("fraud_count", CATEGORY))
-    )
+    return _most_fraud_first(roll_up_fraud(activity, CATEGORY).select(CATEGORY, *_fraud_figures()))
 
 
-def distinct_fraud_by_merchant(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def distinct_fraud_by_merchant(activity: DataFrame) -> DataFrame:
     """Flagged transactions, their alerts, and their amount once per alert; most flagged first."""
-    return (
-        _alerted_categories(ledger, alerts)
-        .select(
-            CATEGORY,
-            F.col("flagged_count").alias("fraud_count"),
-            F.col("fraud_count").alias("alert_count"),
-            or_zero("fraud_amount").alias("total_fraud_amount"),
-        )
-        .orderBy(*largest_first("fraud_count", CATEGORY))
+    flagged = roll_up_fraud(activity, CATEGORY).select(
+        CATEGORY,
+        F.col("flagged_count").alias("fraud_count"),
+        "alert_count",
+        or_zero("alert_amount").alias("total_fraud_amount"),
     )
+    return _most_fraud_first(flagged)
 
 
-def fraud_summary(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_summary(activity: DataFrame) -> DataFrame:
     """The number of typed alerts in each named category, by name."""
     return (
-        flagged_transactions(ledger, alerts)
+        roll_up_fraud(activity, CATEGORY)
         .where(F.isnotnull(CATEGORY) & (F.col("typed_count") > 0))
-        .groupBy(CATEGORY)
-        .agg(F.sum("typed_count").alias("fraud_count"))
+        .select(CATEGORY, F.col("typed_count").alias("fraud_count"))
         .orderBy(CATEGORY)
     )
 
 
-def merchant_fraud_report(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def merchant_fraud_report(activity_by_type: DataFrame) -> DataFrame:
     """Which categories attract fraud, how much money and how many kinds; most alerts first."""
-    average = rounded_ratio(per_alert_amount(), per_alert_amount_count(), 2)
-    return (
-        alert_groups(ledger, alerts)
+    average = rounded_ratio(total("alert_amount"), F.sum("alert_amount_count"), 2)
+    report = (
+        roll_up_fraud(activity_by_type, CATEGORY, FRAUD_TYPE)
         .groupBy(CATEGORY)
         .agg(
             F.sum("alert_count").alias("fraud_count"),
             average.cast(AMOUNT).alias("avg_fraud_amount"),
-            per_alert_amount().alias("total_fraud_amount"),
-            F.count_distinct("fraud_type").alias("fraud_types_count"),
+            total("alert_amount").alias("total_fraud_amount"),
+            F.count(FRAUD_TYPE).alias("fraud_types_count"),
         )
-        .orderBy(*largest_first("fraud_count", CATEGORY))
     )
+    return _most_fraud_first(report)
 
 
 def category_risk_bands(
-    ledger: DataFrame, alerts: DataFrame, medium_from: float = 5, high_from: float = 10
+    activity: DataFrame, medium_from: float = 5, high_from: float = 10
 ) -> DataFrame:
     """The fraud rate of each category with a typed alert, and its band; highest rate first."""
     rate = F.col("fraud_rate_pct")
     band = F.when(rate < medium_from, "low").when(rate < high_from, "medium").otherwise("high")
     return (
-        category_activity(ledger, alerts)
+        roll_up(activity, CATEGORY)
         .where(F.col("typed_count") > 0)
         .select(
             CATEGORY,
-            F.col("labelled_count").alias("total_tx"),
+            labelled_count().alias("total_tx"),
             F.col("typed_count").alias("fraud_tx"),
             _fraud_rate(),
         )
@@ -156,26 +105,25 @@ def category_risk_bands(
     )
 
 
-def category_scorecard(ledger: DataFrame, alerts: DataFrame, places: int = 6) -> DataFrame:
+def category_scorecard(activity: DataFrame, places: int = 6) -> DataFrame:
     """The categories with the most alerts, ranked, with their amounts and fraud rate."""
-    ranked = top(_alerted_categories(ledger, alerts), largest_first("fraud_count", CATEGORY), places)
-    return ranked.select(
-        CATEGORY, "place", "fraud_count", "fraud_amount", "avg_fraud_amount", _fraud_rate()
-    )
+    alerted = roll_up(activity, CATEGORY).where(F.col("alert_count") > 0)
+    ranked = top(alerted, largest_first("alert_count", CATEGORY), places)
+    return ranked.select(CATEGORY, "place", *_fraud_figures(), _fraud_rate())
 
 
-def non_fraud_summary(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def non_fraud_summary(activity: DataFrame) -> DataFrame:
     """The money that passed screening, per named category and, with `is_total`, overall.
 
     The overall row is always there, and includes transactions without a category.
     """
     passed = (
-        category_activity(ledger, alerts)
+        roll_up(activity, CATEGORY)
         .where(F.col("tx_count") > F.col("flagged_count"))
         .select(CATEGORY, (or_zero("total_amount") - or_zero("flagged_amount")).alias("amount"))
     )
     # A rollup of no rows has no grand total, so one row that adds nothing is always present.
-    nothing = constant_rows(ledger.sparkSession, [record(amount=0)])
+    nothing = constant_rows(activity.sparkSession, [record(amount=0)])
     return (
         union_all([passed, nothing])
         .rollup(CATEGORY)
@@ -185,10 +133,18 @@ def non_fraud_summary(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def _alerted_categories(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    return category_activity(ledger, alerts).where(F.col("fraud_count") > 0)
+def _fraud_figures() -> list[Column]:
+    return [
+        F.col("alert_count").alias("fraud_count"),
+        F.col("alert_amount").alias("fraud_amount"),
+        mean_alert_amount().alias("avg_fraud_amount"),
+    ]
 
 
 def _fraud_rate() -> Column:
-    rate = rounded_ratio(F.col("typed_count") * 100, "labelled_count", 2)
+    rate = rounded_ratio(F.col("typed_count") * 100, labelled_count(), 2)
     return F.when(F.col("typed_count") > 0, rate).cast("decimal(5,2)").alias("fraud_rate_pct")
+
+
+def _most_fraud_first(categories: DataFrame) -> DataFrame:
+    return categories.orderBy(*largest_first("fraud_count", CATEGORY))

@@ -1,83 +1,60 @@
-"""Alerts and their money per fraud type. Null is a type, and types compare exactly."""
+"""Alerts and their money per fraud type. Null is a type, and types compare exactly.
+
+Money comes from an activity table that is split by type (see `activity`). Alerts on unknown
+transactions are missing there, so counts that include them come from `alerts_by_type`.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import largest_first
-from txnwatch.functions.money import AMOUNT, or_zero, ratio, rounded_ratio, total
-from txnwatch.operators.relational import lookup, union_all
-
-
-def alert_groups(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Each ledger row once per fraud type raised against it, with that type's `alert_count`."""
-    groups = alerts.groupBy("transaction_id", "fraud_type").agg(F.count("*").alias("alert_count"))
-    return ledger.join(groups, "transaction_id")
-
-
-def per_alert_amount() -> Column:
-    """Over rows with an `alert_count`: their amounts, added once per alert; null without any."""
-    return total(F.col("amount") * F.col("alert_count"))
-
-
-def per_alert_amount_count() -> Column:
-    """How many amounts `per_alert_amount` adds."""
-    return F.sum(F.when(F.isnotnull("amount"), F.col("alert_count")))
-
-
-def type_activity(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Count, total, mean and greatest amount of the alerts on known transactions."""
-    return alert_groups(ledger, alerts).groupBy("fraud_type").agg(
-        F.sum("alert_count").alias("alert_count"),
-        per_alert_amount().alias("total_amount"),
-        ratio(per_alert_amount(), per_alert_amount_count()).alias("avg_amount"),
-        F.max("amount").alias("max_amount"),
-    )
+from txnwatch.functions.money import AMOUNT, or_zero, rounded_ratio
+from txnwatch.operators.activity import FRAUD_TYPE, mean_alert_amount, roll_up_fraud
+from txnwatch.operators.relational import union_all
+from txnwatch.operators.skew import lookup
 
 
 def alerts_by_type(alerts: DataFrame) -> DataFrame:
     """The number of alerts, orphans included; most first."""
-    return _most_first(_all_alerts(alerts))
+    return _most_first(alerts.groupBy(FRAUD_TYPE).agg(F.count("*").alias("alert_count")))
 
 
-def fraud_amount_by_type(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_amount_by_type(activity_by_type: DataFrame) -> DataFrame:
     """Alerts on known transactions and their amount; most first."""
-    amount = or_zero("total_amount").alias("total_amount")
-    return _most_first(type_activity(ledger, alerts).select("fraud_type", "alert_count", amount))
+    amount = or_zero("alert_amount").alias("total_amount")
+    types = roll_up_fraud(activity_by_type, FRAUD_TYPE)
+    return _most_first(types.select(FRAUD_TYPE, "alert_count", amount))
 
 
-def fraud_impact(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """All alerts, orphans included, with the total, mean and greatest known amount, or 0."""
-    amounts = type_activity(ledger, alerts).drop("alert_count")
-    impact = lookup(_all_alerts(alerts), amounts, ["fraud_type"]).select(
-        "fraud_type",
+def fraud_impact(activity_by_type: DataFrame, alert_counts: DataFrame) -> DataFrame:
+    """The `alerts_by_type` with their total, mean and greatest known amount, or 0."""
+    amounts = roll_up_fraud(activity_by_type, FRAUD_TYPE).drop("alert_count")
+    impact = lookup(alert_counts, amounts, [FRAUD_TYPE]).select(
+        FRAUD_TYPE,
         "alert_count",
-        or_zero("total_amount").alias("total_amount"),
-        F.coalesce("avg_amount", F.lit(0.0)).alias("avg_amount"),
+        or_zero("alert_amount").alias("total_amount"),
+        F.coalesce(mean_alert_amount(), F.lit(0.0)).alias("avg_amount"),
         or_zero("max_amount").cast(AMOUNT).alias("max_amount"),
     )
     return _most_first(impact)
 
 
-def fraud_type_share(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_type_share(activity_by_type: DataFrame, alert_counts: DataFrame) -> DataFrame:
     """Each type's percentage of `all_alerts`, and of the typed alerts that are `in_ledger`."""
-    known = type_activity(ledger, alerts).where(F.isnotnull("fraud_type"))
+    known = roll_up_fraud(activity_by_type, FRAUD_TYPE).where(F.isnotnull(FRAUD_TYPE))
     counts = union_all(
-        frame.select(F.lit(scope).alias("scope"), "fraud_type", "alert_count")
-        for scope, frame in (("all_alerts", _all_alerts(alerts)), ("in_ledger", known))
+        frame.select(F.lit(scope).alias("scope"), FRAUD_TYPE, "alert_count")
+        for scope, frame in (("all_alerts", alert_counts), ("in_ledger", known))
     )
     share = rounded_ratio(F.col("alert_count") * 100, "in_scope", 1).cast("decimal(4,1)")
     return (
         counts.withColumn("in_scope", F.sum("alert_count").over(Window.partitionBy("scope")))
-        .select("scope", "fraud_type", "alert_count", share.alias("share_percent"))
-        .orderBy("scope", *largest_first("alert_count", "fraud_type"))
+        .select("scope", FRAUD_TYPE, "alert_count", share.alias("share_percent"))
+        .orderBy("scope", *largest_first("alert_count", FRAUD_TYPE))
     )
 
 
-def _all_alerts(alerts: DataFrame) -> DataFrame:
-    return alerts.groupBy("fraud_type").agg(F.count("*").alias("alert_count"))
-
-
 def _most_first(types: DataFrame) -> DataFrame:
-    return types.orderBy(*largest_first("alert_count", "fraud_type"))
+    return types.orderBy(*largest_first("alert_count", FRAUD_TYPE))

@@ -16,13 +16,12 @@ from txnwatch.operators.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 
 
 def alert_tallies(alerts: DataFrame) -> DataFrame:
-    """Per transaction id: its alerts, those that have a type, and which rules raised any."""
+    """Per transaction id: its number of alerts, and which rules raised any."""
     return (
         alerts.where(F.isnotnull("transaction_id"))
         .groupBy("transaction_id")
         .agg(
             F.count("*").alias("alert_count"),
-            F.count("fraud_type").alias("typed_count"),
             F.bool_or(F.col("fraud_type").eqNullSafe(HIGH_VALUE)).alias("by_high_value"),
             F.bool_or(F.col("fraud_type").eqNullSafe(IMPOSSIBLE_TRAVEL)).alias("by_travel"),
         )
@@ -38,15 +37,14 @@ def with_alert_tallies(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Every ledger row, once, with its alert tallies and `is_flagged`."""
     return (
         ledger.join(alert_tallies(alerts), "transaction_id", "left")
-        .fillna(0, ["alert_count", "typed_count"])
-        .fillna(False, ["by_high_value", "by_travel"])
+        .fillna({"alert_count": 0, "by_high_value": False, "by_travel": False})
         .withColumn("is_flagged", F.col("alert_count") > 0)
     )
 
 
 def non_fraud_transactions(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """The ledger rows without any alert."""
-    return ledger.join(alert_tallies(alerts), "transaction_id", "left_anti")
+    return ledger.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_anti")
 
 
 def alerted_transactions(ledger: DataFrame, alerts: DataFrame) -> DataFrame:

@@ -10,22 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import evaluate_once
-from txnwatch.functions.json_text import json_number, json_object
+from txnwatch.functions.json_text import json_object, to_json_object
 from txnwatch.functions.money import round_to_cents
 from txnwatch.functions.times import format_iso_time, parse_iso_time, utc_now
 from txnwatch.operators.relational import first_per_key
 from txnwatch.schemas import ARRIVAL
 
-# The six fields of a message. The amount is read as a variant to tell 12.5 from "12.5".
+# The six fields of a message.
 WIRE_FIELDS = {
     "transaction_id": "string",
     "user_id": "string",
     "timestamp": "string",
     "merchant_category": "string",
-    "amount": "variant",
+    "amount": "double",
     "location": "string",
 }
 
+# A payment keeps these two fields under other names, next to their converted values.
+_RAW_COLUMNS = {"timestamp": "timestamp_text", "amount": "wire_amount"}
+
 
 def parse_messages(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Add a payment's columns to each row with a `payload`, in a table or a stream.
@@ -33,30 +36,21 @@ def parse_messages(messages: DataFrame, now: Column | None = None) -> DataFrame:
     Whatever is missing or malformed is null. `reject_reason` is null for a valid message, and
     otherwise names the first thing that the ledger would refuse. `now` is the processing time.
     """
-    body = F.col("_body")
-    typed = F.struct(
-        body["transaction_id"].alias("transaction_id"),
-        body["user_id"].alias("user_id"),
-        body["timestamp"].alias("timestamp_text"),
-        parse_iso_time(body["timestamp"]).alias("event_time"),
-        body["merchant_category"].alias("merchant_category"),
-        json_number(body["amount"]).alias("wire_amount"),
-        body["location"].alias("location"),
-    )
+    fields = (f"_body.{name} AS {_RAW_COLUMNS.get(name, name)}" for name in WIRE_FIELDS)
     derived = {
         "amount": round_to_cents("wire_amount"),
         "processing_time": utc_now() if now is None else now,
-        "reject_reason": F.when(body.isNull(), "not_json_object")
+        "reject_reason": F.when(F.isnull("_body"), "not_json_object")
         .when(F.isnull("transaction_id"), "no_transaction_id")
         .when(F.isnull("user_id"), "no_user_id")
         .when(F.isnull("event_time"), "no_event_time"),
     }
     return (
         messages.withColumn("_body", evaluate_once(json_object("payload", WIRE_FIELDS)))
-        .withColumn("_typed", evaluate_once(typed))
-        .select("*", "_typed.*")
+        .selectExpr("*", *fields)
+        .withColumn("event_time", evaluate_once(parse_iso_time("timestamp_text")))
         .withColumns(derived)
-        .drop("_body", "_typed")
+        .drop("_body")
     )
 
 
@@ -94,11 +88,9 @@ def as_payments(ledger: DataFrame) -> DataFrame:
 
 def wire_fields() -> list[Column]:
     """A payment's columns under the names and in the order of a message."""
-    sources = {"timestamp": "timestamp_text", "amount": "wire_amount"}
-    return [F.col(sources.get(name, name)).alias(name) for name in WIRE_FIELDS]
+    return [F.col(_RAW_COLUMNS.get(name, name)).alias(name) for name in WIRE_FIELDS]
 
 
 def to_messages(ledger: DataFrame) -> DataFrame:
     """One JSON `payload` per transaction. Null fields are left out."""
-    payload = F.to_json(F.struct(*wire_fields()), {"ignoreNullFields": "true"})
-    return as_payments(ledger).select(payload.alias("payload"))
+    return as_payments(ledger).select(to_json_object(*wire_fields()).alias("payload"))

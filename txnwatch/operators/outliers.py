@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import floor_div
+from txnwatch.functions.columns import floor_div, record
 from txnwatch.functions.money import whole_cents
-from txnwatch.operators.relational import CENT_CHUNKS, lookup, record, sum_of, with_earlier
+from txnwatch.operators.running import CENT_CHUNKS, with_earlier
+from txnwatch.operators.skew import lookup
 from txnwatch.sources.workspace import materialize
 
 # A value that equals its limit in exact arithmetic must not be removed by a rounding error.
@@ -56,13 +57,12 @@ def _pages_of_limits(ledger: DataFrame, sigmas: float, page_size: int) -> DataFr
     amounts = lookup(positive.groupBy("group", "cents").count(), least, ["group"])
     value, copies = F.log(F.col("cents") / F.col("least")), F.col("count")
     terms = {"rank": F.lit(1), "kept": copies, "sum": copies * value, "squares": copies * value**2}
-    folds = {name: sum_of(term) for name, term in terms.items()}
     _, kept, value_sum, square_sum = (F.col(name) + term for name, term in terms.items())
     mean = value_sum / kept
     deviation = F.sqrt(F.greatest(square_sum / kept - mean**2, F.lit(0.0)))
     entry = record(kept=kept, value=value, limit=mean + sigmas * deviation)
     return (
-        with_earlier(amounts, ["group"], ["cents"], CENT_CHUNKS, folds)
+        with_earlier(amounts, ["group"], ["cents"], CENT_CHUNKS, sums=terms)
         .groupBy("group", floor_div("rank", page_size).alias("page"))
         .agg(
             F.max("least").alias("least"),

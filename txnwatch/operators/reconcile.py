@@ -1,4 +1,4 @@
-"""Checks that ingested money equals fraud plus validated money, and explains where it doesn't.
+"""Checks that ingested money equals fraud plus validated money.
 
 The statement counts fraud once per alert, so it fails on sound books as soon as a transaction has
 two alerts. `reconcile_amounts` also gives the figure per transaction, which balances exactly.
@@ -12,15 +12,22 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import sum_or_zero
-from txnwatch.functions.money import CENT, TOTAL, or_zero, percent, total_or_zero, total_where
-from txnwatch.functions.times import ceil_time, floor_time
-from txnwatch.operators import totals
-from txnwatch.operators.fraud_types import type_activity
-from txnwatch.operators.joins import non_fraud_transactions, with_alert_tallies
-from txnwatch.operators.relational import as_rows, record, side_by_side, union_all
+from txnwatch.functions.columns import as_rows, record, sum_or_zero
+from txnwatch.functions.money import (
+    CENT,
+    TOTAL,
+    or_zero,
+    percent,
+    ratio,
+    total,
+    total_or_zero,
+    total_where,
+)
+from txnwatch.functions.times import floor_time
+from txnwatch.operators.activity import CATEGORY, FRAUD_TYPE, roll_up
+from txnwatch.operators.relational import side_by_side, union_all
 from txnwatch.operators.rules import HIGH_VALUE
-from txnwatch.schemas import LEDGER
+from txnwatch.operators.totals import alert_totals, validated_totals
 
 VALIDATION_PERIOD = timedelta(hours=6)
 
@@ -28,17 +35,8 @@ VALIDATION_PERIOD = timedelta(hours=6)
 SUMMARY_TOLERANCE = Decimal(100)
 
 
-def book_totals(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """The counts and amounts of all, flagged and validated transactions in one row."""
-    return side_by_side(
-        totals.transaction_totals(ledger),
-        totals.fraud_totals(ledger, alerts),
-        totals.validated_totals(validated),
-    )
-
-
 def reconcile_amounts(
-    ledger: DataFrame, alerts: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
+    activity: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
 ) -> DataFrame:
     """The signed difference and the verdict, with fraud counted per `alert` and `transaction`."""
     grains = F.stack(
@@ -46,7 +44,7 @@ def reconcile_amounts(
     ).alias("grain", "fraud_total")
     difference = F.col("total_amount") - F.col("fraud_total") - F.col("validated_amount")
     return (
-        book_totals(ledger, alerts, validated)
+        _book_totals(activity, validated)
         .select("*", grains)
         .select(
             "grain",
@@ -60,12 +58,12 @@ def reconcile_amounts(
 
 
 def reconcile_statement(
-    ledger: DataFrame, alerts: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
+    activity: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
 ) -> DataFrame:
     """The one row of the financial statement. Only the amounts decide its verdict."""
     expected = F.col("total_count") - F.col("fraud_count")
     difference = F.col("total_amount") - F.col("fraud_amount") - F.col("validated_amount")
-    return book_totals(ledger, alerts, validated).select(
+    return _book_totals(activity, validated).select(
         "total_count",
         "total_amount",
         "fraud_count",
@@ -81,29 +79,44 @@ def reconcile_statement(
     )
 
 
-def executive_summary(
-    ledger: DataFrame,
+def reconcile_metrics(
+    activity_by_type: DataFrame,
     alerts: DataFrame,
     validated: DataFrame,
     tolerance: Decimal = SUMMARY_TOLERANCE,
 ) -> DataFrame:
     """The headline figures in one row.
 
-    Unlike the statement, it counts every alert as a fraud case, takes only high-value alerts as
-    fraud money, and keeps the sign of its differences.
+    Unlike the statement, they count every alert as a fraud case, take only high-value alerts as
+    fraud money, and keep the sign of their differences.
     """
-    high_value = total_where(F.col("fraud_type") == HIGH_VALUE, "total_amount")
-    figures = side_by_side(
-        totals.transaction_profile(ledger),
-        totals.alert_totals(alerts),
-        totals.validated_totals(validated),
-        type_activity(ledger, alerts).agg(high_value.alias("fraud_amount")),
-    )
-    expected = F.col("total_count") - F.col("total_fraud_alerts")
-    difference = or_zero("total_amount") - F.col("validated_amount") - F.col("fraud_amount")
-    return figures.select(
-        F.col("total_count").alias("total_transactions"),
-        or_zero("total_amount").alias("total_amount"),
+    booked = roll_up(activity_by_type, CATEGORY, FRAUD_TYPE).agg(
+        sum_or_zero("tx_count").alias("total_transactions"),
+        total_or_zero("total_amount").alias("total_amount"),
+        ratio(total("total_amount"), F.sum("amount_count")).alias("avg_amount"),
+        F.count_distinct(CATEGORY).alias("category_count"),
+        total_where(F.col(FRAUD_TYPE) == HIGH_VALUE, "alert_amount").alias("fraud_amount"),
+    )
+    expected = F.col("total_transactions") - F.col("total_fraud_alerts")
+    difference = F.col("total_amount") - F.col("validated_amount") - F.col("fraud_amount")
+    rate = percent("total_fraud_alerts", "total_transactions")
+    return side_by_side(booked, alert_totals(alerts), validated_totals(validated)).withColumns(
+        {
+            "expected_validated": expected,
+            "validation_gap": expected - F.col("validated_count"),
+            "amount_reconciliation": difference.cast(TOTAL),
+            "fraud_rate": F.coalesce(rate, F.lit(0.0)),
+            "reconciled": _within(difference, tolerance),
+        }
+    )
+
+
+def executive_summary(metrics: DataFrame, ledger: DataFrame) -> DataFrame:
+    """`reconcile_metrics` with the exact number of users, in the order of the report."""
+    users = ledger.agg(F.count_distinct("user_id").alias("unique_users"))
+    return side_by_side(metrics, users).select(
+        "total_transactions",
+        "total_amount",
         "avg_amount",
         "unique_users",
         "category_count",
@@ -112,16 +125,16 @@ def executive_summary(
         "validated_count",
         "validated_amount",
         "fraud_amount",
-        expected.alias("expected_validated"),
-        (expected - F.col("validated_count")).alias("validation_gap"),
-        difference.cast(TOTAL).alias("amount_reconciliation"),
-        F.coalesce(percent("total_fraud_alerts", "total_count"), F.lit(0.0)).alias("fraud_rate"),
-        _within(difference, tolerance).alias("reconciled"),
+        "expected_validated",
+        "validation_gap",
+        "amount_reconciliation",
+        "fraud_rate",
+        "reconciled",
     )
 
 
-def status_distribution(summary: DataFrame) -> DataFrame:
-    """An `executive_summary` as the validated, fraud and pending shares of count and money."""
+def status_distribution(metrics: DataFrame) -> DataFrame:
+    """`reconcile_metrics` as the validated, fraud and pending shares of count and money."""
     statuses = {
         "Validated": (F.col("validated_count"), F.col("validated_amount")),
         "Fraud": (F.col("total_fraud_alerts"), F.col("fraud_amount")),
@@ -139,134 +152,51 @@ def status_distribution(summary: DataFrame) -> DataFrame:
         )
         for status, (count, amount) in statuses.items()
     )
-    return summary.select(as_rows(shares))
-
-
-def reconciliation_breaks(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """Each transaction that is pending, counted twice or recorded differently.
-
-    Their differences add up to the difference per alert. The three tables meet in one aggregate
-    on the id, where a full outer join and a left join would shuffle the ledger twice.
-    """
-    sightings = union_all(
-        [
-            ledger.select(
-                "transaction_id", F.lit(True).alias("booked"), F.col("amount").alias("in_ledger")
-            ),
-            validated.select(
-                "transaction_id", F.lit(True).alias("passed"), F.col("amount").alias("in_validated")
-            ),
-            alerts.select("transaction_id", F.lit(True).alias("alerted")),
-        ]
-    )
-    accounts = sightings.groupBy("transaction_id").agg(
-        (F.count("booked") > 0).alias("booked"),
-        (F.count("passed") > 0).alias("passed"),
-        F.count("alerted").alias("alert_count"),
-        F.max("in_ledger").alias("ledger_amount"),
-        F.max("in_validated").alias("validated_amount"),
-    )
-    booked, passed, alert_count = F.col("booked"), F.col("passed"), F.col("alert_count")
-    break_type = (
-        F.when(~booked, "not_in_ledger")
-        .when(passed & (alert_count > 0), "flagged_and_validated")
-        .when(alert_count > 1, "several_alerts")
-        .when(~passed & (alert_count == 0), "pending")
-        .when(passed & ~F.equal_null("ledger_amount", "validated_amount"), "amount_differs")
-    )
-    difference = or_zero(F.col("ledger_amount") * (1 - alert_count)) - or_zero("validated_amount")
-    return (
-        accounts.where(booked | passed)
-        .select(
-            "transaction_id",
-            break_type.alias("break_type"),
-            "alert_count",
-            "ledger_amount",
-            "validated_amount",
-            difference.cast(TOTAL).alias("difference"),
-        )
-        .where(F.isnotnull("break_type"))
-    )
+    return metrics.select(as_rows(shares))
 
 
 def reconciliation_by_period(
-    ledger: DataFrame,
-    alerts: DataFrame,
+    activity: DataFrame,
     validated: DataFrame,
     period: timedelta = VALIDATION_PERIOD,
     tolerance: Decimal = CENT,
 ) -> DataFrame:
-    """Each period's own difference per transaction, and the difference carried forward."""
+    """Each period's own difference per transaction, and the difference carried forward.
+
+    The window that carries it sees one row per period.
+    """
     start = floor_time("event_time", period).alias("period_start")
-    booked = with_alert_tallies(ledger, alerts).groupBy(start).agg(
-        F.count("*").alias("total_count"),
-        total_or_zero("amount").alias("total_amount"),
-        F.count_if("is_flagged").alias("flagged_count"),
-        total_where("is_flagged").alias("flagged_amount"),
-    )
     passed = validated.groupBy(start).agg(
-        F.count("*").alias("validated_count"), total_or_zero("amount").alias("validated_amount")
-    )
-    both = union_all([booked, passed])
-    sums = (
-        (sum_or_zero(name) if name.endswith("_count") else total_or_zero(name)).alias(name)
-        for name in both.columns[1:]
+        F.count("*").alias("validated_count"), total("amount").alias("validated_amount")
     )
     difference = F.col("total_amount") - F.col("flagged_amount") - F.col("validated_amount")
     return (
-        both.groupBy("period_start")
-        .agg(*sums)
+        union_all([roll_up(activity, start), passed])
+        .groupBy("period_start")
+        .agg(
+            sum_or_zero("tx_count").alias("total_count"),
+            total_or_zero("total_amount").alias("total_amount"),
+            sum_or_zero("flagged_count").alias("flagged_count"),
+            total_or_zero("flagged_amount").alias("flagged_amount"),
+            sum_or_zero("validated_count").alias("validated_count"),
+            total_or_zero("validated_amount").alias("validated_amount"),
+        )
         .withColumn("difference", difference.cast(TOTAL))
         .withColumn("running_difference", F.sum("difference").over(Window.orderBy("period_start")))
         .withColumn("reconciled", _within(F.col("difference"), tolerance))
     )
 
 
-def validated_changes(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that make the validated table equal the unflagged ledger.
-
-    A delete carries the row that goes, the others the ledger's row.
-    """
-    values = F.struct(*(name for name in LEDGER.columns if name != "transaction_id"))
-    wanted = non_fraud_transactions(ledger, alerts).select("transaction_id", values.alias("wanted"))
-    held = validated.select("transaction_id", values.alias("held"))
-    change_type = (
-        F.when(F.isnull("held"), "insert").when(F.isnull("wanted"), "delete").otherwise("update")
-    )
-    return (
-        wanted.join(held, "transaction_id", "full")
-        .where(~F.equal_null("wanted", "held"))
-        .withColumn("row", F.coalesce("wanted", "held"))
-        .select("transaction_id", change_type.alias("change_type"), "row.*")
-    )
-
-
-def validation_schedule_replay(
-    ledger: DataFrame, alerts: DataFrame, period: timedelta = VALIDATION_PERIOD
-) -> DataFrame:
-    """What each scheduled run would have validated, and how much of that was alerted later.
-
-    A run sees the rows stored by then. An alert without a detection time counts as always known.
-    """
-    first_alerts = alerts.groupBy("transaction_id").agg(
-        F.min("detection_time").alias("known_from"),
-        F.bool_or(F.isnull("detection_time")).alias("always_known"),
-    )
-    run_time = ceil_time(F.coalesce("processing_time", "event_time"), period)
-    premature = ~F.col("always_known") & (F.col("known_from") > F.col("run_time"))
-    passed = F.isnull("always_known") | premature
-    return (
-        ledger.withColumn("run_time", run_time)
-        .join(first_alerts, "transaction_id", "left")
-        .groupBy("run_time")
-        .agg(
-            F.count("*").alias("seen_count"),
-            F.count_if(passed).alias("validated_count"),
-            total_where(passed).alias("validated_amount"),
-            F.count_if(premature).alias("premature_count"),
-            total_where(premature).alias("premature_amount"),
-        )
+def _book_totals(activity: DataFrame, validated: DataFrame) -> DataFrame:
+    """The counts and amounts of all, flagged and validated transactions in one row."""
+    booked = roll_up(activity).select(
+        F.col("tx_count").alias("total_count"),
+        or_zero("total_amount").alias("total_amount"),
+        F.col("flagged_count").alias("fraud_count"),
+        or_zero("flagged_amount").alias("flagged_amount"),
+        or_zero("alert_amount").alias("fraud_amount"),
     )
+    return side_by_side(booked, validated_totals(validated))
 
 
 def _within(difference: Column, tolerance: Decimal) -> Column:

@@ -1,27 +1,14 @@
-"""Relational building blocks that stay balanced when one key holds much of a table."""
+"""Small general-purpose DataFrame operations."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import ColumnOrName, as_column, floor_div
-
-# The most key hashes that are ever broadcast. Each takes 8 bytes, whatever the key's length.
-MAX_BROADCAST_KEYS = 2_000_000
-
-# A key with no more rows than this is never worth splitting over several tasks.
-BUSY_ROWS = 10_000
-
-# Chunk widths for `with_earlier`. For any unique 64-bit id, no level of the scan puts more than
-# about four million rows into one task. Cents are cut every million, microseconds every minute.
-ANY_ID_CHUNKS = (2**22, 2**21)
-CENT_CHUNKS = (1_000_000,)
-TIME_CHUNKS = (60_000_000,)
+from txnwatch.functions.columns import as_rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,16 +16,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def record(**fields: object) -> Column:
-    """A struct of named columns and constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-
-def as_rows(records: Iterable[Column]) -> Column:
-    """A generator of one row per struct."""
-    return F.inline(F.array(*records))
-
-
 def constant_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
     """A few constant rows, such as the lines that a report has even without data."""
     return spark.range(1, numPartitions=1).select(as_rows(records))
@@ -63,113 +40,7 @@ def first_per_key(
     return rows.groupBy(*key).agg(first, *counts).select("*", "_first.*").drop("_first")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows per key to a table with few rows per key; null matches null.
-
-    Adaptive execution splits a hot key's rows over several tasks only if both sides of the join
-    come straight from a shuffle, and a table that was just aggregated by the key does not.
-    Null-safe keys are shuffled anew on both sides, so this join can always be split.
-    """
-    renamed = table.withColumnsRenamed({name: f"_key_{name}" for name in key})
-    matches = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in key]
-    return rows.join(renamed, matches, how).drop(*(f"_key_{name}" for name in key))
-
-
-def narrow_to(table: DataFrame, batch: DataFrame, column: str, at_most: int | None) -> DataFrame:
-    """A subset of `table` that has at least every row whose `column` occurs in `batch`.
-
-    `at_most` bounds the rows of the batch. If that is small, the batch's key hashes are broadcast
-    and the large table is only scanned, not shuffled, by the join that follows. Without such a
-    bound the table comes back whole.
-    """
-    if at_most is None or at_most > MAX_BROADCAST_KEYS:
-        return table
-    hashes = batch.select(F.xxhash64(column).alias("_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_hash"), "left_semi")
-
-
-def mark_busy(rows: DataFrame, key: str, counted: DataFrame) -> DataFrame:
-    """Add `is_busy`: whether the row's key has so many rows in `counted` that it must be split.
-
-    A busy key holds more than one part in `MAX_BROADCAST_KEYS` of the rows, so there are fewer
-    busy keys than that at any table size, and their hashes are safe to broadcast.
-    """
-    floor = F.greatest(F.count("*") / MAX_BROADCAST_KEYS, F.lit(BUSY_ROWS))
-    busy = (
-        counted.groupBy(F.xxhash64(key).alias("_hash"))
-        .count()
-        .where(F.col("count") > counted.agg(floor).scalar())
-        .select("_hash")
-    )
-    marked = rows.join(F.broadcast(busy), F.xxhash64(key) == F.col("_hash"), "left")
-    return marked.withColumn("is_busy", F.isnotnull("_hash")).drop("_hash")
-
-
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows in `order`, numbered from 1 in `place`."""
     leaders = rows.orderBy(*order).limit(count)
     return leaders.withColumn("place", F.row_number().over(Window.orderBy(*order)))
-
-
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate of `value` whose results over two runs of rows can be combined."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def sum_of(value: ColumnOrName) -> Fold:
-    """For `with_earlier`: the sum over the earlier rows, or 0 without any."""
-    return Fold(as_column(value), F.sum, lambda a, b: F.coalesce(a + b, a, b, F.lit(0)))
-
-
-def max_of(value: ColumnOrName) -> Fold:
-    """For `with_earlier`: the greatest value of the earlier rows, or null without any.
-
-    A struct that begins with the ordering columns gives the previous row.
-    """
-    return Fold(as_column(value), F.max, F.greatest)
-
-
-def with_earlier(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    chunks: Sequence[int],
-    folds: Mapping[str, Fold],
-    split_if: str | None = None,
-) -> DataFrame:
-    """Add to each row aggregates over the rows of its key that come before it in `order`.
-
-    A plain window would sort all rows of a key in one task. Here the first ordering column, an
-    integer, is cut into chunks of width `chunks[0]`. Each chunk is scanned by itself, and gets
-    what precedes it from a scan over one summary row per chunk. Further widths cut that scan
-    again in the same way. With `split_if`, only the keys so marked are cut (see `mark_busy`).
-
-    Key columns must not be null, and `order` must not tie within a key.
-    """
-    chunk = f"_chunk{len(chunks)}"
-    number = floor_div(order[0], chunks[0])
-    if split_if:
-        number = F.when(F.col(split_if), number).otherwise(0)
-    chunked = rows.withColumn(chunk, number)
-    carries = {f"_{name}": replace(fold, value=F.col(f"_{name}")) for name, fold in folds.items()}
-    summaries = chunked.groupBy(*key, chunk).agg(
-        *(fold.aggregate(fold.value).alias(f"_{name}") for name, fold in folds.items())
-    )
-    if chunks[1:]:
-        carried = with_earlier(summaries, key, [chunk], chunks[1:], carries)
-    else:
-        carried = summaries.withColumns(_over_earlier(key, [chunk], carries))
-    within = _over_earlier([*key, chunk], order, folds)
-    combined = {name: fold.combine(within[name], F.col(f"_{name}")) for name, fold in folds.items()}
-    return chunked.join(carried, [*key, chunk]).withColumns(combined).drop(chunk, *carries)
-
-
-def _over_earlier(
-    key: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
-) -> dict[str, Column]:
-    earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}

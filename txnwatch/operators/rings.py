@@ -12,12 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import as_rows, record
 from txnwatch.functions.hashing import draw
 from txnwatch.functions.money import total
 from txnwatch.functions.times import HOUR, period_number
 from txnwatch.operators.backtest import verdicts
-from txnwatch.operators.relational import as_rows, lookup, record
 from txnwatch.operators.rules import HighValueRule
+from txnwatch.operators.skew import lookup
 from txnwatch.sources.workspace import Steps, materialize
 
 _CLUSTER = ("amount", "location", "hour")
@@ -62,7 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     a, b = (record(lot=draw(end, step, "contraction"), name=F.col(end)) for end in "ab")
     ends = (record(node=F.col(end), lowest=F.least(a, b)) for end in "ab")
-    return edges.select(as_rows(ends)).groupBy("node").agg(F.min("lowest")["name"].alias("component"))
+    lowest = F.min("lowest")["name"]
+    return edges.select(as_rows(ends)).groupBy("node").agg(lowest.alias("component"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import ColumnOrName, as_column
-from txnwatch.functions.times import DAY, format_iso_time, period_number, span_text, utc_now
+from txnwatch.functions.columns import ColumnOrName, as_column, record
+from txnwatch.functions.json_text import to_json_object
+from txnwatch.functions.times import (
+    DAY,
+    MINUTE,
+    TIME,
+    period_number,
+    period_start,
+    span_text,
+    utc_now,
+)
 from txnwatch.operators.messages import wire_fields
-from txnwatch.operators.relational import lookup, union_all
+from txnwatch.operators.relational import union_all
+from txnwatch.operators.skew import lookup
 
 HIGH_VALUE = "HIGH_VALUE"
 IMPOSSIBLE_TRAVEL = "IMPOSSIBLE_TRAVEL"
 
+# Two locations are too far apart to pay in both within this time.
+TRAVEL_TIME = 10 * MINUTE
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -28,8 +41,8 @@ class Windows:
     windows, so rows are joined to windows by slot instead of being copied once per window.
     """
 
-    size: timedelta = timedelta(minutes=10)
-    slide: timedelta = timedelta(minutes=5)
+    size: timedelta = TRAVEL_TIME
+    slide: timedelta = 5 * MINUTE
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.slide <= self.size or self.size % self.slide or DAY % self.slide:
@@ -72,23 +85,23 @@ class HighValueRule:
         """Whether the amount is too high; null for a null amount."""
         return as_column(amount) > F.lit(self.threshold)
 
+    def flagged(self, payments: DataFrame) -> DataFrame:
+        """The payments above the threshold."""
+        return payments.where(self.exceeded_by("wire_amount"))
+
     def alerts(self, payments: DataFrame, now: Column) -> DataFrame:
         """One alert per flagged payment, with the whole message as evidence."""
-        evidence = F.struct(
-            *wire_fields(),
-            format_iso_time("event_time").alias("event_time"),
-            format_iso_time("processing_time").alias("processing_time"),
-            F.lit(HIGH_VALUE).alias("fraud_type"),
-            format_iso_time(now).alias("detection_time"),
-        )
-        return payments.where(self.exceeded_by("wire_amount")).withColumns(
-            {
-                "fraud_type": F.lit(HIGH_VALUE),
-                "window_start": F.lit(None).cast("timestamp_ntz"),
-                "detection_time": now,
-                "details": F.to_json(evidence, {"ignoreNullFields": "true"}),
-            }
+        raised = {
+            "fraud_type": F.lit(HIGH_VALUE),
+            "window_start": F.lit(None).cast(TIME),
+            "detection_time": now,
+        }
+        evidence = to_json_object(
+            *wire_fields(), "event_time", "processing_time", "fraud_type", "detection_time"
         )
+        # Spark writes an amount beyond the range of a double as text, which is no amount.
+        evidence = F.replace(evidence, F.lit('"amount":"Infinity"'), F.lit('"amount":1e999'))
+        return self.flagged(payments).withColumns(raised).withColumn("details", evidence)
 
 
 @dataclass(frozen=True)
@@ -98,11 +111,19 @@ class TravelRule:
     windows: Windows = Windows()
     min_locations: int = 2
 
+    def __post_init__(self) -> None:
+        if self.min_locations < 2:
+            raise ValueError("travel takes at least two locations")
+
     def suspect_windows(self, payments: DataFrame) -> DataFrame:
         """`user_id`, `window_start` and the sorted `locations` of each suspect window."""
-        located = payments.where(F.isnotnull("location"))
-        placed = located.select("user_id", "location", self.windows.over("event_time"))
-        return self._suspects(placed.withColumn("window_start", F.col("window.start")))
+        slot = F.col("slot")
+        first_slots = F.sequence(slot - (self.windows.slot_count - 1), slot)
+        return self._suspects(
+            self._moves(payments)
+            .withColumn("first_slot", F.explode(first_slots))
+            .withColumn("window_start", period_start("first_slot", self.windows.slide))
+        )
 
     def in_suspect_windows(self, payments: DataFrame) -> DataFrame:
         """Each payment once per suspect window that holds it, with that window's columns."""
@@ -117,7 +138,8 @@ class TravelRule:
             .withColumn("is_suspect", F.lit(True))
         )
         slotted = rows.withColumn("_slot", self.windows.slot("event_time"))
-        return lookup(slotted, slots, ["user_id", "_slot"]).drop("_slot").fillna(False, "is_suspect")
+        judged = lookup(slotted, slots, ["user_id", "_slot"])
+        return judged.drop("_slot").fillna(False, "is_suspect")
 
     def alerts(self, payments: DataFrame, now: Column) -> DataFrame:
         """One alert per payment and suspect window, even for a payment without a location."""
@@ -128,6 +150,27 @@ class TravelRule:
         raised = self._raise(self._suspects(members), now)
         return lookup(members, raised, ["user_id", "window_start"], "inner")
 
+    def _moves(self, payments: DataFrame) -> DataFrame:
+        """Each (user, slot, location) whose neighbour in time is elsewhere and shares a window.
+
+        Every location of a suspect window has such a row in it, so these few rows decide all
+        windows. They are distinct before they are sorted, which bounds even the busiest user.
+        """
+        timeline = Window.partitionBy("user_id").orderBy("slot", "location")
+
+        def moved(neighbour: Callable[[str], Column]) -> Column:
+            slots_apart = F.abs(neighbour("slot").over(timeline) - F.col("slot"))
+            is_elsewhere = neighbour("location").over(timeline) != F.col("location")
+            return is_elsewhere & (slots_apart < self.windows.slot_count)
+
+        return (
+            payments.where(F.isnotnull("location"))
+            .select("user_id", self.windows.slot("event_time").alias("slot"), "location")
+            .distinct()
+            .withColumn("is_move", moved(F.lag) | moved(F.lead))
+            .where("is_move")
+        )
+
     def _suspects(self, members: DataFrame) -> DataFrame:
         return (
             members.groupBy("user_id", "window_start")
@@ -136,16 +179,14 @@ class TravelRule:
         )
 
     def _raise(self, suspects: DataFrame, now: Column) -> DataFrame:
-        bounds = F.struct(
-            format_iso_time("window_start").alias("start"),
-            format_iso_time(F.col("window_start") + F.lit(self.windows.size)).alias("end"),
-        )
+        start = F.col("window_start")
+        bounds = record(start=start, end=start + F.lit(self.windows.size))
         return suspects.select(
             "user_id",
             F.lit(IMPOSSIBLE_TRAVEL).alias("fraud_type"),
             "window_start",
             now.alias("detection_time"),
-            F.to_json(F.struct(bounds.alias("window"), "locations")).alias("details"),
+            to_json_object(bounds.alias("window"), "locations").alias("details"),
         )
 
     def _join_by_slot(self, payments: DataFrame, windows: DataFrame) -> DataFrame:

@@ -73,15 +73,16 @@ def amount_quantiles(ledger: DataFrame, rule: HighValueRule = HighValueRule()) -
             F.kll_sketch_agg_bigint(whole_cents("amount"), _KLL_ITEMS).alias("sketch"),
         )
     )
-    quantiles = {
-        f"p{level}": from_whole_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(level / 100)))
-        for level in (50, 90, 99)
-    }
+
+    def quantile(level: float) -> Column:
+        return from_whole_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(level)))
+
+    quantiles = {"p50": quantile(0.5), "p90": quantile(0.9), "p99": quantile(0.99)}
     return groups.withColumns(quantiles).drop("sketch")
 
 
 def latency_percentiles(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per date: estimated latency percentiles of storage and of each rule, and the missed targets."""
+    """Per date: estimated latency percentiles of storage and of each rule, and missed targets."""
 
     def latencies(rows: DataFrame, stage: Column, end: str, target: int) -> DataFrame:
         return rows.where(F.isnotnull(end)).select(

@@ -1,69 +1,53 @@
-"""Traffic and fraud along the time of the payments."""
+"""Traffic and fraud along the time of the payments, from an activity table (see `activity`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.money import or_zero, percent, total, total_or_zero, total_where
+from txnwatch.functions.money import or_zero, percent, total_or_zero
 from txnwatch.functions.times import HOUR, date_of, period_number, period_start
-from txnwatch.operators.categories import CATEGORY, activity
-from txnwatch.operators.joins import flagged_transactions, with_alert_tallies
+from txnwatch.operators.activity import (
+    CATEGORY,
+    HOUR_OF_DAY,
+    labelled_count,
+    roll_up,
+    roll_up_fraud,
+)
+from txnwatch.operators.relational import union_all
 
+# The cube's flags, and the columns that they say a row is grouped by.
+_CUBE_FLAGS = {"by_category": CATEGORY, "by_location": "location", "by_date": "event_date"}
 
-def hourly_pattern(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+
+def hourly_pattern(activity: DataFrame) -> DataFrame:
     """Transactions, once per alert, and typed alerts by UTC hour of day, all days pooled."""
-    return (
-        activity(ledger, alerts, hour_of_day=F.hour("event_time"))
-        .select(
-            "hour_of_day",
-            F.col("labelled_count").alias("tx_count"),
-            F.col("typed_count").alias("fraud_count"),
-        )
-        .orderBy("hour_of_day")
-    )
+    counts = (labelled_count().alias("tx_count"), F.col("typed_count").alias("fraud_count"))
+    return roll_up(activity, HOUR_OF_DAY).select(HOUR_OF_DAY, *counts).orderBy(HOUR_OF_DAY)
 
 
-def fraud_timeseries(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_timeseries(activity: DataFrame) -> DataFrame:
     """Typed alerts per calendar hour of their payment, with zeros for the quiet hours between.
 
     Each hour with alerts generates the hours up to the next one. The window that finds it sees
     one row per hour, however large the ledger is.
     """
-    busy = (
-        flagged_transactions(ledger, alerts)
-        .where(F.col("typed_count") > 0)
-        .groupBy(period_number("event_time", HOUR).alias("busy_hour"))
-        .agg(F.sum("typed_count").alias("alerts"))
-    )
-    until = F.coalesce(F.lead("busy_hour").over(Window.orderBy("busy_hour")) - 1, "busy_hour")
-    count = F.when(F.col("hour") == F.col("busy_hour"), F.col("alerts")).otherwise(0)
+    alerted = roll_up_fraud(activity, period_number("event_time", HOUR).alias("alerted_hour"))
+    next_alerted = F.lead("alerted_hour").over(Window.orderBy("alerted_hour"))
+    count = F.when(F.col("hour") == F.col("alerted_hour"), F.col("typed_count")).otherwise(0)
     return (
-        busy.withColumn("until", until)
-        .withColumn("hour", F.explode(F.sequence("busy_hour", "until")))
+        alerted.where(F.col("typed_count") > 0)
+        .withColumn("until", F.coalesce(next_alerted - 1, "alerted_hour"))
+        .withColumn("hour", F.explode(F.sequence("alerted_hour", "until")))
         .select(period_start("hour", HOUR).alias("hour_start"), count.alias("alert_count"))
     )
 
 
-def daily_fraud_trend(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def daily_fraud_trend(activity: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each category on every date of the ledger's span, with its trailing seven-day rate."""
-    active = activity(
-        ledger, alerts, merchant_category=F.col(CATEGORY), active_date=date_of("event_time")
-    )
-    first_date = ledger.agg(date_of(F.min("event_time"))).scalar()
-    last_date = ledger.agg(date_of(F.max("event_time"))).scalar()
-    in_order = Window.partitionBy(CATEGORY).orderBy("active_date")
-    is_first = F.row_number().over(in_order) == 1
-    spans = active.withColumns({"since": first_date, "until": last_date}).withColumns(
-        {
-            "since": F.when(is_first, F.col("since")).otherwise(F.col("active_date")),
-            "until": F.coalesce(F.date_sub(F.lead("active_date").over(in_order), 1), "until"),
-        }
-    )
+    active = roll_up(activity, CATEGORY, date_of("event_time").alias("active_date"))
     is_active = F.col("event_date") == F.col("active_date")
-    daily = spans.withColumn(
-        "day", F.explode(F.sequence(F.lit(0), F.datediff("until", "since")))
-    ).withColumn("event_date", F.date_add("since", "day")).select(
+    daily = _with_every_date(active, ledger).select(
         CATEGORY,
         "event_date",
         F.when(is_active, F.col("tx_count")).otherwise(0).alias("tx_count"),
@@ -75,29 +59,57 @@ def daily_fraud_trend(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     return daily.withColumn("flagged_percent_7d", rate)
 
 
-def fraud_cube(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def _with_every_date(active: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Repeat each category's `active_date` for every `event_date` up to its next one.
+
+    A category's first and last rows reach out to the ends of the ledger's span.
+    """
+    ends = (date_of(F.min("event_time")).alias("first"), date_of(F.max("event_time")).alias("last"))
+    in_order = Window.partitionBy(CATEGORY).orderBy("active_date")
+    is_first = F.row_number().over(in_order) == 1
+    covered = {
+        "since": F.when(is_first, F.col("span.first")).otherwise(F.col("active_date")),
+        "until": F.coalesce(F.date_sub(F.lead("active_date").over(in_order), 1), "span.last"),
+    }
+    return (
+        active.withColumn("span", ledger.agg(F.struct(*ends)).scalar())
+        .withColumns(covered)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.datediff("until", "since"))))
+        .withColumn("event_date", F.date_add("since", "day"))
+    )
+
+
+def fraud_cube(activity: DataFrame, ledger: DataFrame) -> DataFrame:
     """Traffic and fraud for every combination of category, location and date, with subtotals.
 
-    The `by_*` flags tell a subtotal from a real null. Rows are reduced to one per user and cell
-    before the cube multiplies them by eight.
+    The `by_*` flags tell a subtotal from a real null. Sums are rolled up from the finest cells.
+    Distinct users do not add up, so each user's cells are brought into one task first, where all
+    eight groupings are counted without shuffling eight copies.
     """
-    flags = {"by_category": CATEGORY, "by_location": "location", "by_date": "event_date"}
-    cells = (
-        with_alert_tallies(ledger, alerts)
-        .groupBy(CATEGORY, "location", date_of("event_time").alias("event_date"), "user_id")
+    cell = [CATEGORY, "location", date_of("event_time").alias("event_date")]
+    group = [*_CUBE_FLAGS, *_CUBE_FLAGS.values()]
+    visits = ledger.select("user_id", *cell).distinct().repartition("user_id")
+    users = _in_every_grouping(visits).distinct().groupBy(*group).count()
+    sums = _in_every_grouping(roll_up(activity, *cell))
+    return (
+        union_all([sums, users])
+        .groupBy(*group)
         .agg(
-            F.count("*").alias("tx_count"),
-            total("amount").alias("total_amount"),
-            F.count_if("is_flagged").alias("flagged_count"),
-            total_where("is_flagged").alias("flagged_amount"),
+            F.sum("tx_count").alias("tx_count"),
+            total_or_zero("total_amount").alias("total_amount"),
+            F.sum("count").alias("user_count"),
+            F.sum("flagged_count").alias("flagged_count"),
+            total_or_zero("flagged_amount").alias("flagged_amount"),
         )
     )
-    cube = cells.cube(*flags.values()).agg(
-        F.sum("tx_count").alias("tx_count"),
-        total_or_zero("total_amount").alias("total_amount"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.sum("flagged_count").alias("flagged_count"),
-        total_or_zero("flagged_amount").alias("flagged_amount"),
-        *((F.grouping(column) == 0).alias(flag) for flag, column in flags.items()),
-    )
-    return cube.select(*flags, *(name for name in cube.columns if name not in flags))
+
+
+def _in_every_grouping(cells: DataFrame) -> DataFrame:
+    """Each cell once per subset of the cube's columns, with the other columns set to null."""
+
+    def kept_if(flag: str, column: str) -> Column:
+        return F.when(F.col(flag), F.col(column))
+
+    for flag in _CUBE_FLAGS:
+        cells = cells.withColumn(flag, F.explode(F.lit([True, False])))
+    return cells.withColumns({name: kept_if(flag, name) for flag, name in _CUBE_FLAGS.items()})

@@ -7,19 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import sum_or_zero
+from txnwatch.functions.columns import as_rows, record, sum_or_zero
 from txnwatch.functions.money import total_where
 from txnwatch.functions.times import MINUTE, date_of, micros, span_micros
-from txnwatch.operators.relational import (
-    ANY_ID_CHUNKS,
-    as_rows,
-    first_per_key,
-    lookup,
-    max_of,
-    record,
-    with_earlier,
-)
+from txnwatch.operators.relational import first_per_key
 from txnwatch.operators.rules import Windows
+from txnwatch.operators.running import ID_CHUNKS, with_earlier
+from txnwatch.operators.skew import lookup
 
 SWEPT_WAIT_MINUTES = (0, 1, 2, 5, 10, 30, 60, 360, 1440)
 
@@ -35,6 +29,7 @@ def ingest_audit(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     bucket = ["received_date", "topic_partition"]
     valid_id = F.when(F.isnull("reject_reason"), F.col("transaction_id"))
+    stored = ledger.select("transaction_id", F.lit(True).alias("stored"))
     sightings = (
         parsed.withColumns({"received_date": date_of("received_at"), "transaction_id": valid_id})
         .groupBy("transaction_id", *bucket)
@@ -44,7 +39,7 @@ def ingest_audit(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
             F.min_by("amount", "message_id").alias("amount"),
         )
         .withColumn("first_ever", F.min("first_here").over(Window.partitionBy("transaction_id")))
-        .join(ledger.select("transaction_id", F.lit(True).alias("stored")), "transaction_id", "left")
+        .join(stored, "transaction_id", "left")
     )
     unknown = F.isnotnull("transaction_id") & F.isnull("stored")
     is_new = unknown & (F.col("first_here") == F.col("first_ever"))
@@ -102,8 +97,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         messages,
         ["topic_partition"],
         ["topic_offset"],
-        ANY_ID_CHUNKS,
-        {"previous": max_of(F.struct("topic_offset", "received_at"))},
+        ID_CHUNKS,
+        maxima={"previous": F.struct("topic_offset", "received_at")},
     )
     offset, previous = F.col("topic_offset"), F.col("previous.topic_offset")
     return neighbours.where(offset > previous + 1).select(
@@ -128,7 +123,7 @@ def lateness_sweep(
     is read twice.
     """
     timed = payments.select("message_id", micros("event_time").alias("at"))
-    marked = with_earlier(timed, [], ["message_id"], ANY_ID_CHUNKS, {"latest": max_of("at")})
+    marked = with_earlier(timed, [], ["message_id"], ID_CHUNKS, maxima={"latest": "at"})
     slot_start = F.col("at") - F.pmod("at", F.lit(span_micros(windows.slide)))
     delays = marked.select(
         (F.col("latest") - F.col("at")).alias("behind"),

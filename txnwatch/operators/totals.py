@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import sum_or_zero
-from txnwatch.functions.money import percent, ratio, total, total_or_zero
+from txnwatch.functions.money import or_zero, percent, ratio, total, total_or_zero
 from txnwatch.functions.times import seconds_between
-from txnwatch.operators.joins import alerted_transactions, flagged_transactions
+from txnwatch.operators.activity import roll_up_fraud
+from txnwatch.operators.joins import alerted_transactions
 from txnwatch.operators.relational import side_by_side
 
 
@@ -55,12 +56,12 @@ def alert_totals(alerts: DataFrame) -> DataFrame:
     )
 
 
-def fraud_totals(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def fraud_totals(activity: DataFrame) -> DataFrame:
     """The flagged transactions: their number, their amounts once each and once per alert."""
-    return flagged_transactions(ledger, alerts).agg(
-        F.count("*").alias("fraud_count"),
-        total_or_zero("amount").alias("flagged_amount"),
-        total_or_zero(F.col("amount") * F.col("alert_count")).alias("fraud_amount"),
+    return roll_up_fraud(activity).select(
+        F.col("flagged_count").alias("fraud_count"),
+        or_zero("flagged_amount").alias("flagged_amount"),
+        or_zero("alert_amount").alias("fraud_amount"),
     )
 
 

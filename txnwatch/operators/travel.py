@@ -1,129 +1,33 @@
-"""Closer looks at impossible travel: true distances, corridors, episodes and other windows."""
+"""Closer looks at impossible travel: jumps between consecutive payments, and whole episodes."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import floor_div, sum_or_zero
-from txnwatch.functions.money import total, total_or_zero
-from txnwatch.functions.times import (
-    MINUTE,
-    micros,
-    period_number,
-    seconds_between,
-    span_micros,
-    span_text,
-)
-from txnwatch.operators.relational import (
-    ANY_ID_CHUNKS,
-    TIME_CHUNKS,
-    as_rows,
-    constant_rows,
-    lookup,
-    mark_busy,
-    max_of,
-    record,
-    union_all,
-    with_earlier,
-)
-from txnwatch.operators.rules import TravelRule, Windows
+from txnwatch.functions.money import total_or_zero
+from txnwatch.functions.times import micros, seconds_between, span_micros, span_text
+from txnwatch.operators.rules import TRAVEL_TIME, TravelRule
+from txnwatch.operators.running import ID_CHUNKS, MICROSECOND_CHUNKS, with_earlier
+from txnwatch.operators.skew import lookup, mark_busy
 from txnwatch.schemas import ARRIVAL
 
-# Two locations are too far apart to pay in both within this time.
-TRAVEL_TIME = 10 * MINUTE
-
 # Where a user was. Of two positions the greater, compared in this order, is the later one.
 POSITION = ("event_time", *ARRIVAL, "transaction_id", "location")
 
-SWEPT_WINDOWS = tuple(
-    Windows(size * MINUTE, slide * MINUTE)
-    for size, slide in ((5, 5), (10, 10), (10, 5), (20, 5), (30, 10))
-)
-
-
-def travel_conflicts(
-    ledger: DataFrame, within: timedelta = TRAVEL_TIME, windows: Windows = Windows()
-) -> DataFrame:
-    """Each transaction whose user paid from another location at most `within` before or after.
-
-    Gives the number of such payments, the distance to the nearest, and whether the fixed
-    `windows` bring the transaction together with any of them.
-
-    No pairs are formed: conflicts are the payments in reach minus those from the same location.
-    A busy user's timeline is cut into spans of length `within`, and each span sees a copy of its
-    two neighbours.
-    """
-    reach, at = span_micros(within), F.col("at")
-    located = ledger.where(F.isnotnull("location")).withColumn("at", micros("event_time"))
-    visits = located.groupBy("user_id", "location", "at").agg(F.count("*").alias("payments"))
-    halo = F.col("is_busy").cast("int")
-    spans = (
-        mark_busy(visits, "user_id", ledger)
-        .withColumn("own_span", floor_div(at, reach) * halo)
-        .withColumn("span", F.explode(F.sequence(F.col("own_span") - halo, F.col("own_span") + halo)))
-        .repartition("user_id", "span")
-    )
-    timeline = Window.partitionBy("user_id", "span")
-    same_place = Window.partitionBy("user_id", "span", "location")
-    measured = spans.withColumns(
-        {
-            "conflict_count": _payments_near(timeline, reach) - _payments_near(same_place, reach),
-            "before": _last_time_elsewhere(timeline.orderBy("at", "location")),
-            "after": _last_time_elsewhere(timeline.orderBy(F.desc("at"), F.desc("location"))),
-        }
-    ).where((F.col("span") == F.col("own_span")) & (F.col("conflict_count") > 0))
-
-    def shares_window(other: str) -> Column:
-        slide = span_micros(windows.slide)
-        slots_apart = F.abs(floor_div(at, slide) - floor_div(other, slide))
-        shared = (F.abs(at - F.col(other)) <= reach) & (slots_apart < windows.slot_count)
-        return F.coalesce(shared, F.lit(False))
-
-    conflicts = measured.select(
-        "user_id",
-        "location",
-        "at",
-        "conflict_count",
-        (F.least(at - F.col("before"), F.col("after") - at) / 1e6).alias("nearest_seconds"),
-        (shares_window("before") | shares_window("after")).alias("caught_by_windows"),
-    )
-    return lookup(located, conflicts, ["user_id", "location", "at"], "inner").select(
-        "transaction_id", "user_id", "conflict_count", "nearest_seconds", "caught_by_windows"
-    )
-
-
-def _payments_near(group: WindowSpec, reach: int) -> Column:
-    """Payments at most `reach` away, from two growing frames: a sliding one is not linear."""
-
-    def up_to(offset: int) -> Column:
-        frame = group.orderBy("at").rangeBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum("payments").over(frame), F.lit(0))
-
-    return up_to(reach) - up_to(-reach - 1)
-
-
-def _last_time_elsewhere(ordered: WindowSpec) -> Column:
-    """The time of the closest preceding row with another location than this row's."""
-    moved = F.lag("location").over(ordered) != F.col("location")
-    left_at = F.when(moved, F.lag("at").over(ordered))
-    return F.last(left_at, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
-
 
 def travel_corridors(ledger: DataFrame, within: timedelta = TRAVEL_TIME) -> DataFrame:
     """Per ordered pair of locations: the jumps that users made between consecutive payments."""
     located = ledger.where(F.isnotnull("location")).withColumn("at", micros("event_time"))
     order = ["at", "transaction_id"]
     steps = with_earlier(
-        mark_busy(located, "user_id", ledger),
+        mark_busy(located, "user_id"),
         ["user_id"],
         order,
-        TIME_CHUNKS,
-        {"previous": max_of(F.struct(*order, "location"))},
+        MICROSECOND_CHUNKS,
+        maxima={"previous": F.struct(*order, "location")},
         split_if="is_busy",
     )
     gap, origin = F.col("at") - F.col("previous.at"), F.col("previous.location")
@@ -154,9 +58,13 @@ def location_jumps(
     `last_positions` that were `known` before all of them.
     """
     position = F.struct(*POSITION)
-    marked = mark_busy(located, "user_id", located)
     in_order = with_earlier(
-        marked, ["user_id"], ARRIVAL, ANY_ID_CHUNKS, {"latest": max_of(position)}, "is_busy"
+        mark_busy(located, "user_id"),
+        ["user_id"],
+        ARRIVAL,
+        ID_CHUNKS,
+        maxima={"latest": position},
+        split_if="is_busy",
     )
     gap = seconds_between("previous.event_time", "event_time")
     return (
@@ -190,80 +98,13 @@ def travel_episodes(ledger: DataFrame, rule: TravelRule = TravelRule()) -> DataF
         )
     )
     covered = F.sequence(windows.slot("episode_start"), windows.slot("episode_end") - 1)
-    cells = ledger.groupBy("user_id", windows.slot("event_time").alias("slot"), "location").agg(
-        F.count("*").alias("payments"), total("amount").alias("amount")
-    )
     return (
-        cells.join(episodes.withColumn("slot", F.explode(covered)), ["user_id", "slot"])
+        ledger.withColumn("slot", windows.slot("event_time"))
+        .join(episodes.withColumn("slot", F.explode(covered)), ["user_id", "slot"])
         .groupBy(*episodes.columns)
         .agg(
-            F.sum("payments").alias("tx_count"),
+            F.count("*").alias("tx_count"),
             F.count_distinct("location").alias("location_count"),
             total_or_zero("amount").alias("total_amount"),
         )
     )
-
-
-def travel_window_sweep(
-    ledger: DataFrame, shapes: Sequence[Windows] = SWEPT_WINDOWS, minimums: Sequence[int] = (2, 3)
-) -> DataFrame:
-    """What the travel rule would flag with each window shape and minimum number of locations.
-
-    The ledger is read and shuffled once for all settings.
-    """
-    if min(minimums) < 2 or any(shape.slide % MINUTE for shape in shapes):
-        raise ValueError("a sweep takes windows of whole minutes and at least two locations")
-    step = math.gcd(*(shape.slide // MINUTE for shape in shapes)) * MINUTE
-    cells = _cells_near_a_move(ledger, step, max(shape.size for shape in shapes), max(minimums))
-    names = [{"size_minutes": s.size // MINUTE, "slide_minutes": s.slide // MINUTE} for s in shapes]
-    placements = (
-        record(**name, window=floor_div("cell", shape.slide // step) - back)
-        for name, shape in zip(names, shapes)
-        for back in range(shape.slot_count)
-    )
-    setting = ["size_minutes", "slide_minutes", "min_locations"]
-    suspect_cells = (
-        cells.select("*", as_rows(placements))
-        .groupBy("user_id", "size_minutes", "slide_minutes", "window")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("locations")))).alias("places"),
-            F.collect_list(F.struct("cell", "payments")).alias("cells"),
-        )
-        .withColumn("min_locations", F.explode(F.lit(list(minimums))))
-        .where(F.col("places") >= F.col("min_locations"))
-        .select("user_id", *setting, F.posexplode("cells").alias("position", "member"))
-        .groupBy("user_id", *setting, "member.cell")
-        .agg(
-            F.count_if(F.col("position") == 0).alias("windows"),
-            F.sum("member.payments").alias("alerts"),
-            F.max("member.payments").alias("payments"),
-        )
-    )
-    every_setting = (record(**name, min_locations=least) for name in names for least in minimums)
-    return (
-        union_all([suspect_cells, constant_rows(ledger.sparkSession, every_setting)])
-        .groupBy(*setting)
-        .agg(
-            sum_or_zero("windows").alias("window_count"),
-            sum_or_zero("alerts").alias("alert_count"),
-            sum_or_zero("payments").alias("tx_count"),
-            F.count_distinct("user_id").alias("user_count"),
-        )
-    )
-
-
-def _cells_near_a_move(
-    ledger: DataFrame, step: timedelta, longest: timedelta, enough_locations: int
-) -> DataFrame:
-    """A user's payments and locations per `step`, where a window could hold two locations.
-
-    Any `enough_locations` of a cell's locations decide every comparison as all of them would.
-    """
-    cells = ledger.groupBy("user_id", period_number("event_time", step).alias("cell")).agg(
-        F.count("*").alias("payments"),
-        F.slice(F.sort_array(F.collect_set("location")), 1, enough_locations).alias("locations"),
-    )
-    reach = longest // step - 1
-    around = Window.partitionBy("user_id").orderBy("cell").rangeBetween(-reach, reach)
-    first, last = F.min(F.array_min("locations")), F.max(F.array_max("locations"))
-    return cells.withColumn("moved", first.over(around) != last.over(around)).where("moved")

@@ -8,34 +8,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import floor_div, largest_first
-from txnwatch.functions.money import total_where, whole_cents
-from txnwatch.operators.fraud_types import per_alert_amount
-from txnwatch.operators.joins import flagged_transactions, with_alert_tallies
-from txnwatch.operators.relational import CENT_CHUNKS, lookup, sum_of, top, with_earlier
+from txnwatch.functions.columns import largest_first
+from txnwatch.functions.money import total_or_zero, whole_cents
+from txnwatch.operators.activity import CATEGORY, FLAGGED_USER, roll_up_fraud
+from txnwatch.operators.relational import top
+from txnwatch.operators.running import CENT_CHUNKS, with_earlier
+from txnwatch.sources.workspace import materialize
 
 
-def repeat_offenders(ledger: DataFrame, alerts: DataFrame, min_flagged: int = 2) -> DataFrame:
+def repeat_offenders(activity: DataFrame, min_flagged: int = 2) -> DataFrame:
     """Every user with that many flagged transactions. The user is the ledger's, not the alert's."""
     return (
-        flagged_transactions(ledger, alerts)
-        .groupBy("user_id", "merchant_category")
-        .agg(F.count("*").alias("flagged"), per_alert_amount().alias("amount"))
-        .groupBy("user_id")
+        roll_up_fraud(activity, FLAGGED_USER, CATEGORY)
+        .groupBy(F.col(FLAGGED_USER).alias("user_id"))
         .agg(
-            F.sum("flagged").alias("fraud_count"),
-            F.sum("amount").alias("total_fraud_amount"),
-            F.count("merchant_category").alias("categories_affected"),
+            F.sum("flagged_count").alias("fraud_count"),
+            F.sum("alert_amount").alias("total_fraud_amount"),
+            F.count(CATEGORY).alias("categories_affected"),
         )
         .where(F.col("fraud_count") >= min_flagged)
     )
 
 
-def high_risk_users(
-    ledger: DataFrame, alerts: DataFrame, min_flagged: int = 2, places: int = 10
-) -> DataFrame:
+def high_risk_users(activity: DataFrame, min_flagged: int = 2, places: int = 10) -> DataFrame:
     """The repeat offenders with the most flagged transactions, ranked."""
-    offenders = repeat_offenders(ledger, alerts, min_flagged)
+    offenders = repeat_offenders(activity, min_flagged)
     ranked = top(offenders, largest_first("fraud_count", "user_id"), places)
     return ranked.select("user_id", "place", *offenders.columns[1:])
 
@@ -54,50 +51,41 @@ def user_locations(ledger: DataFrame) -> DataFrame:
 def median_amounts(ledger: DataFrame) -> DataFrame:
     """The exact `median_amount` of each user who has an amount.
 
-    Spark's `median` holds all values of a group in one task. This ranks the distinct amounts
-    with a chunked running count and picks those that cover the middle positions.
+    Spark's `median` holds all values of a group in one task. Here a balance starts at minus half
+    the user's payments and rises with each distinct amount by its copies. The middle amounts are
+    those at which it reaches or leaves zero.
     """
     amounts = (
         ledger.where(F.isnotnull("amount"))
         .groupBy("user_id", whole_cents("amount").alias("cents"))
         .agg(F.count("*").alias("copies"))
     )
-    sizes = amounts.groupBy("user_id").agg(F.sum("copies").alias("size"))
-    ranked = with_earlier(amounts, ["user_id"], ["cents"], CENT_CHUNKS, {"below": sum_of("copies")})
-    covers_middle = (F.col("below") <= floor_div("size", 2)) & (
-        F.col("below") + F.col("copies") > floor_div(F.col("size") - 1, 2)
+    starts = amounts.groupBy("user_id").agg(
+        (F.min("cents") - 1).alias("cents"), (-F.sum("copies") / 2).alias("copies")
+    )
+    balanced = with_earlier(
+        starts.unionByName(amounts), ["user_id"], ["cents"], CENT_CHUNKS, sums={"balance": "copies"}
     )
     return (
-        lookup(ranked, sizes, ["user_id"], "inner")
-        .where(covers_middle)
+        balanced.where("balance <= 0 AND balance + copies >= 0")
         .groupBy("user_id")
         .agg((F.avg("cents") / 100).alias("median_amount"))
     )
 
 
-def user_histories(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per user: volume, first and last payment, and the flagged transactions, each once."""
-    return with_alert_tallies(ledger, alerts).groupBy("user_id").agg(
-        F.count("*").alias("tx_count"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count_if("is_flagged").alias("flagged_count"),
-        total_where("is_flagged").alias("flagged_amount"),
+def user_risk_profile(activity: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per user: volume, first and last payment, usual amount and place, and their alert history."""
+    histories = materialize(
+        activity.groupBy("user_id").agg(
+            F.sum("tx_count").alias("tx_count"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.sum("flagged_count").alias("flagged_count"),
+            total_or_zero("flagged_amount").alias("flagged_amount"),
+        )
     )
-
-
-def user_risk_profile(ledger: DataFrame, histories: DataFrame) -> DataFrame:
-    """`user_histories` with each user's median amount, locations and rank by flagged count.
-
-    `histories` is read twice, so pass a stored copy. Ranks come from the number of users per
-    flagged count instead of a global sort. A ledger of n rows has fewer than sqrt(2n) + 1
-    different counts, which bounds both that window and the broadcast.
-    """
-    riskier = Window.orderBy(F.desc("flagged_count")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(riskier), F.lit(0)) + 1
-    ranks = histories.groupBy("flagged_count").count().select("flagged_count", rank.alias("risk_rank"))
     return (
-        histories.join(F.broadcast(ranks), "flagged_count")
+        _with_risk_rank(histories)
         .join(median_amounts(ledger), "user_id", "left")
         .join(user_locations(ledger), "user_id", "left")
         .fillna(0, "location_count")
@@ -114,3 +102,16 @@ def user_risk_profile(ledger: DataFrame, histories: DataFrame) -> DataFrame:
             "risk_rank",
         )
     )
+
+
+def _with_risk_rank(histories: DataFrame) -> DataFrame:
+    """Rank users by `flagged_count` from the number of users per count, without a global sort.
+
+    A ledger of n rows has at most sqrt(2n) + 1 different counts, which bounds both the window and
+    the broadcast.
+    """
+    riskier = Window.orderBy(F.desc("flagged_count")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(riskier), F.lit(0)) + 1
+    counts = histories.groupBy("flagged_count").count()
+    ranks = counts.select("flagged_count", rank.alias("risk_rank"))
+    return histories.join(F.broadcast(ranks), "flagged_count")

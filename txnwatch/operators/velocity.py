@@ -1,20 +1,18 @@
-"""What each transaction's user did strictly before it. Rows with equal times do not see each other."""
+"""What a transaction's user did strictly before it. Rows with equal times do not see each other.
+
+Ordinary users go through plain windows, which takes one shuffle. The few users with too many rows
+for one task get the same figures from running totals that can be cut into chunks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import log_size, or_zero, ratio, total
 from txnwatch.functions.times import DAY, MINUTE, micros, span_micros
-from txnwatch.operators.relational import (
-    TIME_CHUNKS,
-    lookup,
-    mark_busy,
-    max_of,
-    sum_of,
-    with_earlier,
-)
+from txnwatch.operators.running import MICROSECOND_CHUNKS, with_earlier
+from txnwatch.operators.skew import lookup, split_busy
 
 _RECENT = span_micros(10 * MINUTE)
 _DAILY = span_micros(DAY)
@@ -31,65 +29,88 @@ def with_velocity(ledger: DataFrame) -> DataFrame:
     prior_count, prior_log_size: the number of all earlier ones, and their mean `log_size`.
     is_new_location, seconds_since_first_visit: whether and since when they know the location.
     """
-    timed = ledger.withColumn("at", micros("event_time"))
-    first_visits = (
-        timed.where(F.isnotnull("location"))
-        .groupBy("user_id", "location")
-        .agg(F.min("at").alias("first_visit"))
+    timed = ledger.withColumns(
+        {"at": micros("event_time"), "log_steps": F.floor(log_size("amount") * _LOG_STEPS)}
     )
-    visited = lookup(timed, first_visits, ["user_id", "location"])
+    ordinary, busy = split_busy(timed, "user_id")
     familiar_for = F.col("at") - F.col("first_visit")
     return (
-        lookup(visited, _history_per_moment(timed), ["user_id", "at"])
-        .withColumn("is_new_location", familiar_for == 0)
-        .withColumn("seconds_since_first_visit", familiar_for / 1e6)
-        .drop("at", "first_visit")
+        _history_from_windows(ordinary)
+        .unionByName(_history_from_running_totals(busy))
+        .select(
+            *ledger.columns,
+            "count_10m",
+            "count_24h",
+            or_zero("amount_24h").alias("amount_24h"),
+            ((F.col("at") - F.col("previous_at")) / 1e6).alias("seconds_since_previous"),
+            "prior_count",
+            (ratio("prior_log_steps", "prior_amounts") / _LOG_STEPS).alias("prior_log_size"),
+            (familiar_for == 0).alias("is_new_location"),
+            (familiar_for / 1e6).alias("seconds_since_first_visit"),
+        )
+    )
+
+
+def _history_from_windows(timed: DataFrame) -> DataFrame:
+    """Each span is the difference of two growing frames, since Spark re-adds a sliding one."""
+    timeline = Window.partitionBy("user_id").orderBy("at")
+
+    def older_than(age: int, aggregate: Column) -> Column:
+        return aggregate.over(timeline.rangeBetween(Window.unboundedPreceding, -age - 1))
+
+    payments, spent = F.count("*"), total("amount")
+    return timed.withColumns(
+        {
+            "count_10m": older_than(0, payments) - older_than(_RECENT, payments),
+            "count_24h": older_than(0, payments) - older_than(_DAILY, payments),
+            "amount_24h": older_than(0, spent) - or_zero(older_than(_DAILY, spent)),
+            "prior_count": older_than(0, payments),
+            "prior_amounts": older_than(0, F.count("amount")),
+            "prior_log_steps": older_than(0, F.sum("log_steps")),
+            "previous_at": older_than(0, F.max("at")),
+            "first_visit": F.when(
+                F.isnotnull("location"), F.min("at").over(Window.partitionBy("user_id", "location"))
+            ),
+        }
     )
 
 
-def _history_per_moment(timed: DataFrame) -> DataFrame:
-    """The running figures at each moment at which a user paid.
+def _history_from_running_totals(timed: DataFrame) -> DataFrame:
+    """A payment adds itself to running totals, and takes itself out again when a span has passed.
 
-    A sliding frame would cost a busy user's rows times the rows in a frame. Instead a payment adds
-    itself to running totals, and takes itself out again at the moments when it expires. The work
-    is linear, and a user's timeline can be cut anywhere.
+    The totals do not look back, so a user's timeline can be cut anywhere.
     """
-    age, amount = F.col("age"), F.col("amount")
+    age = F.col("age")
     is_paid = age == 0
     in_day = F.when(is_paid, 1).when(age == _DAILY, -1)
+    changes = {
+        "count_10m": F.sum(F.when(is_paid, 1).when(age == _RECENT, -1)),
+        "count_24h": F.sum(in_day),
+        "amount_24h": total(in_day * F.col("amount")),
+        "prior_count": F.count_if(is_paid),
+        "prior_amounts": F.count_if(is_paid & F.isnotnull("amount")),
+        "prior_log_steps": F.sum(F.when(is_paid, F.col("log_steps"))),
+    }
     moments = (
         timed.withColumn("age", F.explode(F.lit([0, _RECENT, _DAILY])))
         .groupBy("user_id", (F.col("at") + age).alias("at"))
         .agg(
-            F.count_if(is_paid).alias("payments"),
-            F.sum(F.when(is_paid, 1).when(age == _RECENT, -1)).alias("recent"),
-            F.sum(in_day).alias("daily"),
-            total(in_day * amount).alias("spent"),
-            F.count(F.when(is_paid, amount)).alias("amounts"),
-            F.sum(F.when(is_paid, F.floor(log_size(amount) * _LOG_STEPS))).alias("logs"),
+            F.bool_or(is_paid).alias("is_paid"),
+            *(change.alias(name) for name, change in changes.items()),
         )
     )
-    folds = {
-        "count_10m": sum_of("recent"),
-        "count_24h": sum_of("daily"),
-        "amount_24h": sum_of("spent"),
-        "prior_count": sum_of("payments"),
-        "prior_amounts": sum_of("amounts"),
-        "prior_logs": sum_of("logs"),
-        "previous_at": max_of(F.when(F.col("payments") > 0, F.col("at"))),
-    }
-    marked = mark_busy(moments, "user_id", timed)
-    return (
-        with_earlier(marked, ["user_id"], ["at"], TIME_CHUNKS, folds, split_if="is_busy")
-        .where(F.col("payments") > 0)
-        .select(
-            "user_id",
-            "at",
-            "count_10m",
-            "count_24h",
-            or_zero("amount_24h").alias("amount_24h"),
-            ((F.col("at") - F.col("previous_at")) / 1e6).alias("seconds_since_previous"),
-            "prior_count",
-            (ratio("prior_logs", "prior_amounts") / _LOG_STEPS).alias("prior_log_size"),
-        )
+    history = with_earlier(
+        moments,
+        ["user_id"],
+        ["at"],
+        MICROSECOND_CHUNKS,
+        sums={name: name for name in changes},
+        maxima={"previous_at": F.when(F.col("is_paid"), F.col("at"))},
+    )
+    first_visits = (
+        timed.where(F.isnotnull("location"))
+        .groupBy("user_id", "location")
+        .agg(F.min("at").alias("first_visit"))
     )
+    with_history = lookup(timed, history.where("is_paid").drop("is_paid"), ["user_id", "at"])
+    return lookup(with_history, first_visits, ["user_id", "location"])

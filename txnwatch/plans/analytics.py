@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnwatch.operators import categories, fraud_types, joins, timeline, totals, users
 from txnwatch.sources.tables import TableFolder
 
+_ALERT_COLUMNS = ("alert_id", "transaction_id", "fraud_type", "detection_time")
 _PAYMENT_COLUMNS = ("user_id", "event_time", "merchant_category", "amount", "location")
 
 _SCREENING_BY_LOCATION = """
@@ -32,21 +33,14 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with its transaction, including alerts whose transaction is unknown."""
     tables = TableFolder(spark, data_dir)
-    return joins.enrich_alerts(tables.alerts, tables.ledger).select(
-        "alert_id",
-        "transaction_id",
-        "fraud_type",
-        "detection_time",
-        "alert_user_id",
-        "in_ledger",
-        *_PAYMENT_COLUMNS,
-    )
+    enriched = joins.enrich_alerts(tables.alerts, tables.ledger)
+    return enriched.select(*_ALERT_COLUMNS, "alert_user_id", "in_ledger", *_PAYMENT_COLUMNS)
 
 
 def alerted_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert on a known transaction, with that transaction."""
     pairs = joins.alerted_transactions(*_ledger_and_alerts(spark, data_dir))
-    return pairs.select("alert_id", "transaction_id", "fraud_type", "detection_time", *_PAYMENT_COLUMNS)
+    return pairs.select(*_ALERT_COLUMNS, *_PAYMENT_COLUMNS)
 
 
 def non_fraud_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +75,7 @@ def validated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flagged transactions, and their amount once each and once per alert."""
-    return totals.fraud_totals(*_ledger_and_alerts(spark, data_dir))
+    return totals.fraud_totals(TableFolder(spark, data_dir).activity())
 
 
 def overall_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,33 +100,38 @@ def transactions_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts with their total and mean amount per merchant category."""
-    return categories.fraud_by_merchant(*_ledger_and_alerts(spark, data_dir))
+    return categories.fraud_by_merchant(TableFolder(spark, data_dir).activity())
+
+
+def alerts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of alerts per merchant category."""
+    return fraud_by_merchant(spark, data_dir).select("merchant_category", "fraud_count")
 
 
 def category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All traffic next to fraud in every merchant category."""
-    return categories.category_comparison(*_ledger_and_alerts(spark, data_dir))
+    return categories.category_comparison(TableFolder(spark, data_dir).activity())
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six merchant categories with the most alerts."""
-    return categories.category_scorecard(*_ledger_and_alerts(spark, data_dir))
+    return categories.category_scorecard(TableFolder(spark, data_dir).activity())
 
 
 def category_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant category's fraud rate, banded as low, medium or high."""
-    return categories.category_risk_bands(*_ledger_and_alerts(spark, data_dir))
+    return categories.category_risk_bands(TableFolder(spark, data_dir).activity())
 
 
 def distinct_fraud_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions and their alerted amount per merchant category."""
-    flagged = categories.distinct_fraud_by_merchant(*_ledger_and_alerts(spark, data_dir))
+    flagged = categories.distinct_fraud_by_merchant(TableFolder(spark, data_dir).activity())
     return flagged.drop("alert_count")
 
 
 def non_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that passed screening, per merchant category and overall."""
-    return categories.non_fraud_summary(*_ledger_and_alerts(spark, data_dir))
+    return categories.non_fraud_summary(TableFolder(spark, data_dir).activity())
 
 
 def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,42 +141,46 @@ def alerts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_amount_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on known transactions and their amount per fraud type."""
-    return fraud_types.fraud_amount_by_type(*_ledger_and_alerts(spark, data_dir))
+    return fraud_types.fraud_amount_by_type(TableFolder(spark, data_dir).activity(by_type=True))
 
 
 def fraud_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud type's alerts with their total, mean and greatest amount."""
-    return fraud_types.fraud_impact(*_ledger_and_alerts(spark, data_dir))
+    activity = TableFolder(spark, data_dir).activity(by_type=True)
+    return fraud_types.fraud_impact(activity, alerts_by_type(spark, data_dir))
 
 
 def fraud_type_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud type's share of all alerts, and of those on known transactions."""
-    return fraud_types.fraud_type_share(*_ledger_and_alerts(spark, data_dir))
+    activity = TableFolder(spark, data_dir).activity(by_type=True)
+    return fraud_types.fraud_type_share(activity, alerts_by_type(spark, data_dir))
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions and fraud over the hours of the day."""
-    return timeline.hourly_pattern(*_ledger_and_alerts(spark, data_dir))
+    return timeline.hourly_pattern(TableFolder(spark, data_dir).activity())
 
 
 def fraud_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per calendar hour, with zeros for quiet hours."""
-    return timeline.fraud_timeseries(*_ledger_and_alerts(spark, data_dir))
+    return timeline.fraud_timeseries(TableFolder(spark, data_dir).activity())
 
 
 def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant category's fraud from day to day, with a trailing seven-day rate."""
-    return timeline.daily_fraud_trend(*_ledger_and_alerts(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    return timeline.daily_fraud_trend(tables.activity(), tables.ledger)
 
 
 def fraud_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and fraud by category, location and date, with every subtotal."""
-    return timeline.fraud_cube(*_ledger_and_alerts(spark, data_dir))
+    tables = TableFolder(spark, data_dir)
+    return timeline.fraud_cube(tables.activity(), tables.ledger)
 
 
 def high_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most flagged transactions."""
-    return users.high_risk_users(*_ledger_and_alerts(spark, data_dir))
+    return users.high_risk_users(TableFolder(spark, data_dir).activity())
 
 
 def _ledger_and_alerts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

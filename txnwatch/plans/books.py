@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.jobs.repair import resync_validated
 from txnwatch.jobs.validation import run_validation
-from txnwatch.operators import reconcile
+from txnwatch.operators import discrepancies, reconcile
 from txnwatch.plans.sandbox import Sandbox
 from txnwatch.schemas import VALIDATED
 from txnwatch.sources.tables import TableFolder
@@ -26,26 +26,34 @@ def validated_resync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ingested equals fraud plus validated money, per alert and per transaction."""
-    return reconcile.reconcile_amounts(*TableFolder(spark, data_dir).books)
+    tables = TableFolder(spark, data_dir)
+    return reconcile.reconcile_amounts(tables.activity(), tables.validated)
+
+
+def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed gaps in count and money when only high-value alerts count as fraud money."""
+    tables = TableFolder(spark, data_dir)
+    activity = tables.activity(by_type=True)
+    return reconcile.reconcile_metrics(activity, tables.alerts, tables.validated)
 
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated, fraud and pending shares of counts and money."""
-    summary = reconcile.executive_summary(*TableFolder(spark, data_dir).books)
-    return reconcile.status_distribution(summary)
+    return reconcile.status_distribution(reconcile_metrics(spark, data_dir))
 
 
 def reconciliation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction that keeps the books from balancing, and what it contributes."""
-    return reconcile.reconciliation_breaks(*TableFolder(spark, data_dir).books)
+    return discrepancies.reconciliation_breaks(*TableFolder(spark, data_dir).books)
 
 
 def reconciliation_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books of each six-hour period, with the open difference carried forward."""
-    return reconcile.reconciliation_by_period(*TableFolder(spark, data_dir).books)
+    tables = TableFolder(spark, data_dir)
+    return reconcile.reconciliation_by_period(tables.activity(), tables.validated)
 
 
 def validation_schedule_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each six-hourly run would have validated before its alert arrived."""
     tables = TableFolder(spark, data_dir)
-    return reconcile.validation_schedule_replay(tables.ledger, tables.alerts)
+    return discrepancies.validation_schedule_replay(tables.ledger, tables.alerts)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.operators import alert_quality, rings, travel, users, velocity
+from txnwatch.operators import alert_quality, conflicts, rings, travel, users, velocity
 from txnwatch.sources.tables import TableFolder
-from txnwatch.sources.workspace import materialize
 
 
 def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_within_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The travel rule as a true ten-minute distance, with the cases that the windows miss."""
-    return travel.travel_conflicts(TableFolder(spark, data_dir).ledger)
+    return conflicts.travel_conflicts(TableFolder(spark, data_dir).ledger)
 
 
 def travel_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +46,7 @@ def travel_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's usual behaviour and alert history."""
     tables = TableFolder(spark, data_dir)
-    histories = materialize(users.user_histories(tables.ledger, tables.alerts))
-    return users.user_risk_profile(tables.ledger, histories)
+    return users.user_risk_profile(tables.activity(), tables.ledger)
 
 
 def transaction_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

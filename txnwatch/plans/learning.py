@@ -36,12 +36,12 @@ def model_scoring_stream(
     """Fit and save a model on reviewed history, then score the message stream with it."""
     box = Sandbox(spark, data_dir, empty=True)
     fraud.fit_payment_scorer(box.given, cutoff).save(spark, box.path("model"))
-    scoring.score_messages(box.message_stream(), box.store, box.backlog, box.path("model"))
+    scoring.score_messages(box.given.message_stream(), box.store, box.backlog, box.path("model"))
     return box.store.read(scoring.SCORES)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users into five behaviour segments, write a description of each, and return the users."""
+    """Group users into five behaviour segments, describe each in a file, and return the users."""
     box = Sandbox(spark, data_dir)
     measures = materialize(segments.user_measures(box.given.ledger, box.given.alerts))
     segmented = segments.with_segments(measures)

@@ -9,7 +9,7 @@ from txnwatch.jobs import reports
 from txnwatch.jobs.end_to_end import run_end_to_end
 from txnwatch.operators.relational import side_by_side
 from txnwatch.plans.sandbox import Sandbox
-from txnwatch.schemas import QUARANTINE
+from txnwatch.schemas import MESSAGES, QUARANTINE
 
 
 def reconciliation_statement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +46,10 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw messages to reports in an empty store, and return how its books stand."""
     box = Sandbox(spark, data_dir, empty=True)
     statement = run_end_to_end(
-        box.message_stream(), box.store, box.path("checkpoint"), box.path("reports")
+        box.given.message_stream(), box.store, box.path("checkpoint"), box.path("reports")
     )
     return side_by_side(
-        box.given.messages.agg(F.count("*").alias("message_count")),
+        box.given.read(MESSAGES).agg(F.count("*").alias("message_count")),
         box.store.read(QUARANTINE).agg(F.count("*").alias("rejected_count")),
         box.store.alerts.agg(F.count("*").alias("alert_count")),
         statement.select(

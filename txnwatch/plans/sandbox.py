@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from txnwatch.schemas import MESSAGES
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
 from txnwatch.sources.workspace import new_folder
 from txnwatch.streaming.runner import StreamRun
@@ -26,7 +25,3 @@ class Sandbox:
     def path(self, name: str) -> str:
         """A path inside the sandbox."""
         return f"{self.folder}/{name}"
-
-    def message_stream(self) -> DataFrame:
-        """The given message archive as a stream."""
-        return self.given.stream(MESSAGES)

@@ -9,7 +9,7 @@ from txnwatch.functions.times import MINUTE
 from txnwatch.jobs import messages as message_jobs
 from txnwatch.operators import messages, rules, topic_audit
 from txnwatch.plans.sandbox import Sandbox
-from txnwatch.schemas import QUARANTINE
+from txnwatch.schemas import MESSAGES, QUARANTINE
 from txnwatch.sources.tables import TableFolder
 from txnwatch.sources.topics import MessageFolder
 from txnwatch.sources.workspace import materialize
@@ -104,7 +104,7 @@ def resend_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of topic offsets that were never read."""
-    return topic_audit.offset_gaps(TableFolder(spark, data_dir).messages)
+    return topic_audit.offset_gaps(TableFolder(spark, data_dir).read(MESSAGES))
 
 
 def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_evidence
+from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_evidence, with_window_start
 from txnwatch.plans.sandbox import Sandbox
 from txnwatch.schemas import ALERTS, LEDGER
 from txnwatch.streaming import behaviour, detector, matching, monitors
@@ -16,21 +16,21 @@ from txnwatch.streaming.runner import StreamRun, Until
 def detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole detector over the messages into an empty store, and return its alerts."""
     box = Sandbox(spark, data_dir, empty=True)
-    detector.run_detector(box.message_stream(), box.store, box.backlog)
-    return with_evidence(box.store.alerts).select(*ALERT_IDENTITY)
+    detector.run_detector(box.given.message_stream(), box.store, box.backlog)
+    return with_window_start(box.store.alerts).select(*ALERT_IDENTITY)
 
 
 def ledger_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the messages into the ledger, and return it with the inserted rows marked."""
     box = Sandbox(spark, data_dir)
-    detector.ingest_ledger(box.message_stream(), box.store, box.backlog)
+    detector.ingest_ledger(box.given.message_stream(), box.store, box.backlog)
     return box.store.read_with_origin(LEDGER).drop("processing_time")
 
 
 def high_value_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise the high-value alerts, and return them with the payment in their evidence."""
     box = Sandbox(spark, data_dir, empty=True)
-    detector.alert_high_value(box.message_stream(), box.store, box.backlog)
+    detector.alert_high_value(box.given.message_stream(), box.store, box.backlog)
     return with_evidence(box.store.alerts).select(
         "transaction_id",
         "user_id",
@@ -65,48 +65,49 @@ def travel_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals per category while the messages arrive, and return the final ones."""
     box = Sandbox(spark, data_dir, empty=True)
-    monitors.monitor_categories(box.message_stream(), box.store, box.backlog)
+    monitors.monitor_categories(box.given.message_stream(), box.store, box.backlog)
     return box.store.read(monitors.HOURLY_TOTALS)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who send at least 0.2% of the messages, found with a summary of fixed size."""
     box = Sandbox(spark, data_dir, empty=True)
-    return monitors.monitor_heavy_users(box.message_stream(), box.backlog)
+    return monitors.monitor_heavy_users(box.given.message_stream(), box.backlog)
 
 
 def location_jump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that conflicted with their user's last known location when they arrived."""
     box = Sandbox(spark, data_dir, empty=True)
-    behaviour.alert_location_jumps(box.message_stream(), box.store, box.backlog)
+    behaviour.alert_location_jumps(box.given.message_stream(), box.store, box.backlog)
     return box.store.read(behaviour.LOCATION_JUMPS)
 
 
 def velocity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which a user made five or more payments."""
     box = Sandbox(spark, data_dir, empty=True)
-    behaviour.alert_bursts(box.message_stream(), box.store, box.backlog)
+    behaviour.alert_bursts(box.given.message_stream(), box.store, box.backlog)
     return box.store.read(behaviour.BURSTS)
 
 
 def user_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's payment sessions, marked if they span locations or hold a large payment."""
     box = Sandbox(spark, data_dir, empty=True)
-    behaviour.track_sessions(box.message_stream(), box.store, box.backlog)
+    behaviour.track_sessions(box.given.message_stream(), box.store, box.backlog)
     return box.store.read(behaviour.SESSIONS)
 
 
 def watchlist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue of new payments by users with repeated past fraud."""
     box = Sandbox(spark, data_dir)
-    behaviour.route_watched_payments(box.message_stream(), box.store, box.backlog)
+    behaviour.route_watched_payments(box.given.message_stream(), box.store, box.backlog)
     return box.store.read(behaviour.WATCH_QUEUE)
 
 
 def alert_enrichment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the alert stream with the transaction stream, and return every alert's outcome."""
-    box = Sandbox(spark, data_dir, empty=True)
-    matching.match_alerts(box.given.stream(ALERTS), box.given.stream(LEDGER), box.store, box.backlog)
+    box = Sandbox(spark, data_dir)
+    alerts, transactions = box.given.stream(ALERTS), box.given.stream(LEDGER)
+    matching.match_alerts(alerts, transactions, box.store, box.backlog)
     return box.store.read(matching.MATCHED_ALERTS)
 
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnwatch.functions.money import AMOUNT
 from txnwatch.functions.times import TIME
@@ -28,7 +27,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in the declared order and types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return rows.selectExpr(*casts)
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The rows that have every required value."""

@@ -23,15 +23,23 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    # On a local disk, the default way to commit a checkpoint file starts several processes.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
+_STREAM_DEFAULTS = {
+    # State lives on disk rather than on the heap, and a commit uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy key's rows merge into sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, Spark's default way to commit a checkpoint file starts several processes.
+_LOCAL_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def build_session(
     local_cores: int | None = None, overrides: Mapping[str, str] | None = None
@@ -39,13 +47,27 @@ def build_session(
     """A session on that many local cores, or else wherever `spark-submit` says."""
     chosen = dict(_SETTINGS)
     if local_cores:
-        chosen |= _LOCAL_SETTINGS
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
+        chosen["spark.ui.showConsoleProgress"] = "false"
     chosen |= overrides or {}
     return SparkSession.builder.appName("txnwatch").config(map=chosen).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for starting a streaming query. Whatever the session has set itself stays."""
+    defaults = dict(_STREAM_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

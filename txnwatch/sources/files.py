@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 
@@ -16,7 +17,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: object) -> None:
         self._spark = spark
         self._location = str(location)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -40,6 +41,11 @@ class SharedPath:
         """Whether this folder is absent or holds nothing."""
         return not (self.exists() and self._fs.listStatusIterator(self._path).hasNext())
 
+    def usage(self) -> tuple[int, int]:
+        """How many files lie at or under this path, and how many bytes they hold."""
+        summary = self._fs.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self) -> SharedPath:
         """Create this folder and its parents if they are absent."""
         self._fs.mkdirs(self._path)
@@ -58,13 +64,20 @@ class SharedPath:
 
     def write_text(self, text: str, followed_by: Iterable[SharedPath] = ()) -> None:
         """Write UTF-8 text, then the bytes of other files, in place of what this file held."""
-        copy = self._spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
         with closing(self._fs.create(self._path, True)) as sink:
             sink.write(text.encode())
             for part in followed_by:
                 with closing(part._fs.open(part._path)) as source:
                     copy(source, sink, _COPY_BUFFER_BYTES)
 
+    def publish_text(self, text: str) -> None:
+        """Create this file so that nobody can see it half written."""
+        folder = self._location.rpartition("/")[0]
+        pending = SharedPath(self._spark, f"{folder}/_pending-{uuid.uuid4().hex}")
+        pending.write_text(text)
+        pending.move_to(self)
+
     def remove(self) -> None:
         """Delete this folder. Only for folders that the calling code created in this run."""
         self._fs.delete(self._path, True)

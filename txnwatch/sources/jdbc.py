@@ -9,6 +9,7 @@ from datetime import datetime
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.functions.times import TIME
@@ -44,11 +45,17 @@ class JdbcStore(Store):
         self._read_tasks = read_tasks
 
     def create(self, table: Table) -> None:
+        """Spark chooses the database's column types, and a unique index then guards the key."""
+        name = self._name(table)
+        if self._exists(name):
+            return
         writer = empty_table(self.spark, table).write
-        if text_keys := [name for name in table.key if table.columns[name] == "string"]:
-            key_types = ", ".join(f"{name} {_KEY_TEXT_TYPE}" for name in text_keys)
+        if text_keys := [column for column in table.key if table.columns[column] == "string"]:
+            key_types = ", ".join(f"{column} {_KEY_TEXT_TYPE}" for column in text_keys)
             writer = writer.option("createTableColumnTypes", key_types)
-        writer.jdbc(self._url, self._name(table), "ignore", self._options)
+        writer.jdbc(self._url, name, "error", self._options)
+        with self._statement() as sql:
+            sql.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {name} ({_quoted(*table.key)})")
 
     def read(self, table: Table) -> DataFrame:
         rows = self.spark.read.jdbc(
@@ -57,19 +64,27 @@ class JdbcStore(Store):
         return table.conform(rows)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Executors fill a staging table in parallel, and one statement then moves its rows in."""
+        return self._append_absent(table, table.conform(rows), micro_batch=False)
+
+    def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:
+        """Executors fill a staging table in parallel, and one statement moves its new rows in.
+
+        The database looks the keys up in its index, so the stored rows are never read by Spark.
+        """
         self.create(table)
         target, staging = self._name(table), f"staging_{uuid.uuid4().hex}"
-        columns, key = (", ".join(map(_quoted, names)) for names in (table.columns, table.key))
+        columns, key = _quoted(*table.columns), _quoted(*table.key)
+        same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(_quoted, table.key))
         with self._statement() as sql:
             sql.execute(f"CREATE TABLE {staging} AS SELECT {columns} FROM {target} WITH NO DATA")
             try:
-                table.conform(rows).write.jdbc(self._url, staging, "append", self._options)
+                rows.write.jdbc(self._url, staging, "append", self._options)
                 # A task that is lost just after its commit runs again and writes its rows twice.
                 repeats = f"SELECT {key} FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
                 select = "SELECT DISTINCT" if sql.executeQuery(repeats).next() else "SELECT"
                 return sql.executeLargeUpdate(
-                    f"INSERT INTO {target} ({columns}) {select} {columns} FROM {staging}"
+                    f"INSERT INTO {target} ({columns}) {select} {columns} FROM {staging} s "
+                    f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
                 )
             finally:
                 sql.execute(f"DROP TABLE {staging}")
@@ -92,19 +107,25 @@ class JdbcStore(Store):
         middle = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
         return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, f"{column} >= {cuts[-1]}"]
 
+    def _exists(self, name: str) -> bool:
+        with self._statement() as sql:
+            try:
+                sql.executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
+
     @contextmanager
     def _statement(self) -> Iterator[JavaObject]:
-        """A statement on a connection that Spark opens, so that it finds the same JDBC jar."""
-        spark_sql = self.spark._jvm.org.apache.spark.sql
-        properties = self.spark._jvm.PythonUtils.toScalaMap(self._options)
-        options = spark_sql.execution.datasources.jdbc.JDBCOptions(self._url, "unused", properties)
-        connect = spark_sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options)
-        with closing(connect.apply(-1)) as connection:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self._options)
+        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             yield connection.createStatement()
 
 
-def _quoted(column: str) -> str:
-    return f'"{column}"'
+def _quoted(*columns: str) -> str:
+    return ", ".join(f'"{column}"' for column in columns)
 
 
 def _literal(value: int | datetime) -> str:

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import logging
 import math
 import threading
-import uuid
 from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators.alert_quality import ALERT_IDENTITY, alert_identities
-from txnwatch.operators.relational import first_per_key, lookup, narrow_to, union_all
+from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_window_start
+from txnwatch.operators.relational import first_per_key
+from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.schemas import ALERTS, Table
-from txnwatch.sources.files import SharedPath
-from txnwatch.sources.tables import TableFolder, Tables, empty_table
-from txnwatch.sources.workspace import cached, write_and_read
+from txnwatch.sources.tables import Tables
+from txnwatch.sources.workspace import cached
 
-log = logging.getLogger(__name__)
-
-_ALERTS_PER_TASK = 500_000
+_ALERTS_PER_TASK = 200_000
 
 # `monotonically_increasing_id` numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
 
 class Store(Tables):
-    """Insert-if-absent on top of any storage that can scan and append.
+    """Insert-if-absent, on Parquet folders (`ParquetStore`) or in a database (`JdbcStore`).
 
     One application at a time may write to a given table.
     """
@@ -43,40 +39,44 @@ class Store(Tables):
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add all of the rows or none, and return their number."""
+        """Add rows whose keys are known to be new, all or none; return their number."""
+
+    @abstractmethod
+    def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:
+        """Of rows with distinct keys, add those whose key is not stored."""
 
     def insert(
         self,
         table: Table,
         rows: DataFrame,
         first_by: Sequence[str] | None = None,
-        at_most: int | None = None,
+        *,
+        micro_batch: bool = False,
     ) -> int:
         """Add the rows whose key is new and that have every required value; return how many.
 
         A stored row is never changed. If `rows` can repeat a key, `first_by` names the columns
-        that order the copies. `at_most` is a known bound on the number of rows, which spares a
-        small batch the shuffle of the stored keys.
+        that order the copies. `micro_batch` says that the rows are likely few next to the table.
         """
         rows = table.admit(rows)
-        stored = narrow_to(self.read(table), rows, table.key[0], at_most)
         if first_by:
-            rows = first_per_key(rows, table.key, first_by)
-        return self.append(table, rows.join(stored, list(table.key), "left_anti"))
+            needed = rows.select(*dict.fromkeys([*table.columns, *first_by]))
+            rows = first_per_key(needed, table.key, first_by)
+        return self._append_absent(table, table.conform(rows), micro_batch)
 
     def insert_alerts(self, alerts: DataFrame) -> int:
         """Add the alerts that say something new, each under an unused id; return how many.
 
         Alerts with the same transaction, user, type and window must be equal in all columns.
         """
-        raised = alerts.select(*ALERT_IDENTITY, "detection_time", "details")
-        with cached(raised):
+        with cached(alerts.select(*ALERT_IDENTITY, "detection_time", "details")) as raised:
             count = raised.count()
             if count == 0:
                 return 0
             with self._numbering_alerts:
                 stored = self.alerts
-                known = alert_identities(narrow_to(stored, raised, "transaction_id", count))
+                related = with_window_start(narrow_to(stored, raised, "transaction_id", count))
+                known = related.select(*ALERT_IDENTITY).distinct()
                 new = lookup(raised, known, ALERT_IDENTITY, "left_anti")
                 return self.append(ALERTS, _numbered_after(stored, new, count))
 
@@ -84,109 +84,11 @@ class Store(Tables):
 def _numbered_after(stored: DataFrame, alerts: DataFrame, at_most: int) -> DataFrame:
     """The distinct alerts with ids above all stored ones.
 
-    Tasks take turns through the ids, so they need not know each other's row counts.
+    Tasks take turns through the ids, so they need not know each other's row counts, and a task
+    that runs again cannot take another one's ids.
     """
     tasks = math.ceil(at_most / _ALERTS_PER_TASK)
     turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
     last_id = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
     spread = alerts.repartition(tasks, *ALERT_IDENTITY).distinct()
     return spread.withColumn("alert_id", last_id + 1 + turn * tasks + F.spark_partition_id())
-
-
-class ParquetStore(Store):
-    """Tables as Parquet folders: `<root>/<table>/v<version>/load=<id>/`.
-
-    Rows are written aside and then moved in with one rename, so a reader or a restarted job sees
-    all of a write or nothing. A rewrite makes the next version, and only the latest one counts.
-
-    With a `base`, each table starts out with the rows of its namesake there. They are read in
-    place, never copied or changed.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, base: TableFolder | None = None) -> None:
-        super().__init__(spark)
-        self._root = SharedPath(spark, root)
-        self._base = base
-        self._own_versions: set[tuple[str, int]] = set()
-
-    def version(self, table: Table) -> int:
-        """How often the table was rewritten."""
-        return max(self._versions(table), default=0)
-
-    def create(self, table: Table) -> None:
-        declaration = self._root / table.name / "_schema.txt"
-        if not declaration.exists():
-            declaration.write_text(table.ddl)
-        elif declaration.read_text() != table.ddl:
-            raise ValueError(f"{table.name} exists with other columns: see {declaration}")
-        if not self._versions(table):
-            self._folder(table, 0).make_folder()
-            self._own_versions.add((table.name, 0))
-
-    def read(self, table: Table) -> DataFrame:
-        return self.read_with_origin(table).drop("is_new")
-
-    def read_with_origin(self, table: Table) -> DataFrame:
-        """The table with `is_new`, which is false for the rows that come from the base."""
-        version = self.version(table)
-        folder = self._folder(table, version)
-        parts = []
-        if version == 0 and self._base and SharedPath(self.spark, self._base.path(table)).exists():
-            parts.append(self._base.read(table).withColumn("is_new", F.lit(False)))
-        if not folder.is_empty():
-            loads = self.spark.read.schema(table.ddl).parquet(str(folder), recursiveFileLookup=True)
-            parts.append(loads.withColumn("is_new", F.lit(True)))
-        return union_all(parts or [empty_table(self.spark, table).withColumn("is_new", F.lit(True))])
-
-    def stream(self, table: Table) -> DataFrame:
-        """The rows appended to a table that is never rewritten, as a stream."""
-        self.create(table)
-        folder = str(self._folder(table, self.version(table)))
-        return self.spark.readStream.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
-
-    def append(self, table: Table, rows: DataFrame) -> int:
-        self.create(table)
-        staging, load, count = self._stage(table, rows)
-        if count:
-            (staging / load).move_to(self._folder(table, self.version(table)) / load)
-            log.info("added %d rows to %s", count, table.name)
-        staging.remove()
-        return count
-
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make the rows the table's whole content, and return their number.
-
-        The rows may derive from the table itself. The version they replace is deleted only if
-        this store object wrote it; older ones are left for the owner (see `superseded`).
-        """
-        self.create(table)
-        staging, _, count = self._stage(table, rows)
-        version = self.version(table)
-        staging.move_to(self._folder(table, version + 1))
-        self._own_versions.add((table.name, version + 1))
-        if (table.name, version) in self._own_versions:
-            self._own_versions.remove((table.name, version))
-            self._folder(table, version).remove()
-        log.info("rewrote %s with %d rows", table.name, count)
-        return count
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert the rows, or put them in place of those with their key. Rewrites the table."""
-        unchanged = lookup(self.read(table), rows.select(*table.key), table.key, "left_anti")
-        self.replace(table, unchanged.unionByName(table.conform(rows)))
-
-    def superseded(self, table: Table) -> list[str]:
-        """Folders with earlier versions of the table, which no job reads any more."""
-        return [str(self._folder(table, version)) for version in self._versions(table)[:-1]]
-
-    def _versions(self, table: Table) -> list[int]:
-        return sorted(int(name[1:]) for name in (self._root / table.name).names("v"))
-
-    def _folder(self, table: Table, version: int) -> SharedPath:
-        return self._root / f"{table.name}/v{version}"
-
-    def _stage(self, table: Table, rows: DataFrame) -> tuple[SharedPath, str, int]:
-        """Write the rows as one load inside a new folder; return that, its name and its rows."""
-        load_id = uuid.uuid4().hex
-        staging, load = self._root / f"staging/{load_id}", f"load={load_id}"
-        return staging, load, write_and_read(table.conform(rows), f"{staging}/{load}").count()

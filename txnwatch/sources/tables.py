@@ -6,16 +6,21 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnwatch import schemas
+from txnwatch.operators.activity import activity
 from txnwatch.schemas import Table
+from txnwatch.sources.files import SharedPath
+
+# Below the first size a shuffle costs more than it saves. The second is Parquet's usual row group.
+_WORTH_SPREADING_BYTES = 2**20
+_ROW_GROUP_BYTES = 2**27
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's schema. Catalyst drops joins and unions with it."""
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class Tables(ABC):
@@ -53,19 +58,19 @@ class Tables(ABC):
         """Human decisions on transactions."""
         return self.read(schemas.REVIEWS)
 
-    @property
-    def messages(self) -> DataFrame:
-        """An archive of the transaction topic."""
-        return self.read(schemas.MESSAGES)
+    def activity(self, by_type: bool = False) -> DataFrame:
+        """The join of ledger and alerts that reports are rolled up from."""
+        return activity(self.ledger, self.alerts, by_type)
 
     def sql(self, statement: str, parameters: Mapping | Sequence | None = None) -> DataFrame:
-        """Run a query that names the ledger, alert and validated tables.
+        """Run a query on the ledger (also named `transactions`), alert and validated tables.
 
         `parameters` fill `:name` or `?` markers. They are bound as values, so nothing inside
         them can change the statement. The tables stay registered as temporary views.
         """
         for table in schemas.BOOKS:
             self.read(table).createOrReplaceTempView(table.name)
+        self.ledger.createOrReplaceTempView("transactions")
         return self.spark.sql(statement, args=parameters)
 
 
@@ -88,3 +93,23 @@ class TableFolder(Tables):
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table.name}}}.parquet"
         return self.spark.readStream.schema(table.ddl).parquet(pattern)
+
+    @property
+    def messages(self) -> DataFrame:
+        """The archive of the transaction topic, laid out for parsing."""
+        return self._on_all_cores(self.read(schemas.MESSAGES))
+
+    def message_stream(self) -> DataFrame:
+        """The same archive as a stream."""
+        return self._on_all_cores(self.stream(schemas.MESSAGES))
+
+    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
+        """Spread an archive that has too few row groups to keep the cores busy.
+
+        Parsing a message costs many times more than shuffling it. A large archive is left alone.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        files, size = SharedPath(self.spark, self.path(schemas.MESSAGES)).usage()
+        if size > _WORTH_SPREADING_BYTES and max(files, size / _ROW_GROUP_BYTES) <= cores / 2:
+            return messages.repartition(cores, "message_id")
+        return messages

@@ -9,10 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnwatch.session import is_local
 from txnwatch.sources.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A result of at most this size is read as one partition, on which Spark plans no shuffles.
+_TINY_BYTES = 2**18
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back on a temporary one."""
@@ -20,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="txnwatch-"))
     return context.getCheckpointDir()
@@ -49,7 +53,10 @@ class Steps:
     def add(self, rows: DataFrame) -> DataFrame:
         """Write the next step and return a scan of it."""
         self._count += 1
-        return write_and_read(rows, f"{self._folder}/{self._count}")
+        folder = self._folder / str(self._count)
+        stored = write_and_read(rows, str(folder))
+        _, size = folder.usage()
+        return stored.coalesce(1) if size <= _TINY_BYTES else stored
 
     def all(self) -> DataFrame:
         """The rows of all steps in one scan, however many steps there are."""

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.money import AMOUNT, TOTAL, total_or_zero
 from txnwatch.functions.times import MINUTE, TIME, span_text
-from txnwatch.operators.relational import lookup, narrow_to
-from txnwatch.operators.rules import HighValueRule, Windows
-from txnwatch.operators.travel import POSITION, TRAVEL_TIME, last_positions, location_jumps
+from txnwatch.operators.rules import TRAVEL_TIME, HighValueRule, Windows
+from txnwatch.operators.skew import lookup, narrow_to
+from txnwatch.operators.travel import POSITION, last_positions, location_jumps
 from txnwatch.operators.users import repeat_offenders
 from txnwatch.schemas import ACCEPTED, Table
-from txnwatch.sources.store import ParquetStore
+from txnwatch.session import concurrently
+from txnwatch.sources.parquet import ParquetStore
+from txnwatch.streaming.carried import CarriedTable, pinned
 from txnwatch.streaming.first_seen import first_seen
-from txnwatch.streaming.runner import CarriedTable, Delivery, Flow, StreamRun, inserting
+from txnwatch.streaming.runner import Flow, StreamRun, inserting, read_clock
 
 LOCATION_JUMPS = Table(
     "location_jumps",
@@ -82,6 +84,7 @@ _POSITIONS = Table(
 )
 
 _WATCHLIST = Table("watchlist", {"user_id": "string", "flagged_count": "bigint"}, key=("user_id",))
+_LEDGER_MARK = Table("ledger_mark", {"stored_until": TIME}, key=("stored_until",))
 
 
 def alert_location_jumps(
@@ -92,18 +95,20 @@ def alert_location_jumps(
     Positions are a table rather than per-key stream state, which would hand all of a busy user's
     payments to one task.
     """
-    remembering, payments = first_seen(messages, store, "location_jumps")
+    remembering, payments = first_seen(messages, store, "location_jumps", list(_POSITIONS.columns))
     positions = CarriedTable(store.spark, run, _POSITIONS)
 
-    def check(delivery: Delivery) -> dict[str, int]:
-        known = positions.load(before=delivery.number)
-        jumps = location_jumps(delivery.rows, known, within)
-        raised = store.insert(LOCATION_JUMPS, jumps, at_most=delivery.size)
-        positions.save(delivery.number, last_positions(delivery.rows.unionByName(known)))
+    def check(located: DataFrame, number: int) -> dict[str, int]:
+        known = positions.load(before=number)
+        jumps = location_jumps(located, known, within)
+        raised, _ = concurrently(
+            store.spark,
+            lambda: store.insert(LOCATION_JUMPS, jumps, micro_batch=True),
+            lambda: positions.save(number, last_positions(located.unionByName(known))),
+        )
         return {LOCATION_JUMPS.name: raised}
 
-    located = _POSITIONS.conform(payments.where(F.isnotnull("location")))
-    return run.execute(remembering, Flow("jumps", located, check))
+    return run.execute(remembering, Flow("jumps", payments.where(F.isnotnull("location")), check))
 
 
 def alert_bursts(
@@ -114,7 +119,8 @@ def alert_bursts(
     windows: Windows = Windows(),
 ) -> Counter[str]:
     """When a window closes, store each user who made at least `min_payments` payments in it."""
-    remembering, payments = first_seen(messages, store, "bursts")
+    needed = ("user_id", "event_time", "amount")
+    remembering, payments = first_seen(messages, store, "bursts", needed)
     bursts = (
         run.with_clock(payments, "event_time")
         .groupBy(windows.over("clock"), "user_id")
@@ -125,7 +131,7 @@ def alert_bursts(
             F.max("event_time").alias("last_time"),
         )
         .where(F.col("tx_count") >= min_payments)
-        .withColumn("window_start", run.read_clock(F.col("window.start")))
+        .withColumn("window_start", read_clock("window.start"))
     )
     return run.execute(remembering, inserting(bursts, store, BURSTS))
 
@@ -141,7 +147,8 @@ def track_sessions(
 
     A session is suspect if it spans locations or holds a high-value payment.
     """
-    remembering, payments = first_seen(messages, store, "sessions")
+    needed = ("user_id", "event_time", "location", "amount", "wire_amount")
+    remembering, payments = first_seen(messages, store, "sessions", needed)
     sessions = (
         run.with_clock(payments, "event_time")
         .groupBy(F.session_window("clock", span_text(gap)), "user_id")
@@ -166,18 +173,21 @@ def route_watched_payments(
     The watchlist is drawn up when the stream first starts and then stays with its checkpoint. It
     has no size limit, so it is joined like any table.
     """
-    remembering, payments = first_seen(messages, store, "watchlist")
-    watchlist = CarriedTable(store.spark, run, _WATCHLIST)
-    ledger = store.ledger
-    offenders = repeat_offenders(ledger, store.alerts, min_flagged)
-    watchlist.save(0, offenders.withColumnRenamed("fraud_count", "flagged_count"))
-    watched = watchlist.load()
-
-    def route(delivery: Delivery) -> dict[str, int]:
-        present = narrow_to(watched, delivery.rows, "user_id", delivery.size)
-        stored = narrow_to(ledger, delivery.rows, "transaction_id", delivery.size)
-        routed = lookup(delivery.rows, present, ["user_id"], "inner")
+    needed = ("user_id", "event_time", "amount", "location")
+    remembering, payments = first_seen(messages, store, "watchlist", needed)
+    offenders = repeat_offenders(store.activity(), min_flagged)
+    watched = pinned(offenders.withColumnRenamed("fraud_count", "flagged_count"), run, _WATCHLIST)
+    # The detector goes on filling the ledger, and what it has stored since the start is still new.
+    stored_until = store.ledger.agg(F.max("processing_time").alias("stored_until"))
+    is_newer = F.col("processing_time") > pinned(stored_until, run, _LEDGER_MARK).scalar()
+    history = store.ledger.where(~is_newer.eqNullSafe(True))
+
+    def route(delivery: DataFrame, _number: int) -> dict[str, int]:
+        size = delivery.count()
+        present = narrow_to(watched, delivery, "user_id", size)
+        stored = narrow_to(history, delivery, "transaction_id", size)
+        routed = lookup(delivery, present, ["user_id"], "inner")
         new = routed.join(stored, "transaction_id", "left_anti")
-        return {WATCH_QUEUE.name: store.insert(WATCH_QUEUE, new, at_most=delivery.size)}
+        return {WATCH_QUEUE.name: store.insert(WATCH_QUEUE, new, micro_batch=True)}
 
     return run.execute(remembering, Flow("routing", payments, route))

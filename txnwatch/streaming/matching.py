@@ -1,6 +1,7 @@
-"""Joins of the alert stream with the transaction stream, where either side may come first.
+"""The alert stream held against the transaction stream, where either side may come first.
 
-Both are interval joins, so Spark drops a waiting row as soon as the watermark rules out a partner.
+Each side has its own watermark, so the slower one decides, and Spark drops a waiting row as soon
+as no partner can come any more.
 """
 
 from __future__ import annotations
@@ -8,13 +9,16 @@ from __future__ import annotations
 from collections import Counter
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import AMOUNT
-from txnwatch.functions.times import HOUR, MINUTE, period_number, seconds_between
+from txnwatch.functions.times import MINUTE, seconds_between, span_text
+from txnwatch.operators.relational import union_all
+from txnwatch.operators.skew import busy_keys, mark_busy
 from txnwatch.schemas import VALIDATED, Table
 from txnwatch.sources.store import Store
+from txnwatch.streaming.carried import pinned
 from txnwatch.streaming.runner import StreamRun, inserting
 
 MATCHED_ALERTS = Table(
@@ -31,9 +35,8 @@ MATCHED_ALERTS = Table(
     key=("alert_id",),
 )
 
-# The join key includes a period of this length, so that alerts that all carry the same
-# placeholder id do not all wait in one partition.
-_KEY_PERIOD = 3 * HOUR
+_BUSY_IDS = Table("busy_ids", {"key_hash": "bigint"}, key=("key_hash",))
+_SALTS = 256
 
 
 def match_alerts(
@@ -49,12 +52,20 @@ def match_alerts(
     An alert matches if it was raised from `early` before to `late` after the payment.
     """
     alerts = alerts.select("alert_id", "transaction_id", "fraud_type", "detection_time")
-    can_match = F.isnotnull("transaction_id") & F.isnotnull("detection_time")
     paid = transactions.select("transaction_id", "event_time", "merchant_category", "amount")
-    joined = _left_interval_join(
-        run, alerts.where(can_match), "detection_time", paid, "event_time", early, late
+    can_match = F.isnotnull("transaction_id") & F.isnotnull("detection_time")
+    busy_ids = pinned(busy_keys(store.alerts, "transaction_id"), run, _BUSY_IDS)
+    waiting, partners = _salted(alerts.where(can_match), paid, busy_ids)
+    match = [
+        F.col("transaction_id") == F.col("partner_id"),
+        F.col("salt") == F.col("partner_salt"),
+        F.col("clock") >= F.col("partner_clock") - F.lit(early),
+        F.col("clock") <= F.col("partner_clock") + F.lit(late),
+    ]
+    joined = run.with_clock(waiting, "detection_time").join(
+        run.with_clock(partners, "event_time", "partner_clock"), match, "left"
     )
-    outcomes = joined.unionByName(alerts.where(~can_match), allowMissingColumns=True).withColumns(
+    outcomes = union_all([joined, alerts.where(~can_match)]).withColumns(
         {
             "is_matched": F.isnotnull("event_time"),
             "latency_seconds": seconds_between("event_time", "detection_time"),
@@ -63,6 +74,21 @@ def match_alerts(
     return run.execute(inserting(outcomes, store, MATCHED_ALERTS))
 
 
+def _salted(alerts: DataFrame, paid: DataFrame, busy_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the alerts of ids that the store has very many of, and copy their payment to match.
+
+    A stream join has no adaptive execution that would split such a key.
+    """
+    salts = F.when(F.col("is_busy"), _SALTS).otherwise(1).cast("bigint")
+    waiting = mark_busy(alerts, "transaction_id", busy_ids).select(
+        *alerts.columns, F.pmod(F.xxhash64("alert_id"), salts).alias("salt")
+    )
+    partners = mark_busy(paid, "transaction_id", busy_ids).select(
+        *paid.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("partner_salt")
+    )
+    return waiting, partners.withColumnRenamed("transaction_id", "partner_id")
+
+
 def validate_continuously(
     transactions: DataFrame,
     alerts: DataFrame,
@@ -70,47 +96,19 @@ def validate_continuously(
     run: StreamRun,
     hold: timedelta = 15 * MINUTE,
 ) -> Counter[str]:
-    """Validate each transaction once no alert within `hold` of it can come any more."""
-    blocking = alerts.select("transaction_id", "detection_time").dropna()
-    joined = _left_interval_join(
-        run, transactions, "event_time", blocking, "detection_time", hold, hold
-    )
-    return run.execute(inserting(joined.where(F.isnull("detection_time")), store, VALIDATED))
-
+    """Validate each transaction once no alert within `hold` of it can come any more.
 
-def _left_interval_join(
-    run: StreamRun,
-    left: DataFrame,
-    left_time: str,
-    right: DataFrame,
-    right_time: str,
-    before: timedelta,
-    after: timedelta,
-) -> DataFrame:
-    """Pair rows of one transaction whose left time is from `before` to `after` the right time."""
-
-    def earliest(time: str) -> Column:
-        return F.col(time) - F.lit(before)
-
-    def latest(time: str) -> Column:
-        return F.col(time) + F.lit(after)
-
-    periods = F.sequence(
-        period_number(earliest(right_time), _KEY_PERIOD),
-        period_number(latest(right_time), _KEY_PERIOD),
-    )
-    waiting = left.withColumn("period", period_number(left_time, _KEY_PERIOD))
-    partners = right.withColumn("partner_period", F.explode(periods)).withColumnRenamed(
-        "transaction_id", "partner_id"
-    )
-    match = (
-        (F.col("transaction_id") == F.col("partner_id"))
-        & (F.col("period") == F.col("partner_period"))
-        & (F.col("clock") >= earliest("partner_clock"))
-        & (F.col("clock") <= latest("partner_clock"))
-    )
-    return (
-        run.with_clock(waiting, left_time)
-        .join(run.with_clock(partners, right_time, "partner_clock"), match, "left")
-        .drop("period", "clock", "partner_id", "partner_period", "partner_clock")
+    A transaction shares a session window with an alert exactly if one lies within `hold` of it.
+    Unlike a join, sessions merge before the shuffle, so an id with very many alerts stays one row.
+    """
+    paid = run.with_clock(transactions, "event_time")
+    raised = alerts.select("transaction_id", "detection_time").dropna()
+    values = F.struct(*(name for name in VALIDATED.columns if name != "transaction_id"))
+    released = (
+        union_all([paid, run.with_clock(raised, "detection_time")])
+        .groupBy("transaction_id", F.session_window("clock", span_text(hold)))
+        .agg(F.count("detection_time").alias("alerts"), F.first(values).alias("row"))
+        .where(F.col("alerts") == 0)
+        .select("transaction_id", "row.*")
     )
+    return run.execute(inserting(released, store, VALIDATED))

@@ -13,9 +13,11 @@ from txnwatch.operators.messages import valid_payments
 from txnwatch.operators.rules import HighValueRule
 from txnwatch.operators.sketches import heavy_users, merge_frequent_users
 from txnwatch.schemas import Table
-from txnwatch.sources.store import ParquetStore
+from txnwatch.sources.parquet import ParquetStore
+from txnwatch.sources.workspace import cached
+from txnwatch.streaming.carried import CarriedTable
 from txnwatch.streaming.first_seen import first_seen
-from txnwatch.streaming.runner import CarriedTable, Delivery, Flow, StreamRun
+from txnwatch.streaming.runner import Flow, StreamRun
 
 HOURLY_TOTALS = Table(
     "hourly_category_totals",
@@ -36,7 +38,8 @@ def monitor_categories(
     messages: DataFrame, store: ParquetStore, run: StreamRun, rule: HighValueRule = HighValueRule()
 ) -> Counter[str]:
     """Keep `HOURLY_TOTALS` current. A late transaction corrects its own hour, however old."""
-    remembering, payments = first_seen(messages, store, "category_monitor")
+    needed = ("event_time", "merchant_category", "amount", "wire_amount")
+    remembering, payments = first_seen(messages, store, "category_monitor", needed)
     totals = payments.groupBy(
         floor_time("event_time", HOUR).alias("hour_start"), "merchant_category"
     ).agg(
@@ -45,9 +48,11 @@ def monitor_categories(
         F.count_if(rule.exceeded_by("wire_amount")).alias("high_value_count"),
     )
 
-    def upsert(delivery: Delivery) -> dict[str, int]:
-        store.upsert(HOURLY_TOTALS, delivery.rows)
-        return {HOURLY_TOTALS.name: delivery.size}
+    def upsert(changed: DataFrame, _number: int) -> dict[str, int]:
+        with cached(changed):
+            if count := changed.count():
+                store.upsert(HOURLY_TOTALS, changed)
+        return {HOURLY_TOTALS.name: count}
 
     return run.execute(remembering, Flow("totals", totals, upsert, output_mode="update"))
 
@@ -64,9 +69,9 @@ def monitor_heavy_users(
         raise ValueError("the summary is too small to find every user with that share")
     summary = CarriedTable(messages.sparkSession, run, _USER_COUNTS)
 
-    def merge(delivery: Delivery) -> dict[str, int]:
-        before = summary.load(before=delivery.number)
-        summary.save(delivery.number, merge_frequent_users(before, delivery.rows, summary_size))
+    def merge(payments: DataFrame, number: int) -> dict[str, int]:
+        so_far = summary.load(before=number)
+        summary.save(number, merge_frequent_users(so_far, payments, summary_size))
         return {}
 
     run.execute(Flow("heavy_users", valid_payments(messages).select("user_id"), merge))

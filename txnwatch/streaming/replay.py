@@ -24,4 +24,5 @@ def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Call
     dated = messages.withColumn("day", date_of("received_at"))
     dated.write.partitionBy("day").parquet(str(waiting))
     stream = spark.readStream.schema(MESSAGES.ddl).parquet(str(released), recursiveFileLookup=True)
-    return stream, [partial((waiting / day).move_to, released / day) for day in waiting.names("day=")]
+    days = waiting.names("day=")
+    return stream, [partial((waiting / day).move_to, released / day) for day in days]

@@ -1,4 +1,4 @@
-"""How streaming jobs start, deliver their micro-batches, resume and end."""
+"""How streaming jobs start, hand over their micro-batches (*deliveries*), resume and end."""
 
 from __future__ import annotations
 
@@ -19,27 +19,21 @@ from pyspark.sql.streaming import StreamingQuery
 from txnwatch.functions.columns import ColumnOrName
 from txnwatch.functions.times import DAY, MINUTE, from_micros, micros, span_micros, span_text
 from txnwatch.schemas import Table
-from txnwatch.session import settings
+from txnwatch.session import settings, stream_defaults
 from txnwatch.sources.files import SharedPath
 from txnwatch.sources.store import Store
-from txnwatch.sources.tables import empty_table
-from txnwatch.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
 DEFAULT_WAIT = 2 * MINUTE
 
-# Longer than the span between any two four-digit years, so that waiting this long loses nothing.
-_AGES = 4_000_000 * DAY
-_END_OF_TIME = span_micros(5 * _AGES)
+# A watermark starts at 1970, which would make every earlier time late. Clocks therefore run
+# exactly 2000 years ahead: a progress report shows the watermark of 2024 as the same date in 4024.
+_CLOCK_LEAD = span_micros(730_485 * DAY)
 
-# State lives on disk rather than on the heap, unless the session has chosen otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Longer than the span between any two four-digit years, so that waiting this long loses nothing.
+_FOREVER = 4_000_000 * DAY
+_END_OF_TIME = span_micros(3 * _FOREVER)
 
 # A query copies its session's settings when it starts, so starts take turns at changing them.
 _STARTING = threading.Lock()
@@ -58,32 +52,35 @@ class Until(Enum):
     """When it has read what is there and closed every window. No input may follow."""
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """A micro-batch with at least one row. After a failure it comes again with the same number."""
-
-    rows: DataFrame
-    size: int
-    number: int
-
-
 @dataclass(frozen=True)
 class Flow:
-    """One streaming query. `sink` stores a delivery and returns the rows it wrote per table."""
+    """One streaming query.
+
+    `sink` takes a delivery and its number, and returns the rows it wrote per table. After a
+    failure the same delivery comes again under the same number.
+    """
 
     name: str
     stream: DataFrame
-    sink: Callable[[Delivery], Mapping[str, int]]
+    sink: Callable[[DataFrame, int], Mapping[str, int]]
     output_mode: str = "append"
 
 
-def inserting(stream: DataFrame, store: Store, table: Table) -> Flow:
-    """The flow that inserts a stream of rows with distinct keys into a table."""
+def inserting(
+    stream: DataFrame, store: Store, table: Table, first_by: Sequence[str] | None = None
+) -> Flow:
+    """The flow that inserts a stream into a table (see `Store.insert`)."""
+
+    def insert(delivery: DataFrame, _number: int) -> dict[str, int]:
+        return {table.name: store.insert(table, delivery, first_by, micro_batch=True)}
 
-    def insert(delivery: Delivery) -> dict[str, int]:
-        return {table.name: store.insert(table, delivery.rows, at_most=delivery.size)}
+    needed = dict.fromkeys([*table.columns, *(first_by or ())])
+    return Flow(table.name, stream.select(*needed), insert)
 
-    return Flow(table.name, table.conform(stream), insert)
+
+def read_clock(clock: ColumnOrName) -> Column:
+    """The UTC time that a column from `StreamRun.with_clock`, or a window bound, stands for."""
+    return from_micros(F.unix_micros(clock) - _CLOCK_LEAD)
 
 
 @dataclass(frozen=True)
@@ -116,24 +113,21 @@ class StreamRun:
         """
         spark = stream.sparkSession
         marks = self._end_marks(spark).make_folder()
-        reading = micros(time) + self._clock_offset
+        reading = micros(time) + _CLOCK_LEAD
         if marks.names("mark"):
-            refusal = F.raise_error(f"the input of {self.checkpoint} has ended; use a new checkpoint")
+            # Every further row would be late, and must not vanish without a word.
+            refusal = F.raise_error(f"the input of {self.checkpoint} has ended; use a new one")
             reading = F.when(reading.isNotNull(), refusal).otherwise(reading)
         clocked = stream.withColumn(name, reading)
         # A mark fills every column that can hold it, as a join would filter out null keys early.
-        filled = (F.col("value").try_cast(kind).alias(column) for column, kind in clocked.dtypes)
+        filled = (f"try_cast(value AS {kind}) AS {column}" for column, kind in clocked.dtypes)
         return (
-            clocked.union(spark.readStream.text(str(marks)).select(*filled))
+            clocked.union(spark.readStream.text(str(marks)).selectExpr(*filled))
             .withColumn(name, F.timestamp_micros(name))
-            .withWatermark(name, span_text(2 * _AGES if self.wait is None else self.wait))
-            .where(F.col(name) < F.timestamp_micros(F.lit(_END_OF_TIME)))
+            .withWatermark(name, span_text(_FOREVER if self.wait is None else self.wait))
+            .where(f"{name} < timestamp_micros({_END_OF_TIME})")
         )
 
-    def read_clock(self, clock: ColumnOrName) -> Column:
-        """The UTC time that a clock column, or a window bound on it, stands for."""
-        return from_micros(F.unix_micros(clock) - self._clock_offset)
-
     def execute(self, *flows: Flow) -> Counter[str]:
         """Run the flows, of which later ones may read what earlier ones store.
 
@@ -153,11 +147,6 @@ class StreamRun:
                 self._drain(flows[0].stream.sparkSession, queries)
         return sum(written, Counter())
 
-    @property
-    def _clock_offset(self) -> int:
-        # A watermark starts at 1970, so without this shift earlier times would always be late.
-        return span_micros(_AGES // 4) if self.wait is None else 0
-
     @property
     def _stops_by_itself(self) -> bool:
         return self.until is Until.CAUGHT_UP and not self.feed
@@ -169,14 +158,13 @@ class StreamRun:
         spark = flow.stream.sparkSession
         adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
 
-        def deliver(batch: DataFrame, number: int) -> None:
+        def deliver(delivery: DataFrame, number: int) -> None:
             # Spark turns adaptive execution off for a stateful query. The sink's joins are plain
             # batch work and need it to split hot keys.
-            with settings(batch.sparkSession, adaptive), cached(batch):
-                if size := batch.count():
-                    counts = flow.sink(Delivery(batch, size, number))
-                    written.update(counts)
-                    log.info("%s, delivery %d: %d rows in, %s", flow.name, number, size, counts)
+            with settings(delivery.sparkSession, adaptive):
+                counts = flow.sink(delivery, number)
+            written.update(counts)
+            log.info("%s, delivery %d wrote %s", flow.name, number, counts)
 
         writer = flow.stream.writeStream.outputMode(flow.output_mode).foreachBatch(deliver)
         if self._stops_by_itself:
@@ -187,7 +175,7 @@ class StreamRun:
             return writer.start(checkpointLocation=f"{self.checkpoint}/{flow.name}")
 
     def _query_settings(self, spark: SparkSession) -> dict[str, str]:
-        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        chosen = stream_defaults(spark)
         # With one stateful operator per query, a row can be judged by the current watermark. By
         # default Spark uses the previous one, and what is late would depend on idle batches.
         chosen["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
@@ -208,10 +196,9 @@ class StreamRun:
         if self.until is Until.END_OF_INPUT:
             # The first mark moves the watermark, and the batch of the second emits what it closed.
             marks = self._end_marks(spark)
-            for name in ("mark-1", "mark-2"):
-                if marks.exists() and not (marks / name).exists():
-                    (marks / "_pending").write_text(f"{_END_OF_TIME}\n")
-                    (marks / "_pending").move_to(marks / name)
+            for mark in (marks / "mark-1", marks / "mark-2"):
+                if marks.exists() and not mark.exists():
+                    mark.publish_text(f"{_END_OF_TIME}\n")
                     settle()
 
 
@@ -222,37 +209,3 @@ def _await_any(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
         if not query.isActive:
             query.awaitTermination()
-
-
-class CarriedTable:
-    """A table that each delivery derives from the one before, kept beside the checkpoint.
-
-    It is saved under the delivery's number, so a delivery that is repeated after a failure starts
-    from the same table as the first time.
-    """
-
-    def __init__(self, spark: SparkSession, run: StreamRun, table: Table) -> None:
-        self._spark = spark
-        self._table = table
-        self._folder = SharedPath(spark, run.checkpoint) / table.name
-        self._own: list[SharedPath] = []
-
-    def load(self, before: int | None = None) -> DataFrame:
-        """The table as the latest delivery, or the latest before that one, left it."""
-        saved = (int(name.removeprefix("after-")) for name in self._folder.names("after-"))
-        latest = max((n for n in saved if before is None or n < before), default=None)
-        if latest is None:
-            return empty_table(self._spark, self._table)
-        return self._spark.read.schema(self._table.ddl).parquet(f"{self._folder}/after-{latest}")
-
-    def save(self, number: int, rows: DataFrame) -> None:
-        """Keep the table as that delivery leaves it, unless an earlier attempt did."""
-        target = self._folder / f"after-{number}"
-        if target.exists():
-            return
-        pending = self._folder / f"pending-{time.time_ns()}"
-        self._table.conform(rows).write.parquet(str(pending))
-        pending.move_to(target)
-        self._own.append(target)
-        if len(self._own) > 2:
-            self._own.pop(0).remove()

@@ -11,7 +11,7 @@ from txnwatch.models.traits import payment_traits, with_traits
 from txnwatch.operators.messages import valid_payments
 from txnwatch.schemas import ARRIVAL, Table
 from txnwatch.sources.store import Store
-from txnwatch.streaming.runner import Delivery, Flow, StreamRun
+from txnwatch.streaming.runner import StreamRun, inserting
 
 SCORES = Table(
     "payment_scores",
@@ -30,8 +30,4 @@ def score_messages(
     """
     scorer = Scorer.load(store.spark, model_path)
     scored = scorer.score(with_traits(valid_payments(messages), payment_traits()))
-
-    def insert(delivery: Delivery) -> dict[str, int]:
-        return {SCORES.name: store.insert(SCORES, delivery.rows, ARRIVAL, delivery.size)}
-
-    return run.execute(Flow("scores", scored.select(*ARRIVAL, *SCORES.columns), insert))
+    return run.execute(inserting(scored, store, SCORES, first_by=ARRIVAL))
