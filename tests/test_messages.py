@@ -14,6 +14,8 @@ from txnwatch.jobs.messages import publish_transactions, sort_messages
 from txnwatch.operators.messages import parse_messages, valid_payments
 from txnwatch.schemas import ACCEPTED, ARRIVAL, MESSAGES, QUARANTINE
 from txnwatch.sources.topics import KafkaTopic, MessageFolder, from_kafka_records
+from txnwatch.streaming.detector import ingest_ledger
+from txnwatch.streaming.runner import StreamRun
 
 GOOD = payload("t")
 
@@ -134,14 +136,17 @@ def test_published_ledger_reads_back_unchanged(awkward, tmp_path):
     assert publish_transactions(awkward.ledger, topic) == 320
     unchanged = ("transaction_id", "user_id", "event_time", "merchant_category", "location")
     assert_same_rows(
-        rows_of(valid_payments(topic.read(awkward.spark)), *unchanged, "wire_amount"),
+        rows_of(valid_payments(topic.payloads(awkward.spark)), *unchanged, "wire_amount"),
         rows_of(awkward.ledger.selectExpr(*unchanged, "double(amount)")),
     )
 
 
-def test_lines_of_a_message_file_keep_their_order(spark, tmp_path):
-    (tmp_path / "messages.txt").write_bytes(b"one\r\n\ntwo\nthree\n")
-    lines = MessageFolder(str(tmp_path)).read(spark).orderBy(*ARRIVAL)
+def test_lines_of_a_message_file_keep_their_order(spark, store, tmp_path):
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic/messages.txt").write_bytes(b"one\r\n\ntwo\nthree\n")
+    stream = MessageFolder(str(tmp_path / "topic")).stream(spark)
+    ingest_ledger(stream, store, StreamRun.backlog(str(tmp_path / "checkpoint")))
+    lines = store.read(QUARANTINE).orderBy(*ARRIVAL)
     assert [line.payload for line in lines.collect()] == ["one", "", "two", "three"]
 
 

@@ -6,6 +6,7 @@ Each value is a hash of its row, so it depends neither on partitioning nor on ta
 from __future__ import annotations
 
 import hashlib
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,32 +19,35 @@ _INNER_PAD = 0x36
 _OUTER_PAD = 0x5C
 
 
-def draw(key: ColumnOrName, seed: int, purpose: str) -> Column:
-    """An evenly spread 64-bit number. Draws for different seeds or purposes are unrelated."""
-    return F.xxhash64(F.lit(f"{purpose}/{seed}"), key)
+@dataclass(frozen=True)
+class Draws:
+    """Random values for each `key`. Draws for different seeds or purposes are unrelated."""
 
+    key: ColumnOrName
+    seed: int | str
 
-def draw_between(key: ColumnOrName, seed: int, purpose: str, low: int, high: int) -> Column:
-    """A whole number drawn evenly from `low` to `high`, both included."""
-    return F.pmod(draw(key, seed, purpose), F.lit(high - low + 1)) + low
+    def lot(self, purpose: str) -> Column:
+        """An evenly spread 64-bit number."""
+        return F.xxhash64(F.lit(f"{purpose}/{self.seed}"), self.key)
 
+    def between(self, purpose: str, low: int, high: int) -> Column:
+        """A whole number drawn evenly from `low` to `high`, both included."""
+        return F.pmod(self.lot(purpose), F.lit(high - low + 1)) + low
 
-def draw_chance(key: ColumnOrName, seed: int, purpose: str, probability: float) -> Column:
-    """True for that share of all keys."""
-    steps = 2**53
-    return draw_between(key, seed, purpose, 0, steps - 1) < round(probability * steps)
+    def chance(self, purpose: str, probability: float) -> Column:
+        """True for that share of all keys."""
+        steps = 2**53
+        return self.between(purpose, 0, steps - 1) < round(probability * steps)
 
+    def element(self, purpose: str, choices: Column) -> Column:
+        """An element drawn evenly from an array; null if it is empty."""
+        index = F.pmod(self.lot(purpose), F.greatest(F.size(choices), F.lit(1)))
+        return F.get(choices, index.cast("int"))
 
-def draw_element(key: ColumnOrName, seed: int, purpose: str, choices: Column) -> Column:
-    """An element drawn evenly from an array; null if it is empty."""
-    index = F.pmod(draw(key, seed, purpose), F.greatest(F.size(choices), F.lit(1)))
-    return F.get(choices, index.cast("int"))
-
-
-def derived_id(key: ColumnOrName, seed: int, purpose: str) -> Column:
-    """A new id in the form of a UUID: 128 bits of the SHA-256 of key, seed and purpose."""
-    digest = F.sha2(F.concat(F.lit(f"{purpose}/{seed}/"), key), 256)
-    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    def new_id(self) -> Column:
+        """An id in the form of a UUID: 128 bits of the SHA-256 of seed and key."""
+        digest = F.sha2(F.concat(F.lit(f"{self.seed}/"), self.key), 256)
+        return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
 def hmac_sha256(text: ColumnOrName, secret: bytes) -> Column:

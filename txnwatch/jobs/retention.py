@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.times import date_of
 from txnwatch.operators.relational import union_all
-from txnwatch.schemas import ALERTS, BOOKS, LEDGER, VALIDATED, Table
+from txnwatch.schemas import ALERTS, BOOKS, LEDGER, Table
 from txnwatch.session import concurrently
 from txnwatch.sources.files import SharedPath
 from txnwatch.sources.parquet import ParquetStore
+from txnwatch.sources.workspace import materialize
 
 
 def archive_before(store: ParquetStore, archive: str, cutoff: date) -> None:
@@ -21,12 +23,9 @@ def archive_before(store: ParquetStore, archive: str, cutoff: date) -> None:
     Rows are added to the archive by key before they leave the live table, so a rerun after a
     failure at any point neither loses nor doubles one.
     """
-
-    def ledger_then_alerts() -> None:
-        _move(store, archive, LEDGER, cutoff)
-        _move(store, archive, ALERTS, cutoff)
-
-    concurrently(store.spark, ledger_then_alerts, lambda: _move(store, archive, VALIDATED, cutoff))
+    dated = [(table, _dated_live_rows(store, archive, table)) for table in BOOKS]
+    moves = (partial(_move, store, archive, table, rows, cutoff) for table, rows in dated)
+    concurrently(store.spark, *moves)
 
 
 def read_archive(spark: SparkSession, archive: str, table: Table) -> DataFrame:
@@ -48,8 +47,10 @@ def tier_counts(store: ParquetStore, archive: str) -> DataFrame:
     return union_all([*live, *archived])
 
 
-def _move(store: ParquetStore, archive: str, table: Table, cutoff: date) -> None:
-    rows = _dated_live_rows(store, archive, table)
+def _move(store: ParquetStore, archive: str, table: Table, rows: DataFrame, cutoff: date) -> None:
+    if table is ALERTS:
+        # Their join with the ledger runs once. After a failure it can find a payment in both tiers.
+        rows = materialize(rows.dropDuplicates(list(ALERTS.key)))
     old = rows.where(F.col("row_date") < F.lit(cutoff))
     if old.isEmpty():
         return

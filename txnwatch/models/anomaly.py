@@ -13,6 +13,8 @@ from txnwatch.operators.skew import lookup
 # Everyone's habits weigh as much as this many of the user's own payments.
 _PRIOR_PAYMENTS = 3
 
+_HABITS = ("location", "category", "time")
+
 # Values of a habit are hashed into this many buckets, which bounds a user's profile.
 _BUCKETS = 1024
 
@@ -29,67 +31,67 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     pace is given the user's *other* payments, so that an outlier does not vouch for itself. A user
     with little history is judged mostly by everyone's habits.
     """
-    habits = {
-        "location": F.col("location"),
-        "category": F.col("merchant_category"),
-        "time": F.floor(F.hour("event_time") / 3),
-    }
-    codes = {
-        f"{name}_code": F.pmod(F.xxhash64(value), F.lit(_BUCKETS)) + index * _BUCKETS
-        for index, (name, value) in enumerate(habits.items())
-    }
-    rows = ledger.select(
-        "transaction_id",
-        "user_id",
-        log_size("amount").alias("size"),
-        period_number("event_time", _BURST_PERIOD).alias("period"),
-        *(code.alias(name) for name, code in codes.items()),
-    )
+    rows = _described(ledger)
     bursts = rows.groupBy("user_id", "period").agg(F.count("*").alias("burst"))
-    coded = rows.select("user_id", F.explode(F.array(*codes)).alias("code"))
-    code_counts = F.map_from_entries(F.collect_list(F.struct("code", "count")))
-    profiles = (
-        rows.groupBy("user_id")
-        .agg(
-            F.count("*").alias("payments"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("size_sum"),
-            F.sum(F.col("size") ** 2).alias("size_squares"),
-        )
-        .join(bursts.groupBy("user_id").agg(F.avg("burst").alias("usual_burst")), "user_id")
-        .join(
-            coded.groupBy("user_id", "code").count().groupBy("user_id").agg(code_counts.alias("own")),
-            "user_id",
-        )
-    )
-    everyone = {
-        "common": coded.groupBy("code").count().agg(code_counts).scalar(),
-        "overall": rows.agg(
-            record(payments=F.count("*"), mean=F.avg("size"), variance=F.var_pop("size"))
-        ).scalar(),
-    }
     surprises = {
         "amount": _amount_surprise(),
-        **{name: _habit_surprise(F.col(f"{name}_code")) for name in habits},
+        **{habit: _habit_surprise(F.col(habit)) for habit in _HABITS},
         "pace": F.col("burst") * F.log(F.col("burst") / F.col("usual_burst")),
     }
     parts = {f"{name}_surprise": F.greatest(value, F.lit(0.0)) for name, value in surprises.items()}
-    largest = F.greatest(*(record(value=F.col(f"{name}_surprise"), name=name) for name in surprises))
+    reasons = (record(surprise=F.col(part), name=name) for part, name in zip(parts, surprises))
     paced = lookup(rows, bursts.where(F.col("burst") > 1), ["user_id", "period"])
     return (
-        lookup(paced, profiles, ["user_id"])
-        .withColumns(everyone)
+        lookup(paced, _user_profiles(rows), ["user_id"])
+        .withColumns(_everyones_profile(rows))
         .withColumns(parts)
         .select(
             "transaction_id",
             "user_id",
             sum(map(F.col, parts)).alias("score"),
-            largest["name"].alias("main_reason"),
+            F.greatest(*reasons)["name"].alias("main_reason"),
             *parts,
         )
     )
 
 
+def _described(ledger: DataFrame) -> DataFrame:
+    """Each payment's log amount, its period, and a code per habit. No two habits share a code."""
+    values = (F.col("location"), F.col("merchant_category"), F.floor(F.hour("event_time") / 3))
+    codes = (
+        (F.pmod(F.xxhash64(value), F.lit(_BUCKETS)) + index * _BUCKETS).alias(habit)
+        for index, (habit, value) in enumerate(zip(_HABITS, values))
+    )
+    size, period = log_size("amount"), period_number("event_time", _BURST_PERIOD)
+    return ledger.select(
+        "transaction_id", "user_id", size.alias("size"), period.alias("period"), *codes
+    )
+
+
+def _user_profiles(rows: DataFrame) -> DataFrame:
+    """Per user: the moments of their log amounts, their usual pace, and their `own` code counts."""
+    moments = rows.groupBy("user_id").agg(
+        F.count("*").alias("payments"),
+        F.count("size").alias("sizes"),
+        F.sum("size").alias("size_sum"),
+        F.sum(F.col("size") ** 2).alias("size_squares"),
+        (F.count("*") / F.count_distinct("period")).alias("usual_burst"),
+    )
+    return moments.join(_code_counts(rows, "user_id").toDF("user_id", "own"), "user_id")
+
+
+def _everyones_profile(rows: DataFrame) -> dict[str, Column]:
+    moments = record(payments=F.count("*"), mean=F.avg("size"), variance=F.var_pop("size"))
+    return {"common": _code_counts(rows).scalar(), "overall": rows.agg(moments).scalar()}
+
+
+def _code_counts(rows: DataFrame, *key: str) -> DataFrame:
+    """Per key, a map from each habit code to the number of payments with it."""
+    counts = rows.select(*key, F.explode(F.array(*_HABITS)).alias("code")).groupBy(*key, "code")
+    as_map = F.map_from_entries(F.collect_list(F.struct("code", "count")))
+    return counts.count().groupBy(*key).agg(as_map)
+
+
 def _habit_surprise(code: Column) -> Column:
     common_share = F.col("common")[code] / F.col("overall.payments")
     others_alike = F.col("own")[code] - 1 + _PRIOR_PAYMENTS * common_share

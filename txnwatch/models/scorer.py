@@ -1,7 +1,7 @@
 """A fraud score from traits: logistic regression on hashed features.
 
-The model has a fixed size however many categories or locations there are, and since its loss is
-convex, the fit does not depend on how the examples are partitioned.
+The model has a fixed size however many categories or locations there are, and the fit draws no
+random samples, so it does not depend on how the examples are partitioned.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ _FEATURES = 2**14
 # The penalty on the squared weights against the summed loss. It fades as examples accumulate.
 _WEIGHT_PENALTY = 3.0
 
+# Further passes refine only the weights of rare traits, and no longer change the ranking much.
+_MAX_PASSES = 30
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -55,6 +58,7 @@ class Scorer:
             regParam=_WEIGHT_PENALTY / example_count,
             standardization=False,
             tol=1e-4,
+            maxIter=_MAX_PASSES,
         )
         return cls(learner.fit(_hashed(weighted, _FEATURES)))
 

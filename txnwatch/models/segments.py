@@ -58,11 +58,9 @@ def with_segments(measures: DataFrame, count: int = 5, attempts: int = 3) -> Dat
         return measures.withColumn("segment", F.lit(0))
     points = measures.withColumn("features", array_to_vector(F.array(*varying)))
     # The default solver fails if there are fewer distinct users than segments.
-    learners = (
-        KMeans(k=count, seed=seed, solver="row", predictionCol="segment") for seed in range(attempts)
-    )
-    models = concurrently(measures.sparkSession, *(partial(k.fit, points) for k in learners))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    learner = partial(KMeans, k=count, solver="row", predictionCol="segment")
+    fits = (partial(learner(seed=seed).fit, points) for seed in range(attempts))
+    best = min(concurrently(measures.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
     return best.transform(points).drop("features")
 
 

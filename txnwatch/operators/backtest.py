@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import as_rows, record, sum_or_zero
-from txnwatch.functions.hashing import draw
+from txnwatch.functions.hashing import Draws
 from txnwatch.functions.money import ratio, total, total_where
 from txnwatch.operators.joins import with_alert_tallies
 from txnwatch.operators.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
@@ -130,7 +130,7 @@ def review_sample(
     candidates = with_alert_tallies(ledger.join(reviewed, "transaction_id", "left_anti"), alerts)
     by_lot = Window.partitionBy(*stratum).orderBy("lot", "transaction_id")
     drawn = (
-        candidates.withColumn("lot", draw("transaction_id", seed, "review"))
+        candidates.withColumn("lot", Draws("transaction_id", seed).lot("review"))
         .withColumn("rank", F.row_number().over(by_lot))
         .where(F.col("rank") <= per_stratum)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import as_rows, record
-from txnwatch.functions.hashing import draw
+from txnwatch.functions.hashing import Draws
 from txnwatch.functions.money import total
 from txnwatch.functions.times import HOUR, period_number
 from txnwatch.operators.backtest import verdicts
@@ -61,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    a, b = (record(lot=draw(end, step, "contraction"), name=F.col(end)) for end in "ab")
+    a, b = (record(lot=Draws(end, step).lot("contraction"), name=F.col(end)) for end in "ab")
     ends = (record(node=F.col(end), lowest=F.least(a, b)) for end in "ab")
     lowest = F.min("lowest")["name"]
     return edges.select(as_rows(ends)).groupBy("node").agg(lowest.alias("component"))

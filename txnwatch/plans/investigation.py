@@ -1,10 +1,10 @@
-"""Queries for investigators: evidence, travel, user context and rings."""
+"""Queries for investigators: evidence, travel, user context, rings and blind spots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.operators import alert_quality, conflicts, rings, travel, users, velocity
+from txnwatch.operators import alert_quality, conflicts, oversight, rings, travel, users, velocity
 from txnwatch.sources.tables import TableFolder
 
 
@@ -70,3 +70,20 @@ def fraud_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many such ties separate each user from someone with confirmed high-value fraud."""
     tables = TableFolder(spark, data_dir)
     return rings.fraud_proximity(tables.ledger, tables.reviews)
+
+
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a user moved more than the threshold in payments that each stay under it."""
+    return oversight.split_payments(TableFolder(spark, data_dir).activity())
+
+
+def detector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of hours in which no large payment raised its alert, with what was missed."""
+    tables = TableFolder(spark, data_dir)
+    return oversight.detector_outages(tables.ledger, tables.alerts)
+
+
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's flagged transactions that nobody has decided yet, and the time to a decision."""
+    tables = TableFolder(spark, data_dir)
+    return oversight.review_backlog(tables.ledger, tables.alerts, tables.reviews)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from txnwatch.sources.parquet import ParquetStore
@@ -9,6 +11,8 @@ from txnwatch.sources.tables import TableFolder
 from txnwatch.sources.workspace import new_folder
 from txnwatch.streaming.runner import StreamRun
 
+log = logging.getLogger(__name__)
+
 
 class Sandbox:
     """A new folder inside the shared one, with a store that starts out as the given tables.
@@ -21,6 +25,7 @@ class Sandbox:
         self.folder = new_folder(spark, "run")
         self.store = ParquetStore(spark, self.path("store"), None if empty else self.given)
         self.backlog = StreamRun.backlog(self.path("checkpoint"))
+        log.info("this run writes to %s", self.folder)
 
     def path(self, name: str) -> str:
         """A path inside the sandbox."""

@@ -46,7 +46,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     box = Sandbox(spark, data_dir)
     topic = MessageFolder(box.path("topic"))
     message_jobs.publish_transactions(box.given.ledger, topic)
-    return messages.parse_messages(topic.read(spark)).select(
+    return messages.parse_messages(topic.payloads(spark)).select(
         "transaction_id",
         "payload",
         "user_id",

@@ -23,11 +23,12 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _STREAM_DEFAULTS = {
     # State lives on disk rather than on the heap, and a commit uploads only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -62,6 +63,9 @@ def is_local(spark: SparkSession) -> bool:
 def stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for starting a streaming query. Whatever the session has set itself stays."""
     defaults = dict(_STREAM_DEFAULTS)
+    if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
+        # A stream join then opens one store per partition instead of four.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _LOCAL_CHECKPOINT_FILES
