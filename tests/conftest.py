@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables
 from tests.builders import write_tables
 from txnwatch.jobs.privacy import SECRET_VARIABLE
-from txnwatch.session import build_session
+from txnwatch.runtime.session import build_session
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
 

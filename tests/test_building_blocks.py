@@ -16,7 +16,7 @@ from txnwatch.operators import skew
 from txnwatch.operators.running import with_earlier
 from txnwatch.operators.velocity import with_velocity
 from txnwatch.plans import analytics, backtests
-from txnwatch.session import settings
+from txnwatch.runtime.session import settings
 
 
 def test_ratio_is_rounded_only_once_and_half_away_from_zero(spark):

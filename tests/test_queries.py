@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, physical_plan
 from tests.parallel import Outcomes, run_cases
 from txnwatch.operators.skew import BUSY_ROWS_SETTING
 from txnwatch.plans.catalog import named_queries, sql_statements
-from txnwatch.session import settings
+from txnwatch.runtime.session import settings
 from txnwatch.sources.tables import TableFolder
 
 QUERIES = named_queries()

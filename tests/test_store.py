@@ -1,4 +1,4 @@
-"""Keyed writes, on Parquet and on the in-memory database that ships inside Spark."""
+"""Keyed writes, in folders, catalog tables and the in-memory database that ships with Spark."""
 
 from __future__ import annotations
 
@@ -9,28 +9,30 @@ from pathlib import Path
 import pytest
 
 from tests.builders import alert, frame, money, transaction
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from txnwatch.jobs.setup import load_tables
 from txnwatch.jobs.validation import run_validation
+from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.messages import as_payments
 from txnwatch.operators.rules import detect_fraud
+from txnwatch.runtime import workspace
+from txnwatch.runtime.session import settings
 from txnwatch.schemas import ALERTS, BOOKS, LEDGER
 from txnwatch.sources import store as store_module
-from txnwatch.sources import workspace
+from txnwatch.sources.bucketed import BucketedStore
 from txnwatch.sources.jdbc import JdbcStore
 from txnwatch.sources.parquet import ParquetStore
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "bucketed", "database"])
 def any_store(request, spark, store):
     if request.param == "parquet":
         return store
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    names = {LEDGER.name: "transactions"}
-    database = JdbcStore(spark, url, names=names, read_tasks=3)
-    for table in BOOKS:
-        database.create(table)
-    return database
+    name = f"books_{uuid.uuid4().hex}"
+    if request.param == "bucketed":
+        return BucketedStore(spark, name, buckets=4)
+    url = f"jdbc:derby:memory:{name};create=true"
+    return JdbcStore(spark, url, names={LEDGER.name: "transactions"}, read_tasks=3)
 
 
 def ledger_rows(spark, *rows):
@@ -78,6 +80,16 @@ def test_alerts_get_unused_ids_and_are_never_stored_twice(spark, any_store, monk
     assert (len(ids), min(ids)) == (6, 40)
 
 
+def test_validating_bucketed_books_shuffles_only_the_alerts(spark):
+    books = BucketedStore(spark, "bucketed_books", buckets=3)
+    for table in BOOKS:
+        books.create(table)
+    passed = non_fraud_transactions(books.ledger, books.alerts)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(passed.join(books.validated, "transaction_id", "left_anti"))
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange")) == (2, 1)
+
+
 def test_failed_write_leaves_no_rows(spark, store):
     rows = ledger_rows(spark, transaction("a"), transaction("b")).repartition(2)
     with pytest.raises(Exception, match="made up"):

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from txnwatch.cli.commands import COMMANDS
 from txnwatch.cli.options import pairs
-from txnwatch.session import build_session
+from txnwatch.runtime.session import build_session
 
 log = logging.getLogger(__name__)
 

@@ -14,14 +14,14 @@ from txnwatch.cli import options
 from txnwatch.cli.options import Options, option, pairs, required
 from txnwatch.jobs import privacy, repair, reports, retention, setup
 from txnwatch.jobs.end_to_end import run_end_to_end
-from txnwatch.jobs.messages import publish_transactions
+from txnwatch.jobs.messages import publish_transactions, screen_messages
 from txnwatch.jobs.validation import run_validation
 from txnwatch.models.fraud import fit_payment_scorer
 from txnwatch.plans.catalog import named_queries
+from txnwatch.runtime.workspace import new_folder
 from txnwatch.schemas import BOOKS, ERASURE_REQUESTS
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
-from txnwatch.sources.workspace import new_folder
 from txnwatch.streaming import behaviour, detector, monitors, scoring
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -39,6 +39,8 @@ _MONITORS = {
 _REPORT_FOLDER = required("--reports", "the folder for report files")
 _REPORT_FILE = required("--output", "the file to write")
 _RESULT_FOLDER = option("--output", "a new Parquet folder for the result; without it, a preview")
+_NEW_FOLDER = required("--output", "a new Parquet folder")
+_TABLE_FOLDER = required("--tables", "a folder of <table>.parquet files")
 _PARQUET_STORE = required("--store", "the folder of a Parquet store")
 
 
@@ -81,6 +83,13 @@ def _monitor(spark: SparkSession, args: Namespace) -> object:
     return dict(_MONITORS[args.name](messages, store, options.stream_run_of(args)))
 
 
+@_command("screen", _TABLE_FOLDER, _NEW_FOLDER, options.add_rules)
+def _screen(spark: SparkSession, args: Namespace) -> object:
+    """Screen an archive of messages in one batch, without changing any store."""
+    messages = TableFolder(spark, args.tables).messages
+    return {"alerts": screen_messages(messages, args.output, options.rules_of(args)).count()}
+
+
 @_command("validate", options.add_store, _REPORT_FOLDER)
 def _validate(spark: SparkSession, args: Namespace) -> object:
     """Validate unflagged transactions and reconcile the books."""
@@ -149,7 +158,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "query",
     option("name", "a name that `queries` lists", choices=named_queries(), metavar="NAME"),
-    required("--tables", "a folder of <table>.parquet files"),
+    _TABLE_FOLDER,
     _RESULT_FOLDER,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -245,7 +254,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     retention.archive_before(ParquetStore(spark, args.store), args.archive, args.before)
 
 
-@_command("mask", options.add_tables, required("--output", "a new Parquet folder"))
+@_command("mask", options.add_tables, _NEW_FOLDER)
 def _mask(spark: SparkSession, args: Namespace) -> None:
     """Export the flagged ledger with tokens for users and locations."""
     privacy.export_masked(options.open_tables(spark, args), args.output, privacy.masking_secret())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators.rules import HighValueRule, TravelRule, Windows
 from txnwatch.schemas import MESSAGES
+from txnwatch.sources.bucketed import DEFAULT_BUCKETS, BucketedStore
 from txnwatch.sources.jdbc import JdbcStore
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.store import Store
@@ -20,7 +21,9 @@ from txnwatch.sources.topics import KafkaTopic, MessageFolder, Topic
 from txnwatch.streaming.runner import DEFAULT_WAIT, StreamRun, Until
 
 # Credentials of a database store come from the environment, to keep them off the command line.
-_DATABASE_VARIABLES = {"user": "TXNWATCH_DB_USER", "password": "TXNWATCH_DB_PASSWORD"}
+_LOGIN_VARIABLES = {"user": "TXNWATCH_DB_USER", "password": "TXNWATCH_DB_PASSWORD"}
+
+_STORE_HELP = "a folder, a JDBC URL, or catalog:DATABASE for bucketed tables"
 
 Options = Callable[[ArgumentParser], object]
 
@@ -42,24 +45,28 @@ def pairs(name: str, description: str) -> Options:
 
 def add_store(parser: ArgumentParser) -> None:
     """Where a job writes; see `open_store`."""
-    parser.add_argument("--store", required=True, help="a folder or a JDBC URL")
-    pairs("--table-name", "what the database calls a table")(parser)
+    parser.add_argument("--store", required=True, help=_STORE_HELP)
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per catalog table")
+    pairs("--table-name", "what a JDBC database calls a table")(parser)
 
 
 def open_store(spark: SparkSession, args: Namespace) -> Store:
-    """The folder or database that `--store` names."""
-    if not args.store.startswith("jdbc:"):
-        return ParquetStore(spark, args.store)
-    login = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if os.getenv(name)}
-    return JdbcStore(spark, args.store, login, dict(args.table_name))
+    """The store that `--store` names."""
+    if args.store.startswith("jdbc:"):
+        login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if os.getenv(name)}
+        return JdbcStore(spark, args.store, login, dict(args.table_name))
+    if args.store.startswith("catalog:"):
+        return BucketedStore(spark, args.store.removeprefix("catalog:"), args.buckets)
+    return ParquetStore(spark, args.store)
 
 
 def add_tables(parser: ArgumentParser) -> None:
     """Where a job that changes nothing reads; see `open_tables`."""
     place = parser.add_mutually_exclusive_group(required=True)
-    place.add_argument("--store", help="a folder or a JDBC URL")
+    place.add_argument("--store", help=_STORE_HELP)
     place.add_argument("--tables", help="a folder of <table>.parquet files")
-    pairs("--table-name", "what the database calls a table")(parser)
+    pairs("--table-name", "what a JDBC database calls a table")(parser)
+    parser.set_defaults(buckets=DEFAULT_BUCKETS)
 
 
 def open_tables(spark: SparkSession, args: Namespace) -> Tables:

@@ -14,7 +14,7 @@ from txnwatch.jobs.reports import (
 from txnwatch.jobs.setup import create_tables
 from txnwatch.jobs.validation import run_validation
 from txnwatch.operators.rules import HighValueRule, TravelRule
-from txnwatch.session import concurrently
+from txnwatch.runtime.session import concurrently
 from txnwatch.sources.store import Store
 from txnwatch.streaming.detector import run_detector
 from txnwatch.streaming.runner import StreamRun

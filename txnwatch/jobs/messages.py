@@ -1,23 +1,27 @@
-"""Batch work on wire messages: sort an archive into good and bad, and publish history."""
+"""Batch work on wire messages: sort or screen an archive, and publish history."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from txnwatch.operators.alert_quality import ALERT_IDENTITY
 from txnwatch.operators.messages import (
     accepted,
     parse_messages,
     rejected,
     to_messages,
+    valid_payments,
     without_accepted_text,
 )
+from txnwatch.operators.rules import DEFAULT_RULES, Rule, detect_fraud
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import cached, materialize, write_and_read
 from txnwatch.schemas import ACCEPTED, QUARANTINE
-from txnwatch.session import concurrently
 from txnwatch.sources.store import Store
 from txnwatch.sources.topics import Topic
-from txnwatch.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +37,18 @@ def sort_messages(messages: DataFrame, store: Store) -> dict[str, int]:
     return {ACCEPTED.name: good, QUARANTINE.name: bad}
 
 
+def screen_messages(
+    messages: DataFrame, folder: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> DataFrame:
+    """Write every alert with its evidence and its message's id to a new folder, and return them.
+
+    The rules read the payments several times, so these are parsed once and kept meanwhile.
+    """
+    alerts = detect_fraud(materialize(valid_payments(messages)), rules)
+    traced = alerts.select("message_id", *ALERT_IDENTITY, "detection_time", "details")
+    return write_and_read(traced, folder)
+
+
 def publish_transactions(ledger: DataFrame, topic: Topic) -> int:
     """Send every transaction as a wire message, so history can be replayed; return how many."""
     topic.send(to_messages(ledger))

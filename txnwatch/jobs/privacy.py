@@ -14,11 +14,11 @@ from txnwatch.functions.hashing import hmac_sha256
 from txnwatch.operators.joins import with_alert_tallies
 from txnwatch.operators.relational import constant_rows
 from txnwatch.operators.skew import lookup
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import write_and_read
 from txnwatch.schemas import ALERTS, LEDGER, REVIEWS, VALIDATED, Table
-from txnwatch.session import concurrently
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import Tables
-from txnwatch.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def export_masked(tables: Tables, folder: str, secret: bytes) -> DataFrame:
     def token(column: str) -> Column:
         return hmac_sha256(F.concat(F.lit(f"{column}:"), column), secret)
 
-    masked = with_alert_tallies(tables.ledger, tables.alerts).select(
+    masked = with_alert_tallies(tables.read_spread(LEDGER), tables.alerts).select(
         "transaction_id",
         token("user_id").alias("user_token"),
         token("location").alias("location_token"),

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from txnwatch.operators.alert_quality import distinct_alerts, missing_alerts
 from txnwatch.operators.discrepancies import validated_changes
 from txnwatch.operators.rules import DEFAULT_RULES, Rule
+from txnwatch.runtime.workspace import materialize
 from txnwatch.schemas import ALERTS, VALIDATED, Table
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.store import Store
-from txnwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 

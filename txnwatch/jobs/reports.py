@@ -16,11 +16,12 @@ from txnwatch.jobs.report_text import analysis_lines, statement_lines
 from txnwatch.operators import categories, fraud_types, reconcile, timeline, users
 from txnwatch.operators.activity import CATEGORY, FLAGGED_USER, FRAUD_TYPE, HOUR_OF_DAY, roll_up
 from txnwatch.operators.analysis import analysis_document, analysis_figures
-from txnwatch.session import concurrently
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import materialize
 from txnwatch.sources.exports import export_csv, export_csv_folder, export_json, export_text
 from txnwatch.sources.tables import Tables
-from txnwatch.sources.workspace import materialize
 
+# The column titles that readers of the merchant file expect.
 MERCHANT_CSV_HEADER = (
     "Merchant Category",
     "Fraud Count",

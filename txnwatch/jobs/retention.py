@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.times import date_of
 from txnwatch.operators.relational import union_all
+from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import materialize
 from txnwatch.schemas import ALERTS, BOOKS, LEDGER, Table
-from txnwatch.session import concurrently
-from txnwatch.sources.files import SharedPath
 from txnwatch.sources.parquet import ParquetStore
-from txnwatch.sources.workspace import materialize
 
 
 def archive_before(store: ParquetStore, archive: str, cutoff: date) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import as_rows, record
 from txnwatch.operators.relational import union_all
+from txnwatch.runtime.session import concurrently
 from txnwatch.schemas import BOOKS, Table
-from txnwatch.session import concurrently
 from txnwatch.sources.store import Store
 from txnwatch.sources.tables import Tables
 

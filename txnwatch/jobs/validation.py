@@ -12,11 +12,11 @@ from txnwatch.operators.activity import CATEGORY, activity, roll_up
 from txnwatch.operators.categories import distinct_fraud_by_merchant, non_fraud_summary
 from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.reconcile import reconcile_amounts
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import cached, materialize
 from txnwatch.schemas import VALIDATED
-from txnwatch.session import concurrently
 from txnwatch.sources.exports import export_csv, export_csv_folder
 from txnwatch.sources.store import Store
-from txnwatch.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 

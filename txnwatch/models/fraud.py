@@ -18,10 +18,10 @@ from txnwatch.models.traits import alert_traits, history_traits, payment_traits,
 from txnwatch.operators.backtest import verdicts
 from txnwatch.operators.joins import flagged_transactions
 from txnwatch.operators.velocity import with_velocity
-from txnwatch.session import concurrently
+from txnwatch.runtime.session import concurrently
+from txnwatch.runtime.workspace import materialize, write_and_read
 from txnwatch.sources.exports import export_json
 from txnwatch.sources.tables import Tables
-from txnwatch.sources.workspace import materialize, write_and_read
 
 
 def classify_transactions(tables: Tables, cutoff: datetime, folder: str) -> DataFrame:

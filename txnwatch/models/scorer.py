@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from txnwatch.functions.columns import record, sum_or_zero
 from txnwatch.functions.money import ratio
 from txnwatch.operators.relational import constant_rows
-from txnwatch.sources.files import SharedPath
-from txnwatch.sources.workspace import materialize
+from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.workspace import materialize
 
 _FEATURES = 2**14
 

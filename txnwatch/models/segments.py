@@ -13,7 +13,7 @@ from txnwatch.functions.money import log_size, ratio
 from txnwatch.functions.times import is_night
 from txnwatch.operators.joins import with_alert_tallies
 from txnwatch.operators.users import user_locations
-from txnwatch.session import concurrently
+from txnwatch.runtime.session import concurrently
 
 MEASURES = ("log_count", "log_amount", "night_share", "away_share")
 

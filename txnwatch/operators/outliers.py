@@ -9,7 +9,7 @@ from txnwatch.functions.columns import floor_div, record
 from txnwatch.functions.money import whole_cents
 from txnwatch.operators.running import CENT_CHUNKS, with_earlier
 from txnwatch.operators.skew import lookup
-from txnwatch.sources.workspace import materialize
+from txnwatch.runtime.workspace import materialize
 
 # A value that equals its limit in exact arithmetic must not be removed by a rounding error.
 _ROUNDING_SLACK = 1e-12

@@ -19,7 +19,7 @@ from txnwatch.functions.times import HOUR, period_number
 from txnwatch.operators.backtest import verdicts
 from txnwatch.operators.rules import HighValueRule
 from txnwatch.operators.skew import lookup
-from txnwatch.sources.workspace import Steps, materialize
+from txnwatch.runtime.workspace import Steps, materialize
 
 _CLUSTER = ("amount", "location", "hour")
 

@@ -13,7 +13,7 @@ from txnwatch.functions.money import total_or_zero, whole_cents
 from txnwatch.operators.activity import CATEGORY, FLAGGED_USER, roll_up_fraud
 from txnwatch.operators.relational import top
 from txnwatch.operators.running import CENT_CHUNKS, with_earlier
-from txnwatch.sources.workspace import materialize
+from txnwatch.runtime.workspace import materialize
 
 
 def repeat_offenders(activity: DataFrame, min_flagged: int = 2) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from txnwatch.operators import sketches
 from txnwatch.operators.messages import valid_payments
 from txnwatch.plans.sandbox import Sandbox
+from txnwatch.runtime.workspace import write_and_read
 from txnwatch.sources.tables import TableFolder
-from txnwatch.sources.workspace import write_and_read
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators import alert_quality, conflicts, oversight, rings, travel, users, velocity
+from txnwatch.schemas import ALERTS
 from txnwatch.sources.tables import TableFolder
 
 
@@ -16,7 +17,8 @@ def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert's JSON evidence as typed columns."""
-    return alert_quality.with_evidence(TableFolder(spark, data_dir).alerts).select(
+    alerts = TableFolder(spark, data_dir).read_spread(ALERTS)
+    return alert_quality.with_evidence(alerts).select(
         "alert_id",
         "fraud_type",
         "amount",

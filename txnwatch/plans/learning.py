@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from txnwatch.functions.times import DAY
 from txnwatch.models import anomaly, forecast, fraud, segments
 from txnwatch.plans.sandbox import Sandbox
+from txnwatch.runtime.workspace import materialize
 from txnwatch.sources.exports import export_csv
 from txnwatch.sources.tables import TableFolder
-from txnwatch.sources.workspace import materialize
 from txnwatch.streaming import scoring
 
 # Models learn from what was known before this moment.

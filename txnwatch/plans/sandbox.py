@@ -6,9 +6,9 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from txnwatch.runtime.workspace import new_folder
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
-from txnwatch.sources.workspace import new_folder
 from txnwatch.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)

@@ -9,10 +9,10 @@ from txnwatch.functions.times import MINUTE
 from txnwatch.jobs import messages as message_jobs
 from txnwatch.operators import messages, rules, topic_audit
 from txnwatch.plans.sandbox import Sandbox
-from txnwatch.schemas import MESSAGES, QUARANTINE
+from txnwatch.runtime.workspace import materialize
+from txnwatch.schemas import LEDGER, MESSAGES, QUARANTINE
 from txnwatch.sources.tables import TableFolder
 from txnwatch.sources.topics import MessageFolder
-from txnwatch.sources.workspace import materialize
 from txnwatch.streaming.runner import DEFAULT_WAIT
 
 _ALERT_COLUMNS = ("message_id", "fraud_type", "window_start", "transaction_id", "user_id")
@@ -45,7 +45,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger as wire messages, and return them as a consumer reads them."""
     box = Sandbox(spark, data_dir)
     topic = MessageFolder(box.path("topic"))
-    message_jobs.publish_transactions(box.given.ledger, topic)
+    message_jobs.publish_transactions(box.given.read_spread(LEDGER), topic)
     return messages.parse_messages(topic.payloads(spark)).select(
         "transaction_id",
         "payload",
@@ -59,7 +59,9 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_fraud_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of both rules on the whole archive, each with the message that raised it."""
-    return rules.detect_fraud(_payments(spark, data_dir)).select(*_ALERT_COLUMNS)
+    box = Sandbox(spark, data_dir)
+    alerts = message_jobs.screen_messages(box.given.messages, box.path("alerts"))
+    return alerts.select(*_ALERT_COLUMNS)
 
 
 def high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +122,4 @@ def _travel_windows(spark: SparkSession, data_dir: str, windows: rules.Windows)
 def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The valid payments for an operator that reads them repeatedly. The JSON is parsed once."""
     payments = messages.valid_payments(TableFolder(spark, data_dir).messages)
-    return materialize(payments.select(*columns) if columns else payments)
+    return materialize(payments.select(*columns))

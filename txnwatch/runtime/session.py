@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the alerts of every partition prove small, hash them instead of sorting the ledger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams and reports plan many small queries. Keep their generated code, share it between the
     # sessions that streams clone, and don't record a Python call site for every expression.
     "spark.sql.codegen.cache.maxEntries": "2000",

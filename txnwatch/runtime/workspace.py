@@ -9,8 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.session import is_local
-from txnwatch.sources.files import SharedPath
+from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

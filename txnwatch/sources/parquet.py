@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators.relational import union_all
 from txnwatch.operators.skew import lookup, narrow_to
+from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.workspace import cached, write_and_read
 from txnwatch.schemas import Table
-from txnwatch.sources.files import SharedPath
 from txnwatch.sources.store import Store
 from txnwatch.sources.tables import TableFolder, empty_table
-from txnwatch.sources.workspace import cached, write_and_read
 
 log = logging.getLogger(__name__)
 

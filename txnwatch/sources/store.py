@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_window_start
 from txnwatch.operators.relational import first_per_key
 from txnwatch.operators.skew import lookup, narrow_to
+from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import ALERTS, Table
 from txnwatch.sources.tables import Tables
-from txnwatch.sources.workspace import cached
 
 _ALERTS_PER_TASK = 200_000
 
@@ -24,7 +24,7 @@ _ROW_IN_TASK_MASK = 2**33 - 1
 
 
 class Store(Tables):
-    """Insert-if-absent, on Parquet folders (`ParquetStore`) or in a database (`JdbcStore`).
+    """Insert-if-absent; see `ParquetStore`, `BucketedStore` and `JdbcStore`.
 
     One application at a time may write to a given table.
     """
@@ -39,7 +39,7 @@ class Store(Tables):
 
     @abstractmethod
     def append(self, table: Table, rows: DataFrame) -> int:
-        """Add rows whose keys are known to be new, all or none; return their number."""
+        """Add rows whose keys are known to be new, and return their number."""
 
     @abstractmethod
     def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:

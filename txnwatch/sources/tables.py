@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch import schemas
 from txnwatch.operators.activity import activity
+from txnwatch.runtime.files import SharedPath
 from txnwatch.schemas import Table
-from txnwatch.sources.files import SharedPath
 
 # Below the first size a shuffle costs more than it saves. The second is Parquet's usual row group.
 _WORTH_SPREADING_BYTES = 2**20
@@ -33,6 +33,10 @@ class Tables(ABC):
     def read(self, table: Table) -> DataFrame:
         """Scan a table with its declared schema."""
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """Like `read`, for work that costs far more per row than a shuffle, such as parsing."""
+        return self.read(table)
+
     @property
     def ledger(self) -> DataFrame:
         """Every transaction, once."""
@@ -94,22 +98,22 @@ class TableFolder(Tables):
         pattern = f"{self.folder}/{{{table.name}}}.parquet"
         return self.spark.readStream.schema(table.ddl).parquet(pattern)
 
+    def read_spread(self, table: Table) -> DataFrame:
+        return self._on_all_cores(self.read(table), table)
+
     @property
     def messages(self) -> DataFrame:
         """The archive of the transaction topic, laid out for parsing."""
-        return self._on_all_cores(self.read(schemas.MESSAGES))
+        return self.read_spread(schemas.MESSAGES)
 
     def message_stream(self) -> DataFrame:
         """The same archive as a stream."""
-        return self._on_all_cores(self.stream(schemas.MESSAGES))
+        return self._on_all_cores(self.stream(schemas.MESSAGES), schemas.MESSAGES)
 
-    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """Spread an archive that has too few row groups to keep the cores busy.
-
-        Parsing a message costs many times more than shuffling it. A large archive is left alone.
-        """
+    def _on_all_cores(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Shuffle a table that has too few row groups to keep the cores busy, and no other."""
         cores = self.spark.sparkContext.defaultParallelism
-        files, size = SharedPath(self.spark, self.path(schemas.MESSAGES)).usage()
+        files, size = SharedPath(self.spark, self.path(table)).usage()
         if size > _WORTH_SPREADING_BYTES and max(files, size / _ROW_GROUP_BYTES) <= cores / 2:
-            return messages.repartition(cores, "message_id")
-        return messages
+            return rows.repartition(cores, *table.key)
+        return rows

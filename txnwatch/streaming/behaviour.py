@@ -17,8 +17,8 @@ from txnwatch.operators.rules import TRAVEL_TIME, HighValueRule, Windows
 from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.operators.travel import POSITION, last_positions, location_jumps
 from txnwatch.operators.users import repeat_offenders
+from txnwatch.runtime.session import concurrently
 from txnwatch.schemas import ACCEPTED, Table
-from txnwatch.session import concurrently
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.streaming.carried import CarriedTable, pinned
 from txnwatch.streaming.first_seen import first_seen

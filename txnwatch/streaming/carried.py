@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnwatch.runtime.files import SharedPath
 from txnwatch.schemas import Table
-from txnwatch.sources.files import SharedPath
 from txnwatch.sources.tables import empty_table
 from txnwatch.streaming.runner import StreamRun
 

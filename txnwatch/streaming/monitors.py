@@ -12,9 +12,9 @@ from txnwatch.functions.times import HOUR, TIME, floor_time
 from txnwatch.operators.messages import valid_payments
 from txnwatch.operators.rules import HighValueRule
 from txnwatch.operators.sketches import heavy_users, merge_frequent_users
+from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import Table
 from txnwatch.sources.parquet import ParquetStore
-from txnwatch.sources.workspace import cached
 from txnwatch.streaming.carried import CarriedTable
 from txnwatch.streaming.first_seen import first_seen
 from txnwatch.streaming.runner import Flow, StreamRun

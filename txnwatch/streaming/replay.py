@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from txnwatch.functions.times import date_of
+from txnwatch.runtime.files import SharedPath
 from txnwatch.schemas import MESSAGES
-from txnwatch.sources.files import SharedPath
 
 
 def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Callable[[], None]]]:

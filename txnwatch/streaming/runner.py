@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch.functions.columns import ColumnOrName
 from txnwatch.functions.times import DAY, MINUTE, from_micros, micros, span_micros, span_text
+from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.session import settings, stream_defaults
 from txnwatch.schemas import Table
-from txnwatch.session import settings, stream_defaults
-from txnwatch.sources.files import SharedPath
 from txnwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
