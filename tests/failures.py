@@ -26,6 +26,10 @@ class CrashingStore(ParquetStore):
     def replace(self, table: Table, rows: DataFrame) -> int:
         return self._crash_if_due(table, super().replace(table, rows))
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        super().upsert(table, rows)
+        self._crash_if_due(table, written=1)
+
     def _crash_if_due(self, table: Table, written: int) -> int:
         if written and table == self._after:
             raise RuntimeError(CRASH)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,6 +16,7 @@ from txnwatch.jobs.validation import run_validation
 from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.messages import as_payments
 from txnwatch.operators.rules import detect_fraud
+from txnwatch.operators.skew import lookup
 from txnwatch.runtime import workspace
 from txnwatch.runtime.session import settings
 from txnwatch.schemas import ALERTS, BOOKS, LEDGER
@@ -22,6 +24,7 @@ from txnwatch.sources import store as store_module
 from txnwatch.sources.bucketed import BucketedStore
 from txnwatch.sources.jdbc import JdbcStore
 from txnwatch.sources.parquet import ParquetStore
+from txnwatch.sources.tables import TableFolder
 
 
 @pytest.fixture(params=["parquet", "bucketed", "database"])
@@ -97,6 +100,14 @@ def test_failed_write_leaves_no_rows(spark, store):
     assert store.ledger.isEmpty()
 
 
+def test_missing_alert_table_stops_validation_instead_of_passing_everything(spark, store, tmp_path):
+    store.append(LEDGER, ledger_rows(spark, transaction("a")))
+    with pytest.raises(FileNotFoundError, match=ALERTS.name):
+        run_validation(store, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match=ALERTS.name):
+        TableFolder(spark, str(tmp_path)).stream(ALERTS)
+
+
 def test_empty_insert_writes_no_file(spark, store, tmp_path):
     assert store.insert(LEDGER, ledger_rows(spark)) == 0
     assert not list(tmp_path.rglob("*.parquet"))
@@ -130,3 +141,20 @@ def test_upsert_deletes_only_versions_that_the_same_object_wrote(spark, store, t
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file for file in files)
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_join_with_a_table_without_rows_is_optimised_away(awkward, store):
+    store.create(LEDGER)
+    joined = lookup(awkward.alerts, store.ledger.select("user_id", "amount"), ["user_id"])
+    assert "Join" not in physical_plan(joined)
+
+
+def test_archive_in_one_row_group_is_parsed_on_all_cores(large_sample):
+    tasks = large_sample.messages.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == large_sample.spark.sparkContext.defaultParallelism

@@ -136,7 +136,7 @@ def _analytical(spark: SparkSession, args: Namespace) -> None:
 )
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Detect, validate and report on a complete backlog of messages."""
-    checkpoint = args.checkpoint or new_folder(spark, "checkpoint")
+    checkpoint = args.checkpoint or str(new_folder(spark, "checkpoint"))
     messages, store = options.open_messages(spark, args), options.open_store(spark, args)
     statement = run_end_to_end(messages, store, checkpoint, args.reports, *options.rules_of(args))
     statement.show(vertical=True)

@@ -41,6 +41,7 @@ def erase_users(store: ParquetStore, requests: DataFrame) -> DataFrame:
     Versions that an earlier run wrote still hold the erased rows. The job names their folders in
     a warning, and the erasure is complete when their owner has deleted them.
     """
+    store.create(REVIEWS)
     users = requests.select("user_id").dropna().distinct()
     owned = lookup(store.ledger.unionByName(store.validated), users, ["user_id"], "left_semi")
     store.insert(ERASED_TRANSACTIONS, owned.select("transaction_id").distinct())

@@ -6,7 +6,6 @@ random samples, so it does not depend on how the examples are partitioned.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -69,9 +68,10 @@ class Scorer:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, which appears only when it is complete."""
-        pending = SharedPath(spark, f"{path.rstrip('/')}.{uuid.uuid4().hex}")
+        target = SharedPath(spark, path)
+        pending = target.parent.new_child("pending-model")
         self.model.write().session(spark).save(str(pending))
-        pending.move_to(SharedPath(spark, path))
+        pending.publish_as(target)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, to a table or stream with `traits`."""

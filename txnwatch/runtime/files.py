@@ -12,7 +12,7 @@ _COPY_BUFFER_BYTES = 2**16
 
 
 class SharedPath:
-    """A file or folder, handled through the session's Hadoop file system."""
+    """A file or folder, handled through the session's Hadoop file system. It cannot be deleted."""
 
     def __init__(self, spark: SparkSession, location: object) -> None:
         self._spark = spark
@@ -26,6 +26,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> SharedPath:
+        """The folder that holds this path."""
+        return SharedPath(self._spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._fs.exists(self._path)
@@ -51,9 +56,13 @@ class SharedPath:
         self._fs.mkdirs(self._path)
         return self
 
+    def new_child(self, purpose: str) -> OwnFolder:
+        """An unused path in this folder, for the caller to create."""
+        return OwnFolder(self._spark, f"{self._location.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to a path that is not in use yet."""
-        self._fs.mkdirs(target._path.getParent())
+        target.parent.make_folder()
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
@@ -73,15 +82,24 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create this file so that nobody can see it half written."""
-        folder = self._location.rpartition("/")[0]
-        pending = SharedPath(self._spark, f"{folder}/_pending-{uuid.uuid4().hex}")
+        pending = self.parent / f"_pending-{uuid.uuid4().hex}"
         pending.write_text(text)
         pending.move_to(self)
 
+
+class OwnFolder(SharedPath):
+    """A folder that this run made with `new_child`. No other kind is ever deleted."""
+
+    def publish_as(self, target: SharedPath) -> OwnFolder:
+        """Give the finished folder its real name."""
+        self.move_to(target)
+        return OwnFolder(self._spark, target)
+
     def remove(self) -> None:
-        """Delete this folder. Only for folders that the calling code created in this run."""
+        """Delete this folder."""
         self._fs.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Like `remove`, but when the application ends."""
+        """Create this folder, and delete it when the application ends."""
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -36,6 +36,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy key's rows merge into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached for seconds, and its ids hardly compress.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On a local disk, Spark's default way to commit a checkpoint file starts several processes.

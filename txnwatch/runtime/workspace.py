@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.files import OwnFolder, SharedPath
 from txnwatch.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
+def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/txnwatch/{purpose}-{uuid.uuid4().hex}"
+    return SharedPath(spark, shared_folder(spark)).new_child(f"txnwatch/{purpose}")
 
 
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +44,9 @@ class Steps:
     """Intermediate results of one schema. They are deleted when the application ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._folder = SharedPath(spark, new_folder(spark, "steps")).make_folder()
+        self._folder = new_folder(spark, "steps")
         self._folder.remove_at_exit()
+        self._spark = spark
         self._count = 0
 
     def add(self, rows: DataFrame) -> DataFrame:

@@ -46,7 +46,6 @@ class BucketedStore(Store):
         return count
 
     def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:
-        self.create(table)
         return self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
 
     def _name(self, table: Table) -> str:

@@ -64,14 +64,13 @@ class JdbcStore(Store):
         return table.conform(rows)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        return self._append_absent(table, table.conform(rows), micro_batch=False)
+        return self.insert(table, rows)
 
     def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:
         """Executors fill a staging table in parallel, and one statement moves its new rows in.
 
         The database looks the keys up in its index, so the stored rows are never read by Spark.
         """
-        self.create(table)
         target, staging = self._name(table), f"staging_{uuid.uuid4().hex}"
         columns, key = _quoted(*table.columns), _quoted(*table.key)
         same_key = " AND ".join(f"t.{name} = s.{name}" for name in map(_quoted, table.key))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators.relational import union_all
 from txnwatch.operators.skew import lookup, narrow_to
-from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.files import OwnFolder, SharedPath
 from txnwatch.runtime.workspace import cached, write_and_read
 from txnwatch.schemas import Table
 from txnwatch.sources.store import Store
@@ -33,14 +33,14 @@ class ParquetStore(Store):
         super().__init__(spark)
         self._root = SharedPath(spark, root)
         self._base = base
-        self._rewrites: dict[str, SharedPath] = {}
+        self._upserted: dict[str, OwnFolder] = {}
 
     def version(self, table: Table) -> int:
         """How often the table was rewritten."""
         return max(self._versions(table), default=0)
 
     def create(self, table: Table) -> None:
-        declaration = self._root / f"{table.name}/_schema.txt"
+        declaration = self._declaration(table)
         if not declaration.exists():
             declaration.publish_text(table.ddl)
         elif declaration.read_text() != table.ddl:
@@ -75,10 +75,7 @@ class ParquetStore(Store):
         The rows may derive from the table itself. The version they replace stays for readers that
         are still at work, until its owner deletes it (see `superseded`).
         """
-        staging, _, count = self._stage(table, rows)
-        staging.move_to(self._folder(table, self.version(table) + 1))
-        log.info("rewrote %s with %d rows", table.name, count)
-        return count
+        return self._rewrite(table, rows)[1]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows, or put them in place of those with their key.
@@ -86,11 +83,13 @@ class ParquetStore(Store):
         This rewrites the table, so it is meant for totals. As a stream does it again and again,
         the version that this object's previous upsert wrote is deleted.
         """
+        self.create(table)
         unchanged = lookup(self.read(table), rows.select(*table.key), table.key, "left_anti")
-        self.replace(table, unchanged.unionByName(table.conform(rows)).hint("rebalance"))
-        if previous := self._rewrites.get(table.name):
+        merged = unchanged.unionByName(table.conform(rows))
+        version, _ = self._rewrite(table, merged.hint("rebalance"))
+        if previous := self._upserted.get(table.name):
             previous.remove()
-        self._rewrites[table.name] = self._folder(table, self.version(table))
+        self._upserted[table.name] = version
 
     def compact(self, table: Table) -> int:
         """Rewrite the many small files that a live stream leaves as few large ones."""
@@ -116,22 +115,33 @@ class ParquetStore(Store):
     def _scans(self, table: Table) -> dict[str, DataFrame]:
         """The table's `base` rows and its `loads`, as far as it has any."""
         version, scans = self.version(table), {}
-        if version == 0 and self._base and SharedPath(self.spark, self._base.path(table)).exists():
+        if version == 0 and self._base and self._base.holds(table):
             scans["base"] = self._base.read(table)
         if not (folder := self._folder(table, version)).is_empty():
             reader = self.spark.read.schema(table.ddl)
             scans["loads"] = reader.parquet(str(folder), recursiveFileLookup=True)
+        if not scans and not self._declaration(table).exists():
+            raise FileNotFoundError(f"{self._root} has no table {table.name}")
         return scans
 
+    def _declaration(self, table: Table) -> SharedPath:
+        return self._root / f"{table.name}/_schema.txt"
+
     def _versions(self, table: Table) -> list[int]:
         return sorted(int(name[1:]) for name in (self._root / table.name).names("v"))
 
     def _folder(self, table: Table, version: int) -> SharedPath:
         return self._root / f"{table.name}/v{version}"
 
-    def _stage(self, table: Table, rows: DataFrame) -> tuple[SharedPath, str, int]:
+    def _rewrite(self, table: Table, rows: DataFrame) -> tuple[OwnFolder, int]:
+        """Write the table's next version; return its folder and its number of rows."""
+        staging, _, count = self._stage(table, rows)
+        version = staging.publish_as(self._folder(table, self.version(table) + 1))
+        log.info("rewrote %s with %d rows", table.name, count)
+        return version, count
+
+    def _stage(self, table: Table, rows: DataFrame) -> tuple[OwnFolder, str, int]:
         """Write the rows as one load inside a new folder; return that, its name and its rows."""
         self.create(table)
-        load_id = uuid.uuid4().hex
-        staging, load = self._root / f"staging/{load_id}", f"load={load_id}"
+        staging, load = self._root.new_child(f"staging/{table.name}"), f"load={uuid.uuid4().hex}"
         return staging, load, write_and_read(table.conform(rows), f"{staging}/{load}").count()

@@ -58,6 +58,7 @@ class Store(Tables):
         A stored row is never changed. If `rows` can repeat a key, `first_by` names the columns
         that order the copies. `micro_batch` says that the rows are likely few next to the table.
         """
+        self.create(table)
         rows = table.admit(rows)
         if first_by:
             needed = rows.select(*dict.fromkeys([*table.columns, *first_by]))

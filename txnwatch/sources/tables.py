@@ -20,7 +20,7 @@ _ROW_GROUP_BYTES = 2**27
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, with the table's schema. Catalyst drops joins and unions with it."""
     nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 class Tables(ABC):
@@ -31,7 +31,7 @@ class Tables(ABC):
 
     @abstractmethod
     def read(self, table: Table) -> DataFrame:
-        """Scan a table with its declared schema."""
+        """Scan a table with its declared schema. One that does not exist is an error."""
 
     def read_spread(self, table: Table) -> DataFrame:
         """Like `read`, for work that costs far more per row than a shuffle, such as parsing."""
@@ -89,11 +89,17 @@ class TableFolder(Tables):
         """Where the table lies."""
         return f"{self.folder}/{table.name}.parquet"
 
+    def holds(self, table: Table) -> bool:
+        """Whether the folder has the table."""
+        return SharedPath(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The table as a stream that delivers all of it at once, read in place."""
+        if not self.holds(table):
+            raise FileNotFoundError(f"there is no table at {self.path(table)}")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table.name}}}.parquet"
         return self.spark.readStream.schema(table.ddl).parquet(pattern)

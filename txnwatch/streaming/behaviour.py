@@ -108,6 +108,7 @@ def alert_location_jumps(
         )
         return {LOCATION_JUMPS.name: raised}
 
+    store.create(LOCATION_JUMPS)
     return run.execute(remembering, Flow("jumps", payments.where(F.isnotnull("location")), check))
 
 
@@ -190,4 +191,5 @@ def route_watched_payments(
         new = routed.join(stored, "transaction_id", "left_anti")
         return {WATCH_QUEUE.name: store.insert(WATCH_QUEUE, new, micro_batch=True)}
 
+    store.create(WATCH_QUEUE)
     return run.execute(remembering, Flow("routing", payments, route))

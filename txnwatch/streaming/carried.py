@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.runtime.files import SharedPath
+from txnwatch.runtime.files import OwnFolder, SharedPath
 from txnwatch.schemas import Table
 from txnwatch.sources.tables import empty_table
 from txnwatch.streaming.runner import StreamRun
@@ -23,7 +21,7 @@ class CarriedTable:
         self._spark = spark
         self._table = table
         self._folder = SharedPath(spark, run.checkpoint) / table.name
-        self._own: list[SharedPath] = []
+        self._own: list[OwnFolder] = []
 
     def load(self, before: int | None = None) -> DataFrame:
         """The table as the latest delivery, or the latest before that one, left it."""
@@ -38,10 +36,10 @@ class CarriedTable:
         target = self._folder / f"after-{number}"
         if target.exists():
             return
-        pending = self._folder / f"pending-{uuid.uuid4().hex}"
+        pending = self._folder.new_child("pending")
         self._table.conform(rows).write.parquet(str(pending))
-        pending.move_to(target)
-        self._own.append(target)
+        self._own.append(pending.publish_as(target))
+        # This delivery can still be repeated, so the table before it must stay.
         if len(self._own) > 2:
             self._own.pop(0).remove()
 

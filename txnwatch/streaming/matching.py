@@ -16,7 +16,7 @@ from txnwatch.functions.money import AMOUNT
 from txnwatch.functions.times import MINUTE, seconds_between, span_text
 from txnwatch.operators.relational import union_all
 from txnwatch.operators.skew import busy_keys, mark_busy
-from txnwatch.schemas import VALIDATED, Table
+from txnwatch.schemas import ALERTS, VALIDATED, Table
 from txnwatch.sources.store import Store
 from txnwatch.streaming.carried import pinned
 from txnwatch.streaming.runner import StreamRun, inserting
@@ -54,6 +54,7 @@ def match_alerts(
     alerts = alerts.select("alert_id", "transaction_id", "fraud_type", "detection_time")
     paid = transactions.select("transaction_id", "event_time", "merchant_category", "amount")
     can_match = F.isnotnull("transaction_id") & F.isnotnull("detection_time")
+    store.create(ALERTS)
     busy_ids = pinned(busy_keys(store.alerts, "transaction_id"), run, _BUSY_IDS)
     waiting, partners = _salted(alerts.where(can_match), paid, busy_ids)
     match = [

@@ -54,6 +54,7 @@ def monitor_categories(
                 store.upsert(HOURLY_TOTALS, changed)
         return {HOURLY_TOTALS.name: count}
 
+    store.create(HOURLY_TOTALS)
     return run.execute(remembering, Flow("totals", totals, upsert, output_mode="update"))
 
 

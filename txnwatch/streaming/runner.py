@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
@@ -20,6 +21,7 @@ from txnwatch.functions.columns import ColumnOrName
 from txnwatch.functions.times import DAY, MINUTE, from_micros, micros, span_micros, span_text
 from txnwatch.runtime.files import SharedPath
 from txnwatch.runtime.session import settings, stream_defaults
+from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import Table
 from txnwatch.sources.store import Store
 
@@ -35,6 +37,12 @@ _CLOCK_LEAD = span_micros(730_485 * DAY)
 _FOREVER = 4_000_000 * DAY
 _END_OF_TIME = span_micros(3 * _FOREVER)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
+# A delivery of up to this many rows is small, and is shuffled into tasks of about that many.
+_SMALL_DELIVERY_ROWS = 200_000
+_SMALL_TASK_ROWS = 12_500
+
 # A query copies its session's settings when it starts, so starts take turns at changing them.
 _STARTING = threading.Lock()
 
@@ -74,10 +82,26 @@ def inserting(
     def insert(delivery: DataFrame, _number: int) -> dict[str, int]:
         return {table.name: store.insert(table, delivery, first_by, micro_batch=True)}
 
+    store.create(table)
     needed = dict.fromkeys([*table.columns, *(first_by or ())])
     return Flow(table.name, stream.select(*needed), insert)
 
 
+@contextmanager
+def counted(delivery: DataFrame) -> Iterator[int]:
+    """Cache a delivery for a sink that shuffles nothing larger, and give its number of rows.
+
+    A small delivery spends its time on planning and scheduling. Within the block it is shuffled
+    into few tasks and not planned anew after each stage, which also leaves fewer files.
+    """
+    with cached(delivery):
+        size = delivery.count()
+        tasks = max(1, math.ceil(size / _SMALL_TASK_ROWS))
+        quick = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": str(tasks)}
+        with settings(delivery.sparkSession, quick if size <= _SMALL_DELIVERY_ROWS else {}):
+            yield size
+
+
 def read_clock(clock: ColumnOrName) -> Column:
     """The UTC time that a column from `StreamRun.with_clock`, or a window bound, stands for."""
     return from_micros(F.unix_micros(clock) - _CLOCK_LEAD)
@@ -156,7 +180,7 @@ class StreamRun:
 
     def _start(self, flow: Flow, written: Counter[str]) -> StreamingQuery:
         spark = flow.stream.sparkSession
-        adaptive = {"spark.sql.adaptive.enabled": spark.conf.get("spark.sql.adaptive.enabled")}
+        adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
         def deliver(delivery: DataFrame, number: int) -> None:
             # Spark turns adaptive execution off for a stateful query. The sink's joins are plain
