@@ -58,7 +58,7 @@ def sample(spark: SparkSession) -> TableFolder:
 
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> TableFolder:
-    """Ten times as many, which is enough to judge a model."""
+    """Ten times as many, which is enough to measure a model."""
     return TableFolder(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"))
 
 

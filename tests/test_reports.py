@@ -12,7 +12,7 @@ from tests.builders import alert, money, transaction, write_tables
 from tests.compare import rows_of
 from txnwatch.jobs import reports
 from txnwatch.operators.categories import category_risk_bands
-from txnwatch.operators.reconcile import reconcile_amounts
+from txnwatch.operators.reconcile import reconcile_amounts, reconcile_statement
 from txnwatch.schemas import ALERTS, LEDGER, VALIDATED
 from txnwatch.sources.tables import TableFolder
 
@@ -53,6 +53,8 @@ def test_sound_books_balance_per_transaction_but_not_per_alert(books):
         ("alert", money("23080.01"), money("-12040.00"), False),
         ("transaction", money("11040.01"), 0, True),
     ]
+    statement = reconcile_statement(books.activity(), books.validated, grain="transaction")
+    assert rows_of(statement, "amount_difference", "reconciled") == [(0, True)]
 
 
 def test_statement_shows_the_mismatch_and_the_types_by_count(books, tmp_path):

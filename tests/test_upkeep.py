@@ -9,15 +9,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import read_rows
+from tests.builders import frame, messages, payload, read_rows, transaction
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import CRASH, CrashingStore
 from tests.parallel import run_cases
 from txnwatch.jobs import daily_totals, privacy, repair, retention
+from txnwatch.jobs.setup import create_tables
 from txnwatch.jobs.validation import run_validation
 from txnwatch.operators.joins import non_fraud_transactions
+from txnwatch.operators.rules import HighValueRule
 from txnwatch.plans.catalog import sql_statements
-from txnwatch.schemas import ALERTS, BOOKS, ERASURE_REQUESTS, LEDGER, VALIDATED
+from txnwatch.schemas import ALERTS, BOOKS, ERASURE_REQUESTS, LEDGER, MESSAGES, VALIDATED
 from txnwatch.sources.parquet import ParquetStore
 
 SQL = sql_statements()
@@ -127,6 +129,25 @@ def test_rerun_after_a_crash(reruns, name):
     reruns[name].result()
 
 
+def test_archived_alert_ids_are_not_given_out_again(spark, store, tmp_path):
+    archive = str(tmp_path / "archive")
+    create_tables(store)
+    for name in ("first", "second"):
+        store.insert(LEDGER, frame(spark, LEDGER, [transaction(name, amount=6000)]))
+        repair.backfill_alerts(store, [HighValueRule()])
+        retention.archive_before(store, archive, date(2024, 2, 1))
+    archived = retention.read_archive(spark, archive, ALERTS).orderBy("alert_id")
+    assert rows_of(archived, "transaction_id") == [("first",), ("second",)]
+
+
+def test_daily_totals_count_what_the_detector_stored_first(spark, store):
+    store.create(LEDGER)
+    daily_totals.start_daily_totals(store)
+    store.insert(LEDGER, frame(spark, LEDGER, [transaction("new")]))
+    daily_totals.merge_messages(store, frame(spark, MESSAGES, messages([payload("new")])))
+    assert rows_of(daily_totals.daily_totals(store), "tx_count", "change_type") == [(1, "insert")]
+
+
 # Both secrets are made up for the test. The second is longer than a hash block.
 @pytest.mark.parametrize("secret", [b"made up", b"made up " * 20], ids=["short", "long"])
 def test_masked_export_holds_keyed_tokens_and_no_raw_values(awkward, tmp_path, secret):

@@ -11,6 +11,7 @@ from txnwatch.functions.money import TOTAL, or_zero, total_or_zero
 from txnwatch.functions.times import date_of
 from txnwatch.operators.messages import first_messages, valid_payments
 from txnwatch.operators.skew import lookup
+from txnwatch.operators.snapshots import LEDGER_MARKS, ledger_as_of, ledger_mark
 from txnwatch.schemas import ARRIVAL, LEDGER, Table
 from txnwatch.sources.parquet import ParquetStore
 
@@ -36,19 +37,20 @@ MERGED_TRANSACTIONS = replace(LEDGER, name="merged_transactions")
 def start_daily_totals(store: ParquetStore) -> None:
     """Store the ledger's totals per date and category, unless that was done before."""
     if store.version(DAILY_TOTALS) == 0:
-        starting = _totals(store.ledger, "tx_count", "total_amount")
+        store.insert(LEDGER_MARKS, ledger_mark(store.ledger, DAILY_TOTALS.name))
+        starting = _totals(_starting_ledger(store), "tx_count", "total_amount")
         nothing_added = {"added_count": F.lit(0), "added_amount": F.lit(0)}
         store.replace(DAILY_TOTALS, starting.withColumns(nothing_added))
 
 
 def merge_messages(store: ParquetStore, messages: DataFrame) -> None:
-    """Add the transactions that the ledger lacks to the totals of their own dates.
+    """Add the transactions that the starting totals lack to the totals of their own dates.
 
     The merged transactions are stored by id, and a row's added part is set from them rather than
     incremented. Repeating a merge, or a part of it, therefore counts nothing twice.
     """
     payments = valid_payments(messages).select(*ARRIVAL, *LEDGER.columns)
-    unknown = first_messages(payments).join(store.ledger, "transaction_id", "left_anti")
+    unknown = first_messages(payments).join(_starting_ledger(store), "transaction_id", "left_anti")
     store.insert(MERGED_TRANSACTIONS, unknown)
     added = _totals(store.read(MERGED_TRANSACTIONS), "added_count", "added_amount")
     starting = store.read(DAILY_TOTALS).select(
@@ -72,6 +74,11 @@ def daily_totals(store: ParquetStore) -> DataFrame:
     return store.read(DAILY_TOTALS).drop("added_amount").withColumn("change_type", change)
 
 
+def _starting_ledger(store: ParquetStore) -> DataFrame:
+    mark = store.read(LEDGER_MARKS).where(F.col("job") == DAILY_TOTALS.name)
+    return ledger_as_of(store.ledger, mark)
+
+
 def _totals(transactions: DataFrame, count: str, amount: str) -> DataFrame:
     return transactions.groupBy(date_of("event_time").alias("event_date"), "merchant_category").agg(
         F.count("*").alias(count), total_or_zero("amount").alias(amount)

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import as_rows, record, sum_or_zero
+from txnwatch.functions.columns import as_rows, record
 from txnwatch.functions.hashing import Draws
-from txnwatch.functions.money import ratio, total, total_where
+from txnwatch.functions.money import ratio, total_where
 from txnwatch.operators.joins import with_alert_tallies
+from txnwatch.operators.relational import constant_rows, union_all
 from txnwatch.operators.rules import HIGH_VALUE, IMPOSSIBLE_TRAVEL
 from txnwatch.operators.skew import lookup
 
@@ -29,43 +30,27 @@ def threshold_sweep(
 ) -> DataFrame:
     """Per threshold of the high-value rule: its workload, and the fraud it finds and misses.
 
-    Rows are counted once, under the highest threshold that they exceed, and so are users.
+    Only the few rows that some threshold flags, or that are known fraud, are tried against each.
     """
-    highest_first = sorted(thresholds, reverse=True)
-    exceeded = (F.when(F.col("amount") > limit, limit) for limit in highest_first)
-    per_user = (
+    flagged, fraud = F.col("amount") > F.col("threshold"), F.col("verdict")
+    tried = (
         ledger.join(verdicts(reviews), "transaction_id", "left")
-        .withColumn("level", F.coalesce(*exceeded))
-        .where(F.isnotnull("level") | F.col("verdict"))
-        .groupBy("user_id", "level")
+        .where((F.col("amount") > min(thresholds)) | fraud)
+        .withColumn("threshold", F.explode(F.lit(sorted(set(thresholds)))))
+    )
+    every_threshold = constant_rows(ledger.sparkSession, (record(threshold=t) for t in thresholds))
+    return (
+        union_all([tried, every_threshold])
+        .groupBy("threshold")
         .agg(
-            F.count("*").alias("rows"),
-            total("amount").alias("amount"),
-            F.count_if("verdict").alias("frauds"),
-            F.count_if(~F.col("verdict")).alias("cleared"),
+            F.count_if(flagged).alias("flagged_count"),
+            total_where(flagged).alias("flagged_amount"),
+            F.count_distinct(F.when(flagged, F.col("user_id"))).alias("user_count"),
+            F.count_if(flagged & fraud).alias("confirmed_count"),
+            F.count_if(flagged & ~fraud).alias("cleared_count"),
+            (F.count_if(fraud) - F.count_if(flagged & fraud)).alias("missed_count"),
         )
     )
-    is_highest = F.col("level") == F.max("level").over(Window.partitionBy("user_id"))
-    sums = (F.sum(name).alias(name) for name in ("rows", "amount", "users", "frauds", "cleared"))
-    levels = per_user.withColumn("users", is_highest.cast("int")).groupBy("level").agg(*sums)
-
-    def outcome(threshold: int) -> Column:
-        flagged = F.col("level") >= threshold
-
-        def among_flagged(count: str) -> Column:
-            return sum_or_zero(F.when(flagged, F.col(count)))
-
-        return record(
-            threshold=threshold,
-            flagged_count=among_flagged("rows"),
-            flagged_amount=total_where(flagged),
-            user_count=among_flagged("users"),
-            confirmed_count=among_flagged("frauds"),
-            cleared_count=among_flagged("cleared"),
-            missed_count=sum_or_zero("frauds") - among_flagged("frauds"),
-        )
-
-    return levels.select(as_rows(outcome(threshold) for threshold in thresholds))
 
 
 def rule_accuracy(ledger: DataFrame, alerts: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -34,14 +34,14 @@ VALIDATION_PERIOD = timedelta(hours=6)
 # The executive summary counts only high-value fraud, and forgives a larger difference.
 SUMMARY_TOLERANCE = Decimal(100)
 
+_FRAUD_PER = {"alert": "fraud_amount", "transaction": "flagged_amount"}
+
 
 def reconcile_amounts(
     activity: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
 ) -> DataFrame:
     """The signed difference and the verdict, with fraud counted per `alert` and `transaction`."""
-    grains = F.stack(
-        F.lit(2), F.lit("alert"), "fraud_amount", F.lit("transaction"), "flagged_amount"
-    ).alias("grain", "fraud_total")
+    grains = as_rows(record(grain=per, fraud_total=F.col(name)) for per, name in _FRAUD_PER.items())
     difference = F.col("total_amount") - F.col("fraud_total") - F.col("validated_amount")
     return (
         _book_totals(activity, validated)
@@ -58,11 +58,14 @@ def reconcile_amounts(
 
 
 def reconcile_statement(
-    activity: DataFrame, validated: DataFrame, tolerance: Decimal = CENT
+    activity: DataFrame, validated: DataFrame, tolerance: Decimal = CENT, grain: str = "alert"
 ) -> DataFrame:
-    """The one row of the financial statement. Only the amounts decide its verdict."""
+    """The one row of the financial statement. Only the amounts decide its verdict.
+
+    `grain` says whether that verdict counts fraud once per `alert` or once per `transaction`.
+    """
     expected = F.col("total_count") - F.col("fraud_count")
-    difference = F.col("total_amount") - F.col("fraud_amount") - F.col("validated_amount")
+    difference = F.col("total_amount") - F.col(_FRAUD_PER[grain]) - F.col("validated_amount")
     return _book_totals(activity, validated).select(
         "total_count",
         "total_amount",

@@ -1,0 +1,26 @@
+"""The ledger as it stood when a job first started.
+
+The detector goes on filling the ledger from the same messages that other jobs read. To such a job
+a transaction is still new, even if the detector has stored it meanwhile.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnwatch.functions.times import TIME
+from txnwatch.schemas import Table
+
+LEDGER_MARKS = Table("ledger_marks", {"job": "string", "stored_until": TIME}, key=("job",))
+
+
+def ledger_mark(ledger: DataFrame, job: str) -> DataFrame:
+    """The one row that a job keeps in order to find this state of the ledger again."""
+    return ledger.agg(F.lit(job).alias("job"), F.max("processing_time").alias("stored_until"))
+
+
+def ledger_as_of(ledger: DataFrame, mark: DataFrame) -> DataFrame:
+    """The ledger without the rows that were stored after the mark was taken."""
+    was_stored = F.col("processing_time") <= mark.select("stored_until").scalar()
+    return ledger.where(F.isnull("processing_time") | was_stored)

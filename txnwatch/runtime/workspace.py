@@ -71,8 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions read them.
 
-    Spark also serves any equal plan that is built meanwhile from this cache. Lineage is kept, so
-    blocks that are lost with an executor are computed again.
+    Lineage is kept, so blocks that are lost with an executor are computed again.
     """
     rows.persist()
     try:

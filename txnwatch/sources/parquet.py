@@ -12,12 +12,15 @@ from txnwatch.operators.relational import union_all
 from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.runtime.files import OwnFolder, SharedPath
 from txnwatch.runtime.workspace import cached, write_and_read
-from txnwatch.schemas import Table
+from txnwatch.schemas import ALERTS, Table
 from txnwatch.sources.store import Store
 from txnwatch.sources.tables import TableFolder, empty_table
 
 log = logging.getLogger(__name__)
 
+# A rewrite of the alerts notes the highest id so far in this file, as its alert may be gone.
+_LAST_ID_FILE = "_last_id.txt"
+
 
 class ParquetStore(Store):
     """Tables as Parquet folders: `<root>/<table>/v<version>/load=<id>/`.
@@ -112,6 +115,10 @@ class ParquetStore(Store):
             related = narrow_to(stored, rows, key[0], size)
             return self.append(table, rows.join(related, key, "left_anti")) if size else 0
 
+    def _retired_ids(self) -> int:
+        note = self._folder(ALERTS, self.version(ALERTS)) / _LAST_ID_FILE
+        return int(note.read_text()) if note.exists() else 0
+
     def _scans(self, table: Table) -> dict[str, DataFrame]:
         """The table's `base` rows and its `loads`, as far as it has any."""
         version, scans = self.version(table), {}
@@ -136,6 +143,9 @@ class ParquetStore(Store):
     def _rewrite(self, table: Table, rows: DataFrame) -> tuple[OwnFolder, int]:
         """Write the table's next version; return its folder and its number of rows."""
         staging, _, count = self._stage(table, rows)
+        if table == ALERTS:
+            highest = self.alerts.agg(F.max("alert_id")).first()[0] or 0
+            (staging / _LAST_ID_FILE).write_text(str(max(highest, self._retired_ids())))
         version = staging.publish_as(self._folder(table, self.version(table) + 1))
         log.info("rewrote %s with %d rows", table.name, count)
         return version, count

@@ -7,7 +7,7 @@ import threading
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_window_start
@@ -79,17 +79,21 @@ class Store(Tables):
                 related = with_window_start(narrow_to(stored, raised, "transaction_id", count))
                 known = related.select(*ALERT_IDENTITY).distinct()
                 new = lookup(raised, known, ALERT_IDENTITY, "left_anti")
-                return self.append(ALERTS, _numbered_after(stored, new, count))
+                last_id = stored.agg(F.greatest(F.max("alert_id"), F.lit(self._retired_ids())))
+                return self.append(ALERTS, _numbered_after(last_id.scalar(), new, count))
 
+    def _retired_ids(self) -> int:
+        """A bound on the ids of alerts that have left the table, which must not be used again."""
+        return 0
 
-def _numbered_after(stored: DataFrame, alerts: DataFrame, at_most: int) -> DataFrame:
-    """The distinct alerts with ids above all stored ones.
+
+def _numbered_after(last_id: Column, alerts: DataFrame, at_most: int) -> DataFrame:
+    """The distinct alerts with ids above `last_id`.
 
     Tasks take turns through the ids, so they need not know each other's row counts, and a task
     that runs again cannot take another one's ids.
     """
     tasks = math.ceil(at_most / _ALERTS_PER_TASK)
     turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    last_id = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0))).scalar()
     spread = alerts.repartition(tasks, *ALERT_IDENTITY).distinct()
     return spread.withColumn("alert_id", last_id + 1 + turn * tasks + F.spark_partition_id())

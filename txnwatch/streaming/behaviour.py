@@ -15,6 +15,7 @@ from txnwatch.functions.money import AMOUNT, TOTAL, total_or_zero
 from txnwatch.functions.times import MINUTE, TIME, span_text
 from txnwatch.operators.rules import TRAVEL_TIME, HighValueRule, Windows
 from txnwatch.operators.skew import lookup, narrow_to
+from txnwatch.operators.snapshots import LEDGER_MARKS, ledger_as_of, ledger_mark
 from txnwatch.operators.travel import POSITION, last_positions, location_jumps
 from txnwatch.operators.users import repeat_offenders
 from txnwatch.runtime.session import concurrently
@@ -84,7 +85,6 @@ _POSITIONS = Table(
 )
 
 _WATCHLIST = Table("watchlist", {"user_id": "string", "flagged_count": "bigint"}, key=("user_id",))
-_LEDGER_MARK = Table("ledger_mark", {"stored_until": TIME}, key=("stored_until",))
 
 
 def alert_location_jumps(
@@ -178,10 +178,8 @@ def route_watched_payments(
     remembering, payments = first_seen(messages, store, "watchlist", needed)
     offenders = repeat_offenders(store.activity(), min_flagged)
     watched = pinned(offenders.withColumnRenamed("fraud_count", "flagged_count"), run, _WATCHLIST)
-    # The detector goes on filling the ledger, and what it has stored since the start is still new.
-    stored_until = store.ledger.agg(F.max("processing_time").alias("stored_until"))
-    is_newer = F.col("processing_time") > pinned(stored_until, run, _LEDGER_MARK).scalar()
-    history = store.ledger.where(~is_newer.eqNullSafe(True))
+    mark = pinned(ledger_mark(store.ledger, "watchlist"), run, LEDGER_MARKS)
+    history = ledger_as_of(store.ledger, mark)
 
     def route(delivery: DataFrame, _number: int) -> dict[str, int]:
         size = delivery.count()
