@@ -77,6 +77,7 @@ def test_monitor_and_scoring_commands(run):
         ("merchant-csv --output @merchants.csv", "merchants.csv"),
         ("analysis --reports @. --formats text", "fraud_analysis_report.txt"),
         ("analytical --reports @.", "hourly_pattern.csv"),
+        ("screen --output @alerts", "alerts/_SUCCESS"),
         ("mask --output @masked", "masked/_SUCCESS"),
         ("query transaction_totals --output @totals", "totals/_SUCCESS"),
     ],
@@ -92,8 +93,10 @@ def test_sql_binds_numbers_and_text(run):
     assert "large" in shown and "there" in shown and "plain" not in shown
 
 
-def test_queries_are_listed_with_their_purpose(run):
-    assert "The ranges of topic offsets that were never read." in run("queries")
+def test_queries_are_listed_with_their_purpose(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--list"])
+    assert "The ranges of topic offsets that were never read." in capsys.readouterr().out
 
 
 def test_failure_gives_exit_status_one(spark, tmp_path):

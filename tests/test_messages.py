@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import timezone
 
 import pytest
@@ -126,9 +127,34 @@ def test_integer_in_a_text_field_reads_as_its_digits(parsed):
     assert parsed[with_field("user_id", digits)].user_id == digits
 
 
+def damaged(text: str, chance: random.Random) -> str:
+    """The text with a few characters dropped, added or replaced."""
+    for _ in range(chance.randint(1, 3)):
+        place, added = chance.randrange(len(text) + 1), chance.choice(["", *'{}[]",:\\ \t0.e-u'])
+        text = text[:place] + added + text[place + chance.randint(0, 2) :]
+    return text
+
+
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_text_is_an_object_exactly_when_python_finds_one(spark):
+    chance = random.Random(11)
+    nested = r'{"user_id":"a\u00e9","amount":1.5,"x":[{"y":"\n"}],"location":"X"}'
+    texts = [damaged(whole, chance) for whole in [nested, payload("é")] * 20_000]
+    parsed = parse_messages(frame(spark, MESSAGES, messages(texts)))
+    objects = parsed.where("reject_reason IS DISTINCT FROM 'not_json_object'").select("payload")
+    assert {row.payload for row in objects.collect()} == set(filter(is_json_object, texts))
+
+
 def test_filters_do_not_make_spark_parse_a_message_again(awkward):
     large = valid_payments(awkward.messages).where("wire_amount > 5000")
-    assert physical_plan(large).count("from_json") == 1
+    parsing_steps = [step for step in physical_plan(large).splitlines() if "from_json" in step]
+    assert len(parsing_steps) == 1
 
 
 def test_published_ledger_reads_back_unchanged(awkward, tmp_path):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from argparse import Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -44,6 +44,13 @@ _TABLE_FOLDER = required("--tables", "a folder of <table>.parquet files")
 _PARQUET_STORE = required("--store", "the folder of a Parquet store")
 
 
+class _ListQueries(Action):
+    def __call__(self, parser: ArgumentParser, *_parsed: object) -> None:
+        for name, query in named_queries().items():
+            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        parser.exit()
+
+
 def _command(name: str, *option_sets: Options) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         COMMANDS[name] = (run, option_sets)
@@ -157,7 +164,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "query",
-    option("name", "a name that `queries` lists", choices=named_queries(), metavar="NAME"),
+    option("name", "the query to run", choices=named_queries(), metavar="NAME"),
+    option("--list", "list the queries and exit", action=_ListQueries, nargs=0),
     _TABLE_FOLDER,
     _RESULT_FOLDER,
 )
@@ -166,13 +174,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(named_queries()[args.name](spark, args.tables), args.output)
 
 
-@_command("queries")
-def _queries(_spark: SparkSession, _args: Namespace) -> str:
-    """List the ready-made queries."""
-    purposes = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
-    return "\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items())
-
-
 @_command("publish", options.add_tables, options.add_topic)
 def _publish(spark: SparkSession, args: Namespace) -> object:
     """Send the ledger's transactions to a topic."""

@@ -44,6 +44,12 @@ class Draws:
         index = F.pmod(self.lot(purpose), F.greatest(F.size(choices), F.lit(1)))
         return F.get(choices, index.cast("int"))
 
+    def other_element(self, purpose: str, choices: Column, own: Column) -> Column:
+        """An element other than `own`, drawn evenly from at least two distinct choices."""
+        last = F.size(choices) - 1
+        drawn = F.get(choices, F.pmod(self.lot(purpose), F.greatest(last, F.lit(1))).cast("int"))
+        return F.when(drawn == own, F.get(choices, last)).otherwise(drawn)
+
     def new_id(self) -> Column:
         """An id in the form of a UUID: 128 bits of the SHA-256 of seed and key."""
         digest = F.sha2(F.concat(F.lit(f"{self.seed}/"), self.key), 256)

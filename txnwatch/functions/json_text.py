@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import ColumnOrName
+from txnwatch.functions.columns import ColumnOrName, as_column
 from txnwatch.functions.times import ISO_PATTERN
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -16,26 +18,33 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
     """A struct of the named top-level fields, or null unless the text is one whole JSON object.
 
-    `from_json` stops at the first closing brace and would accept anything after it. The text is
-    therefore parsed as the first of two array elements. The second holds the text's own hash,
-    which the text cannot imitate, and the parser reaches it only if nothing lies in between.
-
     A value that does not fit its field, such as a quoted number in a `double`, is null and leaves
     the other fields intact. A `string` field takes any value as its text; use `variant` to tell.
+
+    `from_json` alone is too lenient: it ignores whatever follows the object, and it can take a
+    syntax error for a value that does not fit. Neither has happened if the text ends at its first
+    closing brace and no field is null, so only other texts pay for a second look.
+    """
+    ends_at_first_brace = as_column(text).endswith("}") & (F.size(F.split(text, r"\}")) == 2)
+
+    def if_whole(found: Column) -> Column:
+        is_filled = reduce(and_, (found[name].isNotNull() for name in fields))
+        return F.when((is_filled & ends_at_first_brace) | is_json_object(text), found)
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    return F.get(F.transform(F.array(F.from_json(text, schema, _STRICT)), if_whole), 0)
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the text is one whole JSON object.
+
+    It is parsed as the first of two array elements. The second holds the text's own hash, which
+    the text cannot imitate, and the parser gets there only if all before it is one valid object.
     """
     seal = F.xxhash64(text).cast("string")
-    members = "".join(f"`{name}`: {kind}, " for name, kind in fields.items())
-    parsed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')),
-        f"array<struct<{members}_seal: string>>",
-        _STRICT,
-    )
-
-    def first_if_sealed(elements: Column) -> Column:
-        sealed = (F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)
-        return F.when(sealed, F.get(elements, 0))
-
-    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(sealed, "array<struct<_seal: string>>", _STRICT)
+    return F.get(elements, 0).isNotNull() & F.get(elements, 1)["_seal"].eqNullSafe(seal)
 
 
 def json_string(value: Column) -> Column:

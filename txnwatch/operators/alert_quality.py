@@ -26,14 +26,13 @@ from txnwatch.operators.rules import (
 # Alerts that agree in these columns say the same thing.
 ALERT_IDENTITY = ("transaction_id", "user_id", "fraud_type", "window_start")
 
-_WINDOW_FIELD = {"window": "struct<start: string, end: string>"}
 _EVIDENCE_FIELDS = {
     "amount": "double",
     "merchant_category": "variant",
     "location": "variant",
     "event_time": "string",
     "locations": "variant",
-    **_WINDOW_FIELD,
+    "window": "struct<start: string, end: string>",
 }
 
 
@@ -59,8 +58,8 @@ def with_evidence(alerts: DataFrame) -> DataFrame:
 
 def with_window_start(alerts: DataFrame) -> DataFrame:
     """Add only `window_start`, the part of an alert's identity that lies in its evidence."""
-    text = evaluate_once(json_object("details", _WINDOW_FIELD)["window"]["start"])
-    with_text = alerts.withColumn("_start", text)
+    evidence = json_object("details", {"window": "struct<start: string>"})
+    with_text = alerts.withColumn("_start", evaluate_once(evidence["window"]["start"]))
     return with_text.withColumn("window_start", parse_iso_time("_start")).drop("_start")
 
 
