@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import alert, frame, money, transaction
+from tests.builders import Inbox, alert, frame, money, payload, transaction
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from txnwatch.jobs.setup import load_tables
 from txnwatch.jobs.validation import run_validation
@@ -19,12 +20,14 @@ from txnwatch.operators.rules import detect_fraud
 from txnwatch.operators.skew import lookup
 from txnwatch.runtime import workspace
 from txnwatch.runtime.session import settings
-from txnwatch.schemas import ALERTS, BOOKS, LEDGER
+from txnwatch.schemas import ALERTS, BOOKS, LEDGER, MESSAGES, QUARANTINE
 from txnwatch.sources import store as store_module
 from txnwatch.sources.bucketed import BucketedStore
 from txnwatch.sources.jdbc import JdbcStore
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import TableFolder
+from txnwatch.streaming.detector import run_detector
+from txnwatch.streaming.runner import StreamRun, Until
 
 
 @pytest.fixture(params=["parquet", "bucketed", "database"])
@@ -83,6 +86,17 @@ def test_alerts_get_unused_ids_and_are_never_stored_twice(spark, any_store, monk
     assert (len(ids), min(ids)) == (6, 40)
 
 
+def test_detector_streams_into_any_store(spark, any_store, tmp_path):
+    inbox = Inbox(spark, tmp_path, MESSAGES)
+    # The junk is made up for the test.
+    inbox.send(payload("a", amount=6000), "junk")
+    later = partial(inbox.send, payload("a", amount=6000), payload("b", location="Y"))
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.END_OF_INPUT, feed=[later])
+    written = run_detector(inbox.stream, any_store, run)
+    assert written == {LEDGER.name: 2, ALERTS.name: 5, QUARANTINE.name: 1}
+    assert any_store.alerts.select("alert_id").distinct().count() == 5
+
+
 def test_validating_bucketed_books_shuffles_only_the_alerts(spark):
     books = BucketedStore(spark, "bucketed_books", buckets=3)
     for table in BOOKS:
@@ -113,6 +127,15 @@ def test_empty_insert_writes_no_file(spark, store, tmp_path):
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_small_micro_batches_share_a_folder_that_any_parquet_reader_sees(spark, store, tmp_path):
+    store.insert(LEDGER, ledger_rows(spark, *map(transaction, "abcdef")).repartition(3))
+    for names in ("efgh", "ijkl"):
+        store.insert(LEDGER, ledger_rows(spark, *map(transaction, names)), micro_batch=True)
+    folder = tmp_path / "store" / LEDGER.name / "v0"
+    assert sorted(len(list(load.glob("*.parquet"))) for load in folder.iterdir()) == [2, 3]
+    assert spark.read.parquet(str(folder)).count() == store.ledger.count() == 12
+
+
 def test_table_with_other_columns_is_refused(store):
     store.create(LEDGER)
     with pytest.raises(ValueError, match="other columns"):

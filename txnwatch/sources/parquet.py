@@ -18,6 +18,11 @@ from txnwatch.sources.tables import TableFolder, empty_table
 
 log = logging.getLogger(__name__)
 
+# Writes of up to this many rows are single files that share one folder. A folder each would make
+# every micro-batch of a long-running stream list thousands of folders.
+_SMALL_LOAD_ROWS = 10_000
+_SMALL_LOADS = "load=small"
+
 # A rewrite of the alerts notes the highest id so far in this file, as its alert may be gone.
 _LAST_ID_FILE = "_last_id.txt"
 
@@ -67,7 +72,12 @@ class ParquetStore(Store):
     def append(self, table: Table, rows: DataFrame) -> int:
         staging, load, count = self._stage(table, rows)
         if count:
-            (staging / load).move_to(self._folder(table, self.version(table)) / load)
+            written, folder = staging / load, self._folder(table, self.version(table))
+            files = written.names("part-") if count <= _SMALL_LOAD_ROWS else []
+            if len(files) == 1:
+                (written / files[0]).move_to(folder / f"{_SMALL_LOADS}/{files[0]}")
+            else:
+                written.move_to(folder / load)
             log.info("added %d rows to %s", count, table.name)
         staging.remove()
         return count
@@ -111,9 +121,10 @@ class ParquetStore(Store):
         if not micro_batch:
             return self.append(table, rows.join(stored, key, "left_anti"))
         with cached(rows):
-            size = rows.count()
-            related = narrow_to(stored, rows, key[0], size)
-            return self.append(table, rows.join(related, key, "left_anti")) if size else 0
+            if not (size := rows.count()):
+                return 0
+            new = rows.join(narrow_to(stored, rows, key[0], size), key, "left_anti")
+            return self.append(table, new.coalesce(1) if size <= _SMALL_LOAD_ROWS else new)
 
     def _retired_ids(self) -> int:
         note = self._folder(ALERTS, self.version(ALERTS)) / _LAST_ID_FILE
