@@ -32,7 +32,7 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     with little history is judged mostly by everyone's habits.
     """
     rows = _described(ledger)
-    bursts = rows.groupBy("user_id", "period").agg(F.count("*").alias("burst"))
+    bursts = rows.groupBy("user_id", "period").agg(F.count("*").alias("burst")).where("burst > 1")
     surprises = {
         "amount": _amount_surprise(),
         **{habit: _habit_surprise(F.col(habit)) for habit in _HABITS},
@@ -40,9 +40,9 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     }
     parts = {f"{name}_surprise": F.greatest(value, F.lit(0.0)) for name, value in surprises.items()}
     reasons = (record(surprise=F.col(part), name=name) for part, name in zip(parts, surprises))
-    paced = lookup(rows, bursts.where(F.col("burst") > 1), ["user_id", "period"])
+    paced = lookup(rows, bursts, ["user_id", "period"])
     return (
-        lookup(paced, _user_profiles(rows), ["user_id"])
+        lookup(paced, _user_profiles(rows, bursts), ["user_id"])
         .withColumns(_everyones_profile(rows))
         .withColumns(parts)
         .select(
@@ -68,16 +68,18 @@ def _described(ledger: DataFrame) -> DataFrame:
     )
 
 
-def _user_profiles(rows: DataFrame) -> DataFrame:
+def _user_profiles(rows: DataFrame, bursts: DataFrame) -> DataFrame:
     """Per user: the moments of their log amounts, their usual pace, and their `own` code counts."""
     moments = rows.groupBy("user_id").agg(
         F.count("*").alias("payments"),
         F.count("size").alias("sizes"),
         F.sum("size").alias("size_sum"),
         F.sum(F.col("size") ** 2).alias("size_squares"),
-        (F.count("*") / F.count_distinct("period")).alias("usual_burst"),
     )
-    return moments.join(_code_counts(rows, "user_id").toDF("user_id", "own"), "user_id")
+    repeats = bursts.groupBy("user_id").agg(F.sum(F.col("burst") - 1).alias("repeats"))
+    habits = moments.join(_code_counts(rows, "user_id").toDF("user_id", "own"), "user_id")
+    usual_burst = F.expr("payments / (payments - coalesce(repeats, 0))")
+    return lookup(habits, repeats, ["user_id"]).withColumn("usual_burst", usual_burst)
 
 
 def _everyones_profile(rows: DataFrame) -> dict[str, Column]:

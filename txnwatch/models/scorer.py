@@ -28,6 +28,9 @@ _WEIGHT_PENALTY = 3.0
 # Further passes refine only the weights of rare traits, and no longer change the ranking much.
 _MAX_PASSES = 30
 
+# Further places would show only the order in which tasks added up their sums.
+_SCORE_PLACES = 6
+
 
 @dataclass(frozen=True)
 class Scorer:
@@ -76,16 +79,17 @@ class Scorer:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, to a table or stream with `traits`."""
         predicted = self.model.transform(_hashed(rows, self.model.numFeatures))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        score = F.round(vector_to_array("probability")[1], _SCORE_PLACES)
+        return predicted.select(*rows.columns, score.alias("score"))
 
 
 def ranking_quality(judged: DataFrame) -> DataFrame:
     """For rows with a `score` and a `verdict`: their numbers, and the area under the ROC curve.
 
     That is the chance that a fraud outscores a cleared payment, ties counting half. Scores are
-    compared to five places, which bounds the rows that are ranked.
+    rounded, which bounds the rows that are ranked.
     """
-    bands = judged.groupBy(F.round("score", 5).alias("band")).agg(
+    bands = judged.groupBy(F.round("score", _SCORE_PLACES).alias("band")).agg(
         F.count_if("verdict").alias("frauds"), F.count_if(~F.col("verdict")).alias("cleared")
     )
     outscored = F.sum("cleared").over(Window.orderBy("band")) - F.col("cleared") / 2

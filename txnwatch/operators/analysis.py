@@ -21,11 +21,30 @@ _ENTRY_TYPES = {
 
 
 def analysis_figures(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
-    """Every figure of the report: `section`, `item`, `row_count`, `amount` and `figure`.
+    """Every figure of the report: `section`, `item`, `row_count`, `amount` and `figure`."""
+    always_present = [
+        _entry("transactions", row_count=0, amount=0),
+        _entry("validated", row_count=0, amount=0),
+        _entry("fraud_alerts", row_count=0),
+        _entry("fraud_rate_percent", denominator=0),
+        _entry("processing_latency", denominator=0),
+        _entry("detection_latency", denominator=0),
+    ]
+    figure = F.coalesce(ratio(F.sum("numerator"), F.sum("denominator")), F.lit(0.0))
+    return (
+        _contributions(ledger, alerts, validated)
+        .unionByName(constant_rows(ledger.sparkSession, always_present))
+        .groupBy("section", "item")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            total("amount").alias("amount"),
+            F.when(F.count("denominator") > 0, figure).alias("figure"),
+        )
+    )
 
-    Each table, and the one join, is aggregated once. The resulting groups then add themselves to
-    all sections that they belong to.
-    """
+
+def _contributions(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
+    """One entry per group and section it adds to. Each table, and the join, is aggregated once."""
     rows, money = F.count("*"), total("amount")
     category, fraud_type = F.col("merchant_category"), F.col("fraud_type")
 
@@ -56,26 +75,8 @@ def analysis_figures(ledger: DataFrame, alerts: DataFrame, validated: DataFrame)
         )
     )
     from_validated = validated.agg(_entries(_entry("validated", row_count=rows, amount=money)))
-    always_present = [
-        _entry("transactions", row_count=0, amount=0),
-        _entry("validated", row_count=0, amount=0),
-        _entry("fraud_alerts", row_count=0),
-        _entry("fraud_rate_percent", denominator=0),
-        _entry("processing_latency", denominator=0),
-        _entry("detection_latency", denominator=0),
-    ]
-    figure = F.coalesce(ratio(F.sum("numerator"), F.sum("denominator")), F.lit(0.0))
-    return (
-        union_all([from_ledger, from_alerts, from_pairs, from_validated])
-        .select(F.inline("entries"))
-        .unionByName(constant_rows(ledger.sparkSession, always_present))
-        .groupBy("section", "item")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            total("amount").alias("amount"),
-            F.when(F.count("denominator") > 0, figure).alias("figure"),
-        )
-    )
+    groups = union_all([from_ledger, from_alerts, from_pairs, from_validated])
+    return groups.select(F.inline("entries"))
 
 
 def _entry(section: str, **values: object) -> Column:

@@ -18,27 +18,8 @@ from txnwatch.schemas import LEDGER
 def reconciliation_breaks(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
     """Each transaction that is pending, counted twice or recorded differently.
 
-    Their differences add up to the difference per alert. The three tables meet in one aggregate
-    on the id, where a full outer join and a left join would shuffle the ledger twice.
+    Their differences add up to the difference per alert.
     """
-    sightings = union_all(
-        [
-            ledger.select(
-                "transaction_id", F.lit(True).alias("booked"), F.col("amount").alias("in_ledger")
-            ),
-            validated.select(
-                "transaction_id", F.lit(True).alias("passed"), F.col("amount").alias("in_validated")
-            ),
-            alerts.select("transaction_id", F.lit(True).alias("alerted")),
-        ]
-    )
-    accounts = sightings.groupBy("transaction_id").agg(
-        (F.count("booked") > 0).alias("booked"),
-        (F.count("passed") > 0).alias("passed"),
-        F.count("alerted").alias("alert_count"),
-        F.max("in_ledger").alias("ledger_amount"),
-        F.max("in_validated").alias("validated_amount"),
-    )
     booked, passed, alert_count = F.col("booked"), F.col("passed"), F.col("alert_count")
     break_type = (
         F.when(~booked, "not_in_ledger")
@@ -49,7 +30,8 @@ def reconciliation_breaks(ledger: DataFrame, alerts: DataFrame, validated: DataF
     )
     difference = or_zero(F.col("ledger_amount") * (1 - alert_count)) - or_zero("validated_amount")
     return (
-        accounts.where(booked | passed)
+        _accounts(ledger, alerts, validated)
+        .where(booked | passed)
         .select(
             "transaction_id",
             break_type.alias("break_type"),
@@ -62,6 +44,28 @@ def reconciliation_breaks(ledger: DataFrame, alerts: DataFrame, validated: DataF
     )
 
 
+def _accounts(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
+    """What each table says of each id. Two outer joins would shuffle the ledger twice."""
+    sightings = union_all(
+        [
+            ledger.select(
+                "transaction_id", F.lit(True).alias("booked"), F.col("amount").alias("in_ledger")
+            ),
+            validated.select(
+                "transaction_id", F.lit(True).alias("passed"), F.col("amount").alias("in_validated")
+            ),
+            alerts.select("transaction_id", F.lit(True).alias("alerted")),
+        ]
+    )
+    return sightings.groupBy("transaction_id").agg(
+        (F.count("booked") > 0).alias("booked"),
+        (F.count("passed") > 0).alias("passed"),
+        F.count("alerted").alias("alert_count"),
+        F.max("in_ledger").alias("ledger_amount"),
+        F.max("in_validated").alias("validated_amount"),
+    )
+
+
 def validated_changes(ledger: DataFrame, alerts: DataFrame, validated: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that make the validated table equal the unflagged ledger.
 
