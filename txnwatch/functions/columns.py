@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def evaluate_once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` or its loops use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dictionaries as one literal, instead of one expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def sum_or_zero(count: ColumnOrName) -> Column:
     """The sum of counts, or 0 with nothing to add."""
     return F.coalesce(F.sum(count), F.lit(0))

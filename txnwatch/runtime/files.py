@@ -26,6 +26,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     @property
     def parent(self) -> SharedPath:
         """The folder that holds this path."""
@@ -66,10 +71,19 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as source:
+            return bytes(source.readAllBytes())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._fs.open(self._path)) as source:
-            return bytes(source.readAllBytes()).decode()
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, in place of what it held."""
+        with closing(self._fs.create(self._path, True)) as sink:
+            sink.write(content)
 
     def write_text(self, text: str, followed_by: Iterable[SharedPath] = ()) -> None:
         """Write UTF-8 text, then the bytes of other files, in place of what this file held."""

@@ -13,9 +13,6 @@ from txnwatch.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A result of at most this size is read as one partition, on which Spark plans no shuffles.
-_TINY_BYTES = 2**18
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session falls back on a temporary one."""
@@ -52,10 +49,7 @@ class Steps:
     def add(self, rows: DataFrame) -> DataFrame:
         """Write the next step and return a scan of it."""
         self._count += 1
-        folder = self._folder / str(self._count)
-        stored = write_and_read(rows, str(folder))
-        _, size = folder.usage()
-        return stored.coalesce(1) if size <= _TINY_BYTES else stored
+        return write_and_read(rows, str(self._folder / str(self._count)))
 
     def all(self) -> DataFrame:
         """The rows of all steps in one scan, however many steps there are."""
