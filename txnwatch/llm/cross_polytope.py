@@ -86,10 +86,10 @@ class CrossPolytope:
 
 
 def first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For pairs of `buckets` that do meet, the first home of one that the other probes."""
+    """For pairs of `buckets` that do meet, the least home of either that the other probes."""
     homes = np.concatenate([a[:, :, 0], b[:, :, 0]], axis=1)
     met = np.concatenate([_visited(a, b), _visited(b, a)], axis=1)
-    return homes[np.arange(len(homes)), met.argmax(axis=1)]
+    return np.where(met, homes, np.iinfo(np.int64).max).min(axis=1)
 
 
 def _visited(hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:

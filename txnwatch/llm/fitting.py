@@ -13,7 +13,7 @@ from txnwatch.functions.hashing import Draws
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 # A fit has converged when this many steps lowered the loss by less than this share.
-_PATIENCE = 25
+_PATIENCE = 50
 _TOLERANCE = 1e-4
 _MAX_STEPS = 10_000
 
@@ -35,9 +35,12 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def minimize(
-    objective: Objective, start: np.ndarray, lower: np.ndarray | float = -np.inf
+    objective: Objective,
+    start: np.ndarray,
+    lower: np.ndarray | float = -np.inf,
+    upper: np.ndarray | float = np.inf,
 ) -> np.ndarray:
-    """The weights, none below `lower`, at which a loss with known gradient stops falling.
+    """The weights within the bounds at which a loss with known gradient stops falling.
 
     Resilient propagation (Igel and Hüsken, 2000) gives every weight its own step, which suits
     features whose frequencies differ by orders of magnitude.
@@ -52,10 +55,11 @@ def minimize(
         lowest.append(min(loss, lowest[-1]))
         if len(lowest) > _PATIENCE and lowest[-_PATIENCE] - lowest[-1] < _TOLERANCE * (1 + loss):
             return best
-        direction = np.where((weights <= lower) & (gradient > 0), 0, np.sign(gradient))
+        is_blocked = np.where(gradient > 0, weights <= lower, weights >= upper)
+        direction = np.where(is_blocked, 0, np.sign(gradient))
         agreement = direction * previous
         steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 1)
         previous = np.where(agreement < 0, 0, direction)
-        weights = np.maximum(lower, weights - previous * steps)
+        weights = np.clip(weights - previous * steps, lower, upper)
     warnings.warn(f"the fit did not converge in {_MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
     return best

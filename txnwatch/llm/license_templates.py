@@ -100,6 +100,7 @@ LOOK_ALIKES = (
     "The general public has no access to the commons.",
     "A gnu is a lesser known antelope.",
     "She renewed her driving license.",
+    "You may see a license on it.",
     "All seats are reserved, and human rights were discussed.",
     "A creative team worked on the attribution of the painting.",
     "Please cc me on the reply.",

@@ -2,6 +2,9 @@
 
 Where the model allows it, a task cuts its texts at spaces, hands only the words that it has not
 met to the backend's threads, and puts the texts' ids together from those of their words.
+
+SentencePiece adds up unigram scores in single precision, so deep into a very long text it can
+miss the best segmentation by rounding. The ids here stay those that it gives for each word alone.
 """
 
 from __future__ import annotations

@@ -2,8 +2,10 @@
 
 A sentence's chance of being toxic is a logistic function of its words and their beginnings, which
 carry over to inflected forms. A document's chance is the noisy-or of its sentences'. Training sees
-document labels only, and learns from them which sentences are to blame. No weight is negative, so
-padding an insult with harmless text never hides it.
+document labels only, and learns from them which sentences are to blame.
+
+A plain noisy-or would condemn any text that is long enough. Here a sentence without telling terms
+has no chance at all, and weak terms count less in long texts, where they turn up by accident.
 """
 
 from __future__ import annotations
@@ -31,8 +33,10 @@ _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
 # The G statistic at which a term's link with the label is significant at 0.1%.
 _LEAST_EVIDENCE = 10.8
-# A weak prior on the log-odds of a sentence without any term. It keeps the fit finite.
-_USUAL_BIAS, _BIAS_PRECISION = -9.0, 0.1
+# The log-odds from which a sentence's terms start.
+_BIAS = -2.0
+# A weak prior on the leak, which keeps the fit finite.
+_USUAL_LEAK, _LEAK_PRECISION = -6.0, 0.1
 _COUNTED_BYTES_AT_ONCE = 2**23
 
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -43,18 +47,24 @@ _BAG = pa.struct({"n_sentences": pa.int64(), "sentences": _NUMBERS, "terms": _NU
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds: `bias` plus the weight of each word, or beginning ending in `-`."""
+    """A noisy-or over sentences.
+
+    weights: what a word, or a beginning that ends in `-`, adds to its sentence's log-odds.
+    dilution: what they lose per unit of the logarithm of the text's number of sentences.
+    leak: the log-odds that a text is toxic for a reason that none of its sentences shows.
+    """
 
-    bias: float
     weights: dict[str, float]
+    dilution: float
+    leak: float
 
     def score(self, documents: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add each whole text's `score` from 0 to 1, and its `offending` sentences.
 
         Those are the sentences that reach the threshold, in code points from their first word to
         their last. If the text reaches it but no one sentence does, they are its worst, ties
-        included. A null or wordless text scores 0. Every row is scored on its own text, repeated
-        or not. Columns of these two names are replaced and all others are kept.
+        included. A null or wordless text has only the leak. Every row is scored on its own text,
+        repeated or not. Columns of these two names are replaced and all others are kept.
         """
         return annotate(documents, lambda texts: self._score(texts, threshold), _SCORED)
 
@@ -68,14 +78,16 @@ class ToxicityModel:
         weights = np.array([*self.weights.values(), 0.0])
         per_word = sum(weights[found] for found in _term_numbers(words, list(self.weights)))
         sums = np.bincount(owners_of(bounds), per_word[words.codes], len(bounds) - 1)
-        hazards = np.logaddexp(0, self.bias + sums)
-        owners = owners_of(np.searchsorted(bounds, words.offsets))
-        scores = -np.expm1(-np.bincount(owners, hazards, len(texts)).astype(float)) + 0.0
+        firsts = np.searchsorted(bounds, words.offsets)
+        owners = owners_of(firsts)
+        base = _BIAS - self.dilution * np.log(np.diff(firsts)[owners])
+        hazards = _hazard(base + sums) - _hazard(base)
+        scores = -np.expm1(-np.bincount(owners, hazards, len(texts)) - _hazard(self.leak))
 
         chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
         np.maximum.at(worst, owners, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
-        blamed = np.flatnonzero(chances >= bar[owners])
+        blamed = np.flatnonzero((chances >= bar[owners]) & (sums > 0))
         starts = _code_points(words, owners[blamed], words.starts[bounds[blamed]])
         ends = _code_points(words, owners[blamed], words.ends[bounds[blamed + 1] - 1])
         offsets = np.searchsorted(owners[blamed], np.arange(len(texts) + 1))
@@ -92,10 +104,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` labelled documents, chosen by the hash of their id.
 
-    `labels` has `doc_id` and `toxic`, 0 or 1. Null ids and labels are ignored. Of an id's several
-    labels or texts, the greatest counts. Spark finds the `max_terms` terms that go with the label
-    most clearly, and `penalty` on the sum of their weights leaves those that are needed. Without
-    any toxic example, the model calls nothing toxic.
+    `labels` has `doc_id` and `toxic`, 0 or 1. Null ids and labels are ignored, of an id's several
+    labels the greatest counts, and equal texts with equal labels count once. Spark finds the
+    `max_terms` terms that go with the label most clearly. The `penalty` on a weight is the heavier
+    the weaker that evidence is. Without any toxic example, the model calls nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = bounded_sample(
@@ -104,14 +116,21 @@ def fit_toxicity(
     examples = materialize(
         documents.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("text").alias("text"))
+        .groupBy("text", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
-    vocabulary = _telling_terms(examples, max_terms)
+    evidence = _telling_terms(examples, max_terms)
+    vocabulary = list(evidence)
     bags = annotate(examples, lambda texts: _bags(texts, vocabulary), _BAG).drop("text").toArrow()
     bags = bags.filter(pc.field("n_sentences") > 0).sort_by("doc_id")
-    bias, *weights = _fit_noisy_or(bags, len(vocabulary), penalty).tolist()
-    return ToxicityModel(bias, {term: w for term, w in zip(vocabulary, weights) if w > 0})
+    doubts = _LEAST_EVIDENCE / np.array(list(evidence.values()))
+    leak, dilution, *weights = _fit_noisy_or(bags, penalty * doubts**2, penalty * doubts).tolist()
+    return ToxicityModel({term: w for term, w in zip(vocabulary, weights) if w > 0}, dilution, leak)
+
+
+def _hazard(log_odds: np.ndarray) -> np.ndarray:
+    """Minus the logarithm of the chance of being harmless. A noisy-or adds these up."""
+    return np.logaddexp(0, log_odds)
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -136,7 +155,7 @@ def _terms(words: Words) -> Iterator[pa.Array]:
     lengths = pc.utf8_length(plain)
     yield plain
     for length in _PREFIX_LENGTHS:
-        long_enough = pc.if_else(pc.greater_equal(lengths, length), plain, None)
+        long_enough = pc.if_else(pc.greater(lengths, length), plain, None)
         yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(long_enough, 0, length), "-", "")
 
 
@@ -158,16 +177,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 numbers = coded.indices.to_numpy().astype(np.int64)[uses >> 32]
                 term, text = np.divmod(sorted_distinct(numbers << 32 | uses & 0xFFFFFFFF), 2**32)
                 size = len(coded.dictionary)
-                counts = np.bincount(term, None, size), np.bincount(term[is_toxic[text]], None, size)
+                counts = (np.bincount(some, None, size) for some in (term, term[is_toxic[text]]))
                 yield pa.record_batch([coded.dictionary, *counts], ["term", "all", "toxic"])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are more common in toxic documents, by a likelihood-ratio test."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that are more common in toxic documents, with the G statistic that shows it."""
     ship_library(examples.sparkSession)
     total, positive = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < positive < total:
-        return []
+        return {}
     having, toxic, rate = F.col("all"), F.col("toxic"), positive / total
     cells = (
         (toxic, having * rate),
@@ -182,9 +201,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .groupBy("term")
         .agg(F.sum(having).alias("all"), F.sum(toxic).alias("toxic"))
         .where((toxic > having * rate) & (evidence >= _LEAST_EVIDENCE))
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
     )
-    return [row["term"] for row in telling.take(max_terms)]
+    return dict(telling.orderBy(F.desc("evidence"), "term").take(max_terms))
 
 
 def _bags(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
@@ -198,31 +217,37 @@ def _bags(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
     return as_struct(_BAG, np.diff(firsts), *uses)
 
 
-def _fit_noisy_or(bags: pa.Table, n_terms: int, penalty: float) -> np.ndarray:
-    """The bias and the term weights that make the documents' labels likeliest."""
+def _fit_noisy_or(bags: pa.Table, lasso: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """The leak, the dilution and the weights that make the documents' labels likeliest."""
     is_toxic, n_sentences = bags["toxic"].to_numpy().astype(bool), bags["n_sentences"].to_numpy()
     terms = pc.list_flatten(bags["terms"]).to_numpy()
     firsts = offsets_of(n_sentences)
     places = np.repeat(firsts[:-1], pc.list_value_length(bags["terms"]).to_numpy())
     places = places + pc.list_flatten(bags["sentences"]).to_numpy()
-    # Only sentences with a term are listed. The others of a document all have the same chance.
+    # Only sentences with a term matter.
     listed, sentences = np.unique(places, return_inverse=True)
     owners = np.searchsorted(firsts, listed, "right") - 1
-    unlisted = n_sentences - np.bincount(owners, minlength=len(bags))
+    log_lengths = np.log(n_sentences[owners])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, weights = parameters[0], parameters[1:]
-        log_odds = bias + np.bincount(sentences, weights[terms], len(listed))
-        hazards = np.bincount(owners, np.logaddexp(0, log_odds), len(bags))
-        hazards = hazards + unlisted * np.logaddexp(0, bias)
+        (leak, dilution), weights = parameters[:2], parameters[2:]
+        base = _BIAS - dilution * log_lengths
+        log_odds = base + np.bincount(sentences, weights[terms], len(listed))
+        hazards = np.bincount(owners, _hazard(log_odds) - _hazard(base), len(bags)) + _hazard(leak)
         chances = -np.expm1(-hazards)
         loss = np.where(is_toxic, -np.log(chances), hazards).sum()
-        loss += penalty * weights.sum() + _BIAS_PRECISION * (bias - _USUAL_BIAS) ** 2 / 2
+        loss += (weights * (lasso + ridge * weights / 2)).sum()
+        loss += _LEAK_PRECISION * (leak - _USUAL_LEAK) ** 2 / 2
+
         by_hazard = np.where(is_toxic, 1 - 1 / chances, 1)
         by_log_odds = by_hazard[owners] * sigmoid(log_odds)
-        by_bias = by_log_odds.sum() + (by_hazard * unlisted).sum() * sigmoid(bias)
-        by_weight = np.bincount(terms, by_log_odds[sentences], n_terms) + penalty
-        return loss, np.append(by_bias + _BIAS_PRECISION * (bias - _USUAL_BIAS), by_weight)
-
-    start = np.append(_USUAL_BIAS, np.ones(n_terms))
-    return minimize(objective, start, lower=np.append(-np.inf, np.zeros(n_terms)))
+        by_leak = by_hazard.sum() * sigmoid(leak) + _LEAK_PRECISION * (leak - _USUAL_LEAK)
+        by_dilution = ((by_hazard[owners] * sigmoid(base) - by_log_odds) * log_lengths).sum()
+        by_weight = np.bincount(terms, by_log_odds[sentences], len(weights))
+        return loss, np.append([by_leak, by_dilution], by_weight + lasso + ridge * weights)
+
+    start = np.append([_USUAL_LEAK, 0], np.ones(len(ridge)))
+    lower, upper = np.zeros(len(start)), np.full(len(start), np.inf)
+    # At a dilution of 1, what counts is the share of toxic sentences rather than their number.
+    lower[0], upper[1] = -np.inf, 1
+    return minimize(objective, start, lower, upper)
