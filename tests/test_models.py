@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +20,7 @@ from txnwatch.models.forecast import hourly_forecast
 from txnwatch.operators.backtest import verdicts
 from txnwatch.plans import learning
 from txnwatch.plans.learning import CUTOFF
+from txnwatch.runtime.workspace import shared_folder
 from txnwatch.schemas import LEDGER, MESSAGES, REVIEWS
 from txnwatch.sources.tables import TableFolder
 from txnwatch.streaming.runner import StreamRun, Until
@@ -137,3 +140,33 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     highest = sorted(scored, key=lambda row: -row.score)[: len(planted)]
     assert len(scored) == len(usual) + len(planted)
     assert all(row.transaction_id.startswith(row.main_reason) for row in highest)
+
+
+def test_every_new_location_is_a_surprise(spark):
+    places = ["Belquoria"] * 40 + ["Galdrune", "Norway"]
+    rows = [transaction(str(n), time=at("10:00") + n * DAY, location=x) for n, x in enumerate(places)]
+    scores = anomaly_scores(frame(spark, LEDGER, rows))
+    surprises = dict(rows_of(scores, "transaction_id", "location_surprise"))
+    assert surprises["0"] < 0.1
+    assert surprises["40"] == surprises["41"] == pytest.approx(-math.log(3 / 42 / 44))
+
+
+def test_fit_ends_by_its_tolerance_with_one_weight_per_trait(large_sample):
+    vectors, fitted = fraud.fit_payment_scorer(large_sample, CUTOFF).model.stages
+    assert fitted.summary.totalIterations < fitted.getMaxIter()
+    assert fitted.numFeatures == len(set(vectors.vocabulary))
+
+
+def test_segment_file_describes_the_returned_users(sample):
+    users = learning.user_segments(sample.spark, sample.folder).collect()
+    files = Path(shared_folder(sample.spark)).glob("txnwatch/run-*/segments.csv")
+    file = max(files, key=lambda path: path.stat().st_mtime)
+    described = list(csv.DictReader(file.read_text().splitlines()))
+    assert [line["segment"] for line in described] == list("01234")
+    for line in described:
+        members = [user for user in users if user.segment == int(line["segment"])]
+        payments = sum(user.tx_count for user in members)
+        assert int(line["user_count"]) == len(members)
+        assert float(line["tx_count"]) == pytest.approx(payments / len(members))
+        flagged = sum(user.flagged_count for user in members)
+        assert float(line["flagged_share"]) == pytest.approx(flagged / payments)

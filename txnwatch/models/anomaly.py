@@ -9,14 +9,13 @@ from txnwatch.functions.columns import record
 from txnwatch.functions.money import log_size
 from txnwatch.functions.times import MINUTE, period_number
 from txnwatch.operators.skew import lookup
+from txnwatch.runtime.workspace import materialize
 
 # Everyone's habits weigh as much as this many of the user's own payments.
 _PRIOR_PAYMENTS = 3
 
 _HABITS = ("location", "category", "time")
-
-# Values of a habit are hashed into this many buckets, which bounds a user's profile.
-_BUCKETS = 1024
+_MOMENTS = ("payments", "sizes", "size_sum", "size_squares")
 
 # Keeps a user who always pays the same amount from making one cent more infinitely surprising.
 _LEAST_VARIANCE = 0.01
@@ -32,18 +31,26 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     with little history is judged mostly by everyone's habits.
     """
     rows = _described(ledger)
-    bursts = rows.groupBy("user_id", "period").agg(F.count("*").alias("burst")).where("burst > 1")
+    cells = materialize(_cells(rows))
+    bursts = materialize(
+        rows.groupBy("user_id", "period").agg(F.count("*").alias("burst")).where("burst > 1")
+    )
+    users = materialize(_user_profiles(cells, bursts))
+    overall = _everyones_profile(users)
+    rows = lookup(lookup(rows, bursts, ["user_id", "period"]), users, ["user_id"])
+    for habit in _HABITS:
+        rows = lookup(rows, _others_alike(cells, habit, overall), ["user_id", habit])
+
+    others = F.col("payments") - 1 + _PRIOR_PAYMENTS
     surprises = {
         "amount": _amount_surprise(),
-        **{habit: _habit_surprise(F.col(habit)) for habit in _HABITS},
+        **{habit: -F.log(F.col(f"{habit}_alike") / others) for habit in _HABITS},
         "pace": F.col("burst") * F.log(F.col("burst") / F.col("usual_burst")),
     }
     parts = {f"{name}_surprise": F.greatest(value, F.lit(0.0)) for name, value in surprises.items()}
     reasons = (record(surprise=F.col(part), name=name) for part, name in zip(parts, surprises))
-    paced = lookup(rows, bursts, ["user_id", "period"])
     return (
-        lookup(paced, _user_profiles(rows, bursts), ["user_id"])
-        .withColumns(_everyones_profile(rows))
+        rows.withColumn("overall", overall)
         .withColumns(parts)
         .select(
             "transaction_id",
@@ -56,48 +63,48 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
 
 
 def _described(ledger: DataFrame) -> DataFrame:
-    """Each payment's log amount, its period, and a code per habit. No two habits share a code."""
-    values = (F.col("location"), F.col("merchant_category"), F.floor(F.hour("event_time") / 3))
-    codes = (
-        (F.pmod(F.xxhash64(value), F.lit(_BUCKETS)) + index * _BUCKETS).alias(habit)
-        for index, (habit, value) in enumerate(zip(_HABITS, values))
-    )
-    size, period = log_size("amount"), period_number("event_time", _BURST_PERIOD)
+    """Each payment's log amount, its period, and its exact value of each habit."""
     return ledger.select(
-        "transaction_id", "user_id", size.alias("size"), period.alias("period"), *codes
+        "transaction_id",
+        "user_id",
+        log_size("amount").alias("size"),
+        period_number("event_time", _BURST_PERIOD).alias("period"),
+        "location",
+        F.col("merchant_category").alias("category"),
+        F.floor(F.hour("event_time") / 3).alias("time"),
     )
 
 
-def _user_profiles(rows: DataFrame, bursts: DataFrame) -> DataFrame:
-    """Per user: the moments of their log amounts, their usual pace, and their `own` code counts."""
-    moments = rows.groupBy("user_id").agg(
+def _cells(rows: DataFrame) -> DataFrame:
+    """The `_MOMENTS` per user and combination of habits, from which all profiles add up."""
+    return rows.groupBy("user_id", *_HABITS).agg(
         F.count("*").alias("payments"),
         F.count("size").alias("sizes"),
         F.sum("size").alias("size_sum"),
         F.sum(F.col("size") ** 2).alias("size_squares"),
     )
-    repeats = bursts.groupBy("user_id").agg(F.sum(F.col("burst") - 1).alias("repeats"))
-    habits = moments.join(_code_counts(rows, "user_id").toDF("user_id", "own"), "user_id")
-    usual_burst = F.expr("payments / (payments - coalesce(repeats, 0))")
-    return lookup(habits, repeats, ["user_id"]).withColumn("usual_burst", usual_burst)
 
 
-def _everyones_profile(rows: DataFrame) -> dict[str, Column]:
-    moments = record(payments=F.count("*"), mean=F.avg("size"), variance=F.var_pop("size"))
-    return {"common": _code_counts(rows).scalar(), "overall": rows.agg(moments).scalar()}
+def _user_profiles(cells: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Per user: the moments of their log amounts, and their usual pace."""
+    moments = cells.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in _MOMENTS))
+    repeats = bursts.groupBy("user_id").agg(F.sum(F.col("burst") - 1).alias("repeats"))
+    usual_burst = F.expr("payments / (payments - coalesce(repeats, 0))")
+    return lookup(moments, repeats, ["user_id"]).withColumn("usual_burst", usual_burst)
 
 
-def _code_counts(rows: DataFrame, *key: str) -> DataFrame:
-    """Per key, a map from each habit code to the number of payments with it."""
-    counts = rows.select(*key, F.explode(F.array(*_HABITS)).alias("code")).groupBy(*key, "code")
-    as_map = F.map_from_entries(F.collect_list(F.struct("code", "count")))
-    return counts.count().groupBy(*key).agg(as_map)
+def _everyones_profile(users: DataFrame) -> Column:
+    payments, sizes, size_sum, size_squares = map(F.sum, _MOMENTS)
+    mean, square = F.try_divide(size_sum, sizes), F.try_divide(size_squares, sizes)
+    return users.agg(record(payments=payments, mean=mean, square=square)).scalar()
 
 
-def _habit_surprise(code: Column) -> Column:
-    common_share = F.col("common")[code] / F.col("overall.payments")
-    others_alike = F.col("own")[code] - 1 + _PRIOR_PAYMENTS * common_share
-    return -F.log(others_alike / (F.col("payments") - 1 + _PRIOR_PAYMENTS))
+def _others_alike(cells: DataFrame, habit: str, overall: Column) -> DataFrame:
+    """Per user and value of the habit: the other payments with it, everyone's share included."""
+    own = cells.groupBy("user_id", habit).agg(F.sum("payments").alias("own"))
+    common = cells.groupBy(habit).agg(F.sum("payments").alias("common"))
+    alike = F.col("own") - 1 + _PRIOR_PAYMENTS * F.col("common") / overall["payments"]
+    return lookup(own, common, [habit]).select("user_id", habit, alike.alias(f"{habit}_alike"))
 
 
 def _amount_surprise() -> Column:
@@ -109,5 +116,5 @@ def _amount_surprise() -> Column:
         return (F.col(own_sum) - own_term + _PRIOR_PAYMENTS * common_mean) / weight
 
     mean = mean_of_others("size_sum", size, overall["mean"])
-    square = mean_of_others("size_squares", size**2, overall["variance"] + overall["mean"] ** 2)
+    square = mean_of_others("size_squares", size**2, overall["square"])
     return (size - mean) ** 2 / (2 * F.greatest(square - mean**2, F.lit(_LEAST_VARIANCE)))

@@ -1,15 +1,16 @@
-"""A fraud score from traits: logistic regression on hashed features.
+"""A fraud score from traits: logistic regression with one weight for each trait of the examples.
 
-The model has a fixed size however many categories or locations there are, and the fit draws no
-random samples, so it does not depend on how the examples are partitioned.
+The fit draws no random samples, so it does not depend on how the examples are partitioned.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,13 +21,11 @@ from txnwatch.operators.relational import constant_rows
 from txnwatch.runtime.files import SharedPath
 from txnwatch.runtime.workspace import materialize
 
-_FEATURES = 2**14
-
 # The penalty on the squared weights against the summed loss. It fades as examples accumulate.
 _WEIGHT_PENALTY = 3.0
 
-# Further passes refine only the weights of rare traits, and no longer change the ranking much.
-_MAX_PASSES = 30
+# A fit ends by its tolerance long before this many passes. If it does not, that is reported.
+_RUNAWAY_PASSES = 10_000
 
 # Further places would show only the order in which tasks added up their sums.
 _SCORE_PLACES = 6
@@ -36,7 +35,7 @@ _SCORE_PLACES = 6
 class Scorer:
     """A fitted model."""
 
-    model: LogisticRegressionModel
+    model: PipelineModel
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Scorer:
@@ -60,14 +59,20 @@ class Scorer:
             regParam=_WEIGHT_PENALTY / example_count,
             standardization=False,
             tol=1e-4,
-            maxIter=_MAX_PASSES,
+            maxIter=_RUNAWAY_PASSES,
         )
-        return cls(learner.fit(_hashed(weighted, _FEATURES)))
+        traits = weighted.select(F.explode("traits")).distinct().collect()
+        vocabulary = sorted(trait for (trait,) in traits if trait) or [""]
+        vectors = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
+        fitted = learner.fit(vectors.transform(weighted))
+        if fitted.summary.totalIterations >= _RUNAWAY_PASSES:
+            warnings.warn("the fit did not converge", RuntimeWarning, stacklevel=2)
+        return cls(PipelineModel([vectors, fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
         """A model that `save` wrote."""
-        return cls(LogisticRegressionModel.read().session(spark).load(path))
+        return cls(PipelineModel.read().session(spark).load(path))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder, which appears only when it is complete."""
@@ -78,7 +83,7 @@ class Scorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, to a table or stream with `traits`."""
-        predicted = self.model.transform(_hashed(rows, self.model.numFeatures))
+        predicted = self.model.transform(rows)
         score = F.round(vector_to_array("probability")[1], _SCORE_PLACES)
         return predicted.select(*rows.columns, score.alias("score"))
 
@@ -99,7 +104,3 @@ def ranking_quality(judged: DataFrame) -> DataFrame:
         cleared.alias("cleared_count"),
         ratio(F.sum("wins"), frauds.cast("double") * cleared).alias("area_under_roc"),
     )
-
-
-def _hashed(rows: DataFrame, size: int) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=size).transform(rows)
