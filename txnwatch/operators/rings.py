@@ -62,9 +62,11 @@ def fraud_proximity(
     """Each user's distance in links from the nearest user with confirmed high-value fraud.
 
     A breadth-first search from all those sources at once. Links go both ways, so a step can only
-    lead back into the last two levels, and the rest of the visited users need not be read.
+    lead back into the last two levels, and the rest of the visited users need not be read. A step
+    from a small frontier scans the members, but shuffles only those that it touches.
     """
-    members = materialize(cluster_members(ledger, rule).select(*_CLUSTER, "user_id"))
+    cluster = F.struct(*_CLUSTER).alias("cluster")
+    members = materialize(cluster_members(ledger, rule).select(cluster, "user_id"))
     sources = (
         ledger.where(rule.exceeded_by("amount"))
         .join(verdicts(reviews).where("verdict"), "transaction_id")
@@ -75,14 +77,15 @@ def fraud_proximity(
     levels = Steps(ledger.sparkSession)
     previous = frontier = levels.add(sources)
     for hops in count(1):
-        entered = members.join(frontier, "user_id").groupBy(*_CLUSTER).agg(nearest_source)
+        if not (size := frontier.count()):
+            return levels.all()
+        leaving = narrow_to(members, frontier, "user_id", size).join(frontier, "user_id")
+        entered = materialize(leaving.groupBy("cluster").agg(nearest_source))
         reached = (
-            lookup(members, entered, _CLUSTER, "inner")
+            narrow_to(members, entered, "cluster", entered.count())
+            .join(entered, "cluster")
             .groupBy("user_id")
             .agg(F.lit(hops).alias("hops"), nearest_source)
             .join(frontier.union(previous), "user_id", "left_anti")
         )
         previous, frontier = frontier, levels.add(reached)
-        if frontier.isEmpty():
-            break
-    return levels.all()

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.columns import ColumnOrName, as_column, record
+from txnwatch.functions.columns import ColumnOrName, as_column, floor_div, record
 from txnwatch.functions.json_text import to_json_object
 from txnwatch.functions.times import (
     DAY,
@@ -154,9 +154,13 @@ class TravelRule:
         """Each (user, slot, location) whose neighbour in time is elsewhere and shares a window.
 
         Every location of a suspect window has such a row in it, so these few rows decide all
-        windows. They are distinct before they are sorted, which bounds even the busiest user.
+        windows. They are distinct before they are sorted, and sorted one day at a time, which
+        bounds even the busiest user. Rows in a window that spans midnight are therefore all kept.
         """
-        timeline = Window.partitionBy("user_id").orderBy("slot", "location")
+        slots_per_day, reach = DAY // self.windows.slide, self.windows.slot_count - 1
+        day = floor_div("slot", slots_per_day)
+        timeline = Window.partitionBy("user_id", day).orderBy("slot", "location")
+        spans_midnight = F.pmod(F.col("slot") + reach, slots_per_day) < 2 * reach
 
         def moved(neighbour: Callable[[str], Column]) -> Column:
             slots_apart = F.abs(neighbour("slot").over(timeline) - F.col("slot"))
@@ -167,7 +171,7 @@ class TravelRule:
             payments.where(F.isnotnull("location"))
             .select("user_id", self.windows.slot("event_time").alias("slot"), "location")
             .distinct()
-            .withColumn("is_move", moved(F.lag) | moved(F.lead))
+            .withColumn("is_move", moved(F.lag) | moved(F.lead) | spans_midnight)
             .where("is_move")
         )
 
