@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import INPUT_TABLES
 
@@ -32,6 +33,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds how many rows each of its stages read."""
+    context = spark.sparkContext._jsc.sc()
+    first, counts = context.dagScheduler().numTotalJobs(), []
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    stages = {stage for job in range(first, jobs) for stage in tracker.getJobInfo(job).stageIds}
+    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Only floats may differ, and only by rounding."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from tests.builders import Inbox, alert, at, payload, transaction
 from tests.compare import rows_of
 from txnwatch.operators.alert_quality import with_window_start
 from txnwatch.schemas import ALERTS, LEDGER, MESSAGES, QUARANTINE
-from txnwatch.streaming import behaviour, detector, matching, monitors
+from txnwatch.streaming import behaviour, carried, detector, matching, monitors
 from txnwatch.streaming.runner import StreamRun, Until
 
 
@@ -52,10 +53,10 @@ def test_running_detector_takes_in_messages_until_it_is_stopped(spark, inbox, st
     live = StreamRun(str(tmp_path / "checkpoint"))
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(detector.run_detector, inbox.stream, store, live)
-        while len(spark.streams.active) < 2 and not running.done():
+        while len(spark.streams.active) < 3 and not running.done():
             time.sleep(0.1)
         inbox.send(payload("a", amount=6000), payload("a", amount=1), "junk made up for the test")
-        for query in spark.streams.active:
+        for query in spark.streams.active * 2:
             query.processAllAvailable()
         spark.streams.active[0].stop()
         assert running.result() == {LEDGER.name: 1, ALERTS.name: 1, QUARANTINE.name: 1}
@@ -93,14 +94,57 @@ def test_release_waits_until_both_streams_have_passed_the_hold(spark, store, cat
     assert released() == [("clean",)]
 
 
+def test_quiet_alert_stream_does_not_hold_releases_back(spark, store, catch_up, tmp_path):
+    paid, raised = Inbox(spark, tmp_path, LEDGER), Inbox(spark, tmp_path, ALERTS)
+    paid.deliver([transaction(when, time=when) for when in ("10:00", "19:42", "19:44", "21:00")])
+    matching.validate_continuously(paid.stream, raised.stream, store, catch_up)
+    assert sorted(rows_of(store.validated, "transaction_id")) == [("10:00",), ("19:42",)]
+    state = spark.read.format("statestore").load(f"{catch_up.checkpoint}/holding")
+    assert state.count() == 2
+
+
+def test_live_matching_writes_every_alert_once_and_forgets_it(spark, store, catch_up, tmp_path):
+    paid, raised = Inbox(spark, tmp_path, LEDGER), Inbox(spark, tmp_path, ALERTS)
+
+    def outcomes():
+        matching.match_alerts(raised.stream, paid.stream, store, catch_up)
+        return sorted(rows_of(store.read(matching.MATCHED_ALERTS), "alert_id", "is_matched"))
+
+    def waiting():
+        return spark.read.format("statestore").load(f"{catch_up.checkpoint}/matching")
+
+    paid.deliver([transaction("a")])
+    raised.deliver([alert(1, "a"), alert(2, "b"), *(alert(n, "hot") for n in range(10, 70))])
+    assert outcomes() == [(1, True)]
+    assert waiting().where("key.transaction_id = 'hot'").groupBy("partition_id").count().count() == 3
+    paid.deliver([transaction("b", time="10:10"), transaction("c", time="13:00")])
+    unmatched = [(number, False) for number in range(10, 70)]
+    assert outcomes() == [(1, True), (2, True), *unmatched]
+    # Both are three hours late.
+    raised.deliver([alert(3, "a"), alert(4, "unknown")])
+    assert outcomes() == [(1, True), (2, True), (3, True), (4, False), *unmatched]
+    assert waiting().isEmpty()
+
+
+def test_delivery_writes_only_the_positions_that_changed(spark, inbox, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(carried, "_CHANGES_PER_FOLD", 2)
+    inbox.send(*(payload(f"first {user}", str(user)) for user in range(30)))
+    jumps = [partial(inbox.send, payload(f"jump {n}", str(n), location="Y")) for n in range(2)]
+    run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, feed=jumps)
+    behaviour.alert_location_jumps(inbox.stream, store, run)
+    found = rows_of(store.read(behaviour.LOCATION_JUMPS), "transaction_id", "previous_transaction_id")
+    assert sorted(found) == [("jump 0", "first 0"), ("jump 1", "first 1")]
+    assert spark.read.parquet(f"{run.checkpoint}/last_positions_changes/2").count() == 1
+
+
 def test_watchlist_still_routes_what_the_detector_stored_first(spark, inbox, store, catch_up):
     def rows(table, *values):
         return spark.createDataFrame(list(values), table.ddl)
 
-    store.append(LEDGER, rows(LEDGER, transaction("a"), transaction("b")))
+    store.append(LEDGER, rows(LEDGER, transaction("a"), transaction("b", time="2999-01-01")))
     store.append(ALERTS, rows(ALERTS, alert(1, "a"), alert(2, "b")))
     behaviour.route_watched_payments(inbox.stream, store, catch_up)
-    store.append(LEDGER, rows(LEDGER, transaction("new", time="11:00")))
+    store.append(LEDGER, rows(LEDGER, {**transaction("new"), "processing_time": None}))
     inbox.send(payload("a"), payload("new"), payload("by another", user="v"))
     behaviour.route_watched_payments(inbox.stream, store, catch_up)
     queue = store.read(behaviour.WATCH_QUEUE)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import math
 import random
 from datetime import timezone
@@ -13,10 +14,11 @@ from tests.builders import at, frame, messages, money, payload
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from txnwatch.jobs.messages import publish_transactions, sort_messages
 from txnwatch.operators.messages import parse_messages, valid_payments
+from txnwatch.runtime.session import settings
 from txnwatch.schemas import ACCEPTED, ARRIVAL, MESSAGES, QUARANTINE
 from txnwatch.sources.topics import KafkaTopic, MessageFolder, from_kafka_records
 from txnwatch.streaming.detector import ingest_ledger
-from txnwatch.streaming.runner import StreamRun
+from txnwatch.streaming.runner import StreamRun, Until
 
 GOOD = payload("t")
 
@@ -176,6 +178,23 @@ def test_lines_of_a_message_file_keep_their_order(spark, store, tmp_path):
     assert [line.payload for line in lines.collect()] == ["one", "", "two", "three"]
 
 
+def test_old_file_is_taken_in_and_a_large_one_is_split_in_order(spark, store, tmp_path):
+    (folder := tmp_path / "topic").mkdir()
+    topic, run = MessageFolder(str(folder)), StreamRun(f"{tmp_path}/checkpoint", Until.CAUGHT_UP)
+    # The junk is made up for the test.
+    lines = [payload(str(n % 700), amount=n) if n % 499 else "junk" for n in range(3000)]
+    (folder / "large.txt").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert topic.payloads(spark).rdd.getNumPartitions() > 5
+        ingest_ledger(topic.stream(spark), store, run)
+    assert sorted(rows_of(store.read(QUARANTINE), "topic_offset")) == [*zip(range(0, 3000, 499))]
+    (folder / "old.txt").write_text(payload("old", amount=1))
+    os.utime(folder / "old.txt", (86_400, 86_400))
+    ingest_ledger(topic.stream(spark), store, run)
+    firsts = {str(n): n if n % 499 else n + 700 for n in range(700)}
+    assert dict(rows_of(store.ledger, "transaction_id", "amount")) == {**firsts, "old": 1}
+
+
 def test_kafka_records_become_messages(spark):
     received = at("10:00").replace(tzinfo=timezone.utc)
     records = spark.createDataFrame(

@@ -86,6 +86,14 @@ def test_alerts_get_unused_ids_and_are_never_stored_twice(spark, any_store, monk
     assert (len(ids), min(ids)) == (6, 40)
 
 
+def test_alert_ids_fill_a_gap_once_the_highest_is_taken(spark, store):
+    taken = [2**63 - 1, 2**63 - 2, 2**63 - 7]
+    store.append(ALERTS, frame(spark, ALERTS, [alert(number, "old") for number in taken]))
+    large = ledger_rows(spark, *(transaction(name, amount=6000) for name in "abc"))
+    assert store.insert_alerts(detect_fraud(as_payments(large))) == 3
+    assert store.alerts.select("alert_id").distinct().count() == 6
+
+
 def test_detector_streams_into_any_store(spark, any_store, tmp_path):
     inbox = Inbox(spark, tmp_path, MESSAGES)
     # The junk is made up for the test.
@@ -132,7 +140,7 @@ def test_small_micro_batches_share_a_folder_that_any_parquet_reader_sees(spark,
     for names in ("efgh", "ijkl"):
         store.insert(LEDGER, ledger_rows(spark, *map(transaction, names)), micro_batch=True)
     folder = tmp_path / "store" / LEDGER.name / "v0"
-    assert sorted(len(list(load.glob("*.parquet"))) for load in folder.iterdir()) == [2, 3]
+    assert [len(list(load.glob("*.parquet"))) for load in folder.iterdir()] == [3]
     assert spark.read.parquet(str(folder)).count() == store.ledger.count() == 12
 
 

@@ -11,7 +11,6 @@ from txnwatch.functions.money import TOTAL, or_zero, total_or_zero
 from txnwatch.functions.times import date_of
 from txnwatch.operators.messages import first_messages, valid_payments
 from txnwatch.operators.skew import lookup
-from txnwatch.operators.snapshots import LEDGER_MARKS, ledger_as_of, ledger_mark
 from txnwatch.schemas import ARRIVAL, LEDGER, Table
 from txnwatch.sources.parquet import ParquetStore
 
@@ -30,15 +29,27 @@ DAILY_TOTALS = Table(
     key=_DAY_KEY,
 )
 
+# The ledger as the job first found it. The detector goes on filling the ledger from the same
+# messages, and to this job those transactions are still new.
+STARTING_TRANSACTIONS = Table(
+    "starting_transactions",
+    {
+        name: LEDGER.columns[name]
+        for name in ("transaction_id", "event_time", "merchant_category", "amount")
+    },
+    key=LEDGER.key,
+)
+
 # The transactions that were merged on top of the starting totals.
 MERGED_TRANSACTIONS = replace(LEDGER, name="merged_transactions")
 
 
 def start_daily_totals(store: ParquetStore) -> None:
     """Store the ledger's totals per date and category, unless that was done before."""
+    if store.version(STARTING_TRANSACTIONS) == 0:
+        store.replace(STARTING_TRANSACTIONS, store.ledger)
     if store.version(DAILY_TOTALS) == 0:
-        store.insert(LEDGER_MARKS, ledger_mark(store.ledger, DAILY_TOTALS.name))
-        starting = _totals(_starting_ledger(store), "tx_count", "total_amount")
+        starting = _totals(store.read(STARTING_TRANSACTIONS), "tx_count", "total_amount")
         nothing_added = {"added_count": F.lit(0), "added_amount": F.lit(0)}
         store.replace(DAILY_TOTALS, starting.withColumns(nothing_added))
 
@@ -50,7 +61,8 @@ def merge_messages(store: ParquetStore, messages: DataFrame) -> None:
     incremented. Repeating a merge, or a part of it, therefore counts nothing twice.
     """
     payments = valid_payments(messages).select(*ARRIVAL, *LEDGER.columns)
-    unknown = first_messages(payments).join(_starting_ledger(store), "transaction_id", "left_anti")
+    counted = store.read(STARTING_TRANSACTIONS)
+    unknown = first_messages(payments).join(counted, "transaction_id", "left_anti")
     store.insert(MERGED_TRANSACTIONS, unknown)
     added = _totals(store.read(MERGED_TRANSACTIONS), "added_count", "added_amount")
     starting = store.read(DAILY_TOTALS).select(
@@ -74,11 +86,6 @@ def daily_totals(store: ParquetStore) -> DataFrame:
     return store.read(DAILY_TOTALS).drop("added_amount").withColumn("change_type", change)
 
 
-def _starting_ledger(store: ParquetStore) -> DataFrame:
-    mark = store.read(LEDGER_MARKS).where(F.col("job") == DAILY_TOTALS.name)
-    return ledger_as_of(store.ledger, mark)
-
-
 def _totals(transactions: DataFrame, count: str, amount: str) -> DataFrame:
     return transactions.groupBy(date_of("event_time").alias("event_date"), "merchant_category").agg(
         F.count("*").alias(count), total_or_zero("amount").alias(amount)

@@ -23,6 +23,8 @@ from txnwatch.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_SQL_FOLDER = resources.files(__package__) / "sql"
+
 _MODULES = (
     screening,
     streams,
@@ -49,11 +51,15 @@ def named_queries() -> dict[str, Query]:
 
 def sql_statements() -> dict[str, str]:
     """Self-contained DuckDB statements of the queries' results, over views named as the tables."""
-    folder = resources.files(__package__) / "sql"
-    shared = (folder / "shared_views.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for group in folder.iterdir()
+        file.name.removesuffix(".sql"): sql_statement(f"{group.name}/{file.name}")
+        for group in _SQL_FOLDER.iterdir()
         if group.is_dir()
         for file in group.iterdir()
     }
+
+
+def sql_statement(path: str) -> str:
+    """The statement in that file of the SQL folder, with the shared views before it."""
+    shared, own = ((_SQL_FOLDER / name).read_text("utf-8") for name in ("shared_views.sql", path))
+    return f"{shared}SELECT * FROM (\n{own})"

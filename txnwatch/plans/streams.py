@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_evidence, with_window_start
 from txnwatch.plans.sandbox import Sandbox
-from txnwatch.schemas import ALERTS, LEDGER
-from txnwatch.streaming import behaviour, detector, matching, monitors
+from txnwatch.schemas import ALERTS, LEDGER, REVIEWS
+from txnwatch.sources.store import Store
+from txnwatch.streaming import behaviour, detector, matching, monitors, verdicts
 from txnwatch.streaming.replay import daily_replay
 from txnwatch.streaming.runner import StreamRun, Until
 
@@ -27,6 +30,13 @@ def ledger_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return box.store.read_with_origin(LEDGER).drop("processing_time")
 
 
+def incremental_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the filled ledger and alert table day by day, and return what each message wrote."""
+    box = Sandbox(spark, data_dir)
+    _replay_with_a_stop(box, detector.ingest_with_log)
+    return box.store.read(detector.WRITE_LOG).drop("topic_partition", "topic_offset")
+
+
 def high_value_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise the high-value alerts, and return them with the payment in their evidence."""
     box = Sandbox(spark, data_dir, empty=True)
@@ -43,16 +53,9 @@ def high_value_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the messages day by day with the live waiting time, and return the travel alerts.
-
-    The stream is stopped halfway and resumed from its checkpoint.
-    """
+    """Replay the messages day by day with the live waiting time, and return the travel alerts."""
     box = Sandbox(spark, data_dir, empty=True)
-    messages, days = daily_replay(box.given.messages, box.path("replay"))
-    half = len(days) // 2
-    for until, feed in ((Until.CAUGHT_UP, days[:half]), (Until.END_OF_INPUT, days[half:])):
-        run = StreamRun(box.path("checkpoint"), until, feed=feed)
-        detector.alert_travel(messages, box.store, run)
+    _replay_with_a_stop(box, detector.alert_travel)
     return with_evidence(box.store.alerts).select(
         "transaction_id",
         "user_id",
@@ -86,14 +89,14 @@ def velocity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows in which a user made five or more payments."""
     box = Sandbox(spark, data_dir, empty=True)
     behaviour.alert_bursts(box.given.message_stream(), box.store, box.backlog)
-    return box.store.read(behaviour.BURSTS)
+    return box.store.read(behaviour.BURSTS).drop("start_micros")
 
 
 def user_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's payment sessions, marked if they span locations or hold a large payment."""
     box = Sandbox(spark, data_dir, empty=True)
     behaviour.track_sessions(box.given.message_stream(), box.store, box.backlog)
-    return box.store.read(behaviour.SESSIONS)
+    return box.store.read(behaviour.SESSIONS).drop("start_micros")
 
 
 def watchlist_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +120,18 @@ def continuous_validation_stream(spark: SparkSession, data_dir: str) -> DataFram
     transactions, alerts = box.given.stream(LEDGER), box.given.stream(ALERTS)
     matching.validate_continuously(transactions, alerts, box.store, box.backlog)
     return box.store.validated
+
+
+def verdict_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the audit trail of human decisions, and return the period in which each one held."""
+    box = Sandbox(spark, data_dir, empty=True)
+    verdicts.track_verdicts(box.given.stream(REVIEWS), box.store, box.backlog)
+    return verdicts.verdict_history(box.store)
+
+
+def _replay_with_a_stop(box: Sandbox, job: Callable[[DataFrame, Store, StreamRun], object]) -> None:
+    """Deliver the messages day by day. The job stops halfway and resumes from its checkpoint."""
+    messages, days = daily_replay(box.given.messages, box.path("replay"))
+    half = len(days) // 2
+    for until, feed in ((Until.CAUGHT_UP, days[:half]), (Until.END_OF_INPUT, days[half:])):
+        job(messages, box.store, StreamRun(box.path("checkpoint"), until, feed=feed))

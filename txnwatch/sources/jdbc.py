@@ -30,6 +30,8 @@ class JdbcStore(Store):
     read_tasks: how many connections scan a table at once.
     """
 
+    needs_checked_writes = True
+
     def __init__(
         self,
         spark: SparkSession,

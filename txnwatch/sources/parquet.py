@@ -14,17 +14,19 @@ from txnwatch.runtime.files import OwnFolder, SharedPath
 from txnwatch.runtime.workspace import cached, write_and_read
 from txnwatch.schemas import ALERTS, Table
 from txnwatch.sources.store import Store
-from txnwatch.sources.tables import TableFolder, empty_table
+from txnwatch.sources.tables import TableFolder, empty_table, file_stream
 
 log = logging.getLogger(__name__)
 
-# Writes of up to this many rows are single files that share one folder. A folder each would make
-# every micro-batch of a long-running stream list thousands of folders.
+# Writes of up to this many rows become single files that share one folder. A folder each would
+# make every micro-batch of a long-running stream list thousands of folders.
 _SMALL_LOAD_ROWS = 10_000
 _SMALL_LOADS = "load=small"
 
 # A rewrite of the alerts notes the highest id so far in this file, as its alert may be gone.
 _LAST_ID_FILE = "_last_id.txt"
+# An id that was once the highest. It only saves reading, and may be stale or missing.
+_ID_HINT_FILE = "_id_hint.txt"
 
 
 class ParquetStore(Store):
@@ -67,15 +69,15 @@ class ParquetStore(Store):
     def stream(self, table: Table) -> DataFrame:
         """The rows appended to a table that is never rewritten, as a stream."""
         folder = str(self._folder(table, self.version(table)).make_folder())
-        return self.spark.readStream.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
+        return file_stream(self.spark).schema(table.ddl).parquet(folder, recursiveFileLookup=True)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         staging, load, count = self._stage(table, rows)
         if count:
             written, folder = staging / load, self._folder(table, self.version(table))
-            files = written.names("part-") if count <= _SMALL_LOAD_ROWS else []
-            if len(files) == 1:
-                (written / files[0]).move_to(folder / f"{_SMALL_LOADS}/{files[0]}")
+            if count <= _SMALL_LOAD_ROWS:
+                file = self._as_one_file(table, written, staging / "merged")
+                file.move_to(folder / f"{_SMALL_LOADS}/part-{uuid.uuid4().hex}.parquet")
             else:
                 written.move_to(folder / load)
             log.info("added %d rows to %s", count, table.name)
@@ -112,23 +114,44 @@ class ParquetStore(Store):
         """Folders with earlier versions of the table, which no new job reads."""
         return [str(self._folder(table, version)) for version in self._versions(table)[:-1]]
 
+    def last_alert_id(self) -> int:
+        """Only files with an id above the last known one are read."""
+        note = self._folder(ALERTS, self.version(ALERTS)) / _LAST_ID_FILE
+        hint = self._root / f"{ALERTS.name}/{_ID_HINT_FILE}"
+        known = max(int(file.exists() and file.read_text() or 0) for file in (note, hint))
+        later = self.alerts.where(F.col("alert_id") > known).agg(F.max("alert_id")).first()[0]
+        if later:
+            hint.write_text(str(later))
+        return later or known
+
     def _append_absent(self, table: Table, rows: DataFrame, micro_batch: bool) -> int:
-        """Parquet has no index, so the stored keys are scanned. A micro-batch shuffles none."""
+        """Parquet has no index, so the stored keys are scanned.
+
+        A micro-batch shuffles none of them, and skips the files that lie outside its range of a
+        `bigint` in the key.
+        """
         scans = self._scans(table)
         if not scans:
             return self.append(table, rows)
         stored, key = union_all(scans.values()), list(table.key)
         if not micro_batch:
             return self.append(table, rows.join(stored, key, "left_anti"))
+        numbers = [name for name in key if table.columns[name] == "bigint"]
         with cached(rows):
-            if not (size := rows.count()):
+            ends = (F.array(F.min(name), F.max(name)) for name in numbers)
+            size, *ranges = rows.agg(F.count("*"), *ends).first()
+            if not size:
                 return 0
-            new = rows.join(narrow_to(stored, rows, key[0], size), key, "left_anti")
-            return self.append(table, new.coalesce(1) if size <= _SMALL_LOAD_ROWS else new)
+            for name, (low, high) in zip(numbers, ranges):
+                stored = stored.where(F.col(name).between(low, high))
+            related = narrow_to(stored, rows, key[0], size)
+            return self.append(table, rows.join(related, key, "left_anti"))
 
-    def _retired_ids(self) -> int:
-        note = self._folder(ALERTS, self.version(ALERTS)) / _LAST_ID_FILE
-        return int(note.read_text()) if note.exists() else 0
+    def _as_one_file(self, table: Table, written: SharedPath, spare: SharedPath) -> SharedPath:
+        if len(written.names("part-")) > 1:
+            rows = self.spark.read.schema(table.ddl).parquet(str(written))
+            rows.coalesce(1).write.parquet(str(written := spare))
+        return written / written.names("part-")[0]
 
     def _scans(self, table: Table) -> dict[str, DataFrame]:
         """The table's `base` rows and its `loads`, as far as it has any."""
@@ -155,8 +178,7 @@ class ParquetStore(Store):
         """Write the table's next version; return its folder and its number of rows."""
         staging, _, count = self._stage(table, rows)
         if table == ALERTS:
-            highest = self.alerts.agg(F.max("alert_id")).first()[0] or 0
-            (staging / _LAST_ID_FILE).write_text(str(max(highest, self._retired_ids())))
+            (staging / _LAST_ID_FILE).write_text(str(self.last_alert_id()))
         version = staging.publish_as(self._folder(table, self.version(table) + 1))
         log.info("rewrote %s with %d rows", table.name, count)
         return version, count

@@ -10,14 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.functions.columns import floor_div, record
 from txnwatch.operators.alert_quality import ALERT_IDENTITY, with_window_start
-from txnwatch.operators.relational import first_per_key
+from txnwatch.operators.relational import constant_rows, first_per_key
 from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import ALERTS, Table
 from txnwatch.sources.tables import Tables
 
 _ALERTS_PER_TASK = 200_000
+_ID_LIMIT = 2**63
 
 # `monotonically_increasing_id` numbers the rows of a task in its lower 33 bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
@@ -29,6 +31,9 @@ class Store(Tables):
     One application at a time may write to a given table.
     """
 
+    # Whether a stream must check every write, because it cannot list what other jobs have added.
+    needs_checked_writes = False
+
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark)
         self._numbering_alerts = threading.Lock()
@@ -65,35 +70,45 @@ class Store(Tables):
             rows = first_per_key(needed, table.key, first_by)
         return self._append_absent(table, table.conform(rows), micro_batch)
 
-    def insert_alerts(self, alerts: DataFrame) -> int:
+    def insert_alerts(self, alerts: DataFrame, check_stored: bool = True) -> int:
         """Add the alerts that say something new, each under an unused id; return how many.
 
-        Alerts with the same transaction, user, type and window must be equal in all columns.
+        Alerts with the same transaction, user, type and window must be equal in all columns. A
+        caller who knows that none is stored can spare the scan of the table with `check_stored`.
         """
-        with cached(alerts.select(*ALERT_IDENTITY, "detection_time", "details")) as raised:
-            count = raised.count()
+        with cached(alerts.select(*ALERT_IDENTITY, "detection_time", "details")) as new:
+            count = new.count()
             if count == 0:
                 return 0
             with self._numbering_alerts:
-                stored = self.alerts
-                related = with_window_start(narrow_to(stored, raised, "transaction_id", count))
-                known = related.select(*ALERT_IDENTITY).distinct()
-                new = lookup(raised, known, ALERT_IDENTITY, "left_anti")
-                last_id = stored.agg(F.greatest(F.max("alert_id"), F.lit(self._retired_ids())))
-                return self.append(ALERTS, _numbered_after(last_id.scalar(), new, count))
-
-    def _retired_ids(self) -> int:
-        """A bound on the ids of alerts that have left the table, which must not be used again."""
-        return 0
+                if check_stored:
+                    related = narrow_to(self.alerts, new, "transaction_id", count)
+                    known = with_window_start(related).select(*ALERT_IDENTITY).distinct()
+                    new = lookup(new, known, ALERT_IDENTITY, "left_anti")
+                return self.append(ALERTS, self._numbered(new, count))
 
+    def last_alert_id(self) -> int:
+        """The highest id that an alert has had, or 0 if that is more."""
+        return max(0, self.alerts.agg(F.max("alert_id")).first()[0] or 0)
 
-def _numbered_after(last_id: Column, alerts: DataFrame, at_most: int) -> DataFrame:
-    """The distinct alerts with ids above `last_id`.
+    def _numbered(self, alerts: DataFrame, at_most: int) -> DataFrame:
+        """The distinct alerts with unused ids, which are the highest while there is room.
 
-    Tasks take turns through the ids, so they need not know each other's row counts, and a task
-    that runs again cannot take another one's ids.
-    """
-    tasks = math.ceil(at_most / _ALERTS_PER_TASK)
-    turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    spread = alerts.repartition(tasks, *ALERT_IDENTITY).distinct()
-    return spread.withColumn("alert_id", last_id + 1 + turn * tasks + F.spark_partition_id())
+        Tasks take turns through the ids, so they need not know each other's row counts, and a task
+        that runs again cannot take another one's ids.
+        """
+        tasks = math.ceil(at_most / _ALERTS_PER_TASK)
+        first_id = self.last_alert_id() + 1
+        if first_id + at_most * tasks > _ID_LIMIT:
+            first_id = self._free_range(at_most * tasks)
+        turn = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+        spread = alerts.repartition(tasks, *ALERT_IDENTITY).distinct()
+        return spread.withColumn("alert_id", first_id + turn * tasks + F.spark_partition_id())
+
+    def _free_range(self, length: int) -> int:
+        """The start of the highest aligned range of that length which holds no stored id."""
+        used = self.alerts.select(floor_div("alert_id", length).alias("range")).distinct()
+        beyond = _ID_LIMIT // length - 1
+        below = used.select(F.try_subtract("range", F.lit(1))).toDF("range")
+        candidates = below.union(constant_rows(self.spark, [record(range=beyond)]))
+        return candidates.subtract(used).agg(F.max("range")).first()[0] * length

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from txnwatch import schemas
 from txnwatch.operators.activity import activity
@@ -23,6 +24,11 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips any a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "3650000d")
+
+
 class Tables(ABC):
     """Anything that holds the tables. Each read gives the table as it is at that moment."""
 
@@ -102,7 +108,7 @@ class TableFolder(Tables):
             raise FileNotFoundError(f"there is no table at {self.path(table)}")
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table.name}}}.parquet"
-        return self.spark.readStream.schema(table.ddl).parquet(pattern)
+        return file_stream(self.spark).schema(table.ddl).parquet(pattern)
 
     def read_spread(self, table: Table) -> DataFrame:
         return self._on_all_cores(self.read(table), table)

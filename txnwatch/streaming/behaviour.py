@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import AMOUNT, TOTAL, total_or_zero
-from txnwatch.functions.times import MINUTE, TIME, span_text
+from txnwatch.functions.times import MINUTE, TIME, micros, span_text
 from txnwatch.operators.rules import TRAVEL_TIME, HighValueRule, Windows
 from txnwatch.operators.skew import lookup, narrow_to
-from txnwatch.operators.snapshots import LEDGER_MARKS, ledger_as_of, ledger_mark
 from txnwatch.operators.travel import POSITION, last_positions, location_jumps
 from txnwatch.operators.users import repeat_offenders
 from txnwatch.runtime.session import concurrently
-from txnwatch.schemas import ACCEPTED, Table
+from txnwatch.schemas import ACCEPTED, LEDGER, Table
 from txnwatch.sources.parquet import ParquetStore
-from txnwatch.streaming.carried import CarriedTable, pinned
-from txnwatch.streaming.first_seen import first_seen
-from txnwatch.streaming.runner import Flow, StreamRun, inserting, read_clock
+from txnwatch.streaming.carried import CarriedChanges, pinned
+from txnwatch.streaming.first_seen import first_payments, on_first_payments, stored_keys
+from txnwatch.streaming.runner import Flow, StreamRun, Turn, inserting, read_clock
 
 LOCATION_JUMPS = Table(
     "location_jumps",
@@ -38,6 +37,7 @@ LOCATION_JUMPS = Table(
     key=("transaction_id",),
 )
 
+# Bursts and sessions have their start as a number too, by which Parquet can skip old files.
 BURSTS = Table(
     "payment_bursts",
     {
@@ -47,8 +47,9 @@ BURSTS = Table(
         "total_amount": TOTAL,
         "first_time": TIME,
         "last_time": TIME,
+        "start_micros": "bigint",
     },
-    key=("user_id", "window_start"),
+    key=("user_id", "start_micros"),
 )
 
 SESSIONS = Table(
@@ -61,8 +62,9 @@ SESSIONS = Table(
         "location_count": "bigint",
         "total_amount": TOTAL,
         "is_suspect": "boolean",
+        "start_micros": "bigint",
     },
-    key=("user_id", "session_start"),
+    key=("user_id", "start_micros"),
 )
 
 WATCH_QUEUE = Table(
@@ -84,6 +86,8 @@ _POSITIONS = Table(
     key=("user_id",),
 )
 
+_EARLIER_JUMPS = Table("earlier_jumps", {"transaction_id": "string"}, key=("transaction_id",))
+
 _WATCHLIST = Table("watchlist", {"user_id": "string", "flagged_count": "bigint"}, key=("user_id",))
 
 
@@ -95,21 +99,24 @@ def alert_location_jumps(
     Positions are a table rather than per-key stream state, which would hand all of a busy user's
     payments to one task.
     """
-    remembering, payments = first_seen(messages, store, "location_jumps", list(_POSITIONS.columns))
-    positions = CarriedTable(store.spark, run, _POSITIONS)
-
-    def check(located: DataFrame, number: int) -> dict[str, int]:
-        known = positions.load(before=number)
-        jumps = location_jumps(located, known, within)
-        raised, _ = concurrently(
+    flows, payments = first_payments(messages, run, list(_POSITIONS.columns))
+    positions = CarriedChanges(store.spark, run, _POSITIONS, last_positions)
+
+    def check(located: DataFrame, turn: Turn) -> dict[str, int]:
+        present = narrow_to(positions.load(turn.number), located, "user_id", located.count())
+        jumps = location_jumps(located, last_positions(present), within)
+        new = jumps.join(earlier, "transaction_id", "left_anti")
+        written, _ = concurrently(
             store.spark,
-            lambda: store.insert(LOCATION_JUMPS, jumps, micro_batch=True),
-            lambda: positions.save(number, last_positions(located.unionByName(known))),
+            lambda: turn.write(store, LOCATION_JUMPS, new),
+            lambda: positions.save(turn.number, located),
         )
-        return {LOCATION_JUMPS.name: raised}
+        return written
 
     store.create(LOCATION_JUMPS)
-    return run.execute(remembering, Flow("jumps", payments.where(F.isnotnull("location")), check))
+    # Empty unless the messages were read before, under another checkpoint.
+    earlier = pinned(store.read(LOCATION_JUMPS), run, _EARLIER_JUMPS)
+    return run.execute(*flows, Flow("jumps", payments.where(F.isnotnull("location")), check))
 
 
 def alert_bursts(
@@ -121,7 +128,7 @@ def alert_bursts(
 ) -> Counter[str]:
     """When a window closes, store each user who made at least `min_payments` payments in it."""
     needed = ("user_id", "event_time", "amount")
-    remembering, payments = first_seen(messages, store, "bursts", needed)
+    flows, payments = first_payments(messages, run, needed)
     bursts = (
         run.with_clock(payments, "event_time")
         .groupBy(windows.over("clock"), "user_id")
@@ -133,8 +140,9 @@ def alert_bursts(
         )
         .where(F.col("tx_count") >= min_payments)
         .withColumn("window_start", read_clock("window.start"))
+        .withColumn("start_micros", micros("window_start"))
     )
-    return run.execute(remembering, inserting(bursts, store, BURSTS))
+    return run.execute(*flows, inserting(bursts, store, BURSTS))
 
 
 def track_sessions(
@@ -149,7 +157,7 @@ def track_sessions(
     A session is suspect if it spans locations or holds a high-value payment.
     """
     needed = ("user_id", "event_time", "location", "amount", "wire_amount")
-    remembering, payments = first_seen(messages, store, "sessions", needed)
+    flows, payments = first_payments(messages, run, needed)
     sessions = (
         run.with_clock(payments, "event_time")
         .groupBy(F.session_window("clock", span_text(gap)), "user_id")
@@ -162,8 +170,9 @@ def track_sessions(
             F.count_if(rule.exceeded_by("wire_amount")).alias("high_value_count"),
         )
         .withColumn("is_suspect", (F.col("location_count") > 1) | (F.col("high_value_count") > 0))
+        .withColumn("start_micros", micros("session_start"))
     )
-    return run.execute(remembering, inserting(sessions, store, SESSIONS))
+    return run.execute(*flows, inserting(sessions, store, SESSIONS))
 
 
 def route_watched_payments(
@@ -174,20 +183,15 @@ def route_watched_payments(
     The watchlist is drawn up when the stream first starts and then stays with its checkpoint. It
     has no size limit, so it is joined like any table.
     """
-    needed = ("user_id", "event_time", "amount", "location")
-    remembering, payments = first_seen(messages, store, "watchlist", needed)
     offenders = repeat_offenders(store.activity(), min_flagged)
     watched = pinned(offenders.withColumnRenamed("fraud_count", "flagged_count"), run, _WATCHLIST)
-    mark = pinned(ledger_mark(store.ledger, "watchlist"), run, LEDGER_MARKS)
-    history = ledger_as_of(store.ledger, mark)
 
-    def route(delivery: DataFrame, _number: int) -> dict[str, int]:
-        size = delivery.count()
-        present = narrow_to(watched, delivery, "user_id", size)
-        stored = narrow_to(history, delivery, "transaction_id", size)
-        routed = lookup(delivery, present, ["user_id"], "inner")
-        new = routed.join(stored, "transaction_id", "left_anti")
-        return {WATCH_QUEUE.name: store.insert(WATCH_QUEUE, new, micro_batch=True)}
+    def route(new: DataFrame, turn: Turn) -> dict[str, int]:
+        present = narrow_to(watched, new, "user_id", new.count())
+        return turn.write(store, WATCH_QUEUE, lookup(new, present, ["user_id"], "inner"))
 
     store.create(WATCH_QUEUE)
-    return run.execute(remembering, Flow("routing", payments, route))
+    # The detector goes on filling the ledger from the same messages, which stay new to this job.
+    taken = [stored_keys(store, LEDGER, run, once=True), stored_keys(store, WATCH_QUEUE, run)]
+    needed = ("user_id", "event_time", "amount", "location")
+    return run.execute(*on_first_payments(messages, run, needed, route, taken))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.runtime.files import OwnFolder, SharedPath
@@ -9,6 +11,8 @@ from txnwatch.schemas import Table
 from txnwatch.sources.tables import empty_table
 from txnwatch.streaming.runner import StreamRun
 
+_CHANGES_PER_FOLD = 32
+
 
 class CarriedTable:
     """A table that each delivery derives from the one before, kept beside the checkpoint.
@@ -44,6 +48,42 @@ class CarriedTable:
             self._own.pop(0).remove()
 
 
+class CarriedChanges:
+    """A table too large to rewrite with every delivery, so a delivery writes only its changes.
+
+    `merge` reduces the rows of a key to the one that holds. Now and then it folds the changes into
+    the table, which bounds the files that a delivery reads.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        run: StreamRun,
+        table: Table,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._spark, self._table, self._merge = spark, table, merge
+        self._folded = CarriedTable(spark, run, table)
+        self._folder = SharedPath(spark, run.checkpoint) / f"{table.name}_changes"
+
+    def load(self, before: int) -> DataFrame:
+        """The rows of all deliveries before that one, not yet merged."""
+        unfolded = range(before - before % _CHANGES_PER_FOLD, before)
+        folders = [str(self._folder / str(number)) for number in unfolded]
+        changes = self._spark.read.schema(self._table.ddl).parquet(*folders)
+        return self._folded.load(before).union(changes)
+
+    def save(self, number: int, changes: DataFrame) -> None:
+        """Keep that delivery's changes, unless an earlier attempt did. Every delivery must."""
+        changes, target = self._table.conform(changes), self._folder / str(number)
+        if (number + 1) % _CHANGES_PER_FOLD == 0:
+            self._folded.save(number, self._merge(self.load(number).union(changes)))
+        elif not target.exists():
+            pending = self._folder.new_child("pending")
+            self._merge(changes).write.parquet(str(pending))
+            pending.publish_as(target)
+
+
 def pinned(rows: DataFrame, run: StreamRun, table: Table) -> DataFrame:
     """The rows as they were when the job first started. A restart finds the same ones."""
     carried = CarriedTable(rows.sparkSession, run, table)

@@ -1,7 +1,8 @@
 """The alert stream held against the transaction stream, where either side may come first.
 
-Each side has its own watermark, so the slower one decides, and Spark drops a waiting row as soon
-as no partner can come any more.
+A row waits until the other stream has passed the last time at which a partner could come. A
+stream that is quiet, rather than slow, must not hold the other up for ever. So each stream is
+taken to lag by at most `max_lag` of event time behind the other.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import AMOUNT
-from txnwatch.functions.times import MINUTE, seconds_between, span_text
+from txnwatch.functions.times import HOUR, MINUTE, from_micros, micros, span_micros, span_text
 from txnwatch.operators.relational import union_all
-from txnwatch.operators.skew import busy_keys, mark_busy
-from txnwatch.schemas import ALERTS, VALIDATED, Table
+from txnwatch.operators.skew import narrow_to
+from txnwatch.schemas import VALIDATED, Table
 from txnwatch.sources.store import Store
-from txnwatch.streaming.carried import pinned
-from txnwatch.streaming.runner import StreamRun, inserting
+from txnwatch.streaming.first_seen import first_seen, stored_keys
+from txnwatch.streaming.relay import Relay
+from txnwatch.streaming.runner import Flow, StreamRun, Turn
 
 MATCHED_ALERTS = Table(
     "matched_alerts",
@@ -35,8 +37,13 @@ MATCHED_ALERTS = Table(
     key=("alert_id",),
 )
 
-_BUSY_IDS = Table("busy_ids", {"key_hash": "bigint"}, key=("key_hash",))
-_SALTS = 256
+# `paid_at` is in microseconds, because Parquet skips files by whole numbers but not by these times.
+_PARTNER = {
+    "transaction_id": "string",
+    "paid_at": "bigint",
+    "merchant_category": "string",
+    "amount": AMOUNT,
+}
 
 
 def match_alerts(
@@ -46,48 +53,54 @@ def match_alerts(
     run: StreamRun,
     early: timedelta = 10 * MINUTE,
     late: timedelta = 60 * MINUTE,
+    max_lag: timedelta = HOUR,
 ) -> Counter[str]:
     """Store each alert once: with its transaction, or unmatched when none can come any more.
 
-    An alert matches if it was raised from `early` before to `late` after the payment.
+    An alert matches if it was raised from `early` before to `late` after the payment. It is looked
+    up when it arrives, however late, and once more when its wait ends. It waits under its own id,
+    so the alerts of one transaction spread over all partitions, which a stream join could not do.
     """
+    paid = Relay(store.spark, run, "payments", **_PARTNER)
     alerts = alerts.select("alert_id", "transaction_id", "fraud_type", "detection_time")
-    paid = transactions.select("transaction_id", "event_time", "merchant_category", "amount")
-    can_match = F.isnotnull("transaction_id") & F.isnotnull("detection_time")
-    store.create(ALERTS)
-    busy_ids = pinned(busy_keys(store.alerts, "transaction_id"), run, _BUSY_IDS)
-    waiting, partners = _salted(alerts.where(can_match), paid, busy_ids)
-    match = [
-        F.col("transaction_id") == F.col("partner_id"),
-        F.col("salt") == F.col("partner_salt"),
-        F.col("clock") >= F.col("partner_clock") - F.lit(early),
-        F.col("clock") <= F.col("partner_clock") + F.lit(late),
+    raised_at = micros("detection_time")
+    lagged = alerts.withColumn("event_time", from_micros(raised_at - span_micros(max_lag)))
+    clocked = run.with_clock(lagged.dropna(subset="event_time"), "event_time", transactions)
+    expired = clocked.groupBy(*alerts.columns, F.session_window("clock", span_text(max_lag + early)))
+    events = [
+        transactions.withColumn("paid_at", micros("event_time")).select(*_PARTNER),
+        alerts.withColumn("has_waited", F.lit(False)),
+        expired.count().select(*alerts.columns, F.lit(True).alias("has_waited")),
     ]
-    joined = run.with_clock(waiting, "detection_time").join(
-        run.with_clock(partners, "event_time", "partner_clock"), match, "left"
-    )
-    outcomes = union_all([joined, alerts.where(~can_match)]).withColumns(
-        {
-            "is_matched": F.isnotnull("event_time"),
-            "latency_seconds": seconds_between("event_time", "detection_time"),
-        }
-    )
-    return run.execute(inserting(outcomes, store, MATCHED_ALERTS))
-
 
-def _salted(alerts: DataFrame, paid: DataFrame, busy_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread the alerts of ids that the store has very many of, and copy their payment to match.
-
-    A stream join has no adaptive execution that would split such a key.
-    """
-    salts = F.when(F.col("is_busy"), _SALTS).otherwise(1).cast("bigint")
-    waiting = mark_busy(alerts, "transaction_id", busy_ids).select(
-        *alerts.columns, F.pmod(F.xxhash64("alert_id"), salts).alias("salt")
-    )
-    partners = mark_busy(paid, "transaction_id", busy_ids).select(
-        *paid.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("partner_salt")
-    )
-    return waiting, partners.withColumnRenamed("transaction_id", "partner_id")
+    def match(delivery: DataFrame, turn: Turn) -> dict[str, int]:
+        paid.send(delivery.where(F.isnotnull("paid_at")), turn)
+        cannot_wait = F.coalesce(raised_at + span_micros(early) <= turn.watermark, F.lit(True))
+        asking = (
+            delivery.where(F.isnotnull("has_waited"))
+            .groupBy(*alerts.columns)
+            .agg(F.bool_or(F.col("has_waited") | cannot_wait).alias("is_due"))
+        )
+        size, first, last = asking.agg(F.count("*"), F.min(raised_at), F.max(raised_at)).first()
+        if not size:
+            return {}
+        reach = (first or 0) - span_micros(late), (last or 0) + span_micros(early)
+        recent = paid.read().where(F.col("paid_at").between(*reach))
+        partners = narrow_to(recent, asking, "transaction_id", size).distinct()
+        latency = raised_at - F.col("paid_at")
+        fits = [
+            F.col("transaction_id") == F.col("partner_id"),
+            latency.between(-span_micros(early), span_micros(late)),
+        ]
+        outcomes = (
+            asking.join(partners.withColumnRenamed("transaction_id", "partner_id"), fits, "left")
+            .withColumns({"is_matched": F.isnotnull("paid_at"), "latency_seconds": latency / 1e6})
+            .where("is_matched OR is_due")
+        )
+        return {MATCHED_ALERTS.name: store.insert(MATCHED_ALERTS, outcomes, micro_batch=True)}
+
+    store.create(MATCHED_ALERTS)
+    return run.execute(Flow("matching", union_all(events), match).unless_empty())
 
 
 def validate_continuously(
@@ -96,20 +109,36 @@ def validate_continuously(
     store: Store,
     run: StreamRun,
     hold: timedelta = 15 * MINUTE,
+    max_lag: timedelta = HOUR,
 ) -> Counter[str]:
     """Validate each transaction once no alert within `hold` of it can come any more.
 
     A transaction shares a session window with an alert exactly if one lies within `hold` of it.
     Unlike a join, sessions merge before the shuffle, so an id with very many alerts stays one row.
+    A transaction that arrives after its own wait has ended is left to the periodic validation.
     """
-    paid = run.with_clock(transactions, "event_time")
     raised = alerts.select("transaction_id", "detection_time").dropna()
+    lagged = from_micros(micros("event_time") - span_micros(max_lag))
+    sides = [
+        run.with_clock(transactions, "event_time"),
+        run.with_clock(raised, "detection_time", transactions.withColumn("detection_time", lagged)),
+    ]
     values = F.struct(*(name for name in VALIDATED.columns if name != "transaction_id"))
-    released = (
-        union_all([paid, run.with_clock(raised, "detection_time")])
+    unblocked = (
+        union_all(sides)
         .groupBy("transaction_id", F.session_window("clock", span_text(hold)))
         .agg(F.count("detection_time").alias("alerts"), F.first(values).alias("row"))
         .where(F.col("alerts") == 0)
         .select("transaction_id", "row.*")
     )
-    return run.execute(inserting(released, store, VALIDATED))
+
+    def validate(new: DataFrame, turn: Turn) -> dict[str, int]:
+        return turn.write(store, VALIDATED, new)
+
+    store.create(VALIDATED)
+    released = Relay(store.spark, run, "released", **VALIDATED.columns)
+    taken = stored_keys(store, VALIDATED, run)
+    return run.execute(
+        Flow("holding", unblocked, released.send),
+        first_seen(released.stream(), VALIDATED.key, ["event_time"], validate, [taken]),
+    )

@@ -12,12 +12,11 @@ from txnwatch.functions.times import HOUR, TIME, floor_time
 from txnwatch.operators.messages import valid_payments
 from txnwatch.operators.rules import HighValueRule
 from txnwatch.operators.sketches import heavy_users, merge_frequent_users
-from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import Table
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.streaming.carried import CarriedTable
-from txnwatch.streaming.first_seen import first_seen
-from txnwatch.streaming.runner import Flow, StreamRun
+from txnwatch.streaming.first_seen import first_payments
+from txnwatch.streaming.runner import Flow, StreamRun, Turn
 
 HOURLY_TOTALS = Table(
     "hourly_category_totals",
@@ -39,7 +38,7 @@ def monitor_categories(
 ) -> Counter[str]:
     """Keep `HOURLY_TOTALS` current. A late transaction corrects its own hour, however old."""
     needed = ("event_time", "merchant_category", "amount", "wire_amount")
-    remembering, payments = first_seen(messages, store, "category_monitor", needed)
+    flows, payments = first_payments(messages, run, needed)
     totals = payments.groupBy(
         floor_time("event_time", HOUR).alias("hour_start"), "merchant_category"
     ).agg(
@@ -48,14 +47,12 @@ def monitor_categories(
         F.count_if(rule.exceeded_by("wire_amount")).alias("high_value_count"),
     )
 
-    def upsert(changed: DataFrame, _number: int) -> dict[str, int]:
-        with cached(changed):
-            if count := changed.count():
-                store.upsert(HOURLY_TOTALS, changed)
-        return {HOURLY_TOTALS.name: count}
+    def upsert(changed: DataFrame, _turn: Turn) -> dict[str, int]:
+        store.upsert(HOURLY_TOTALS, changed)
+        return {HOURLY_TOTALS.name: changed.count()}
 
     store.create(HOURLY_TOTALS)
-    return run.execute(remembering, Flow("totals", totals, upsert, output_mode="update"))
+    return run.execute(*flows, Flow("totals", totals, upsert, output_mode="update").unless_empty())
 
 
 def monitor_heavy_users(
@@ -70,10 +67,9 @@ def monitor_heavy_users(
         raise ValueError("the summary is too small to find every user with that share")
     summary = CarriedTable(messages.sparkSession, run, _USER_COUNTS)
 
-    def merge(payments: DataFrame, number: int) -> dict[str, int]:
-        so_far = summary.load(before=number)
-        summary.save(number, merge_frequent_users(so_far, payments, summary_size))
-        return {}
+    def merge(payments: DataFrame, turn: Turn) -> None:
+        so_far = summary.load(before=turn.number)
+        summary.save(turn.number, merge_frequent_users(so_far, payments, summary_size))
 
     run.execute(Flow("heavy_users", valid_payments(messages).select("user_id"), merge))
     return heavy_users(summary.load(), summary_size, share)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from txnwatch.functions.times import date_of
 from txnwatch.runtime.files import SharedPath
 from txnwatch.schemas import MESSAGES
+from txnwatch.sources.tables import file_stream
 
 
 def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Callable[[], None]]]:
@@ -23,6 +24,6 @@ def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Call
     released = (SharedPath(spark, folder) / "released").make_folder()
     dated = messages.withColumn("day", date_of("received_at"))
     dated.write.partitionBy("day").parquet(str(waiting))
-    stream = spark.readStream.schema(MESSAGES.ddl).parquet(str(released), recursiveFileLookup=True)
+    stream = file_stream(spark).schema(MESSAGES.ddl).parquet(str(released), recursiveFileLookup=True)
     days = waiting.names("day=")
     return stream, [partial((waiting / day).move_to, released / day) for day in days]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
-import math
 import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 
@@ -19,11 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch.functions.columns import ColumnOrName
 from txnwatch.functions.times import DAY, MINUTE, from_micros, micros, span_micros, span_text
+from txnwatch.operators.relational import union_all
 from txnwatch.runtime.files import SharedPath
 from txnwatch.runtime.session import settings, stream_defaults
 from txnwatch.runtime.workspace import cached
 from txnwatch.schemas import Table
 from txnwatch.sources.store import Store
+from txnwatch.sources.tables import file_stream
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,6 @@ _END_OF_TIME = span_micros(3 * _FOREVER)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
-# A delivery of up to this many rows is small, and is shuffled into tasks of about that many.
-_SMALL_DELIVERY_ROWS = 200_000
-_SMALL_TASK_ROWS = 12_500
-
 # A query copies its session's settings when it starts, so starts take turns at changing them.
 _STARTING = threading.Lock()
 
@@ -61,45 +59,62 @@ class Until(Enum):
 
 
 @dataclass(frozen=True)
-class Flow:
-    """One streaming query.
+class Turn:
+    """What a sink is told about a delivery.
 
-    `sink` takes a delivery and its number, and returns the rows it wrote per table. After a
-    failure the same delivery comes again under the same number.
+    number: counts a flow's deliveries. After a failure the last one comes again, with its number.
+    is_repeat: whether an earlier run may have written some of it.
+    watermark: in microseconds. A window that ends by then takes no more rows.
     """
 
+    number: int
+    is_repeat: bool
+    watermark: int
+
+    def must_check(self, store: Store) -> bool:
+        """Whether rows that are new to the stream could be in the store all the same."""
+        return self.is_repeat or store.needs_checked_writes
+
+    def write(self, store: Store, table: Table, rows: DataFrame) -> dict[str, int]:
+        """Add rows that are new to the stream, reading the table only if that is needed."""
+        add = store.insert if self.must_check(store) else store.append
+        return {table.name: add(table, table.admit(rows))}
+
+
+# Takes a delivery, and may return the number of rows that it wrote to each table.
+Sink = Callable[[DataFrame, Turn], Mapping[str, int] | None]
+
+
+@dataclass(frozen=True)
+class Flow:
+    """One streaming query."""
+
     name: str
     stream: DataFrame
-    sink: Callable[[DataFrame, int], Mapping[str, int]]
+    sink: Sink
     output_mode: str = "append"
 
+    def unless_empty(self) -> Flow:
+        """The flow whose sink gets only deliveries with rows, and can read them more than once."""
 
-def inserting(
-    stream: DataFrame, store: Store, table: Table, first_by: Sequence[str] | None = None
-) -> Flow:
-    """The flow that inserts a stream into a table (see `Store.insert`)."""
+        def pass_on(delivery: DataFrame, turn: Turn) -> Mapping[str, int] | None:
+            with cached(delivery):
+                return self.sink(delivery, turn) if delivery.count() else None
 
-    def insert(delivery: DataFrame, _number: int) -> dict[str, int]:
-        return {table.name: store.insert(table, delivery, first_by, micro_batch=True)}
+        return replace(self, sink=pass_on)
 
-    store.create(table)
-    needed = dict.fromkeys([*table.columns, *(first_by or ())])
-    return Flow(table.name, stream.select(*needed), insert)
 
+def inserting(stream: DataFrame, store: Store, table: Table) -> Flow:
+    """The flow that inserts a stream into a table whose key has a number that rises with time.
 
-@contextmanager
-def counted(delivery: DataFrame) -> Iterator[int]:
-    """Cache a delivery for a sink that shuffles nothing larger, and give its number of rows.
-
-    A small delivery spends its time on planning and scheduling. Within the block it is shuffled
-    into few tasks and not planned anew after each stage, which also leaves fewer files.
+    Only the stored rows in the delivery's range of that number are read.
     """
-    with cached(delivery):
-        size = delivery.count()
-        tasks = max(1, math.ceil(size / _SMALL_TASK_ROWS))
-        quick = {_ADAPTIVE: "false", "spark.sql.shuffle.partitions": str(tasks)}
-        with settings(delivery.sparkSession, quick if size <= _SMALL_DELIVERY_ROWS else {}):
-            yield size
+
+    def insert(delivery: DataFrame, _turn: Turn) -> dict[str, int]:
+        return {table.name: store.insert(table, delivery, micro_batch=True)}
+
+    store.create(table)
+    return Flow(table.name, stream.select(*table.columns), insert)
 
 
 def read_clock(clock: ColumnOrName) -> Column:
@@ -129,12 +144,23 @@ class StreamRun:
         """A run over input that is complete: no row is late, and every window closes."""
         return cls(checkpoint, Until.END_OF_INPUT, wait=None)
 
-    def with_clock(self, stream: DataFrame, time: str, name: str = "clock") -> DataFrame:
-        """Add a watermarked copy of a time column, for windows and joins. See `read_clock`.
+    @property
+    def ends_input(self) -> bool:
+        """Whether this run closes every window."""
+        return self.until is Until.END_OF_INPUT
+
+    def with_clock(self, stream: DataFrame, time: str, ticks: DataFrame | None = None) -> DataFrame:
+        """Add `clock`, a watermarked copy of a time column, for windows. See `read_clock`.
 
         Spark moves a watermark only when it sees a later row. The end of the input is therefore
-        announced by a mark from a second source, which is dropped once it has been seen.
+        announced by a mark from a second source, which is dropped once it has been seen. The same
+        column of the stream `ticks` moves the watermark in the same way.
         """
+        end = f"timestamp_micros({_END_OF_TIME})"
+        if ticks is not None:
+            both = union_all([stream, ticks.select(time, F.lit(True).alias("_tick"))])
+            # Only a condition that names the clock is not pushed below the watermark.
+            return self.with_clock(both, time).where(f"_tick IS NULL OR clock > {end}").drop("_tick")
         spark = stream.sparkSession
         marks = self._end_marks(spark).make_folder()
         reading = micros(time) + _CLOCK_LEAD
@@ -142,14 +168,12 @@ class StreamRun:
             # Every further row would be late, and must not vanish without a word.
             refusal = F.raise_error(f"the input of {self.checkpoint} has ended; use a new one")
             reading = F.when(reading.isNotNull(), refusal).otherwise(reading)
-        clocked = stream.withColumn(name, reading)
-        # A mark fills every column that can hold it, as a join would filter out null keys early.
-        filled = (f"try_cast(value AS {kind}) AS {column}" for column, kind in clocked.dtypes)
+        ends = file_stream(spark).text(str(marks)).selectExpr("bigint(value) AS clock")
         return (
-            clocked.union(spark.readStream.text(str(marks)).selectExpr(*filled))
-            .withColumn(name, F.timestamp_micros(name))
-            .withWatermark(name, span_text(_FOREVER if self.wait is None else self.wait))
-            .where(f"{name} < timestamp_micros({_END_OF_TIME})")
+            union_all([stream.withColumn("clock", reading), ends])
+            .withColumn("clock", F.timestamp_micros("clock"))
+            .withWatermark("clock", span_text(_FOREVER if self.wait is None else self.wait))
+            .where(f"clock < {end}")
         )
 
     def execute(self, *flows: Flow) -> Counter[str]:
@@ -181,12 +205,18 @@ class StreamRun:
     def _start(self, flow: Flow, written: Counter[str]) -> StreamingQuery:
         spark = flow.stream.sparkSession
         adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+        # Before a delivery starts, Spark logs it here, with its watermark on the second line.
+        offsets = SharedPath(spark, self.checkpoint) / f"{flow.name}/offsets"
+        begun_before = offsets.names()
 
         def deliver(delivery: DataFrame, number: int) -> None:
+            logged = json.loads((offsets / str(number)).read_text().splitlines()[1])
+            watermark = logged["batchWatermarkMs"] * 1000 - _CLOCK_LEAD
+            turn = Turn(number, str(number) in begun_before, watermark)
             # Spark turns adaptive execution off for a stateful query. The sink's joins are plain
             # batch work and need it to split hot keys.
             with settings(delivery.sparkSession, adaptive):
-                counts = flow.sink(delivery, number)
+                counts = flow.sink(delivery, turn) or {}
             written.update(counts)
             log.info("%s, delivery %d wrote %s", flow.name, number, counts)
 
@@ -203,7 +233,7 @@ class StreamRun:
         # With one stateful operator per query, a row can be judged by the current watermark. By
         # default Spark uses the previous one, and what is late would depend on idle batches.
         chosen["spark.sql.streaming.statefulOperator.allowMultiple"] = "false"
-        if self.feed or self.until is Until.END_OF_INPUT:
+        if self.feed or self.ends_input:
             # The next delivery follows at once and closes the same windows as an idle batch.
             chosen["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         return chosen
@@ -217,7 +247,7 @@ class StreamRun:
         for release in self.feed:
             release()
             settle()
-        if self.until is Until.END_OF_INPUT:
+        if self.ends_input:
             # The first mark moves the watermark, and the batch of the second emits what it closed.
             marks = self._end_marks(spark)
             for mark in (marks / "mark-1", marks / "mark-2"):

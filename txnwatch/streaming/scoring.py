@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from txnwatch.models.scorer import Scorer
 from txnwatch.models.traits import payment_traits, with_traits
-from txnwatch.operators.messages import valid_payments
-from txnwatch.schemas import ARRIVAL, Table
+from txnwatch.schemas import LEDGER, Table
 from txnwatch.sources.store import Store
-from txnwatch.streaming.runner import StreamRun, inserting
+from txnwatch.streaming.first_seen import on_first_payments, stored_keys
+from txnwatch.streaming.runner import StreamRun, Turn
 
 SCORES = Table(
     "payment_scores",
@@ -29,5 +29,10 @@ def score_messages(
     run that resumes with the same path scores alike.
     """
     scorer = Scorer.load(store.spark, model_path)
-    scored = scorer.score(with_traits(valid_payments(messages), payment_traits()))
-    return run.execute(inserting(scored, store, SCORES, first_by=ARRIVAL))
+
+    def score(new: DataFrame, turn: Turn) -> dict[str, int]:
+        return turn.write(store, SCORES, scorer.score(with_traits(new, payment_traits())))
+
+    store.create(SCORES)
+    taken = [stored_keys(store, SCORES, run)]
+    return run.execute(*on_first_payments(messages, run, LEDGER.columns, score, taken))
