@@ -45,6 +45,10 @@ def test_published_history_runs_end_to_end_and_a_rerun_adds_nothing(run, store,
         "reconciliation_statement.txt",
         "fraud_by_merchant.csv",
         "fraud_analysis_report.json",
+        "fraud_analysis_report.txt",
+        "fraud_summary.csv",
+        "fraud_type_share.csv",
+        "fraud_timeseries.csv",
         "analytical_report",
     }
     assert run(f"detect {source} --checkpoint @new --until end-of-input") == "{}"

@@ -8,18 +8,29 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import frame, messages, payload, read_rows, transaction
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.builders import alert, at, frame, messages, payload, read_rows, transaction
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, rows_read
 from tests.failures import CRASH, CrashingStore
 from tests.parallel import run_cases
+from txnwatch.functions.hashing import hmac_key, hmac_sha256
 from txnwatch.jobs import daily_totals, privacy, repair, retention
+from txnwatch.jobs.messages import sort_messages
 from txnwatch.jobs.setup import create_tables
 from txnwatch.jobs.validation import run_validation
 from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.rules import HighValueRule
 from txnwatch.plans.catalog import sql_statements
-from txnwatch.schemas import ALERTS, BOOKS, ERASURE_REQUESTS, LEDGER, MESSAGES, VALIDATED
+from txnwatch.schemas import (
+    ALERTS,
+    BOOKS,
+    ERASURE_REQUESTS,
+    LEDGER,
+    MESSAGES,
+    QUARANTINE,
+    VALIDATED,
+)
 from txnwatch.sources.parquet import ParquetStore
 
 SQL = sql_statements()
@@ -141,11 +152,53 @@ def test_archived_alert_ids_are_not_given_out_again(spark, store, tmp_path):
 
 
 def test_daily_totals_count_what_the_detector_stored_first(spark, store):
-    store.create(LEDGER)
+    future_dated = {**transaction("old"), "processing_time": at("2999-01-01")}
+    store.insert(LEDGER, frame(spark, LEDGER, [future_dated]))
     daily_totals.start_daily_totals(store)
-    store.insert(LEDGER, frame(spark, LEDGER, [transaction("new")]))
-    daily_totals.merge_messages(store, frame(spark, MESSAGES, messages([payload("new")])))
-    assert rows_of(daily_totals.daily_totals(store), "tx_count", "change_type") == [(1, "insert")]
+    undated = {**transaction("b"), "processing_time": None}
+    store.insert(LEDGER, frame(spark, LEDGER, [transaction("a"), undated]))
+    sent = messages([payload(name) for name in ("old", "a", "b")])
+    daily_totals.merge_messages(store, frame(spark, MESSAGES, sent))
+    assert rows_of(daily_totals.daily_totals(store), "tx_count", "added_count") == [(3, 2)]
+
+
+def test_validation_reads_the_ledger_once_and_reports_these_figures(spark, store, tmp_path):
+    done = [transaction(str(number)) for number in range(2000)]
+    fresh = [transaction("new", category="Food"), transaction("bad", amount=6000)]
+    store.append(LEDGER, frame(spark, LEDGER, done + fresh))
+    store.append(VALIDATED, frame(spark, VALIDATED, done))
+    store.append(ALERTS, frame(spark, ALERTS, [alert(1, "bad"), alert(2, "bad")]))
+    with rows_read(spark) as counts:
+        assert run_validation(store, str(tmp_path)).inserted == 1
+    assert 2 * len(done) < sum(counts) < 2 * len(done) + 100
+
+    def lines(name):
+        return sorted((tmp_path / f"{name}.csv").read_text().splitlines()[1:])
+
+    assert lines("fraud_by_category") == ["Gas,1,12000.00"]
+    assert lines("passed_by_category") == [",true,20010.00", "Food,false,10.00", "Gas,false,20000.00"]
+    assert lines("reconciliation") == [
+        "alert,26010.00,12000.00,20010.00,-6000.00,false",
+        "transaction,26010.00,6000.00,20010.00,0.00,true",
+    ]
+
+
+def test_erasure_reaches_quarantine_and_names_what_is_left(spark, store):
+    create_tables(store)
+    store.append(LEDGER, frame(spark, LEDGER, [transaction("a", "ann"), transaction("b", "bob")]))
+    # These messages are cut off on purpose.
+    broken = messages([payload("c", "ann")[:-9], payload("d", "bob")[:-9], None])
+    sort_messages(frame(spark, MESSAGES, broken), store)
+    privacy.erase_users(store, spark.createDataFrame([("ann",)], ["user_id"]))
+    assert sorted(rows_of(store.read(QUARANTINE), "message_id")) == [(1,), (2,)]
+    left = [Path(folder).parent.name for folder in privacy.leftover_folders(store)]
+    assert left == [LEDGER.name, QUARANTINE.name]
+
+
+def test_masking_key_does_not_show_in_the_plan(spark):
+    # The secret is made up for the test. Zero bytes leave the pad itself as the padded key.
+    tokens = spark.range(1).select(hmac_sha256(F.lit("text"), hmac_key(spark, bytes(8))))
+    assert "36363636" not in tokens._jdf.queryExecution().toString()
 
 
 # Both secrets are made up for the test. The second is longer than a hash block.

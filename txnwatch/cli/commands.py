@@ -239,9 +239,12 @@ def _compact(spark: SparkSession, args: Namespace) -> object:
     required("--requests", f"a folder with {ERASURE_REQUESTS.name}.parquet"),
 )
 def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Remove the users who asked to be forgotten."""
+    """Remove the users who asked to be forgotten. Fails while old versions still hold them."""
     requests = TableFolder(spark, args.requests).read(ERASURE_REQUESTS)
-    privacy.erase_users(ParquetStore(spark, args.store), requests).show(truncate=False)
+    store = ParquetStore(spark, args.store)
+    privacy.erase_users(store, requests).show(truncate=False)
+    if leftovers := privacy.leftover_folders(store):
+        raise RuntimeError(f"the erasure is incomplete until you delete {', '.join(leftovers)}")
 
 
 @_command(

@@ -8,7 +8,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import ColumnOrName, as_column
@@ -39,30 +39,23 @@ class Draws:
         steps = 2**53
         return self.between(purpose, 0, steps - 1) < round(probability * steps)
 
-    def element(self, purpose: str, choices: Column) -> Column:
-        """An element drawn evenly from an array; null if it is empty."""
-        index = F.pmod(self.lot(purpose), F.greatest(F.size(choices), F.lit(1)))
-        return F.get(choices, index.cast("int"))
-
-    def other_element(self, purpose: str, choices: Column, own: Column) -> Column:
-        """An element other than `own`, drawn evenly from at least two distinct choices."""
-        last = F.size(choices) - 1
-        drawn = F.get(choices, F.pmod(self.lot(purpose), F.greatest(last, F.lit(1))).cast("int"))
-        return F.when(drawn == own, F.get(choices, last)).otherwise(drawn)
-
     def new_id(self) -> Column:
         """An id in the form of a UUID: 128 bits of the SHA-256 of seed and key."""
         digest = F.sha2(F.concat(F.lit(f"{self.seed}/"), self.key), 256)
         return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
-def hmac_sha256(text: ColumnOrName, secret: bytes) -> Column:
-    """The HMAC-SHA256 of the text in hexadecimal; null for null."""
+def hmac_key(spark: SparkSession, secret: bytes) -> Column:
+    """The two padded keys of an HMAC. They travel as data, as a plan shows its literals."""
     if len(secret) > _BLOCK_BYTES:
         secret = hashlib.sha256(secret).digest()
     block = secret.ljust(_BLOCK_BYTES, b"\0")
+    padded = [bytes(byte ^ pad for byte in block) for pad in (_INNER_PAD, _OUTER_PAD)]
+    row = spark.sparkContext.parallelize([(padded,)], 1)
+    return spark.createDataFrame(row, "key array<binary>").scalar()
 
-    def digest(pad: int, message: Column) -> Column:
-        return F.sha2(F.concat(F.lit(bytes(byte ^ pad for byte in block)), message), 256)
 
-    return digest(_OUTER_PAD, F.unhex(digest(_INNER_PAD, as_column(text).cast("binary"))))
+def hmac_sha256(text: ColumnOrName, key: Column) -> Column:
+    """The HMAC-SHA256 of the text under an `hmac_key`, in hexadecimal; null for null."""
+    inner = F.sha2(F.concat(key[0], as_column(text).cast("binary")), 256)
+    return F.sha2(F.concat(key[1], F.unhex(inner)), 256)

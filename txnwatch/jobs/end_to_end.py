@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from txnwatch.jobs.reports import (
+    ANALYSIS_FORMATS,
     shared_activity,
     write_analysis_report,
     write_analytical_report,
@@ -35,13 +36,16 @@ def run_end_to_end(
     """
     create_tables(store)
     run_detector(messages, store, StreamRun.backlog(checkpoint), high_value, travel)
-    activity = shared_activity(store)
-    run_validation(store, f"{report_folder}/validation", activity)
+    activity, _ = concurrently(
+        store.spark,
+        lambda: shared_activity(store),
+        lambda: run_validation(store, f"{report_folder}/validation"),
+    )
     statement, *_ = concurrently(
         store.spark,
         lambda: write_statement(store, f"{report_folder}/reconciliation_statement.txt", activity),
         lambda: write_merchant_csv(store, f"{report_folder}/fraud_by_merchant.csv", activity),
-        lambda: write_analysis_report(store, report_folder),
+        lambda: write_analysis_report(store, report_folder, ANALYSIS_FORMATS),
         lambda: write_analytical_report(store, f"{report_folder}/analytical_report", activity),
     )
     return statement

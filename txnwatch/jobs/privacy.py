@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 from functools import partial
 
@@ -10,18 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import record
-from txnwatch.functions.hashing import hmac_sha256
+from txnwatch.functions.hashing import hmac_key, hmac_sha256
 from txnwatch.operators.joins import with_alert_tallies
 from txnwatch.operators.relational import constant_rows
 from txnwatch.operators.skew import lookup
 from txnwatch.runtime.session import concurrently
 from txnwatch.runtime.workspace import write_and_read
-from txnwatch.schemas import ALERTS, LEDGER, REVIEWS, VALIDATED, Table
+from txnwatch.schemas import ALERTS, LEDGER, QUARANTINE, REVIEWS, VALIDATED, Table
 from txnwatch.sources.parquet import ParquetStore
 from txnwatch.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 SECRET_VARIABLE = "TXNWATCH_MASKING_SECRET"
 
 ERASABLE_TABLES = (LEDGER, VALIDATED, ALERTS, REVIEWS)
@@ -38,8 +35,7 @@ def erase_users(store: ParquetStore, requests: DataFrame) -> DataFrame:
     Returns the rows before, removed and after, per table. The transaction ids are stored before
     any table changes: once the ledger has lost a user's rows, a rerun could not find them again.
 
-    Versions that an earlier run wrote still hold the erased rows. The job names their folders in
-    a warning, and the erasure is complete when their owner has deleted them.
+    The erasure is complete only when `leftover_folders` names none.
     """
     store.create(REVIEWS)
     users = requests.select("user_id").dropna().distinct()
@@ -54,16 +50,32 @@ def erase_users(store: ParquetStore, requests: DataFrame) -> DataFrame:
             kept = lookup(kept, users, ["user_id"], "left_anti")
         before = rows.count()
         after = store.replace(table, kept) if kept.count() < before else before
-        for folder in store.superseded(table):
-            log.warning("delete %s to complete the erasure", folder)
         counts = {"rows_before": before, "rows_removed": before - after, "rows_after": after}
         typed = {name: F.lit(count).cast("bigint") for name, count in counts.items()}
         return record(table_name=table.name, **typed)
 
     outcomes = concurrently(store.spark, *(partial(erase, table) for table in ERASABLE_TABLES))
+    _erase_quarantined(store, users)
     return constant_rows(store.spark, outcomes)
 
 
+def leftover_folders(store: ParquetStore) -> list[str]:
+    """The earlier table versions, which hold erased rows until their owner deletes them."""
+    tables = (*ERASABLE_TABLES, QUARANTINE)
+    return [folder for table in tables for folder in store.superseded(table)]
+
+
+def _erase_quarantined(store: ParquetStore, users: DataFrame) -> None:
+    """Remove the refused messages that name a user, even if they are cut off."""
+    store.create(QUARANTINE)
+    refused = store.read(QUARANTINE)
+    spelled = F.regexp_extract("payload", r'"user_id"\s*:\s*"([^"]*)"', 1)
+    sender = F.coalesce(F.get_json_object("payload", "$.user_id"), F.nullif(spelled, F.lit("")))
+    kept = lookup(refused.withColumn("user_id", sender), users, ["user_id"], "left_anti")
+    if kept.count() < refused.count():
+        store.replace(QUARANTINE, kept)
+
+
 def masking_secret() -> bytes:
     """The secret for tokens, from the environment. There is deliberately no default."""
     secret = os.environ.get(SECRET_VARIABLE)
@@ -76,14 +88,14 @@ def export_masked(tables: Tables, folder: str, secret: bytes) -> DataFrame:
     """Write the flagged ledger to a new Parquet folder, with tokens for users and locations.
 
     Tokens are HMACs: equal values get equal tokens, so the travel rule still works on the export,
-    but nobody without the secret can test a guess. The key is part of the query plan, so the
-    application's event log needs the same protection as the secret.
+    but nobody without the secret can test a guess. The key shows in no query plan or event log.
     """
     if not secret:
         raise ValueError("the masking secret must not be empty")
+    key = hmac_key(tables.spark, secret)
 
     def token(column: str) -> Column:
-        return hmac_sha256(F.concat(F.lit(f"{column}:"), column), secret)
+        return hmac_sha256(F.concat(F.lit(f"{column}:"), column), key)
 
     masked = with_alert_tallies(tables.read_spread(LEDGER), tables.alerts).select(
         "transaction_id",

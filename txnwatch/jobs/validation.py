@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnwatch.operators.activity import CATEGORY, activity, roll_up
 from txnwatch.operators.categories import distinct_fraud_by_merchant, non_fraud_summary
-from txnwatch.operators.joins import non_fraud_transactions
 from txnwatch.operators.reconcile import reconcile_amounts
 from txnwatch.runtime.session import concurrently
 from txnwatch.runtime.workspace import cached, materialize
@@ -30,24 +30,28 @@ class ValidationRun:
     reconciled: bool
 
 
-def run_validation(
-    store: Store, report_folder: str, shared_activity: DataFrame | None = None
-) -> ValidationRun:
+def run_validation(store: Store, report_folder: str) -> ValidationRun:
     """Copy the ledger rows without an alert into the validated table, and report on the books.
 
     Writes `passed_by_category.csv`, `fraud_by_category.csv` and `reconciliation.csv`. A validation
     is never revoked, and a rerun inserts only what is still missing. A mismatch is a finding, not
     a failure.
     """
+    store.create(VALIDATED)
     # The detector stores alerts before their payments, so the ledger is listed first.
     ledger, alerts = store.ledger, store.alerts
-    joined = activity(ledger, alerts) if shared_activity is None else shared_activity
+    stored = store.validated.select("transaction_id", F.lit(True).alias("is_stored"))
+    is_due = (F.col("flagged_count") == 0) & F.isnull("is_stored")
+    # One pass over the ledger serves both ends: rows that are due stay apart, the others add up.
+    joined = activity(ledger, alerts).join(stored.distinct(), "transaction_id", "left")
+    due = F.when(is_due, F.struct(*VALIDATED.columns)).alias("due")
+    passed = materialize(roll_up(joined, CATEGORY, due))
 
     def validate() -> int:
-        return store.insert(VALIDATED, non_fraud_transactions(ledger, alerts))
+        return store.append(VALIDATED, VALIDATED.admit(passed.select("due.*")))
 
     def summarise() -> DataFrame:
-        by_category = materialize(roll_up(joined, CATEGORY))
+        by_category = materialize(roll_up(passed, CATEGORY))
         summaries = {
             "passed_by_category": non_fraud_summary(by_category),
             "fraud_by_category": distinct_fraud_by_merchant(by_category),

@@ -2,62 +2,82 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.money import total, total_where
 from txnwatch.functions.times import HOUR, date_of, floor_time, seconds_between
-from txnwatch.operators.activity import roll_up
+from txnwatch.operators.activity import mean_amount, roll_up
 from txnwatch.operators.joins import flagged_transactions, with_alert_tallies
 from txnwatch.operators.rules import HighValueRule
 
+# The share of alerts that a detector misses while it is down, and the range of what counts as usual.
+_MISSED_WHEN_DOWN = 0.95
+_MISSED_USUALLY = 0.01, 0.2
 
-def split_payments(
-    activity: DataFrame, rule: HighValueRule = HighValueRule(), least: int | Decimal = 1000
-) -> DataFrame:
+# How many times better than bad luck an outage must explain its misses.
+_OUTAGE_ODDS = 10_000
+
+
+def split_payments(activity: DataFrame, rule: HighValueRule = HighValueRule()) -> DataFrame:
     """Each user and date on which payments stay under the threshold singly but not together.
 
-    Only payments of at least `least` count, so that a busy day of small purchases is no finding.
-    `flagged_count` says how many of them any rule caught.
+    Every positive payment counts. To rank the days, `closeness` is the mean payment as a share of
+    the threshold: near 1 for a few parts just under it, near 0 for a busy day of small purchases.
+    `flagged_count` says how many of the payments any rule caught.
     """
-    parts = activity.where((F.col("amount") >= F.lit(least)) & ~rule.exceeded_by("amount"))
+    parts = activity.where((F.col("amount") > 0) & ~rule.exceeded_by("amount"))
+    figures = ("tx_count", "total_amount", "max_amount", "flagged_count")
+    closeness = mean_amount() / float(rule.threshold)
     return (
         roll_up(parts, "user_id", date_of("event_time").alias("event_date"))
         .where(rule.exceeded_by("total_amount"))
-        .select("user_id", "event_date", "tx_count", "total_amount", "max_amount", "flagged_count")
+        .select("user_id", "event_date", *figures, closeness.alias("closeness"))
     )
 
 
 def detector_outages(
     ledger: DataFrame, alerts: DataFrame, rule: HighValueRule = HighValueRule()
 ) -> DataFrame:
-    """The spans of hours in which large payments were made and none of them raised its alert.
+    """The spans of hours in which the large payments that were stored raised hardly any alerts.
 
-    A span runs from its first such hour to the end of its last, and only an hour with an alerted
-    payment interrupts it. The window that finds the spans sees one row per hour.
+    An hour is down if its misses fit a stopped detector better than the usual rate of misses. Only
+    an hour that is up interrupts a span, and a span that bad luck could explain is left out. The
+    windows see one row per hour.
     """
+    missed, alerted = F.col("missed_count"), F.col("alerted_count")
+    stored_at = F.coalesce("processing_time", "event_time")
     hours = (
         with_alert_tallies(ledger.where(rule.exceeded_by("amount")), alerts)
-        .groupBy(floor_time("event_time", HOUR).alias("hour"))
+        .groupBy(floor_time(stored_at, HOUR).alias("hour"))
         .agg(
-            F.count("*").alias("payments"),
-            total("amount").alias("amount"),
-            F.bool_or("by_high_value").alias("was_up"),
+            F.count_if(~F.col("by_high_value")).alias("missed_count"),
+            F.count_if("by_high_value").alias("alerted_count"),
+            total_where(~F.col("by_high_value")).alias("amount"),
         )
     )
+    all_hours = Window.partitionBy()
+    overall = F.sum(missed).over(all_hours) / F.sum(missed + alerted).over(all_hours)
+    usual = F.least(F.greatest(overall, F.lit(_MISSED_USUALLY[0])), F.lit(_MISSED_USUALLY[1]))
+    log_odds = missed * F.log(_MISSED_WHEN_DOWN / usual)
+    log_odds += alerted * F.log((1 - _MISSED_WHEN_DOWN) / (1 - usual))
+    is_up = F.col("log_odds") <= 0
     return (
-        hours.withColumn("hours_up_before", F.count_if("was_up").over(Window.orderBy("hour")))
-        .where(~F.col("was_up"))
+        hours.withColumn("log_odds", log_odds)
+        .withColumn("hours_up_before", F.count_if(is_up).over(Window.orderBy("hour")))
+        .where(~is_up)
         .groupBy("hours_up_before")
         .agg(
             F.min("hour").alias("outage_start"),
             (F.max("hour") + F.lit(HOUR)).alias("outage_end"),
-            F.sum("payments").alias("missed_count"),
+            F.sum(missed).alias("missed_count"),
             total("amount").alias("missed_amount"),
+            F.sum("log_odds").alias("log_odds"),
         )
-        .drop("hours_up_before")
+        .where(F.col("log_odds") > math.log(_OUTAGE_ODDS))
+        .drop("hours_up_before", "log_odds")
     )
 
 

@@ -80,7 +80,7 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spans of hours in which no large payment raised its alert, with what was missed."""
+    """Spans of hours in which large payments raised hardly any alerts, with what was missed."""
     tables = TableFolder(spark, data_dir)
     return oversight.detector_outages(tables.ledger, tables.alerts)
 

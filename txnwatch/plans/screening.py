@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.times import MINUTE
 from txnwatch.jobs import messages as message_jobs
-from txnwatch.operators import messages, rules, topic_audit
+from txnwatch.operators import drift, messages, rules, topic_audit
 from txnwatch.plans.sandbox import Sandbox
 from txnwatch.runtime.workspace import materialize
 from txnwatch.schemas import LEDGER, MESSAGES, QUARANTINE
@@ -123,3 +123,9 @@ def _payments(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The valid payments for an operator that reads them repeatedly. The JSON is parsed once."""
     payments = messages.valid_payments(TableFolder(spark, data_dir).messages)
     return materialize(payments.select(*columns))
+
+
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's new payments have drifted from the ledger, by four features."""
+    tables = TableFolder(spark, data_dir)
+    return drift.traffic_drift(messages.valid_payments(tables.messages), tables.ledger)

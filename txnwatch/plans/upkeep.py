@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.jobs import daily_totals, privacy, repair, retention, setup
+from txnwatch.jobs import daily_totals, data_export, privacy, repair, retention, setup
 from txnwatch.operators.alert_quality import ALERT_IDENTITY
 from txnwatch.plans.sandbox import Sandbox
 from txnwatch.schemas import ERASURE_REQUESTS
@@ -49,6 +49,13 @@ def masked_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.export_masked(box.given, box.path("export"), privacy.masking_secret())
 
 
+def user_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each user who asked to be forgotten a JSON copy of their data, and return these."""
+    box = Sandbox(spark, data_dir)
+    requests, folder = box.given.read(ERASURE_REQUESTS), box.path("export")
+    return data_export.export_index(data_export.export_user_data(box.given, requests, folder))
+
+
 def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users who asked for it, and return what each table lost."""
     box = Sandbox(spark, data_dir)
