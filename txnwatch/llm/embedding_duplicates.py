@@ -97,7 +97,7 @@ def _shared_buckets(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
     returns = pa.struct({"homes": pa.list_(pa.int64()), "probes": pa.list_(pa.int64())})
     keys = batched(vectors.sparkSession, kernel, F.col("vector"), returns, 2**20)
     visits = (
-        vectors.select("id", keys.alias("keys"))
+        materialize(vectors.select("id", keys.alias("keys")))
         .select(
             "id",
             F.size("keys.homes").alias("homes"),
