@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,5 +45,4 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def is_native(rows: DataFrame) -> bool:
-    plan = physical_plan(rows)
-    return not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    return not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(rows))

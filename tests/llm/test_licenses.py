@@ -51,7 +51,8 @@ def test_prediction_without_its_template_is_not_confirmed(spark, model):
 
 def test_odd_rows(spark, model):
     twice = "MIT License\nMIT License\nAll rights reserved."
-    rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, sentence(0, 99_000) + " ISC License")]
+    long_one = sentence(0, 99_000) + " ISC License"
+    rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, long_one)]
     given = with_clashing(documents(spark, rows), "license", "paragraph", "term")
     found = {row.doc_id: (row.licenses, row.n_notices) for row in model.scan(given).collect()}
     assert found == {1: ([], 0), 2: ([], 0), 3: (["MIT", "proprietary"], 3), None: (["ISC"], 1)}

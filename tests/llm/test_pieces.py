@@ -15,7 +15,7 @@ from txnwatch.llm import token_counts
 from txnwatch.llm.piece_model import rebuild
 from txnwatch.llm.pieces import DEFAULT_MODEL, FOLDER_VARIABLE, PieceTokenizer
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "the", "Á", "ü", "▁", "中文", "🦜", "<s>", "<0x41>", "ﬁ", "12", "\0"]
+FRAGMENTS = [" ", "  ", "\n", "\t", *"the Á ü ▁ 中文 🦜 <s> <0x41> ﬁ 12 \0".split()]
 LONG = sentence("long", 50_000)
 TEXTS = [None, "", " ", "a ", " a", "a" + " " * 40 + "b", "x" * 20_000, LONG]
 TEXTS += ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 17)) for seed in range(300)]
@@ -112,7 +112,7 @@ def test_histogram_answers_totals_quantiles_and_every_limit(spark):
     assert sorted(map(tuple, asked.collect())) == list(map(truncated, limits))
     every = token_counts.truncated_totals(histogram)
     assert every.count() == lengths[-1] + 1
-    assert sorted(map(tuple, every.where("limit < 99").collect())) == list(map(truncated, range(99)))
+    assert sorted(every.where("limit < 99").collect()) == list(map(truncated, range(99)))
     for row in token_counts.suffix_sums(histogram.union(histogram)).collect():
         assert row.truncated_tokens == 2 * truncated(row.length)[2]
         assert row.quantile == pytest.approx(sum(n <= row.length for n in lengths) / len(texts))

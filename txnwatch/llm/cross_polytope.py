@@ -15,8 +15,8 @@ import numpy as np
 
 from txnwatch.llm.arrays import GOLDEN_STEP, scramble
 
-# Three rounds of sign flips and transforms act like a random rotation from about this dimension.
-_ROUNDS = 3
+# Three passes of sign flips and transforms act like a random rotation from about this dimension.
+_PASSES = 3
 _LEAST_DIMENSION = 64
 _VERTICES_TRIED = 3
 
@@ -59,7 +59,7 @@ class CrossPolytope:
         whole, extra = divmod(self.bits, dimension.bit_length())
         # The last hash looks at fewer coordinates, to give just the bits that are missing.
         widths = [dimension] * whole + [2**extra // 2] * (extra > 0)
-        shape = (len(widths), _ROUNDS, dimension, tables, 1)
+        shape = (len(widths), _PASSES, dimension, tables, 1)
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         step = max(1, _COORDINATES_AT_ONCE // (dimension * tables))
         parts = (vectors[at : at + step] for at in range(0, len(vectors), step))

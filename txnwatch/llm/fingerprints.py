@@ -33,9 +33,7 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 5, fraction: float = 1
 
     def of_words(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        hashes = F.transform(
-            starts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1)
-        )
+        hashes = F.transform(starts, lambda at: _positive_hash(F.slice(words, at, shingle_words)))
         kept = F.filter(hashes, lambda value: (value <= greatest) & (F.size(words) > 0))
         return record(digest=F.xxhash64(words), hashes=F.sort_array(F.array_distinct(kept)))
 
@@ -97,6 +95,10 @@ def containment_in(fingerprinted: DataFrame, collection: DataFrame) -> DataFrame
     return matched.groupBy("doc_id").agg((F.count("is_found") / F.count("*")).alias("containment"))
 
 
+def _positive_hash(shingle: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(shingle), 1)
+
+
 def _share(a: ColumnOrName, b: ColumnOrName, size: Callable[[Column, Column], Column]) -> Column:
     a, b = as_column(a), as_column(b)
     shared = F.size(F.array_intersect(a["hashes"], b["hashes"]))

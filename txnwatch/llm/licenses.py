@@ -125,7 +125,7 @@ class LicenseModel:
         grid = constant(list(product(_TEMPERATURES, _UNKNOWN_OFFSETS)), "array<array<double>>")
         setting = F.col("setting")
         adjusted = F.transform(
-            "scores", lambda score, label: score / setting[0] + (label == 0).cast("int") * setting[1]
+            "scores", lambda score, at: score / setting[0] + (at == 0).cast("int") * setting[1]
         )
         loss = let(adjusted, lambda scores: _log_sum_exp(scores) - scores[F.col("label")])
         temperature, offset = (

@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnwatch.llm.fitting import bounded_sample, minimize, sigmoid
@@ -179,7 +179,7 @@ def _describe(candidate: Candidate) -> tuple[list[int], list[str]]:
     return votes, cast + [f"{candidate.kind.name}:{trait}" for trait in traits]
 
 
-def _train(sample: list[tuple[list[int], list[str]]], reliabilities: np.ndarray) -> dict[str, float]:
+def _train(sample: list[Row], reliabilities: np.ndarray) -> dict[str, float]:
     """Logistic regression on the soft labels, drawn towards the labelers' own weights.
 
     Each span is shown once whole and once without one of its votes. The classifier has to make up

@@ -85,6 +85,7 @@ class Kind:
 _DIGIT = "[0-9]"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _CARD_CUES = _words("amex card carte credit debit karte mastercard tarjeta visa")
+_NAME_CUES = _words("contact dear dr frau herr madame monsieur mr mrs ms name patient señor señora")
 _PHONE_CUES = _words("call cell fax mobile phone tel telefon telephone teléfono téléphone")
 # How the access keys of widely used services begin.
 _KEY_STARTS = ("AIza", "AKIA", "ASIA", "ghp_", "sk_live_", "xoxb-", "xoxp-")
@@ -179,7 +180,7 @@ KINDS = (
         rf"{_CAPITALISED}(?<!\b(?:Contact|Dear|Dr|Mr|Mrs|Ms))(?: {_CAPITALISED}){{1,2}}\b",
         hint="",
         known_words=_GIVEN_NAMES,
-        cues=_words("contact dear dr frau herr madame monsieur mr mrs ms name patient señor señora"),
+        cues=_NAME_CUES,
     ),
     Kind(
         "password",
