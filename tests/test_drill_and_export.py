@@ -14,7 +14,8 @@ from txnwatch.schemas import ALERTS, ERASURE_REQUESTS, LEDGER, REVIEWS, VALIDATE
 
 
 def test_any_of_thousands_of_locations_can_be_injected(spark):
-    ledger = frame(spark, LEDGER, [transaction(str(n), location=str(n % 3000)) for n in range(60_000)])
+    payments = [transaction(str(n), location=str(n % 3000)) for n in range(60_000)]
+    ledger = frame(spark, LEDGER, payments)
     for rows in (injection.high_value_rows, injection.travel_rows):
         assert rows(ledger, share=1).select("location").distinct().count() == 3000
 
@@ -35,7 +36,7 @@ def test_drill_stores_what_was_published_and_catches_what_the_batch_rules_do(awk
 
 def test_export_holds_a_users_own_rows_exactly(spark, tmp_path):
     huge = "9999999999999999.99"
-    review = {"review_id": 7, "transaction_id": "gone", "reviewed_at": at("12:00"), "is_fraud": None}
+    review = {"review_id": 7, "transaction_id": "gone", "reviewed_at": at("12:00")}
     tables = {
         LEDGER.name: [
             transaction("b", "ann", "10:00:00.000001", huge, location="", category=None),

@@ -116,7 +116,7 @@ def test_live_matching_writes_every_alert_once_and_forgets_it(spark, store, catc
     paid.deliver([transaction("a")])
     raised.deliver([alert(1, "a"), alert(2, "b"), *(alert(n, "hot") for n in range(10, 70))])
     assert outcomes() == [(1, True)]
-    assert waiting().where("key.transaction_id = 'hot'").groupBy("partition_id").count().count() == 3
+    assert len(set(rows_of(waiting().where("key.transaction_id = 'hot'"), "partition_id"))) == 3
     paid.deliver([transaction("b", time="10:10"), transaction("c", time="13:00")])
     unmatched = [(number, False) for number in range(10, 70)]
     assert outcomes() == [(1, True), (2, True), *unmatched]
@@ -126,13 +126,14 @@ def test_live_matching_writes_every_alert_once_and_forgets_it(spark, store, catc
     assert waiting().isEmpty()
 
 
-def test_delivery_writes_only_the_positions_that_changed(spark, inbox, store, tmp_path, monkeypatch):
+def test_delivery_writes_only_changed_positions(spark, inbox, store, tmp_path, monkeypatch):
     monkeypatch.setattr(carried, "_CHANGES_PER_FOLD", 2)
     inbox.send(*(payload(f"first {user}", str(user)) for user in range(30)))
     jumps = [partial(inbox.send, payload(f"jump {n}", str(n), location="Y")) for n in range(2)]
     run = StreamRun(str(tmp_path / "checkpoint"), Until.CAUGHT_UP, feed=jumps)
     behaviour.alert_location_jumps(inbox.stream, store, run)
-    found = rows_of(store.read(behaviour.LOCATION_JUMPS), "transaction_id", "previous_transaction_id")
+    stored = store.read(behaviour.LOCATION_JUMPS)
+    found = rows_of(stored, "transaction_id", "previous_transaction_id")
     assert sorted(found) == [("jump 0", "first 0"), ("jump 1", "first 1")]
     assert spark.read.parquet(f"{run.checkpoint}/last_positions_changes/2").count() == 1
 

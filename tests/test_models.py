@@ -144,7 +144,10 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
 
 def test_every_new_location_is_a_surprise(spark):
     places = ["Belquoria"] * 40 + ["Galdrune", "Norway"]
-    rows = [transaction(str(n), time=at("10:00") + n * DAY, location=x) for n, x in enumerate(places)]
+    rows = [
+        transaction(str(day), time=at("10:00") + day * DAY, location=place)
+        for day, place in enumerate(places)
+    ]
     scores = anomaly_scores(frame(spark, LEDGER, rows))
     surprises = dict(rows_of(scores, "transaction_id", "location_surprise"))
     assert surprises["0"] < 0.1

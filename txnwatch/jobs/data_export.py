@@ -44,8 +44,9 @@ def export_user_data(tables: Tables, requests: DataFrame, folder: str) -> DataFr
     }
     documents = users
     for name, (table, order) in _LISTS.items():
-        in_order = F.sort_array(F.collect_list(F.struct(*order, F.struct(*table.columns).alias("r"))))
-        listed = rows[name].groupBy("user_id").agg(in_order["r"].alias(name))
+        entry = F.struct(*order, F.struct(*table.columns).alias("row"))
+        in_order = F.sort_array(F.collect_list(entry))["row"]
+        listed = rows[name].groupBy("user_id").agg(in_order.alias(name))
         documents = documents.join(listed, "user_id", "left")
         documents = documents.withColumn(name, F.coalesce(name, F.array()))
     documents.select(F.to_json(F.struct("*"), _EXACT_JSON)).write.text(folder)

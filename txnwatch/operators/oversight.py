@@ -13,7 +13,7 @@ from txnwatch.operators.activity import mean_amount, roll_up
 from txnwatch.operators.joins import flagged_transactions, with_alert_tallies
 from txnwatch.operators.rules import HighValueRule
 
-# The share of alerts that a detector misses while it is down, and the range of what counts as usual.
+# The share of alerts that a detector misses while it is down, and the range of usual shares.
 _MISSED_WHEN_DOWN = 0.95
 _MISSED_USUALLY = 0.01, 0.2
 

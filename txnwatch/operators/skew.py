@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.runtime.workspace import materialize
+
 # The session setting for how many rows a key may have before it is split over several tasks.
 BUSY_ROWS_SETTING = "spark.txnwatch.busyKeyRows"
 _DEFAULT_BUSY_ROWS = 10_000
@@ -68,6 +70,10 @@ def mark_busy(rows: DataFrame, key: str, busy: DataFrame | None = None) -> DataF
 
 
 def split_busy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, which plain windows can handle, and the rows of busy keys."""
-    marked, is_busy = mark_busy(rows, key), F.col("is_busy")
-    return marked.where(~is_busy).drop("is_busy"), marked.where(is_busy).drop("is_busy")
+    """The rows of ordinary keys, which plain windows can handle, and the rows of busy keys.
+
+    The latter are stored, because cutting a timeline into chunks reads it several times.
+    """
+    marked = mark_busy(rows, key, materialize(busy_keys(rows, key)))
+    ordinary, busy = (marked.where(side).drop("is_busy") for side in ("NOT is_busy", "is_busy"))
+    return ordinary, materialize(busy)

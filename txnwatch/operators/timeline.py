@@ -83,14 +83,16 @@ def fraud_cube(activity: DataFrame, ledger: DataFrame) -> DataFrame:
     """Traffic and fraud for every combination of category, location and date, with subtotals.
 
     The `by_*` flags tell a subtotal from a real null. Sums are rolled up from the finest cells.
-    Distinct users do not add up, so each user's cells are brought into one task first, where all
-    eight groupings are counted without shuffling eight copies.
+    Distinct users do not add up, so a user's cells of one date, and those without their dates, are
+    brought into a task each, where four groupings are counted without shuffling four copies.
     """
     cell = [CATEGORY, "location", date_of("event_time").alias("event_date")]
     group = [*_CUBE_FLAGS, *_CUBE_FLAGS.values()]
-    visits = ledger.select("user_id", *cell).distinct().repartition("user_id")
-    users = _in_every_grouping(visits).distinct().groupBy(*group).count()
-    sums = _in_every_grouping(roll_up(activity, *cell))
+    visits = _in_every_grouping(ledger.select("user_id", *cell), "by_date").distinct()
+    together = visits.repartition("user_id", "event_date")
+    counted = _in_every_grouping(together, "by_category", "by_location").distinct()
+    users = counted.groupBy(*group).count()
+    sums = _in_every_grouping(roll_up(activity, *cell), *_CUBE_FLAGS)
     return (
         union_all([sums, users])
         .groupBy(*group)
@@ -104,12 +106,12 @@ def fraud_cube(activity: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _in_every_grouping(cells: DataFrame) -> DataFrame:
-    """Each cell once per subset of the cube's columns, with the other columns set to null."""
+def _in_every_grouping(cells: DataFrame, *flags: str) -> DataFrame:
+    """Each cell once per subset of these flags' columns, with the others of them set to null."""
 
-    def kept_if(flag: str, column: str) -> Column:
-        return F.when(F.col(flag), F.col(column))
+    def kept_if(flag: str) -> Column:
+        return F.when(F.col(flag), F.col(_CUBE_FLAGS[flag]))
 
-    for flag in _CUBE_FLAGS:
+    for flag in flags:
         cells = cells.withColumn(flag, F.explode(F.lit([True, False])))
-    return cells.withColumns({name: kept_if(flag, name) for flag, name in _CUBE_FLAGS.items()})
+    return cells.withColumns({_CUBE_FLAGS[flag]: kept_if(flag) for flag in flags})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import as_rows, floor_div, record, sum_or_zero
-from txnwatch.functions.times import MINUTE, period_number
+from txnwatch.functions.times import DAY, MINUTE, period_number
 from txnwatch.operators.relational import constant_rows, union_all
 from txnwatch.operators.rules import Windows
 
@@ -63,18 +63,20 @@ def _shape_of(windows: Windows) -> dict[str, int]:
 def _cells_near_a_move(ledger: DataFrame, step: timedelta, longest: timedelta) -> DataFrame:
     """A user's payments per cell and location, if they changed location within `longest` of it.
 
-    No other cell can lie in a suspect window, and most are no such cell.
+    No other cell can lie in a suspect window, and most are no such cell. Timelines are cut by day,
+    so the cells around midnight are all kept.
     """
     cell = period_number("event_time", step).alias("cell")
     cells = ledger.groupBy("user_id", cell, "location").agg(F.count("*").alias("payments"))
-    timeline = Window.partitionBy("user_id")
+    timeline = Window.partitionBy("user_id", floor_div("cell", DAY // step))
     previous = F.expr("lag(location) IGNORE NULLS").over(timeline.orderBy("cell", "location"))
     reach = longest // step - 1
     up_to_reach = timeline.orderBy("cell").rangeBetween(Window.unboundedPreceding, reach)
+    near_midnight = F.pmod(F.col("cell") + reach, DAY // step) < 2 * reach
     return (
         cells.withColumn("move", F.when(previous != F.col("location"), F.col("cell")))
         .withColumn("move", F.max("move").over(up_to_reach))
-        .where(F.col("move") >= F.col("cell") - reach)
+        .where((F.col("move") >= F.col("cell") - reach) | near_midnight)
         .drop("move")
     )
 

@@ -25,7 +25,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. Spark's default skips any a week older than the newest."""
+    """A reader that takes every new file. By default Spark skips those over a week old."""
     return spark.readStream.option("maxFileAge", "3650000d")
 
 

@@ -64,13 +64,15 @@ def match_alerts(
     paid = Relay(store.spark, run, "payments", **_PARTNER)
     alerts = alerts.select("alert_id", "transaction_id", "fraud_type", "detection_time")
     raised_at = micros("detection_time")
+    # An alert's clock runs behind, so that alerts end no wait unless the payments lag too far.
     lagged = alerts.withColumn("event_time", from_micros(raised_at - span_micros(max_lag)))
     clocked = run.with_clock(lagged.dropna(subset="event_time"), "event_time", transactions)
-    expired = clocked.groupBy(*alerts.columns, F.session_window("clock", span_text(max_lag + early)))
+    wait = F.session_window("clock", span_text(max_lag + early))
+    expired = clocked.groupBy(*alerts.columns, wait).count()
     events = [
         transactions.withColumn("paid_at", micros("event_time")).select(*_PARTNER),
         alerts.withColumn("has_waited", F.lit(False)),
-        expired.count().select(*alerts.columns, F.lit(True).alias("has_waited")),
+        expired.select(*alerts.columns, F.lit(True).alias("has_waited")),
     ]
 
     def match(delivery: DataFrame, turn: Turn) -> dict[str, int]:

@@ -24,6 +24,7 @@ def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Call
     released = (SharedPath(spark, folder) / "released").make_folder()
     dated = messages.withColumn("day", date_of("received_at"))
     dated.write.partitionBy("day").parquet(str(waiting))
-    stream = file_stream(spark).schema(MESSAGES.ddl).parquet(str(released), recursiveFileLookup=True)
+    reader = file_stream(spark).schema(MESSAGES.ddl)
+    stream = reader.parquet(str(released), recursiveFileLookup=True)
     days = waiting.names("day=")
     return stream, [partial((waiting / day).move_to, released / day) for day in days]

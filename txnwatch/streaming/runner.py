@@ -160,7 +160,8 @@ class StreamRun:
         if ticks is not None:
             both = union_all([stream, ticks.select(time, F.lit(True).alias("_tick"))])
             # Only a condition that names the clock is not pushed below the watermark.
-            return self.with_clock(both, time).where(f"_tick IS NULL OR clock > {end}").drop("_tick")
+            is_row = f"_tick IS NULL OR clock > {end}"
+            return self.with_clock(both, time).where(is_row).drop("_tick")
         spark = stream.sparkSession
         marks = self._end_marks(spark).make_folder()
         reading = micros(time) + _CLOCK_LEAD
