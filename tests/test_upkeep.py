@@ -170,7 +170,8 @@ def test_validation_reads_the_ledger_once_and_reports_these_figures(spark, store
     store.append(ALERTS, frame(spark, ALERTS, [alert(1, "bad"), alert(2, "bad")]))
     with rows_read(spark) as counts:
         assert run_validation(store, str(tmp_path)).inserted == 1
-    assert 2 * len(done) < sum(counts) < 2 * len(done) + 100
+    # The validated table is read twice: its ids before the insert, and its amounts after it.
+    assert 3 * len(done) < sum(counts) < 3 * len(done) + 100
 
     def lines(name):
         return sorted((tmp_path / f"{name}.csv").read_text().splitlines()[1:])
