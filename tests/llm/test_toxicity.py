@@ -50,10 +50,11 @@ def test_length_neither_condemns_nor_hides(spark, model):
 
 
 def test_document_score_is_the_noisy_or_of_its_sentences(spark):
-    model = ToxicityModel({"bad": 2, "wor-": 0.5}, dilution=1 / math.log(4), leak=-math.log(99))
+    model = ToxicityModel({"bad": (2, 0.1), "wor-": (0, 0.2)}, leak=-math.log(99))
     rows = documents(spark, [(1, "Fine. BAD one\n«bad» too. Worse"), (2, None)])
     scored, empty = model.score(with_clashing(rows, "score")).collect()
-    harmless = [(1 + math.exp(-3)) / (1 + math.exp(weight - 3)) for weight in (0, 2, 2, 0.5)]
+    harmless = [(1 + math.exp(-4)) / (1 + math.exp(-2))] * 2
+    harmless += [math.exp(-weight * 3 / 4) for weight in (0.1, 0.1, 0.2)]
     assert scored.score == pytest.approx(1 - 0.99 * math.prod(harmless))
     assert [span[:2] for span in scored.offending] == [(6, 13), (14, 23)]
     assert (empty.score, empty.offending) == (pytest.approx(0.01), [])

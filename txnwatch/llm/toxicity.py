@@ -5,11 +5,13 @@ carry over to inflected forms. A document's chance is the noisy-or of its senten
 document labels only, and learns from them which sentences are to blame.
 
 A plain noisy-or would condemn any text that is long enough. Here a sentence without telling terms
-has no chance at all, and weak terms count less in long texts, where they turn up by accident.
+has no chance at all. It can be toxic *outright*, however long the text, or *by density*, which
+suits ambiguous terms that turn up by accident in a long text.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,10 +33,10 @@ _SENTENCE_ENDS = b".!?\n"
 _OTHER_MARKS = "¡¿«»‘’‚“”„…–—"
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
-# The G statistic at which a term's link with the label is significant at 0.1%.
-_LEAST_EVIDENCE = 10.8
 # The log-odds from which a sentence's terms start.
-_BIAS = -2.0
+_BIAS = -4.0
+# In a text of this many sentences, a term's density weight is its hazard.
+_SHORT_TEXT = 3
 # A weak prior on the leak, which keeps the fit finite.
 _USUAL_LEAK, _LEAK_PRECISION = -6.0, 0.1
 _COUNTED_BYTES_AT_ONCE = 2**23
@@ -49,13 +51,12 @@ _BAG = pa.struct({"n_sentences": pa.int64(), "sentences": _NUMBERS, "terms": _NU
 class ToxicityModel:
     """A noisy-or over sentences.
 
-    weights: what a word, or a beginning that ends in `-`, adds to its sentence's log-odds.
-    dilution: what they lose per unit of the logarithm of the text's number of sentences.
+    weights: what a word, or a beginning that ends in `-`, adds to its sentence's log-odds of
+        being toxic outright; and its density weight, which counts less the longer the text is.
     leak: the log-odds that a text is toxic for a reason that none of its sentences shows.
     """
 
-    weights: dict[str, float]
-    dilution: float
+    weights: dict[str, tuple[float, float]]
     leak: float
 
     def score(self, documents: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -75,19 +76,18 @@ class ToxicityModel:
 
     def _score(self, texts: pa.Array, threshold: float) -> pa.Array:
         words, bounds = _sentences(texts)
-        weights = np.array([*self.weights.values(), 0.0])
-        per_word = sum(weights[found] for found in _term_numbers(words, list(self.weights)))
-        sums = np.bincount(owners_of(bounds), per_word[words.codes], len(bounds) - 1)
         firsts = np.searchsorted(bounds, words.offsets)
-        owners = owners_of(firsts)
-        base = _BIAS - self.dilution * np.log(np.diff(firsts)[owners])
-        hazards = _hazard(base + sums) - _hazard(base)
+        owners, numbers = owners_of(firsts), list(_term_numbers(words, list(self.weights)))
+        weights = np.array([*self.weights.values(), (0.0, 0.0)]).T
+        per_word = sum(weights[:, found] for found in numbers)
+        sums = np.add.reduceat(per_word[:, words.codes], bounds[:-1], axis=1)
+        hazards = _sentence_hazards(*sums, np.diff(firsts)[owners])
         scores = -np.expm1(-np.bincount(owners, hazards, len(texts)) - _hazard(self.leak))
 
         chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
         np.maximum.at(worst, owners, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
-        blamed = np.flatnonzero((chances >= bar[owners]) & (sums > 0))
+        blamed = np.flatnonzero((chances >= bar[owners]) & (chances > 0))
         starts = _code_points(words, owners[blamed], words.starts[bounds[blamed]])
         ends = _code_points(words, owners[blamed], words.ends[bounds[blamed + 1] - 1])
         offsets = np.searchsorted(owners[blamed], np.arange(len(texts) + 1))
@@ -119,13 +119,17 @@ def fit_toxicity(
         .groupBy("text", "toxic")
         .agg(F.min("doc_id").alias("doc_id"))
     )
-    evidence = _telling_terms(examples, max_terms)
-    vocabulary = list(evidence)
+    doubts = _telling_terms(examples, max_terms)
+    vocabulary, doubt = list(doubts), np.tile(list(doubts.values()), 2)
     bags = annotate(examples, lambda texts: _bags(texts, vocabulary), _BAG).drop("text").toArrow()
-    bags = bags.filter(pc.field("n_sentences") > 0).sort_by("doc_id")
-    doubts = _LEAST_EVIDENCE / np.array(list(evidence.values()))
-    leak, dilution, *weights = _fit_noisy_or(bags, penalty * doubts**2, penalty * doubts).tolist()
-    return ToxicityModel({term: w for term, w in zip(vocabulary, weights) if w > 0}, dilution, leak)
+    fitted = _fit_noisy_or(bags.sort_by("doc_id"), penalty * doubt**2, penalty * doubt)
+    pairs = zip(vocabulary, zip(*fitted[1:].reshape(2, -1).tolist()))
+    return ToxicityModel({term: pair for term, pair in pairs if any(pair)}, float(fitted[0]))
+
+
+def _sentence_hazards(outright: np.ndarray, density: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """From the two sums of a sentence's weights, and the number of sentences in its text."""
+    return _hazard(_BIAS + outright) - _hazard(_BIAS) + density * _SHORT_TEXT / lengths
 
 
 def _hazard(log_odds: np.ndarray) -> np.ndarray:
@@ -182,7 +186,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that are more common in toxic documents, with the G statistic that shows it."""
+    """The terms that are more common in toxic documents, each with the doubt about that.
+
+    A term needs a G statistic of ln(examples), as by the Bayesian information criterion. Its doubt
+    is 2 at that bar, and falls in proportion as the statistic rises.
+    """
     ship_library(examples.sparkSession)
     total, positive = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < positive < total:
@@ -200,10 +208,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .dropna()
         .groupBy("term")
         .agg(F.sum(having).alias("all"), F.sum(toxic).alias("toxic"))
-        .where((toxic > having * rate) & (evidence >= _LEAST_EVIDENCE))
-        .select("term", evidence.alias("evidence"))
+        .where((toxic > having * rate) & (evidence >= math.log(total)))
+        .select("term", (2 * math.log(total) / evidence).alias("doubt"))
     )
-    return dict(telling.orderBy(F.desc("evidence"), "term").take(max_terms))
+    return dict(telling.orderBy("doubt", "term").take(max_terms))
 
 
 def _bags(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
@@ -218,7 +226,7 @@ def _bags(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
 
 
 def _fit_noisy_or(bags: pa.Table, lasso: np.ndarray, ridge: np.ndarray) -> np.ndarray:
-    """The leak, the dilution and the weights that make the documents' labels likeliest."""
+    """The leak, then both rows of weights, that make the documents' labels likeliest."""
     is_toxic, n_sentences = bags["toxic"].to_numpy().astype(bool), bags["n_sentences"].to_numpy()
     terms = pc.list_flatten(bags["terms"]).to_numpy()
     firsts = offsets_of(n_sentences)
@@ -227,27 +235,22 @@ def _fit_noisy_or(bags: pa.Table, lasso: np.ndarray, ridge: np.ndarray) -> np.nd
     # Only sentences with a term matter.
     listed, sentences = np.unique(places, return_inverse=True)
     owners = np.searchsorted(firsts, listed, "right") - 1
-    log_lengths = np.log(n_sentences[owners])
+    lengths = n_sentences[owners]
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        (leak, dilution), weights = parameters[:2], parameters[2:]
-        base = _BIAS - dilution * log_lengths
-        log_odds = base + np.bincount(sentences, weights[terms], len(listed))
-        hazards = np.bincount(owners, _hazard(log_odds) - _hazard(base), len(bags)) + _hazard(leak)
+        leak, weights = parameters[0], parameters[1:]
+        sums = [np.bincount(sentences, row[terms], len(listed)) for row in weights.reshape(2, -1)]
+        hazards = np.bincount(owners, _sentence_hazards(*sums, lengths), len(bags)) + _hazard(leak)
         chances = -np.expm1(-hazards)
         loss = np.where(is_toxic, -np.log(chances), hazards).sum()
         loss += (weights * (lasso + ridge * weights / 2)).sum()
         loss += _LEAK_PRECISION * (leak - _USUAL_LEAK) ** 2 / 2
 
         by_hazard = np.where(is_toxic, 1 - 1 / chances, 1)
-        by_log_odds = by_hazard[owners] * sigmoid(log_odds)
         by_leak = by_hazard.sum() * sigmoid(leak) + _LEAK_PRECISION * (leak - _USUAL_LEAK)
-        by_dilution = ((by_hazard[owners] * sigmoid(base) - by_log_odds) * log_lengths).sum()
-        by_weight = np.bincount(terms, by_log_odds[sentences], len(weights))
-        return loss, np.append([by_leak, by_dilution], by_weight + lasso + ridge * weights)
-
-    start = np.append([_USUAL_LEAK, 0], np.ones(len(ridge)))
-    lower, upper = np.zeros(len(start)), np.full(len(start), np.inf)
-    # At a dilution of 1, what counts is the share of toxic sentences rather than their number.
-    lower[0], upper[1] = -np.inf, 1
-    return minimize(objective, start, lower, upper)
+        by_sum = by_hazard[owners] * [sigmoid(_BIAS + sums[0]), _SHORT_TEXT / lengths]
+        by_weight = [np.bincount(terms, row[sentences], len(weights) // 2) for row in by_sum]
+        return loss, np.append(by_leak, np.ravel(by_weight) + lasso + ridge * weights)
+
+    start = np.append(_USUAL_LEAK, np.ones(len(ridge)))
+    return minimize(objective, start, lower=np.append(-np.inf, np.zeros(len(ridge))))
