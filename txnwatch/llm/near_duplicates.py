@@ -4,7 +4,8 @@
 2. Representatives that agree in a whole band of registers share a bucket.
 3. Each is compared with the most central one that it shares a bucket with. That joins most of a
    group of near copies at linear cost.
-4. Whatever still shares a bucket without being connected is compared too, in tiles.
+4. Whatever still shares a bucket without being connected is compared too, in tiles. Buckets with
+   the same centre overlap, and are taken together so that a text travels once and not per band.
 
 A comparison first asks whether the two sketches make the threshold plausible, and then counts the
 overlap of the full sets. No bucket is capped, and only links that join two groups are written.
@@ -41,8 +42,6 @@ _TEXT_WEIGHT = 1024
 # A bucket with more blocks than this outside its largest group is searched for another centre.
 _CROWDED_BLOCKS = 4
 _SCREENING_RISK = 1e-6
-# A bucket's key holds the number of its band in these bits.
-_BAND_MASK = 0xFF
 
 
 @dataclass(frozen=True)
@@ -59,10 +58,8 @@ class Similarity:
     band_width: int = 7
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.band_width) < 1:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_width) < 1:
             raise ValueError("sizes must be positive, and the threshold above 0 and at most 1")
-        if not 1 <= self.bands <= _BAND_MASK + 1:
-            raise ValueError(f"use 1 to {_BAND_MASK + 1} bands")
 
 
 def near_duplicates(
@@ -151,7 +148,7 @@ def _shared_buckets(distinct_sets: DataFrame, similarity: Similarity) -> DataFra
     """The members of each `bucket` that has several, and its `size`."""
     band, width = F.col("band"), similarity.band_width
     values = F.substring("registers", band * width + 1, width)
-    bucket = F.xxhash64(values).bitwiseAND(~_BAND_MASK).bitwiseOR(band)
+    bucket = F.xxhash64(band, values)
     weight = F.col("n_shingles") + _TEXT_WEIGHT
     bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     entries = distinct_sets.withColumn("band", bands).select(
@@ -166,37 +163,40 @@ def _links(
 ) -> DataFrame:
     """Confirmed links (`a`, `b`) that connect all similar texts that share a bucket."""
 
-    def confirm(blocks: DataFrame, banded: bool) -> DataFrame:
-        compare = partial(_confirm_tile, similarity=similarity, banded=banded)
+    def confirm(blocks: DataFrame, connected_by: str) -> DataFrame:
+        compare = partial(_confirm_tile, similarity=similarity, connected_by=connected_by)
         return materialize(compare_blocks(blocks, full_sets, compare, "a bigint, b bigint"))
 
-    def around_centres(crowd: DataFrame) -> DataFrame:
-        return confirm(cut_blocks(materialize(_stars(crowd)), capacity), banded=False)
+    def around_centres(centred: DataFrame) -> DataFrame:
+        return confirm(cut_blocks(materialize(_stars(centred)), capacity), "id")
 
-    links, crowd_size = around_centres(members), math.inf
+    centred = materialize(_with_centres(members))
+    links, crowd_size = around_centres(centred), math.inf
     while True:
-        grouped = members.join(components(links), "id", "left")
-        grouped = grouped.select(*members.columns, F.coalesce("component", "id").alias("group"))
-        blocks = materialize(cut_blocks(materialize(grouped), capacity))
+        unsettled = materialize(_neighbourhoods(centred, components(links)))
+        blocks = materialize(cut_blocks(unsettled, capacity))
         crowd = blocks.where(f"block < rest_blocks AND rest_blocks > {_CROWDED_BLOCKS}")
         before, crowd_size = crowd_size, crowd.count()
         if not 0 < crowd_size < 0.9 * before:
-            return links.union(confirm(blocks, banded=True))
-        links = links.union(around_centres(crowd))
+            return links.union(confirm(blocks, "group"))
+        links = links.union(around_centres(_with_centres(members.join(crowd, "id", "left_semi"))))
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """One bucket per centre, in which the centre is one group and its followers are the other.
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add each bucket's `centre`: the member whose buckets are largest in sum.
 
-    The most central text is the one whose buckets are largest in sum. Among edited copies that is
-    the original.
+    Among edited copies that is the original.
     """
-    centrality = F.sum("size").over(Window.partitionBy("id"))
+    centrality = F.sum("size").over(Window.partitionBy("id")).alias("centrality")
     rated = members.withColumn("centre", F.struct(centrality, "id", "weight"))
     centres = rated.groupBy("bucket").agg(F.max("centre").alias("centre"))
+    return lookup(members, centres, ["bucket"], "inner")
+
+
+def _stars(centred: DataFrame) -> DataFrame:
+    """One bucket per centre, in which the centre is one group and its followers are the other."""
     followers = (
-        lookup(members, centres, ["bucket"], "inner")
-        .groupBy("id", "weight")
+        centred.groupBy("id", "weight")
         .agg(F.max("centre").alias("centre"))
         .where(F.col("id") != F.col("centre.id"))
     )
@@ -207,16 +207,25 @@ def _stars(members: DataFrame) -> DataFrame:
     return followers.select(F.col("centre.id").alias("bucket"), as_rows(seats)).distinct()
 
 
-def _confirm_tile(tile: pa.Table, similarity: Similarity, banded: bool) -> pa.Table:
-    """Enough confirmed links to connect whatever the similar pairs of this tile connect."""
+def _neighbourhoods(centred: DataFrame, groups: DataFrame) -> DataFrame:
+    """One bucket per centre, with the members of those of its buckets that hold several groups."""
+    grouped = centred.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    mixed = grouped.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
+    unsettled = lookup(grouped, mixed.where("is_mixed"), ["bucket"], "left_semi")
+    return unsettled.select(F.col("centre.id").alias("bucket"), "id", "group", "weight").distinct()
+
+
+def _confirm_tile(tile: pa.Table, similarity: Similarity, connected_by: str) -> pa.Table:
+    """Enough confirmed links to connect whatever the similar pairs of this tile connect.
+
+    Members that agree in the column `connected_by` are connected already.
+    """
     ids, sizes = tile["id"].to_numpy(), tile["n_shingles"].to_numpy()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint8)
     registers = registers.reshape(len(ids), -1)
     a, b = meetings(tile)
     wanted = np.minimum(sizes[a], sizes[b]) / np.maximum(sizes[a], sizes[b]) >= similarity.threshold
-    if banded:
-        earlier_bands = tile["bucket"][0].as_py() & _BAND_MASK
-        wanted &= ~_share_a_band(registers, a, b, earlier_bands, similarity.band_width)
+    wanted &= _share_a_band(registers, a, b, similarity.band_width)
     a, b = a[wanted], b[wanted]
     if len(a):
         evidence = setsketch.Comparison.of(registers[a], registers[b], sizes[a], sizes[b])
@@ -224,8 +233,7 @@ def _confirm_tile(tile: pa.Table, similarity: Similarity, banded: bool) -> pa.Ta
         a, b = a[plausible], b[plausible]
 
     sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
-    joined = tile["group" if banded else "id"].to_numpy().copy()
-    links = []
+    joined, links = tile[connected_by].to_numpy().copy(), []
     for first, second in zip(a.tolist(), b.tolist()):
         if joined[first] != joined[second]:
             if _jaccard(sets[first], sets[second]) >= similarity.threshold:
@@ -235,12 +243,9 @@ def _confirm_tile(tile: pa.Table, similarity: Similarity, banded: bool) -> pa.Ta
     return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
 
-def _share_a_band(
-    registers: np.ndarray, a: np.ndarray, b: np.ndarray, bands: int, width: int
-) -> np.ndarray:
-    """Whether pairs agree in one of the first `bands`, in whose bucket they are then compared."""
-    values = np.ascontiguousarray(registers).view(f"S{width}")[:, :bands]
-    codes = np.unique(values, return_inverse=True)[1].reshape(values.shape).astype(np.int32)
+def _share_a_band(registers: np.ndarray, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
+    bands = registers.view(f"S{width}")
+    codes = np.unique(bands, return_inverse=True)[1].reshape(bands.shape).astype(np.int32)
     return (codes[a] == codes[b]).any(axis=1)
 
 
