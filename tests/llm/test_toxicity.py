@@ -16,7 +16,7 @@ LABELS = "doc_id bigint, toxic int"
 def made_up(doc_id):
     """A text, and its toxic sentence if it has one."""
     draw = random.Random(doc_id)
-    sentences = [sentence((doc_id, n)) for n in range(draw.randint(1, 25))]
+    sentences = [f"É {sentence((doc_id, n))}" for n in range(draw.randint(1, 25))]
     if doc_id % 5:
         return " ".join(sentences), None
     toxic = f"É {draw.choice(INSULTS)}{draw.choice(ENDINGS)}, {sentence((doc_id, 'toxic'), 5)}"

@@ -77,10 +77,9 @@ class ToxicityModel:
     def _score(self, texts: pa.Array, threshold: float) -> pa.Array:
         words, bounds = _sentences(texts)
         firsts = np.searchsorted(bounds, words.offsets)
-        owners, numbers = owners_of(firsts), list(_term_numbers(words, list(self.weights)))
-        weights = np.array([*self.weights.values(), (0.0, 0.0)]).T
-        per_word = sum(weights[:, found] for found in numbers)
-        sums = np.add.reduceat(per_word[:, words.codes], bounds[:-1], axis=1)
+        owners, (sentences, terms) = owners_of(firsts), _uses(words, bounds, list(self.weights))
+        weights = np.array(list(self.weights.values())).reshape(-1, 2).T
+        sums = (np.bincount(sentences, row[terms], len(owners)) for row in weights)
         hazards = _sentence_hazards(*sums, np.diff(firsts)[owners])
         scores = -np.expm1(-np.bincount(owners, hazards, len(texts)) - _hazard(self.leak))
 
@@ -163,9 +162,13 @@ def _terms(words: Words) -> Iterator[pa.Array]:
         yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(long_enough, 0, length), "-", "")
 
 
-def _term_numbers(words: Words, vocabulary: list[str]) -> Iterator[np.ndarray]:
+def _uses(words: Words, bounds: np.ndarray, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Which sentence holds which term, in order. Saying it again in a sentence adds nothing."""
     known = pa.array(vocabulary, pa.string())
-    return (pc.index_in(terms, known).fill_null(-1).to_numpy() for terms in _terms(words))
+    table = np.stack([pc.index_in(terms, known).fill_null(-1) for terms in _terms(words)], axis=1)
+    places = np.flatnonzero((table >= 0).any(axis=1)[words.codes])
+    terms, sentences = table[words.codes[places]], np.searchsorted(bounds, places, "right") - 1
+    return np.divmod(sorted_distinct((sentences[:, None] << 32 | terms)[terms >= 0]), 2**32)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,11 +220,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 def _bags(texts: pa.Array, vocabulary: list[str]) -> pa.Array:
     """Each text's number of sentences, and in which sentence each use of a term stands."""
     words, bounds = _sentences(texts)
-    table = np.stack(list(_term_numbers(words, vocabulary)), axis=1)[words.codes]
-    word, form = np.nonzero(table >= 0)
-    offsets, firsts = np.searchsorted(word, words.offsets), np.searchsorted(bounds, words.offsets)
-    sentences = (owners_of(bounds)[word] - firsts[owners_of(offsets)]).astype(np.int32)
-    uses = as_lists(offsets, sentences), as_lists(offsets, table[word, form])
+    sentences, terms = _uses(words, bounds, vocabulary)
+    firsts = np.searchsorted(bounds, words.offsets)
+    offsets = np.searchsorted(sentences, firsts)
+    in_text = sentences - firsts[owners_of(offsets)]
+    uses = (as_lists(offsets, numbers.astype(np.int32)) for numbers in (in_text, terms))
     return as_struct(_BAG, np.diff(firsts), *uses)
 
 
