@@ -28,8 +28,8 @@ def run(spark, tmp_path, capsys):
     """Run a command line in which `@` is the test's folder, and return what it printed."""
     write_tables(tmp_path / "tables", TABLES)
 
-    def run_command(line):
-        assert main(shlex.split(line.replace("@", f"{tmp_path}/")), spark) == 0
+    def run_command(line, status=0):
+        assert main(shlex.split(line.replace("@", f"{tmp_path}/")), spark) == status
         return capsys.readouterr().out.strip()
 
     return run_command
@@ -55,12 +55,13 @@ def test_published_history_runs_end_to_end_and_a_rerun_adds_nothing(run, store,
     assert "inserted=0" in run("validate --store @store --reports @reports")
 
 
-def test_upkeep_commands(run, store):
+def test_upkeep_commands(run, store, caplog):
     assert "'wallet_transactions': 4" in run("setup --store @store --load-from @tables")
     assert run("backfill --store @store") == "{'added': 2}"
     assert run("dedup --store @store") == "{'kept': 2}"
     assert run("resync --store @store") == "{'changed': 2}"
-    run("erase --store @store --requests @tables")
+    run("erase --store @store --requests @tables", status=1)
+    assert "incomplete until you delete" in caplog.text and "wallet_transactions/v0" in caplog.text
     run("archive --store @store --archive @archive --before 2024-01-02")
     assert "wallet_transactions/v0" in run("compact --store @store")
     assert rows_of(store.ledger, "transaction_id") == [("plain",)]
