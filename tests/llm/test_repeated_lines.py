@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, sentence, with_clashing
+from tests.llm.corpus import documents, prose, sentence, with_clashing
 from txnwatch.llm.repeated_lines import PARAGRAPHS, remove_repeated
 
 LINE = "The first line is long enough to count as a unit."
@@ -26,7 +26,30 @@ def test_equals_a_sequential_pass(spark):
                 cuts.append((start, start + len(line), *first))
             start += len(line)
         expected.append((doc_id, "".join(kept), cuts))
-    assert sorted(remove_repeated(documents(spark, enumerate(texts))).collect()) == expected
+    left = remove_repeated(documents(spark, enumerate(texts)), passage_words=None)
+    assert sorted(left.collect()) == expected
+
+
+def test_passages_inside_lines_go_and_nothing_else_does(spark):
+    rows, places = [], {}
+    for number in range(300):
+        passage = prose(("passage", number % 100), 50 + number % 100 // 50 * 250)
+        before, after = (" ".join(prose((side, number), number % 7 * 9)) for side in "ab")
+        pasted = " ".join(passage) if number % 3 else "  ".join(passage).upper()
+        rows.append((number, f"🦜{number}{before} {pasted} {after}"))
+        places[number] = rows[-1][1].index(pasted), pasted
+    rows += [(900, sentence("clean", 5000)), (901, "again " * 5000)]
+    *left, clean, periodic = sorted(remove_repeated(documents(spark, rows)).collect())
+    assert not clean.removed and len(periodic.text.split()) < 50
+    assert not any(row.removed for row in left[:100])
+    for row in left[100:]:
+        (cut,), (start, pasted), text = row.removed, places[row.doc_id], rows[row.doc_id][1]
+        lost, size = text[cut.start : cut.end].lower().split(), len(pasted.split())
+        assert start <= cut.start and cut.end <= start + len(pasted)
+        assert len(lost) > max(size / 2, size - 50)
+        assert row.text == text[: cut.start] + text[cut.end :]
+        assert cut.first_doc_id in range(row.doc_id % 100, row.doc_id, 100)
+        assert rows[cut.first_doc_id][1][cut.first_start :].lower().split()[: len(lost)] == lost
 
 
 def test_units_are_normalised_and_offsets_count_code_points(spark):

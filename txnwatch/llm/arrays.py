@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+WHITE_SPACE = b" \t\n\v\f\r"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -79,3 +81,10 @@ class Words:
         offsets = np.searchsorted(starts, text_offsets)
         codes = coded.indices.to_numpy()
         return cls(data, text_offsets, starts, ends, offsets, codes, coded.dictionary)
+
+    def code_points(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Byte positions in the batch as positions within the texts of these numbers."""
+        continuations = np.flatnonzero(self.data >> 6 == 0b10)
+        both = np.stack([positions, self.text_offsets[texts] + 1])
+        here, origin = both - np.searchsorted(continuations, both)
+        return here - origin

@@ -25,15 +25,20 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import as_rows, record
 from txnwatch.llm import setsketch
-from txnwatch.llm.arrays import GOLDEN_STEP, Words, offsets_of, scramble, sorted_distinct
+from txnwatch.llm.arrays import (
+    GOLDEN_STEP,
+    WHITE_SPACE,
+    Words,
+    offsets_of,
+    scramble,
+    sorted_distinct,
+)
 from txnwatch.llm.components import components
 from txnwatch.llm.tiles import compare_blocks, cut_blocks, meetings
 from txnwatch.llm.workers import annotate, as_struct
 from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.runtime.workspace import materialize
 
-_WHITE_SPACE = b" \t\n\v\f\r"
-
 _SKETCH = pa.struct({"digest": pa.binary(), "n_shingles": pa.int64(), "registers": pa.binary()})
 _FULL_SET = pa.struct([*_SKETCH, pa.field("shingles", pa.binary())])
 
@@ -112,7 +117,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles."""
-    words = Words.split(texts, _WHITE_SPACE)
+    words = Words.split(texts, WHITE_SPACE)
     spellings = map(bytes.lower, words.distinct.cast(pa.large_binary()).to_numpy(False))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     counts = np.diff(words.offsets)

@@ -94,13 +94,15 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without the lines that occurred earlier, and what it lost."""
-    lost = F.aggregate("removed", F.lit(0), lambda chars, cut: chars + cut["end"] - cut["start"])
+    """Every document without the lines and passages that occurred earlier, and what it lost."""
+    lengths = F.transform("removed", lambda cut: cut["end"] - cut["start"])
+    lost = F.aggregate(lengths, F.lit(0), lambda chars, length: chars + length)
     return remove_repeated(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         "text",
         F.size("removed").cast("bigint").alias("n_removed"),
         lost.cast("bigint").alias("removed_chars"),
+        F.coalesce(F.array_max(lengths), F.lit(0)).cast("bigint").alias("longest_removed_chars"),
         "removed",
     )
 

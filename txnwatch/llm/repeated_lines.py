@@ -1,8 +1,12 @@
-"""Removing lines or paragraphs that occur more than once in a corpus.
+"""Removing lines, paragraphs and long passages that occur more than once in a corpus.
 
 Every unit is normalised and hashed to 128 bits. Only digests and offsets are grouped, and the
 earliest occurrence of a digest is a partial aggregate, so a line that is in every document costs
 no more than any other. The texts are shuffled once, to meet the spans that they lose.
+
+A passage that was pasted into the middle of a line is no line of its own. So runs of words, half a
+passage long, are units too. Their content alone picks them (winnowing; Schleimer et al., 2003), so
+all copies of a passage have the same ones, except near its ends.
 """
 
 from __future__ import annotations
@@ -10,14 +14,17 @@ from __future__ import annotations
 import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from txnwatch.llm.workers import batched, valid_text
+from txnwatch.llm.arrays import WHITE_SPACE, Words, as_lists, owners_of, scramble
+from txnwatch.llm.workers import as_struct, batched, valid_text
 from txnwatch.operators.skew import lookup
 from txnwatch.runtime.workspace import materialize
 
@@ -25,6 +32,9 @@ LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
 _UNIT = pa.struct({"high": pa.int64(), "low": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_UNITS = pa.struct({"lines": pa.list_(_UNIT), "runs": pa.list_(_UNIT)})
+_CUT = pa.struct({"first_unit": pa.int32(), "end": pa.int32()})
+_REMAINDER = pa.struct({"text": pa.string(), "cuts": pa.list_(_CUT)})
 _HALVES = struct.Struct("<qq")
 
 
@@ -34,60 +44,109 @@ def normalise(unit: str) -> str:
 
 
 def remove_repeated(
-    documents: DataFrame, separator: str = LINES, min_chars: int = 40, rank: Column | None = None
+    documents: DataFrame,
+    separator: str = LINES,
+    min_chars: int = 40,
+    passage_words: int | None = 50,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Cut from each `text` the units that occurred earlier, in it or in another document.
 
-    Units end at the `separator` pattern, and go together with the separator after them. Those of
-    fewer than `min_chars` normalised characters repeat by chance and always stay. Earlier means
-    by `rank`, then `doc_id`, nulls last, then by the text's hash and the place in it.
+    Lines end at the `separator` pattern, and go together with the separator after them. Those of
+    fewer than `min_chars` normalised characters repeat by chance and are no units. A repeated
+    passage of `passage_words` or more goes wherever it stands: more than half of it for certain,
+    though some words may stay at its ends. With None, only lines count. Earlier means by `rank`,
+    then `doc_id`, nulls last, then by the text's hash and the place in it.
 
     `removed` lists the cuts as `start` and `end` in code points of the original text, each with
-    the `first_doc_id` and `first_start` of the occurrence that stays. It replaces a column of that
-    name, and other columns are kept. Every row is returned, and texts are read whole. Null and
-    empty texts are unchanged. Rows equal in id and text are one document, and get one result.
+    the `first_doc_id` and `first_start` of the earliest unit like its first. It replaces a
+    column of that name, and other columns are kept. Every row is returned, and texts are read
+    whole. Null and empty texts are unchanged. Rows equal in id and text get one and the same
+    result, as a single document.
     """
 
     def find_units(texts: pa.Array) -> pa.Array:
-        found = [list(_units(text or "", separator, min_chars)) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(_UNIT))
+        lines = [_lines(text or "", separator, min_chars) for text in texts.to_pylist()]
+        runs = _runs(texts, passage_words) if passage_words else [[]] * len(texts)
+        return as_struct(_UNITS, lines, runs)
 
     # Tells apart different texts that share an id or lack one.
     version = F.xxhash64("text").alias("version")
-    found = batched(documents.sparkSession, find_units, valid_text(), pa.list_(_UNIT))
+    found = batched(documents.sparkSession, find_units, valid_text(), _UNITS)
     rank = F.lit(0) if rank is None else rank
-    units = documents.select(rank.alias("rank"), "doc_id", version, F.inline_outer(found))
-    cuts = _cuts(materialize(units.dropna(subset="start")))
-
+    units = documents.select(rank.alias("rank"), "doc_id", version, found.alias("found")).select(
+        "rank", "doc_id", "version", F.inline_outer(F.concat("found.lines", "found.runs"))
+    )
     rows = documents.drop("removed").select("doc_id", version, F.struct("*").alias("row"))
     removed = F.coalesce("removed", F.array()).alias("removed")
-    marked = lookup(rows, cuts, ["doc_id", "version"]).select("row.*", removed)
-    cut_out = F.arrow_udf(_cut_out, "string")
-    return marked.withColumn("text", cut_out(valid_text(), "removed.start", "removed.end"))
+    marked = lookup(rows, _later_units(units), ["doc_id", "version"]).select("row.*", removed)
+
+    cut_out = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))
+    left = cut_out(valid_text(), "removed.start", "removed.end")
+    cuts = F.transform(
+        left["cuts"], lambda cut: F.col("removed")[cut["first_unit"]].withField("end", cut["end"])
+    )
+    return marked.withColumns({"text": left["text"], "removed": cuts})
 
 
-def _units(text: str, separator: str, min_chars: int) -> Iterator[tuple[int, int, int, int]]:
+def _lines(text: str, separator: str, min_chars: int) -> list[tuple[int, int, int, int]]:
     breaks = [match.span() for match in re.finditer(separator, text)]
-    start = 0
+    start, units = 0, []
     for content_end, end in [*breaks, (len(text), len(text))]:
         content = normalise(text[start:content_end])
         if content and len(content) >= min_chars:
-            yield *_HALVES.unpack(xxhash.xxh3_128_digest(content.encode())), start, end
+            units.append((*_HALVES.unpack(xxhash.xxh3_128_digest(content.encode())), start, end))
         start = end
-
-
-def _cuts(units: DataFrame) -> DataFrame:
-    """For each text that loses any units, the sorted list of them."""
+    return units
+
+
+def _runs(texts: pa.Array, passage_words: int) -> pa.Array:
+    """For each text, the run with the least hash in every stretch of `passage_words` words."""
+    words, length = Words.split(texts, WHITE_SPACE), passage_words // 2 + 1
+    choices = passage_words - length + 1
+    spellings = (normalise(word).encode() for word in words.distinct.to_numpy(False))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
+    if len(hashes) < passage_words:
+        return pa.array([[]] * len(texts), pa.list_(_UNIT))
+
+    owners = owners_of(words.offsets)
+    high = _slide(hashes, length, lambda earlier, later: scramble(earlier) + later)
+    least = _slide(high, choices, np.minimum)
+    least[owners[: len(least)] != owners[passage_words - 1 :]] = 0
+    firsts = np.flatnonzero(high == _slide(np.pad(least, choices - 1), choices, np.maximum))
+    # One word said over and over makes every run the least. A few of them cover it as well.
+    is_needed = (np.diff(high[firsts]) != 0) | (np.diff(2 * firsts // length) != 0)
+    firsts = np.append(firsts[:1], firsts[1:][is_needed])
+
+    members = hashes[firsts[:, None] + np.arange(length)]
+    low = scramble(members + np.arange(length, dtype=np.uint64)).sum(axis=1)
+    digests = high[firsts].view(np.int64), low.view(np.int64)
+    bounds = words.starts[firsts], words.ends[firsts + length - 1]
+    runs = as_struct(_UNIT, *digests, *(words.code_points(owners[firsts], at) for at in bounds))
+    return as_lists(np.searchsorted(firsts, words.offsets), runs)
+
+
+def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """One value for every `width` neighbours, combined by doubling."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _later_units(units: DataFrame) -> DataFrame:
+    """For each text that loses any units, the sorted list of them.
+
+    Most units are unique, which half of their digest shows. Only the others are stored and ranked.
+    """
+    shared = units.groupBy("high").agg(F.count("high").alias("uses")).where("uses > 1")
+    units = materialize(lookup(units, shared.select("high"), ["high"], "inner"))
     order = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id", "version", "start")
-    repeated = (
-        units.groupBy("high", "low")
-        .agg(F.min(order).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-    )
+    earliest = units.groupBy("high", "low").agg(F.min(order).alias("first"))
     is_first = F.expr("doc_id <=> first.doc_id AND version = first.version AND start = first.start")
     origin = F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     return (
-        lookup(units, repeated, ["high", "low"], "inner")
+        lookup(units, earliest, ["high", "low"], "inner")
         .where(~is_first)
         .groupBy("doc_id", "version")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("removed"))
@@ -95,8 +154,16 @@ def _cuts(units: DataFrame) -> DataFrame:
 
 
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    def remainder(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-        return text and "".join(text[a:b] for a, b in zip([0, *ends], [*starts, None]))
-
     rows = texts.to_pylist(), starts.to_pylist(), ends.to_pylist()
-    return pa.array(list(map(remainder, *rows)), texts.type)
+    return pa.array(list(map(_remainder, *rows)), _REMAINDER)
+
+
+def _remainder(text: str | None, starts: list[int], ends: list[int]) -> tuple[str | None, list]:
+    """What is left of a text, and the cuts that its units make once overlapping ones are joined."""
+    kept, cuts, done = [], [], 0
+    for number, (start, end) in enumerate(zip(starts, ends)):
+        first_unit = number if start >= done else cuts.pop()[0]
+        kept.append(text[done:start])
+        done = max(done, end)
+        cuts.append((first_unit, done))
+    return text and "".join(kept) + text[done:], cuts

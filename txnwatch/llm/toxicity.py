@@ -87,8 +87,8 @@ class ToxicityModel:
         np.maximum.at(worst, owners, chances)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
         blamed = np.flatnonzero((chances >= bar[owners]) & (chances > 0))
-        starts = _code_points(words, owners[blamed], words.starts[bounds[blamed]])
-        ends = _code_points(words, owners[blamed], words.ends[bounds[blamed + 1] - 1])
+        starts = words.code_points(owners[blamed], words.starts[bounds[blamed]])
+        ends = words.code_points(owners[blamed], words.ends[bounds[blamed + 1] - 1])
         offsets = np.searchsorted(owners[blamed], np.arange(len(texts) + 1))
         offending = as_lists(offsets, as_struct(_SENTENCE, starts, ends, chances[blamed]))
         return as_struct(_SCORED, scores, offending)
@@ -144,14 +144,6 @@ def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, sorted_distinct(np.concatenate([firsts, words.offsets]))
 
 
-def _code_points(words: Words, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Byte positions in the batch as positions within their texts."""
-    continuations = np.flatnonzero(words.data >> 6 == 0b10)
-    both = np.stack([positions, words.text_offsets[texts] + 1])
-    here, origin = both - np.searchsorted(continuations, both)
-    return here - origin
-
-
 def _terms(words: Words) -> Iterator[pa.Array]:
     """The distinct words in lower case, then each of their beginnings; null if too short."""
     plain = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.string())), _OTHER_MARKS)
