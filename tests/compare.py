@@ -42,7 +42,9 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     context.listenerBus().waitUntilEmpty()
     tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
     stages = {stage for job in range(first, jobs) for stage in tracker.getJobInfo(job).stageIds}
-    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # Spark soon forgets the stages that it skipped.
+    ran = filter(tracker.getStageInfo, stages)
+    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -168,8 +168,9 @@ def test_segment_file_describes_the_returned_users(sample):
     assert [line["segment"] for line in described] == list("01234")
     for line in described:
         members = [user for user in users if user.segment == int(line["segment"])]
-        payments = sum(user.tx_count for user in members)
+        payments = sum(math.exp(user.log_count) for user in members)
         assert int(line["user_count"]) == len(members)
-        assert float(line["tx_count"]) == pytest.approx(payments / len(members))
+        for name in segments.MEASURES:
+            assert float(line[name]) == pytest.approx(np.mean([user[name] for user in members]))
         flagged = sum(user.flagged_count for user in members)
         assert float(line["flagged_share"]) == pytest.approx(flagged / payments)
