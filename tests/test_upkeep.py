@@ -176,7 +176,7 @@ def test_validation_reads_the_ledger_once_and_reports_these_figures(spark, store
     def lines(name):
         return sorted((tmp_path / f"{name}.csv").read_text().splitlines()[1:])
 
-    assert lines("fraud_by_category") == ["Gas,1,12000.00"]
+    assert lines("fraud_by_category") == ["Gas,1,2,12000.00"]
     passed = [",true,20010.00", "Food,false,10.00", "Gas,false,20000.00"]
     assert lines("passed_by_category") == passed
     assert lines("reconciliation") == [
