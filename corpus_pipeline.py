@@ -14,14 +14,15 @@ from txnwatch.llm.mixing import Mixture
 from txnwatch.llm.near_duplicates import drop_near_duplicates
 from txnwatch.llm.pieces import PieceTokenizer
 from txnwatch.llm.pii import fit_pii
-from txnwatch.llm.queries import TOXICITY_THRESHOLD, cycling_weights, read_table, training_labels
+from txnwatch.llm.queries import TOXICITY_THRESHOLD, cycling_weights, read_table
 from txnwatch.llm.toxicity import fit_toxicity
 from txnwatch.runtime.workspace import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the folder's labels, and drop the documents that the model rejects."""
-    return fit_toxicity(docs, training_labels(spark, sf_dir)).drop_toxic(docs, TOXICITY_THRESHOLD)
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return model.drop_toxic(docs, TOXICITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
