@@ -33,11 +33,6 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels that models may learn from."""
-    return read_table(spark, folder, "labels").where(~is_held_out())
-
-
 def cycling_weights(documents: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in code point order, null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
@@ -110,7 +105,7 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, by a model that saw no held-out label."""
     documents = read_table(spark, sf_dir, "documents")
-    model = fit_toxicity(documents, training_labels(spark, sf_dir))
+    model = fit_toxicity(documents, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return model.score(documents, TOXICITY_THRESHOLD).select(
         "doc_id",
         is_held_out().alias("held_out"),
