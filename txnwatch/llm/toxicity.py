@@ -33,13 +33,15 @@ _SENTENCE_ENDS = b".!?\n"
 _OTHER_MARKS = "¡¿«»‘’‚“”„…–—"
 _PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 
+# A term must raise the odds of a toxic label this many times. Everyday words never do.
+_LEAST_LIFT = 3
 # The log-odds from which a sentence's terms start.
 _BIAS = -4.0
 # In a text of this many sentences, a term's density weight is its hazard.
 _SHORT_TEXT = 3
 # A weak prior on the leak, which keeps the fit finite.
 _USUAL_LEAK, _LEAK_PRECISION = -6.0, 0.1
-_COUNTED_BYTES_AT_ONCE = 2**23
+_COUNTED_BYTES_AT_ONCE = 2**22
 
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _SCORED = pa.struct({"score": pa.float64(), "offending": pa.list_(_SENTENCE)})
@@ -198,12 +200,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         (total - positive - having + toxic, (total - having) * (1 - rate)),
     )
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells)
+    is_lifted = toxic * (1 - rate) >= _LEAST_LIFT * (having - toxic) * rate
     telling = (
         examples.mapInArrow(_count_terms, "term string, all bigint, toxic bigint")
         .dropna()
         .groupBy("term")
         .agg(F.sum(having).alias("all"), F.sum(toxic).alias("toxic"))
-        .where((toxic > having * rate) & (evidence >= math.log(total)))
+        .where(is_lifted & (evidence >= math.log(total)))
         .select("term", (2 * math.log(total) / evidence).alias("doubt"))
     )
     return dict(telling.orderBy("doubt", "term").take(max_terms))
