@@ -36,7 +36,7 @@ _ENCODED = pa.struct(
 )
 
 _MAX_MODEL_BYTES = 2**26
-_REMEMBERED_BYTES = 2**25
+_REMEMBERED_BYTES = 2**24
 _WORDS_PER_CALL = 2**13
 _IDS_PER_BATCH = 2**20
 

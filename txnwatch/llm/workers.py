@@ -20,7 +20,7 @@ from txnwatch.runtime.workspace import new_folder
 
 Kernel = Callable[[pa.Array], pa.Array]
 
-_BATCH_SIZE = 2**22
+_BATCH_SIZE = 2**21
 # What a row adds to a batch's size besides its length, so that tiny rows are bounded too.
 _ROW_SIZE = 256
 
@@ -75,6 +75,7 @@ def batched(
             sizes = measure(batch).fill_null(0).to_numpy() + _ROW_SIZE
             for part in slices(sizes, batch_size):
                 yield kernel(batch[part])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, from_arrow_type(returns))(values)
 
