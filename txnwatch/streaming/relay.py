@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.times import utc_now
@@ -47,11 +47,16 @@ class Relay:
 
 
 def intake(
-    messages: DataFrame, run: StreamRun, columns: Sequence[str], quarantine: Store | None = None
+    messages: DataFrame,
+    run: StreamRun,
+    columns: Sequence[str],
+    quarantine: Store | None = None,
+    only: Column | str = "true",
 ) -> tuple[Flow, Relay]:
     """The flow that parses the messages, and the relay of those columns of the valid ones.
 
-    With a `quarantine`, the others are stored there with the reason.
+    With a `quarantine`, the others are stored there with the reason. Payments that fail the
+    condition `only` are not relayed.
     """
     spark = messages.sparkSession
     kept = {name: PAYMENT_COLUMNS[name] for name in (*ARRIVAL, "transaction_id", *columns)}
@@ -60,12 +65,12 @@ def intake(
     def take_in(delivery: DataFrame, turn: Turn) -> dict[str, int]:
         parsed = parse_messages(with_offsets(delivery), F.col("now"))
         if quarantine is None:
-            payments.send(accepted(parsed), turn)
+            payments.send(accepted(parsed).where(only), turn)
             return {}
         with cached(without_accepted_text(parsed)) as rows:
             _, refused = concurrently(
                 spark,
-                lambda: payments.send(accepted(rows), turn),
+                lambda: payments.send(accepted(rows).where(only), turn),
                 lambda: quarantine.insert(QUARANTINE, rejected(rows), micro_batch=True),
             )
         return {QUARANTINE.name: refused}
