@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import Inbox, alert, at, frame, payload, transaction
 from tests.compare import assert_matches_sql, rows_of, rows_read
@@ -35,6 +36,15 @@ def test_delivery_reads_no_stored_rows_yet_refuses_old_resends(spark, store, tmp
     assert 4 <= sum(counts) < 200
 
 
+def test_detector_reads_each_message_once(spark, store, tmp_path):
+    inbox, reads = Inbox(spark, tmp_path, MESSAGES), spark.sparkContext.accumulator(0)
+    inbox.send(payload("a", amount=6000), payload("b", location="Y"), None)
+    counting = F.udf(lambda text: reads.add(1) or text)
+    messages = inbox.stream.withColumn("payload", counting("payload"))
+    written = detector.run_detector(messages, store, StreamRun.backlog(f"{tmp_path}/checkpoint"))
+    assert (written[ALERTS.name], reads.value) == (5, 3)
+
+
 def test_write_log_survives_a_crash_and_numbering_carries_on(spark, store, tmp_path):
     store.append(LEDGER, frame(spark, LEDGER, [transaction("known")]))
     store.append(ALERTS, frame(spark, ALERTS, [alert(40, "other")]))
