@@ -25,8 +25,8 @@ from txnwatch.llm.workers import batched
 from txnwatch.operators.skew import lookup
 from txnwatch.runtime.workspace import materialize
 
-# A table has 2 ** this many buckets per vector, so chance meetings per vector stay rare.
-_SPARE_BITS = 7
+# A table has 2 ** this many buckets per vector. A chance meeting costs far more than a table entry.
+_SPARE_BITS = 11
 _PROBES = 6
 # Keeps rounding errors from letting a ball grow wider than the linking angle.
 _MARGIN = 1e-9
