@@ -119,7 +119,8 @@ class Mixture:
             .where(middle < F.col("target"))
             .select("source", "lot", "epoch", turn.cast("bigint").alias("turn"))
         )
-        return lookup(uses, slots, ["source", "turn"], "inner").drop("turn")
+        # Spark would judge the slots by the few quotas that they grow from, and broadcast them.
+        return lookup(uses, slots.hint("merge"), ["source", "turn"], "inner").drop("turn")
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
