@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.schemas import Table
@@ -26,6 +28,10 @@ class CrashingStore(ParquetStore):
     def replace(self, table: Table, rows: DataFrame) -> int:
         return self._crash_if_due(table, super().replace(table, rows))
 
+    def replace_files(self, table: Table, files: Iterable[str], rows: DataFrame, by: str) -> None:
+        super().replace_files(table, files, rows, by)
+        self._crash_if_due(table, written=1)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         super().upsert(table, rows)
         self._crash_if_due(table, written=1)

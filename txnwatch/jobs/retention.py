@@ -21,7 +21,8 @@ def archive_before(store: ParquetStore, archive: str, cutoff: date) -> None:
     """Archive the rows dated before `cutoff`. An alert goes with its transaction.
 
     Rows are added to the archive by key before they leave the live table, so a rerun after a
-    failure at any point neither loses nor doubles one.
+    failure at any point neither loses nor doubles one. Only files that hold an old row are
+    rewritten. Their newer rows are laid out by date, so that no later run has to copy them again.
     """
     dated = [(table, _dated_live_rows(store, archive, table)) for table in BOOKS]
     moves = (partial(_move, store, archive, table, rows, cutoff) for table, rows in dated)
@@ -50,24 +51,29 @@ def tier_counts(store: ParquetStore, archive: str) -> DataFrame:
 def _move(store: ParquetStore, archive: str, table: Table, rows: DataFrame, cutoff: date) -> None:
     if table is ALERTS:
         # Their join with the ledger runs once. After a failure it can find a payment in both tiers.
-        rows = materialize(rows.dropDuplicates(list(ALERTS.key)))
-    old = rows.where(F.col("row_date") < F.lit(cutoff))
-    if old.isEmpty():
+        dates = materialize(rows.groupBy("alert_id").agg(F.min("row_date").alias("row_date")))
+        rows = store.read_with_file(ALERTS).join(dates, "alert_id")
+    is_old = F.col("row_date") < F.lit(cutoff)
+    files = rows.where(is_old).agg(F.collect_set("file")).first()[0]
+    if not files:
         return
+    touched = rows.where(F.col("file").isin(files)).drop("file")
+    old = touched.where(is_old)
     unarchived = old.join(read_archive(store.spark, archive, table), list(table.key), "left_anti")
     # Rebalancing gives few files per date, and still splits a date that holds many rows.
     writer = unarchived.hint("rebalance", "row_date").write.partitionBy("row_date")
     writer.mode("append").parquet(f"{archive}/{table.name}")
-    store.replace(table, rows.where(F.isnull("row_date") | (F.col("row_date") >= F.lit(cutoff))))
+    store.replace_files(table, files, touched.where(F.isnull("row_date") | ~is_old), "row_date")
 
 
 def _dated_live_rows(store: ParquetStore, archive: str, table: Table) -> DataFrame:
-    """Live rows with `row_date`: their payment's date, or an orphan alert's own."""
+    """Live rows with their `file` and `row_date`: their payment's, or an orphan alert's own."""
+    rows = store.read_with_file(table)
     if table is not ALERTS:
-        return store.read(table).withColumn("row_date", date_of("event_time"))
+        return rows.withColumn("row_date", date_of("event_time"))
     payments = union_all([store.ledger, read_archive(store.spark, archive, LEDGER)])
     return (
-        store.alerts.join(payments.select("transaction_id", "event_time"), "transaction_id", "left")
+        rows.join(payments.select("transaction_id", "event_time"), "transaction_id", "left")
         .withColumn("row_date", date_of(F.coalesce("event_time", "detection_time")))
-        .select(*ALERTS.columns, "row_date")
+        .select(*rows.columns, "row_date")
     )

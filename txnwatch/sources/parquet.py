@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ _SMALL_LOADS = "load=small"
 _LAST_ID_FILE = "_last_id.txt"
 # An id that was once the highest. It only saves reading, and may be stale or missing.
 _ID_HINT_FILE = "_id_hint.txt"
+# The earlier files that a version takes over as they are, one per line.
+_KEPT_FILES = "_kept_files.txt"
 
 
 class ParquetStore(Store):
@@ -66,6 +70,12 @@ class ParquetStore(Store):
             scan.withColumn("is_new", F.lit(origin == "loads")) for origin, scan in scans.items()
         )
 
+    def read_with_file(self, table: Table) -> DataFrame:
+        """The table with each row's `file`. A filter on it opens no other file."""
+        nothing = empty_table(self.spark, table).withColumn("file", F.lit(""))
+        file = F.col("_metadata.file_path").alias("file")
+        return union_all([s.select("*", file) for s in self._scans(table).values()] or [nothing])
+
     def stream(self, table: Table) -> DataFrame:
         """The rows appended to a table that is never rewritten, as a stream."""
         folder = str(self._folder(table, self.version(table)).make_folder())
@@ -92,6 +102,23 @@ class ParquetStore(Store):
         """
         return self._rewrite(table, rows)[1]
 
+    def replace_files(self, table: Table, files: Iterable[str], rows: DataFrame, by: str) -> None:
+        """Put the rows in place of those in `files`, in a folder per value of their column `by`.
+
+        The table's other files are neither read nor moved: the next version only names them.
+        """
+        current, replaced = _locations(self.read(table).inputFiles()), _locations(files)
+        if foreign := replaced - current:
+            raise ValueError(f"{min(foreign)} is not part of {table.name}")
+        staging, load = self._new_load(table)
+        spread = rows.select(*table.columns, by).hint("rebalance", by)
+        spread.write.partitionBy(by).parquet(f"{staging}/{load}")
+        root = f"{self._root.uri}/"
+        kept = sorted(file.removeprefix(root) for file in current - replaced)
+        (staging / _KEPT_FILES).write_text("\n".join(kept))
+        self._publish(table, staging)
+        log.info("rewrote %d of the %d files of %s", len(replaced), len(current), table.name)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert the rows, or put them in place of those with their key.
 
@@ -111,8 +138,13 @@ class ParquetStore(Store):
         return self.replace(table, self.read(table).hint("rebalance"))
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders with earlier versions of the table, which no new job reads."""
-        return [str(self._folder(table, version)) for version in self._versions(table)[:-1]]
+        """What no new job reads: earlier versions' folders, or single files of one still in use."""
+        kept, unused = self._kept_files(table, self.version(table)), []
+        for version in self._versions(table)[:-1]:
+            folder = str(self._folder(table, version))
+            files = _locations(self._scan(table, folder).inputFiles() if kept else ())
+            unused += sorted(files - kept) if files & kept else [folder]
+        return unused
 
     def last_alert_id(self) -> int:
         """Only files with an id above the last known one are read."""
@@ -159,12 +191,21 @@ class ParquetStore(Store):
         if version == 0 and self._base and self._base.holds(table):
             scans["base"] = self._base.read(table)
         if not (folder := self._folder(table, version)).is_empty():
-            reader = self.spark.read.schema(table.ddl)
-            scans["loads"] = reader.parquet(str(folder), recursiveFileLookup=True)
+            scans["loads"] = self._scan(table, str(folder), *self._kept_files(table, version))
         if not scans and not self._declaration(table).exists():
             raise FileNotFoundError(f"{self._root} has no table {table.name}")
         return scans
 
+    def _scan(self, table: Table, *paths: str) -> DataFrame:
+        return self.spark.read.schema(table.ddl).parquet(*sorted(paths), recursiveFileLookup=True)
+
+    def _kept_files(self, table: Table, version: int) -> set[str]:
+        """Those inside the store are noted without its root, so that it can be moved."""
+        if not version or not (note := self._folder(table, version) / _KEPT_FILES).exists():
+            return set()
+        root, names = self._root.uri, note.read_text().splitlines()
+        return {name if ":/" in name else f"{root}/{name}" for name in names}
+
     def _declaration(self, table: Table) -> SharedPath:
         return self._root / f"{table.name}/_schema.txt"
 
@@ -177,14 +218,25 @@ class ParquetStore(Store):
     def _rewrite(self, table: Table, rows: DataFrame) -> tuple[OwnFolder, int]:
         """Write the table's next version; return its folder and its number of rows."""
         staging, _, count = self._stage(table, rows)
-        if table == ALERTS:
-            (staging / _LAST_ID_FILE).write_text(str(self.last_alert_id()))
-        version = staging.publish_as(self._folder(table, self.version(table) + 1))
+        version = self._publish(table, staging)
         log.info("rewrote %s with %d rows", table.name, count)
         return version, count
 
+    def _publish(self, table: Table, staging: OwnFolder) -> OwnFolder:
+        if table == ALERTS:
+            (staging / _LAST_ID_FILE).write_text(str(self.last_alert_id()))
+        return staging.publish_as(self._folder(table, self.version(table) + 1))
+
     def _stage(self, table: Table, rows: DataFrame) -> tuple[OwnFolder, str, int]:
         """Write the rows as one load inside a new folder; return that, its name and its rows."""
-        self.create(table)
-        staging, load = self._root.new_child(f"staging/{table.name}"), f"load={uuid.uuid4().hex}"
+        staging, load = self._new_load(table)
         return staging, load, write_and_read(table.conform(rows), f"{staging}/{load}").count()
+
+    def _new_load(self, table: Table) -> tuple[OwnFolder, str]:
+        self.create(table)
+        return self._root.new_child(f"staging/{table.name}"), f"load={uuid.uuid4().hex}"
+
+
+def _locations(urls: Iterable[str]) -> set[str]:
+    """Spark's several spellings of a file's URL, as `SharedPath.uri` spells them."""
+    return {unquote(url).replace(":///", ":/", 1) for url in urls}
