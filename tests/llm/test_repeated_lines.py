@@ -1,6 +1,7 @@
 """Line and paragraph removal, against one pass with a set of seen lines."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ def test_equals_a_sequential_pass(spark):
     pool = [sentence(n, n % 15) for n in range(400)] + [LINE] * 200 + [""] * 20
     texts = ["\n".join(draw.choices(pool, k=draw.randint(0, 12))) for _ in range(150)]
     texts.append("\n".join(draw.choices(pool, k=20_000)))
+    uses = Counter(line for text in texts for line in text.splitlines())
     seen, expected = {}, []
     for doc_id, text in enumerate(texts):
         kept, cuts, start = [], [], 0
         for line in text.splitlines(keepends=True):
             first = seen.setdefault(line.strip(), (doc_id, start))
-            if len(line.strip()) < 40 or first == (doc_id, start):
+            is_chance = len(line.strip()) < 40 and uses[line.strip()] < 10
+            if not line.strip() or is_chance or first == (doc_id, start):
                 kept.append(line)
             else:
                 cuts.append((start, start + len(line), *first))
@@ -30,6 +33,16 @@ def test_equals_a_sequential_pass(spark):
     assert sorted(left.collect()) == expected
 
 
+def test_short_lines_go_once_they_are_common(spark):
+    rows = [(n, f"Share this page\n\nown {n}\nMenu\n" + "Yes." * (n < 9)) for n in range(10)]
+    # The repeated row is no tenth use of its last line.
+    given = documents(spark, [*rows, rows[0]])
+    left = [row.text for row in sorted(remove_repeated(given).collect())]
+    assert left == [rows[0][1]] * 2 + [f"\nown {n}\n" + "Yes." * (n < 9) for n in range(1, 10)]
+    left = [row.text for row in sorted(remove_repeated(given, common_uses=2).collect())]
+    assert left == [rows[0][1]] * 2 + [f"\nown {n}\n" for n in range(1, 10)]
+
+
 def test_passages_inside_lines_go_and_nothing_else_does(spark):
     rows, places = [], {}
     for number in range(300):

@@ -31,7 +31,8 @@ from txnwatch.runtime.workspace import materialize
 LINES = r"\n"
 PARAGRAPHS = r"\n\s*\n"
 
-_UNIT = pa.struct({"high": pa.int64(), "low": pa.int64(), "start": pa.int32(), "end": pa.int32()})
+_SPAN = {"start": pa.int32(), "end": pa.int32()}
+_UNIT = pa.struct({"high": pa.int64(), "low": pa.int64(), **_SPAN, "is_short": pa.bool_()})
 _UNITS = pa.struct({"lines": pa.list_(_UNIT), "runs": pa.list_(_UNIT)})
 _CUT = pa.struct({"first_unit": pa.int32(), "end": pa.int32()})
 _REMAINDER = pa.struct({"text": pa.string(), "cuts": pa.list_(_CUT)})
@@ -46,14 +47,16 @@ def normalise(unit: str) -> str:
 def remove_repeated(
     documents: DataFrame,
     separator: str = LINES,
-    min_chars: int = 40,
+    short_chars: int = 40,
     passage_words: int | None = 50,
     rank: Column | None = None,
+    common_uses: int = 10,
 ) -> DataFrame:
     """Cut from each `text` the units that occurred earlier, in it or in another document.
 
-    Lines end at the `separator` pattern, and go together with the separator after them. Those of
-    fewer than `min_chars` normalised characters repeat by chance and are no units. A repeated
+    Lines end at the `separator` pattern, and go together with the separator after them. All but
+    blank ones are units. One of fewer than `short_chars` normalised characters can repeat by chance,
+    so its copies go once the corpus holds it `common_uses` times; 2 spares none. A repeated
     passage of `passage_words` or more goes wherever it stands: more than half of it for certain,
     though some words may stay at its ends. With None, only lines count. Earlier means by `rank`,
     then `doc_id`, nulls last, then by the text's hash and the place in it.
@@ -66,7 +69,7 @@ def remove_repeated(
     """
 
     def find_units(texts: pa.Array) -> pa.Array:
-        lines = [_lines(text or "", separator, min_chars) for text in texts.to_pylist()]
+        lines = [_lines(text or "", separator, short_chars) for text in texts.to_pylist()]
         runs = _runs(texts, passage_words) if passage_words else [[]] * len(texts)
         return as_struct(_UNITS, lines, runs)
 
@@ -79,7 +82,8 @@ def remove_repeated(
     )
     rows = documents.drop("removed").select("doc_id", version, F.struct("*").alias("row"))
     removed = F.coalesce("removed", F.array()).alias("removed")
-    marked = lookup(rows, _later_units(units), ["doc_id", "version"]).select("row.*", removed)
+    later = _later_units(units, common_uses)
+    marked = lookup(rows, later, ["doc_id", "version"]).select("row.*", removed)
 
     cut_out = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))
     left = cut_out(valid_text(), "removed.start", "removed.end")
@@ -89,13 +93,13 @@ def remove_repeated(
     return marked.withColumns({"text": left["text"], "removed": cuts})
 
 
-def _lines(text: str, separator: str, min_chars: int) -> list[tuple[int, int, int, int]]:
+def _lines(text: str, separator: str, short_chars: int) -> list[tuple[int, int, int, int, bool]]:
     breaks = [match.span() for match in re.finditer(separator, text)]
     start, units = 0, []
     for content_end, end in [*breaks, (len(text), len(text))]:
-        content = normalise(text[start:content_end])
-        if content and len(content) >= min_chars:
-            units.append((*_HALVES.unpack(xxhash.xxh3_128_digest(content.encode())), start, end))
+        if content := normalise(text[start:content_end]):
+            digest = _HALVES.unpack(xxhash.xxh3_128_digest(content.encode()))
+            units.append((*digest, start, end, len(content) < short_chars))
         start = end
     return units
 
@@ -122,7 +126,8 @@ def _runs(texts: pa.Array, passage_words: int) -> pa.Array:
     low = scramble(members + np.arange(length, dtype=np.uint64)).sum(axis=1)
     digests = high[firsts].view(np.int64), low.view(np.int64)
     bounds = words.starts[firsts], words.ends[firsts + length - 1]
-    runs = as_struct(_UNIT, *digests, *(words.code_points(owners[firsts], at) for at in bounds))
+    spans = (words.code_points(owners[firsts], at) for at in bounds)
+    runs = as_struct(_UNIT, *digests, *spans, np.zeros(len(firsts), bool))
     return as_lists(np.searchsorted(firsts, words.offsets), runs)
 
 
@@ -134,7 +139,7 @@ def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -
     return values
 
 
-def _later_units(units: DataFrame) -> DataFrame:
+def _later_units(units: DataFrame, common_uses: int) -> DataFrame:
     """For each text that loses any units, the sorted list of them.
 
     Most units are unique, which half of their digest shows. Only the others are stored and ranked.
@@ -142,7 +147,12 @@ def _later_units(units: DataFrame) -> DataFrame:
     shared = units.groupBy("high").agg(F.count("high").alias("uses")).where("uses > 1")
     units = materialize(lookup(units, shared.select("high"), ["high"], "inner"))
     order = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id", "version", "start")
-    earliest = units.groupBy("high", "low").agg(F.min(order).alias("first"))
+    short_uses = F.count_distinct(F.when(F.col("is_short"), F.struct("doc_id", "version", "start")))
+    earliest = (
+        units.groupBy("high", "low")
+        .agg(F.min(order).alias("first"), short_uses.alias("short_uses"))
+        .where(~F.col("short_uses").between(1, common_uses - 1))
+    )
     is_first = F.expr("doc_id <=> first.doc_id AND version = first.version AND start = first.start")
     origin = F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     return (
