@@ -65,6 +65,27 @@ def test_passages_inside_lines_go_and_nothing_else_does(spark):
         assert rows[cut.first_doc_id][1][cut.first_start :].lower().split()[: len(lost)] == lost
 
 
+def test_passages_go_to_their_ends_as_in_a_pass_over_all_windows(spark):
+    draw, source = random.Random(1), [f"é{word}" for word in prose("source", 1500)]
+    source[200:280], source[600:690] = ["again"] * 80, ["to", "and", "fro"] * 30
+    rows, seen, expected = [], set(), []
+    for doc_id in range(60):
+        words = []
+        for part in range(3):
+            start, size = draw.randrange(1400), draw.choice([30, 49, 50, 51, 75, 130])
+            words += prose((doc_id, part), draw.choice([0, 1, 40])) + source[start : start + size]
+        lost = set()
+        for at in range(len(words) - 49):
+            if (window := tuple(words[at : at + 50])) in seen:
+                lost.update(range(at, at + 50))
+            seen.add(window)
+        rows.append((doc_id, " ".join(words)))
+        expected.append([word for at, word in enumerate(words) if at not in lost])
+    left = remove_repeated(documents(spark, [rows[0], *rows[:-1], (None, rows[-1][1])]))
+    left = left.orderBy(F.asc_nulls_last("doc_id")).collect()
+    assert [row.text.split() for row in left] == [expected[0], *expected]
+
+
 def test_units_are_normalised_and_offsets_count_code_points(spark):
     variant = "  " + LINE.upper().replace("FI", "ﬁ").replace(" ", " \t") + "\r"
     rows = [(1, f"🦜é\n{LINE}"), (2, f"🦜\n{variant}\nend")]

@@ -2,11 +2,14 @@
 
 Every unit is normalised and hashed to 128 bits. Only digests and offsets are grouped, and the
 earliest occurrence of a digest is a partial aggregate, so a line that is in every document costs
-no more than any other. The texts are shuffled once, to meet the spans that they lose.
-
-A passage that was pasted into the middle of a line is no line of its own. So runs of words, half a
-passage long, are units too. Their content alone picks them (winnowing; Schleimer et al., 2003), so
-all copies of a passage have the same ones, except near its ends.
+no more than any other. The texts are shuffled to meet the spans that they lose.
+
+A passage that was pasted into the middle of a line is no line of its own. So every window of a
+passage's length counts too. Its seed is the run of half its words with the least hash (winnowing;
+Schleimer et al., 2003), and neighbouring windows with one seed form a unit, a stretch. Equal
+windows have equal seeds, so a stretch whose seed is unique repeats nothing, and one that equals an
+earlier stretch goes whole. Only different stretches with the same seed, as at the ends of a
+passage, are read a second time and compared window by window.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from txnwatch.llm.arrays import WHITE_SPACE, Words, as_lists, owners_of, scramble
 from txnwatch.llm.workers import as_struct, batched, valid_text
-from txnwatch.operators.skew import lookup
+from txnwatch.operators.skew import lookup, narrow_to
 from txnwatch.runtime.workspace import materialize
 
 LINES = r"\n"
@@ -33,7 +37,7 @@ PARAGRAPHS = r"\n\s*\n"
 
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
 _UNIT = pa.struct({"high": pa.int64(), "low": pa.int64(), **_SPAN, "is_short": pa.bool_()})
-_UNITS = pa.struct({"lines": pa.list_(_UNIT), "runs": pa.list_(_UNIT)})
+_UNITS = pa.struct({"lines": pa.list_(_UNIT), "stretches": pa.list_(_UNIT)})
 _CUT = pa.struct({"first_unit": pa.int32(), "end": pa.int32()})
 _REMAINDER = pa.struct({"text": pa.string(), "cuts": pa.list_(_CUT)})
 _HALVES = struct.Struct("<qq")
@@ -57,9 +61,9 @@ def remove_repeated(
     Lines end at the `separator` pattern, and go together with the separator after them. All but
     blank ones are units. One of fewer than `short_chars` normalised characters can repeat by chance,
     so its copies go once the corpus holds it `common_uses` times; 2 spares none. A repeated
-    passage of `passage_words` or more goes wherever it stands: more than half of it for certain,
-    though some words may stay at its ends. With None, only lines count. Earlier means by `rank`,
-    then `doc_id`, nulls last, then by the text's hash and the place in it.
+    passage of `passage_words` or more goes wherever it stands, from its first word to its last.
+    With None, only lines count. Earlier means by `rank`, then `doc_id`, nulls last, then by the
+    text's hash and the place in it.
 
     `removed` lists the cuts as `start` and `end` in code points of the original text, each with
     the `first_doc_id` and `first_start` of the earliest unit like its first. It replaces a
@@ -70,20 +74,32 @@ def remove_repeated(
 
     def find_units(texts: pa.Array) -> pa.Array:
         lines = [_lines(text or "", separator, short_chars) for text in texts.to_pylist()]
-        runs = _runs(texts, passage_words) if passage_words else [[]] * len(texts)
-        return as_struct(_UNITS, lines, runs)
+        if not passage_words:
+            return as_struct(_UNITS, lines, [[]] * len(texts))
+        return as_struct(_UNITS, lines, _stretches(texts, passage_words, passage_words // 2 + 1))
 
     # Tells apart different texts that share an id or lack one.
     version = F.xxhash64("text").alias("version")
     found = batched(documents.sparkSession, find_units, valid_text(), _UNITS)
     rank = F.lit(0) if rank is None else rank
     units = documents.select(rank.alias("rank"), "doc_id", version, found.alias("found")).select(
-        "rank", "doc_id", "version", F.inline_outer(F.concat("found.lines", "found.runs"))
+        "rank", "doc_id", "version", F.inline_outer(F.concat("found.lines", "found.stretches"))
     )
+    units = materialize(_shared(units))
+    short_uses = F.count_distinct(F.when(F.col("is_short"), F.struct("doc_id", "version", "start")))
+    is_chance = F.col("short_uses").between(1, common_uses - 1)
+    earliest = materialize(_earliest(units, short_uses.alias("short_uses")).where(~is_chance))
+    later = _later_units(units, earliest)
+    if passage_words:
+        texts = documents.select("doc_id", version, "text")
+        windows = materialize(_windows(texts, _shared(earliest), passage_words))
+        later = later.union(_later_units(windows, _earliest(windows)))
+    spans = F.collect_set(F.struct("start", "end", "first_doc_id", "first_start"))
+    losses = later.groupBy("doc_id", "version").agg(F.sort_array(spans).alias("removed"))
+
     rows = documents.drop("removed").select("doc_id", version, F.struct("*").alias("row"))
     removed = F.coalesce("removed", F.array()).alias("removed")
-    later = _later_units(units, common_uses)
-    marked = lookup(rows, later, ["doc_id", "version"]).select("row.*", removed)
+    marked = lookup(rows, losses, ["doc_id", "version"]).select("row.*", removed)
 
     cut_out = F.arrow_udf(_cut_out, from_arrow_type(_REMAINDER))
     left = cut_out(valid_text(), "removed.start", "removed.end")
@@ -104,31 +120,34 @@ def _lines(text: str, separator: str, short_chars: int) -> list[tuple[int, int,
     return units
 
 
-def _runs(texts: pa.Array, passage_words: int) -> pa.Array:
-    """For each text, the run with the least hash in every stretch of `passage_words` words."""
-    words, length = Words.split(texts, WHITE_SPACE), passage_words // 2 + 1
-    choices = passage_words - length + 1
+def _stretches(texts: pa.Array, passage_words: int, seed_words: int) -> pa.Array:
+    """Each text's stretches: `high` is the hash of the seed, and `low` that of all its windows."""
+    words = Words.split(texts, WHITE_SPACE)
+    owners = owners_of(words.offsets)
+    places = np.flatnonzero(np.arange(len(owners)) + passage_words <= words.offsets[owners + 1])
+    if not len(places):
+        return pa.array([[]] * len(texts), pa.list_(_UNIT))
+
     spellings = (normalise(word).encode() for word in words.distinct.to_numpy(False))
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.codes]
-    if len(hashes) < passage_words:
-        return pa.array([[]] * len(texts), pa.list_(_UNIT))
+    runs, windows = (
+        _slide(hashes, width, lambda earlier, later: scramble(earlier) + later)
+        for width in (seed_words, passage_words)
+    )
 
-    owners = owners_of(words.offsets)
-    high = _slide(hashes, length, lambda earlier, later: scramble(earlier) + later)
-    least = _slide(high, choices, np.minimum)
-    least[owners[: len(least)] != owners[passage_words - 1 :]] = 0
-    firsts = np.flatnonzero(high == _slide(np.pad(least, choices - 1), choices, np.maximum))
-    # One word said over and over makes every run the least. A few of them cover it as well.
-    is_needed = (np.diff(high[firsts]) != 0) | (np.diff(2 * firsts // length) != 0)
-    firsts = np.append(firsts[:1], firsts[1:][is_needed])
-
-    members = hashes[firsts[:, None] + np.arange(length)]
-    low = scramble(members + np.arange(length, dtype=np.uint64)).sum(axis=1)
-    digests = high[firsts].view(np.int64), low.view(np.int64)
-    bounds = words.starts[firsts], words.ends[firsts + length - 1]
+    def lesser(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return np.where(runs[later] < runs[earlier], later, earlier)
+
+    seeds = _slide(np.arange(len(runs)), passage_words - seed_words + 1, lesser)[places]
+    heads = np.flatnonzero(np.diff(seeds, prepend=-1))
+    firsts, lasts = places[heads], places[np.append(heads[1:], len(places)) - 1]
+
+    high, low = runs[seeds[heads]], np.add.reduceat(scramble(windows[places]), heads)
+    digests = high.view(np.int64), low.view(np.int64)
+    bounds = words.starts[firsts], words.ends[lasts + passage_words - 1]
     spans = (words.code_points(owners[firsts], at) for at in bounds)
-    runs = as_struct(_UNIT, *digests, *spans, np.zeros(len(firsts), bool))
-    return as_lists(np.searchsorted(firsts, words.offsets), runs)
+    stretches = as_struct(_UNIT, *digests, *spans, np.zeros(len(firsts), bool))
+    return as_lists(np.searchsorted(firsts, words.offsets), stretches)
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -139,30 +158,63 @@ def _slide(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -
     return values
 
 
-def _later_units(units: DataFrame, common_uses: int) -> DataFrame:
-    """For each text that loses any units, the sorted list of them.
-
-    Most units are unique, which half of their digest shows. Only the others are stored and ranked.
-    """
+def _shared(units: DataFrame) -> DataFrame:
+    """The rows whose `high` another has too. Most units are unique, which this half shows."""
     shared = units.groupBy("high").agg(F.count("high").alias("uses")).where("uses > 1")
-    units = materialize(lookup(units, shared.select("high"), ["high"], "inner"))
-    order = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id", "version", "start")
-    short_uses = F.count_distinct(F.when(F.col("is_short"), F.struct("doc_id", "version", "start")))
-    earliest = (
-        units.groupBy("high", "low")
-        .agg(F.min(order).alias("first"), short_uses.alias("short_uses"))
-        .where(~F.col("short_uses").between(1, common_uses - 1))
-    )
+    return lookup(units, shared.select("high"), ["high"], "inner")
+
+
+def _earliest(units: DataFrame, *measures: Column) -> DataFrame:
+    """Each digest with its `first` unit, its `uses` and any further aggregates."""
+    nulls_last = F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id"
+    first = F.min(F.struct(*nulls_last, "version", "start", "end"))
+    uses = F.count("*").alias("uses")
+    return units.groupBy("high", "low").agg(first.alias("first"), uses, *measures)
+
+
+def _later_units(units: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The spans of the units that repeat one of the `earliest`, and where that one stands."""
     is_first = F.expr("doc_id <=> first.doc_id AND version = first.version AND start = first.start")
     origin = F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     return (
-        lookup(units, earliest, ["high", "low"], "inner")
+        lookup(units, earliest.where("uses > 1"), ["high", "low"], "inner")
         .where(~is_first)
-        .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", *origin))).alias("removed"))
+        .select("doc_id", "version", "start", "end", *origin)
     )
 
 
+def _windows(texts: DataFrame, stretches: DataFrame, passage_words: int) -> DataFrame:
+    """Every window in the `first` copy of each of these stretches, as a unit of its own."""
+    spans = F.collect_list(F.struct("first.rank", "first.start", "first.end", "high"))
+    wanted = materialize(
+        stretches.groupBy("first.doc_id", "first.version").agg(spans.alias("spans"))
+    )
+    their_texts = narrow_to(texts, wanted, "version", wanted.count())
+    quote = F.arrow_udf(_excerpts, "array<string>")
+    excerpts = (
+        lookup(their_texts, wanted, ["doc_id", "version"], "inner")
+        .withColumn("excerpt", quote(valid_text(), "spans.start", "spans.end"))
+        .select("doc_id", "version", F.inline_outer(F.arrays_zip("spans", "excerpt")))
+        .withColumnRenamed("spans", "stretch")
+    )
+    # With seeds as long as the windows, every window is a stretch.
+    singly = partial(_stretches, passage_words=passage_words, seed_words=passage_words)
+    found = batched(texts.sparkSession, singly, F.col("excerpt"), pa.list_(_UNIT))
+    return (
+        excerpts.withColumn("found", found)
+        .select("doc_id", "version", "stretch", F.inline_outer("found"))
+        .withColumns({edge: F.col("stretch.start") + F.col(edge) for edge in _SPAN})
+        .withColumns({"rank": F.col("stretch.rank"), "low": F.col("stretch.high")})
+        .drop("stretch")
+    )
+
+
+def _excerpts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    rows = zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
+    excerpts = [[text[start:end] for start, end in zip(*spans)] for text, *spans in rows]
+    return pa.array(excerpts, pa.list_(pa.string()))
+
+
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     rows = texts.to_pylist(), starts.to_pylist(), ends.to_pylist()
     return pa.array(list(map(_remainder, *rows)), _REMAINDER)
