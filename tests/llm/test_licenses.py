@@ -1,5 +1,7 @@
 """The licence classifier on notices that it was not trained on."""
 
+import textwrap
+
 import pytest
 
 from tests.llm.corpus import documents, is_native, sentence, with_clashing
@@ -49,6 +51,27 @@ def test_prediction_without_its_template_is_not_confirmed(spark, model):
     assert other.family == UNKNOWN and other.probability > 0.9
 
 
+def test_wrapped_notices_count_once(spark, model):
+    isc = (
+        "Permission to use, copy, modify, and/or distribute this software for any\n"
+        "purpose with or without fee is hereby granted, provided that the above"
+    )
+    narrow = textwrap.indent(textwrap.fill(isc, 24), " * ")
+    expected = {
+        f"{sentence(1)}\n{isc}": (["ISC"], 1),
+        narrow: (["ISC"], 1),
+        "\r\n".join(isc.split()): (["ISC"], 1),
+        f"{isc}\n\n{narrow}": (["ISC"], 2),
+        f"All rights\nreserved.\n{isc}": (["ISC", "proprietary"], 2),
+        "Released under the MIT\nLicense.": (["MIT"], 1),
+        "All rights\n\nreserved": ([], 0),
+    }
+    rows = sorted(model.scan(documents(spark, enumerate(expected))).collect())
+    assert [(row.licenses, row.n_notices) for row in rows] == list(expected.values())
+    assert rows[0].paragraph == 1
+    assert is_native(model._known_terms(documents(spark, [(1, isc)]), "\n"))
+
+
 def test_odd_rows(spark, model):
     twice = "MIT License\nMIT License\nAll rights reserved."
     long_one = sentence(0, 99_000) + " ISC License"

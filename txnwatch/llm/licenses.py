@@ -4,7 +4,10 @@ A multinomial logistic regression over word unigrams and bigrams learns the fami
 copies of their notices. Its `unknown` class learns from other licences' notices, everyday
 sentences and paragraphs of the corpus itself. A temperature and an offset for that class are then
 fitted on examples that were held out. Scanning is Spark SQL throughout, and only paragraphs that
-hold a term of the vocabulary are shuffled, as lists of term numbers.
+hold a term of the notices are shuffled, as lists of term numbers.
+
+A notice may be wrapped over any number of lines. So neighbouring lines that all hold word pairs of
+one template, or share one across their break, are also classified together.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.functions.columns import constant, evaluate_once, let, record
@@ -48,6 +51,8 @@ class LicenseModel:
     intercepts: list[float]
     weights: list[list[float]]
     templates: list[list[list[int]]]
+    # For each pair of neighbouring words in a template, the numbers of the templates that hold it.
+    pairs: dict[str, list[int]]
 
     def classify(
         self, documents: DataFrame, separator: str = "\n", min_similarity: float = 0.8
@@ -58,28 +63,18 @@ class LicenseModel:
         `probability`. `similarity` is the greatest share of one of its templates' terms that the
         paragraph holds, and decides whether it is `confirmed`. Texts are read whole, and null or
         empty ones give no row. Repeated rows count once. Other columns are ignored.
+
+        A notice that only several neighbours confirm together gets one further row, which reaches
+        from `paragraph` to `last_paragraph`. Nothing is joined across a paragraph without words.
         """
-        numbered = F.posexplode(constant(self.vocabulary, "array<string>")).alias("number", "term")
-        vocabulary = _one_row(documents.sparkSession).select(numbered)
-        found = (
-            _paragraphs(documents, separator)
-            .withColumn("version", F.xxhash64("text"))
-            .select("doc_id", "paragraph", "version", F.explode_outer(_terms()).alias("term"))
-            .join(F.broadcast(vocabulary), "term")
-            .groupBy("doc_id", "paragraph", "version")
-            .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
-        )
-        best = evaluate_once(let(self._scores(F.col("numbers")), _likeliest))
-        own_templates = constant(self.templates, "array<array<array<int>>>")[F.col("best.label")]
-        similarity = _similarity(F.col("numbers"), own_templates)
-        return found.withColumn("best", best).select(
-            "doc_id",
-            "paragraph",
-            constant(FAMILIES, "array<string>")[F.col("best.label")].alias("family"),
-            "best.probability",
-            similarity.alias("similarity"),
-            ((F.col("best.label") > 0) & (similarity >= min_similarity)).alias("confirmed"),
-        )
+        lines = materialize(self._known_terms(documents, separator))
+        single = self._judge(lines.withColumn("last_paragraph", F.col("paragraph")), min_similarity)
+        joined = self._judge(_unwrapped(lines), min_similarity)
+        wrapped = _further_notices(joined.union(single.select(joined.columns)).where("confirmed"))
+        place = "doc_id", "paragraph", "last_paragraph"
+        verdict = "family", "probability", "similarity", "confirmed"
+        own = single.where(F.size("numbers") > 0).select(*place, *verdict, "wording").distinct()
+        return own.drop("wording").union(wrapped.select(*place, *verdict))
 
     def scan(
         self, documents: DataFrame, separator: str = "\n", min_similarity: float = 0.8
@@ -112,6 +107,59 @@ class LicenseModel:
             F.coalesce("n_notices", F.lit(0)).alias("n_notices"),
         )
 
+    def _known_terms(self, documents: DataFrame, separator: str) -> DataFrame:
+        """Each paragraph's term `numbers`, and the `templates` of which it holds a word pair.
+
+        `broken` describes the pair that its first word makes with the last one before it.
+        """
+        number_of = {term: number for number, term in enumerate(self.vocabulary)}
+        entries = [
+            {"term": term, "number": number_of.get(term), "templates": self.pairs.get(term)}
+            for term in sorted({*number_of, *self.pairs})
+        ]
+        table = constant(entries, "array<struct<term:string,number:int,templates:array<int>>>")
+        known = _one_row(documents.sparkSession).select(F.inline(table))
+
+        def with_broken_pairs(parts: Column) -> Column:
+            def add(part: Column, at: Column) -> Column:
+                before = F.try_element_at(F.get(parts, at - 1)["words"], F.lit(-1))
+                return part.withField("pair", F.concat(before, F.lit(" "), F.get(part["words"], 0)))
+
+            return F.transform(parts, add)
+
+        parts = F.transform(
+            F.split("text", separator),
+            lambda part: record(wording=F.xxhash64(part), words=_words(part)),
+        )
+        numbered = F.posexplode_outer(let(parts, with_broken_pairs)).alias("paragraph", "part")
+        terms = F.concat(F.array("part.pair"), _terms(F.col("part.words")))
+        is_own = F.col("place") > 0
+        return (
+            documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+            .select("doc_id", "version", numbered)
+            .withColumn("wording", F.col("part.wording"))
+            .select("*", F.posexplode_outer(terms).alias("place", "term"))
+            .join(F.broadcast(known), "term")
+            .groupBy("doc_id", "version", "paragraph", "wording")
+            .agg(
+                F.sort_array(F.collect_set(F.when(is_own, F.col("number")))).alias("numbers"),
+                F.array_distinct(F.flatten(F.collect_set("templates"))).alias("templates"),
+                F.max(F.when(~is_own, F.struct("number", "templates"))).alias("broken"),
+            )
+        )
+
+    def _judge(self, found: DataFrame, min_similarity: float) -> DataFrame:
+        best = evaluate_once(let(self._scores(F.col("numbers")), _likeliest))
+        own_templates = constant(self.templates, "array<array<array<int>>>")[F.col("best.label")]
+        similarity = _similarity(F.col("numbers"), own_templates)
+        return found.withColumn("best", best).select(
+            *found.columns,
+            constant(FAMILIES, "array<string>")[F.col("best.label")].alias("family"),
+            "best.probability",
+            similarity.alias("similarity"),
+            ((F.col("best.label") > 0) & (similarity >= min_similarity)).alias("confirmed"),
+        )
+
     def _scores(self, numbers: Column) -> Column:
         weights = constant(self.weights, "array<array<double>>")
         return F.aggregate(
@@ -186,6 +234,7 @@ def fit_licenses(
         fitted.interceptVector.toArray().tolist(),
         fitted.coefficientMatrix.toArray().T.tolist(),
         [[[number_of[term] for term in terms] for terms in family] for family in templates],
+        _template_pairs(spark),
     )
     numbers = F.transform("terms", lambda term: (F.array_position(known, term) - 1).cast("int"))
     return model.calibrated(examples.where("is_held_out").withColumn("numbers", numbers))
@@ -213,6 +262,16 @@ def _template_terms(spark: SparkSession) -> list[list[list[str]]]:
     return templates
 
 
+def _template_pairs(spark: SparkSession) -> dict[str, list[int]]:
+    listed = _labelled(spark, _listed(notices.NAMES) + _listed(notices.WORDINGS))
+    own_pairs = F.filter(F.array_distinct(_terms()), lambda term: term.contains(" "))
+    pairs = {}
+    for template, (own,) in enumerate(listed.select(own_pairs).collect()):
+        for pair in own:
+            pairs.setdefault(pair, []).append(template)
+    return pairs
+
+
 def _written_examples(spark: SparkSession) -> DataFrame:
     """The `terms` of whole and damaged copies of every notice and counterexample."""
     names = _listed({**notices.NAMES, UNKNOWN: notices.OTHER_NAMES})
@@ -240,8 +299,43 @@ def _paragraphs(documents: DataFrame, separator: str) -> DataFrame:
     return documents.select("doc_id", parts).dropna(subset="text")
 
 
-def _words() -> Column:
-    american = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+def _unwrapped(lines: DataFrame) -> DataFrame:
+    """The term `numbers` of each run of several lines that all have word pairs of one template."""
+    line, text = F.col("paragraph"), ["doc_id", "version"]
+    holding = lines.select(*text, line, F.explode("templates").alias("template")).union(
+        lines.select(*text, line - 1, F.explode("broken.templates"))
+    )
+    run = line - F.dense_rank().over(Window.partitionBy(*text, "template").orderBy(line))
+    members = (
+        holding.withColumn("run", run)
+        .groupBy(*text, "template", "run")
+        .agg(F.min(line).alias("first"), F.max(line).alias("last_paragraph"))
+        .where("first < last_paragraph")
+        .select(*text, "first", "last_paragraph")
+        .distinct()
+        .withColumn("paragraph", F.explode(F.sequence("first", "last_paragraph")))
+    )
+    numbers = F.array_append("numbers", F.when(line > F.col("first"), F.col("broken.number")))
+    return (
+        lookup(members, lines, [*text, "paragraph"], "inner")
+        .withColumn("number", F.explode(numbers))
+        .groupBy(*text, F.col("first").alias("paragraph"), "last_paragraph")
+        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    )
+
+
+def _further_notices(confirmed: DataFrame) -> DataFrame:
+    """The runs of lines that overlap no single line and no earlier run of the same family."""
+    first, last = F.col("paragraph"), F.col("last_paragraph")
+    family = Window.partitionBy("doc_id", "version", "family")
+    before = family.orderBy(first, last).rowsBetween(Window.unboundedPreceding, -1)
+    next_line = F.min(F.when(first == last, first)).over(family.orderBy(first.desc()))
+    is_known = (F.max(last).over(before) >= first) | (next_line <= last)
+    return confirmed.withColumn("is_known", is_known).where("is_known IS NOT TRUE").drop("is_known")
+
+
+def _words(text: Column | str = "text") -> Column:
+    american = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     return F.array_remove(F.split(american, _WORD_BREAK), "")
 
 
