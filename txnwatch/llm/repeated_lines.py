@@ -59,7 +59,7 @@ def remove_repeated(
     """Cut from each `text` the units that occurred earlier, in it or in another document.
 
     Lines end at the `separator` pattern, and go together with the separator after them. All but
-    blank ones are units. One of fewer than `short_chars` normalised characters can repeat by chance,
+    blank ones are units. One under `short_chars` normalised characters can repeat by chance,
     so its copies go once the corpus holds it `common_uses` times; 2 spares none. A repeated
     passage of `passage_words` or more goes wherever it stands, from its first word to its last.
     With None, only lines count. Earlier means by `rank`, then `doc_id`, nulls last, then by the
