@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -57,6 +58,16 @@ def transaction(
     }
 
 
+def everyday_transactions(count: int, users: int) -> list[dict]:
+    """One payment a minute under ids that hardly compress. Each user stays in one place."""
+    ids = [str(uuid.uuid5(uuid.NAMESPACE_OID, str(n))) for n in range(count + users)]
+    times = (at("00:00") + timedelta(minutes=n) for n in range(count))
+    return [
+        transaction(ids[users + n], ids[n % users], time, location=f"town {n % users % 7}")
+        for n, time in enumerate(times)
+    ]
+
+
 def alert(
     alert_id: int, transaction_id: str | None, fraud_type: str = "HIGH_VALUE", user: str = "u"
 ) -> dict:

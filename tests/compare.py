@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,9 +33,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, after the block, holds how many rows each of its stages read."""
+    return stage_figures(spark, "inputRecords")
+
+
+@contextmanager
+def stage_figures(spark: SparkSession, *metrics: str) -> Iterator[list[int]]:
+    """A list that, after the block, holds the sum of those metrics for each of its stages."""
     context = spark.sparkContext._jsc.sc()
     first, counts = context.dagScheduler().numTotalJobs(), []
     yield counts
@@ -44,7 +49,8 @@ def rows_read(spark: SparkSession) -> Iterator[list[int]]:
     stages = {stage for job in range(first, jobs) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
     ran = filter(tracker.getStageInfo, stages)
-    counts += (context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
+    attempts = map(context.statusStore().lastStageAttempt, ran)
+    counts += (sum(getattr(attempt, name)() for name in metrics) for attempt in attempts)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
