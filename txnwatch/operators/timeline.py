@@ -15,10 +15,14 @@ from txnwatch.operators.activity import (
     roll_up_fraud,
 )
 from txnwatch.operators.relational import union_all
+from txnwatch.operators.skew import spread_by
 
 # The cube's flags, and the columns that they say a row is grouped by.
 _CUBE_FLAGS = {"by_category": CATEGORY, "by_location": "location", "by_date": "event_date"}
 
+# A task that counts the cube's users remembers up to eight entries per transaction.
+_CUBE_ROWS_PER_TASK = 100_000
+
 
 def hourly_pattern(activity: DataFrame) -> DataFrame:
     """Transactions, once per alert, and typed alerts by UTC hour of day, all days pooled."""
@@ -84,12 +88,13 @@ def fraud_cube(activity: DataFrame, ledger: DataFrame) -> DataFrame:
 
     The `by_*` flags tell a subtotal from a real null. Sums are rolled up from the finest cells.
     Distinct users do not add up, so a user's cells of one date, and those without their dates, are
-    brought into a task each, where four groupings are counted without shuffling four copies.
+    brought into a task each, where four groupings are counted without shuffling four copies. The
+    number of those tasks follows the ledger's size, so their memory does not.
     """
     cell = [CATEGORY, "location", date_of("event_time").alias("event_date")]
     group = [*_CUBE_FLAGS, *_CUBE_FLAGS.values()]
     visits = _in_every_grouping(ledger.select("user_id", *cell), "by_date").distinct()
-    together = visits.repartition("user_id", "event_date")
+    together = spread_by(visits, ["user_id", "event_date"], ledger.count(), _CUBE_ROWS_PER_TASK)
     counted = _in_every_grouping(together, "by_category", "by_location").distinct()
     users = counted.groupBy(*group).count()
     sums = _in_every_grouping(roll_up(activity, *cell), *_CUBE_FLAGS)
