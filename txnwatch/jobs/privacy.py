@@ -12,7 +12,7 @@ from txnwatch.functions.columns import record
 from txnwatch.functions.hashing import hmac_key, hmac_sha256
 from txnwatch.operators.joins import with_alert_tallies
 from txnwatch.operators.relational import constant_rows
-from txnwatch.operators.skew import lookup
+from txnwatch.operators.skew import KeyFilter, lookup
 from txnwatch.runtime.session import concurrently
 from txnwatch.runtime.workspace import write_and_read
 from txnwatch.schemas import ALERTS, LEDGER, QUARANTINE, REVIEWS, VALIDATED, Table
@@ -34,20 +34,26 @@ def erase_users(store: ParquetStore, requests: DataFrame) -> DataFrame:
 
     Returns the rows before, removed and after, per table. The transaction ids are stored before
     any table changes: once the ledger has lost a user's rows, a rerun could not find them again.
+    Only rows that may have to go are joined. All others pass from the old files to the new ones.
 
     The erasure is complete only when `leftover_folders` names none.
     """
     store.create(REVIEWS)
     users = requests.select("user_id").dropna().distinct()
-    owned = lookup(store.ledger.unionByName(store.validated), users, ["user_id"], "left_semi")
+    user_filter = KeyFilter.of(users).stored()
+    candidates, _ = user_filter.split(store.ledger.unionByName(store.validated))
+    owned = lookup(candidates, users, ["user_id"], "left_semi")
     store.insert(ERASED_TRANSACTIONS, owned.select("transaction_id").distinct())
     erased = store.read(ERASED_TRANSACTIONS)
+    id_filter = KeyFilter.of(erased).stored()
 
     def erase(table: Table) -> Column:
         rows = store.read(table)
-        kept = rows.join(erased, "transaction_id", "left_anti")
+        doubtful, safe = id_filter.split(rows)
+        kept = safe.unionByName(doubtful.join(erased, "transaction_id", "left_anti"))
         if table is ALERTS:
-            kept = lookup(kept, users, ["user_id"], "left_anti")
+            doubtful, safe = user_filter.split(kept)
+            kept = safe.unionByName(lookup(doubtful, users, ["user_id"], "left_anti"))
         before = rows.count()
         after = store.replace(table, kept) if kept.count() < before else before
         counts = {"rows_before": before, "rows_removed": before - after, "rows_after": after}
