@@ -12,6 +12,11 @@ from txnwatch.runtime.files import SharedPath
 from txnwatch.schemas import MESSAGES
 from txnwatch.sources.tables import file_stream
 
+# One task reads a whole row group. An archive in order of receipt leaves one or two files per date,
+# so with Parquet's usual 128 MB a delivery would be parsed on as few cores. Payloads hardly repeat,
+# which makes a dictionary per row group wasted work.
+_SPLITTABLE = {"parquet.block.size": 2**20, "parquet.enable.dictionary": False}
+
 
 def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Callable[[], None]]]:
     """A stream of the messages, and the `feed` that releases one date of receipt at a time.
@@ -23,7 +28,7 @@ def daily_replay(messages: DataFrame, folder: str) -> tuple[DataFrame, list[Call
     waiting = SharedPath(spark, folder) / "waiting"
     released = (SharedPath(spark, folder) / "released").make_folder()
     dated = messages.withColumn("day", date_of("received_at"))
-    dated.write.partitionBy("day").parquet(str(waiting))
+    dated.write.options(**_SPLITTABLE).partitionBy("day").parquet(str(waiting))
     reader = file_stream(spark).schema(MESSAGES.ddl)
     stream = reader.parquet(str(released), recursiveFileLookup=True)
     days = waiting.names("day=")
